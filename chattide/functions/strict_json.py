@@ -19,24 +19,32 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode_outer(F.array(value)).alias(name))
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+def with_json_object(
+    rows: DataFrame, name: str, text: Column, fields: str, only_strings: bool = False
+) -> DataFrame:
     """Add the struct column `name` with the declared `fields`; null unless `text` is one object.
 
     `from_json` alone stops after the first value and returns parts of damaged text. So the text
     is parsed as the first of two array items: the second is reached only if nothing is missing
-    or left over. A field of an unexpected type is null, but `from_json` reports it like a syntax
-    error; those rare rows are parsed again without any fields to tell the two apart.
+    or left over.
+
+    A field of an unexpected type is null, but `from_json` reports it like a syntax error, so those
+    rare rows are parsed again without any fields. Since a string field takes any value, a schema
+    of `only_strings` needs no second look.
     """
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"end_of_text":""}]}'))
 
     def parse(item_fields: str) -> Column:
         return F.from_json(wrapped, f"items array<struct<{item_fields}>>, damaged string", _OPTIONS)
 
-    items = F.col("_parsed.items")
-    complete = (F.size(items) == 2) & F.get(items, 1)["end_of_text"].isNotNull()
-    valid = F.col("_parsed.damaged").isNull() | parse("end_of_text string")["damaged"].isNull()
     parsed = with_costly_column(rows, "_parsed", parse(f"{fields}, end_of_text string"))
-    checked = with_costly_column(parsed, name, F.when(complete & valid, F.get(items, 0)))
+    items, undamaged = F.col("_parsed.items"), F.isnull("_parsed.damaged")
+    complete = (F.size(items) == 2) & F.get(items, 1)["end_of_text"].isNotNull()
+    if only_strings:
+        checked = parsed.withColumn(name, F.when(complete & undamaged, F.get(items, 0)))
+    else:
+        well_formed = undamaged | parse("end_of_text string")["damaged"].isNull()
+        checked = with_costly_column(parsed, name, F.when(complete & well_formed, F.get(items, 0)))
     return checked.drop("_parsed")
 
 

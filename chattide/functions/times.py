@@ -28,7 +28,7 @@ def parse_instant(text: Column, zone: str = COLLECTOR_ZONE) -> Column:
 
 
 def utc_instant(text: str) -> Column:
-    """A constant instant from an ISO 8601 date or time, which is in UTC unless it says otherwise."""
+    """A constant instant from an ISO 8601 date or time, in UTC unless it says otherwise."""
     moment = datetime.fromisoformat(text)
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 

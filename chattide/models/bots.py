@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattide.functions.text import chat_line
-from chattide.functions.times import HOUR, MICROS, micros_between
+from chattide.functions.times import MICROS, MINUTE, micros_between, period_start
 from chattide.operators.joins import lookup
 from chattide.operators.ordered import previous, scan
 from chattide.sources.tables import read_messages
-from chattide.workspace import materialize_with
+from chattide.workspace import materialize, materialize_with
 
 BOT_FROM = 0.5
 
@@ -19,16 +19,15 @@ _HALF_EVIDENCE = 20
 def _timing(messages: DataFrame) -> DataFrame:
     """`regularity` of the pauses between messages: 1 for a timer, near 0 for human bursts."""
     order = ["event_time", "event_id"]
-    ordered = scan(
-        messages.select("user_id", *order), ["user_id"], order, HOUR, before=previous("event_time")
-    )
+    times = messages.select("user_id", *order)
+    ordered = scan(times, ["user_id"], order, before=previous("event_time"))
     pause = F.log1p(micros_between("before", "event_time") / MICROS)
     regularity = F.zeroifnull(1 / (1 + F.var_samp(pause)))
     return ordered.groupBy("user_id").agg(F.round(regularity, 6).alias("regularity"))
 
 
 def _habits(messages: DataFrame) -> DataFrame:
-    """`repetition`: the share of texts that repeat an earlier one, links, names and numbers aside."""
+    """`repetition`: the share of texts that repeat another, links, names and numbers aside."""
     template = F.regexp_replace(chat_line("text_message"), r"https?://\S+|@\S+|\d+", "_")
     templates = F.count_distinct(F.when(F.isnotnull("text_message"), F.xxhash64(template)))
     return messages.groupBy("user_id").agg(
@@ -57,11 +56,26 @@ def score_accounts(messages: DataFrame) -> DataFrame:
     )
 
 
-def without_bots(events: DataFrame, scores: DataFrame) -> DataFrame:
-    """The events that no flagged account wrote, for counting rates of people only."""
-    return lookup(events, scores.where("is_bot").select("user_id"), ["user_id"], "left_anti")
-
-
 def bot_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score chatters by how automated their timing, repetition and spread over channels look."""
     return score_accounts(read_messages(spark, data_dir))
+
+
+def count_without_bots(messages: DataFrame, bots: DataFrame) -> DataFrame:
+    """Per channel and minute, the messages of people beside those of the `bots`' user ids."""
+    flagged = bots.select("user_id", F.lit(True).alias("by_bot"))
+    return (
+        lookup(messages, flagged, ["user_id"], "left")
+        .groupBy("channel_id", period_start("event_time", MINUTE).alias("start_window"))
+        .agg(
+            F.count_if(F.isnull("by_bot")).alias("message_count"),
+            F.count("by_bot").alias("bot_messages"),
+        )
+    )
+
+
+def minute_rates_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recount the log's minute rates with the accounts that look automated kept apart."""
+    messages = read_messages(spark, data_dir)
+    bots = materialize(score_accounts(messages).where("is_bot").select("user_id"))
+    return count_without_bots(messages, bots)

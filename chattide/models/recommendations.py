@@ -29,9 +29,8 @@ def _by_popularity(members: DataFrame) -> DataFrame:
     )
     # Many channels have the same size, so ties are spread over slices by a hash.
     keyed = sizes.selectExpr("*", "-chatters AS size", "pmod(xxhash64(channel_id), 16) AS part")
-    ranked = scan(
-        keyed, [], ["size", "part", "channel_id"], F.struct("size", "part"), rank=sum_before(F.lit(1))
-    )
+    order = ["size", "part", "channel_id"]
+    ranked = scan(keyed, [], order, slices=F.struct(*order[:2]), rank=sum_before(F.lit(1)))
     share = F.col("chatters") / F.lit(memberships)
     return materialize(ranked.select("channel_id", "chatters", share.alias("share"), "rank"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chattide.functions.text import words
 from chattide.operators.joins import lookup
 from chattide.sources.tables import read_messages, read_sessions
-from chattide.workspace import materialize, materialize_with
+from chattide.workspace import materialize_with
 
 # The size of the model, and so the bound on a session's word vector.
 VOCABULARY_SIZE = 10_000
@@ -18,7 +18,7 @@ WORDS_PER_THEME = 8
 # A word in a larger share of all words than this is filler that tells no theme from another.
 _FILLER_SHARE = 0.004
 _SESSIONS_PER_TASK = 50_000
-_SESSIONS_PER_UPDATE = 200_000
+_SESSIONS_PER_UPDATE = 20_000
 _UPDATES = 20
 
 _RESULT_SCHEMA = (

@@ -1,30 +1,15 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chattide.operators.skew import parts_per_key
+from chattide.sizes import is_small
 from chattide.workspace import cached
 
-# Keys are counted in this many hash buckets, which bounds the cost of finding the busy ones.
-_KEY_BUCKETS = 65_536
-# A bucket outside the fullest 128 holds less than 1% of the rows and is joined without salt.
-_SALTED_BUCKETS = 128
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of `rows`, from file sizes and cached data. Runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` fit under `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -39,8 +24,24 @@ def lookup(
         raise ValueError(f"A lookup cannot be a {how} join.")
     if is_small(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
-    salts = salts_per_key(rows, keys)
-    return _join_salted(_deal_out(rows, salts), dimension, keys, salts, how)
+    parts = parts_per_key(rows, keys)
+    if parts is None:
+        return rows.join(dimension, list(keys), how)
+    return _join_salted(_deal_out(rows, parts), dimension, keys, parts, how)
+
+
+def absent_from(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows`, one per key, whose key `history` does not hold.
+
+    When few rows arrive, a long history is only scanned for their keys and is not shuffled.
+    """
+    keys = list(keys)
+    held, arriving = history.select(*keys), rows.select(*keys)
+    if not is_small(held):
+        if is_small(arriving):
+            held = held.join(F.broadcast(arriving), keys, "left_semi")
+        held = held.distinct()
+    return rows.join(held, keys, "left_anti").select(*rows.columns)
 
 
 @contextmanager
@@ -51,44 +52,25 @@ def repeated_lookup(
     if is_small(rows):
         yield lambda dimension, how: lookup(rows, dimension, keys, how)
         return
-    salts = salts_per_key(rows, keys)
-    with cached(_deal_out(rows, salts).repartition(*keys, "_salt")) as dealt:
-        yield lambda dimension, how: _join_salted(dealt, dimension, keys, salts, how)
+    parts = parts_per_key(rows, keys)
+    if parts is None:
+        parts = F.lit(1)
+    with cached(_deal_out(rows, parts).repartition(*keys, "_salt")) as dealt:
+        yield lambda dimension, how: _join_salted(dealt, dimension, keys, parts, how)
 
 
-def _deal_out(rows: DataFrame, salts: Column) -> DataFrame:
-    # The salt depends on the row's content alone, so a retried task deals out the same way.
-    return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+def _deal_out(rows: DataFrame, parts: Column) -> DataFrame:
+    # Salting by input partition splits even identical rows, and a retried task deals the same way.
+    return rows.withColumn("_salt", F.spark_partition_id() % parts)
 
 
 def _join_salted(
-    dealt: DataFrame, dimension: DataFrame, keys: Sequence[str], salts: Column, how: str
+    dealt: DataFrame, dimension: DataFrame, keys: Sequence[str], parts: Column, how: str
 ) -> DataFrame:
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """An expression over `keys`: into how many parts to split a key so that none overloads a task.
-
-    It takes one pass over the key columns.
-    """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
-    by_size = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)
-    total, fullest = (
-        rows.groupBy(bucket.alias("bucket"))
-        .count()
-        .agg(F.sum("count"), F.slice(by_size, 1, _SALTED_BUCKETS))
-        .first()
-    )
-    parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    busy = {key: math.ceil(parts * size / total) for size, key in fullest if parts * size > total}
-    if not busy:
-        return F.lit(1)
-    salts = F.create_map(*[F.lit(number) for entry in busy.items() for number in entry])
-    return F.coalesce(F.try_element_at(salts, bucket.cast("int")), F.lit(1))
-
-
 def with_total(rows: DataFrame, keys: Sequence[str], value: Column | str, name: str) -> DataFrame:
     """Add the sum of `value` over each row's group, without gathering a group in one task."""
     return lookup(rows, rows.groupBy(*keys).agg(F.sum(value).alias(name)), keys)

@@ -3,23 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattide.functions.times import MINUTE, minutes_between
-from chattide.operators.joins import lookup
+from chattide.functions.times import minutes_between
+from chattide.operators.joins import absent_from, lookup
 from chattide.operators.ordered import as_of, previous, scan
 
 POLL_ORDER = ("polled_at", "poll_id")
-POLL_SLICE_SECONDS = 5 * MINUTE
 
 
 def with_previous_session(observations: DataFrame) -> DataFrame:
     """Add `previous_id`: the session in the channel's observation before; null if it had none."""
-    scanned = scan(
-        observations,
-        ["channel_id"],
-        POLL_ORDER,
-        POLL_SLICE_SECONDS,
-        previous_id=previous(F.struct("stream_id")),
-    )
+    before = previous(F.struct("stream_id"))
+    scanned = scan(observations, ["channel_id"], POLL_ORDER, previous_id=before)
     return scanned.withColumn("previous_id", F.col("previous_id.stream_id"))
 
 
@@ -64,15 +58,24 @@ def stamp_live_session(rows: DataFrame, observations: DataFrame, time: str) -> D
     It is enough to pass the observations that are changes.
     """
     history = observations.select("channel_id", *POLL_ORDER, "stream_id")
-    matched = as_of(rows, history, ["channel_id"], time, POLL_ORDER, slice_seconds=MINUTE)
+    matched = as_of(rows, history, ["channel_id"], time, POLL_ORDER)
     return matched.select(*rows.columns, "match.stream_id")
 
 
-def forget_unknown_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Set `stream_id` to null where `sessions` lacks it, and keep the row."""
-    known = sessions.select("stream_id", F.col("stream_id").alias("_known_id"))
-    checked = lookup(rows, known, ["stream_id"], "left")
-    return checked.withColumn("stream_id", F.col("_known_id")).select(*rows.columns)
+def unknown_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The distinct session ids that `rows` carry but `sessions` lacks."""
+    carried = rows.select("stream_id").dropna().distinct()
+    return absent_from(carried, sessions, ["stream_id"])
+
+
+def forget_sessions(rows: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Set `stream_id` to null where it is one of the `unknown` ids, and keep the row.
+
+    Unknown ids are rare, so unlike the sessions table they can nearly always be broadcast.
+    """
+    marked = lookup(rows, unknown.withColumn("_unknown", F.lit(True)), ["stream_id"], "left")
+    kept = F.when(F.isnull("_unknown"), F.col("stream_id"))
+    return marked.withColumn("stream_id", kept).select(*rows.columns)
 
 
 def with_session_minute(messages: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Calculations along each key's timeline that never sort a whole key in one task.
 
-A window partitioned by channel sends all rows of the busiest channel to one task. Here a timeline
-is cut into slices that are worked on side by side; only one summary row per slice crosses over.
+A window partitioned by channel sends all rows of the busiest channel to one task. Here the timeline
+of a busy key is cut into slices that are worked on side by side, and only one summary row per slice
+crosses over.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,11 +13,16 @@ from pyspark.sql import functions as F
 
 from chattide.functions.times import MICROS, floor_div, micros_between, period_number
 from chattide.operators.joins import stack
+from chattide.operators.skew import parts_per_key
 
 
 @dataclass(frozen=True)
 class Measure:
-    """Something to know about the rows before (or, if `ahead`, after) each row."""
+    """Something to know about the rows before (or, if `ahead`, after) each row.
+
+    `fold` aggregates `value` over a window, and `summarize` over a whole slice given the rows'
+    order. `combine` merges the result from the row's own slice with that from the other slices.
+    """
 
     value: Column | str
     fold: Callable[[Column], Column]
@@ -74,32 +80,36 @@ def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slices: int | Column,
+    slices: Column | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add a column per measure, taken over the other rows of the same key in `order`.
 
-    `slices` is the slice length in seconds if `order` begins with a time, or else an expression
-    that never falls along `order`. Keys must not be null. `rows` is read twice, so materialize
-    it first if it is costly.
+    Busy keys are sliced by the second if `order` begins with a time. Otherwise give `slices`, an
+    expression that never falls along `order`. Keys must not be null. Large `rows` are read up to
+    three times, so pass costly ones through `materialize_if_large`.
     """
-    if isinstance(slices, int):
-        slices = period_number(order[0], slices)
     group = [*keys, "_slice"]
-    values = {f"_value_{name}": _column(m.value) for name, m in measures.items()}
-    sliced = rows.withColumns({"_slice": slices, **values})
-
     position = F.struct(*order)
-    summaries, from_others, from_own, results = [], [], {}, []
+    values, from_own, summaries, from_others, results = {}, {}, [], [], []
     for name, measure in measures.items():
         value, near, far = f"_value_{name}", f"_near_{name}", f"_far_{name}"
         folded = measure.fold(F.col(value))
+        values[value] = _column(measure.value)
+        from_own[near] = folded.over(_passed(group, order, measure.ahead))
         summaries.append(measure.summarize(F.col(value), position).alias(value))
         from_others.append(folded.over(_passed(keys, ["_slice"], measure.ahead)).alias(far))
-        from_own[near] = folded.over(_passed(group, order, measure.ahead))
         results.append(measure.combine(F.col(near), F.col(far)).alias(name))
 
-    carried = sliced.groupBy(*group).agg(*summaries).select(*group, *from_others)
+    parts = parts_per_key(rows, keys)
+    if parts is None:
+        unsliced = rows.withColumns({"_slice": F.lit(0), **values}).withColumns(from_own)
+        nothing_carried = {f"_far_{name}": F.lit(None) for name in measures}
+        return unsliced.withColumns(nothing_carried).select(*rows.columns, *results)
+
+    slices = period_number(order[0], 1) if slices is None else slices
+    sliced = rows.withColumns({"_slice": F.when(parts > 1, slices), **values})
+    carried = sliced.where(parts > 1).groupBy(*group).agg(*summaries).select(*group, *from_others)
     return sliced.withColumns(from_own).join(carried, group, "left").select(*rows.columns, *results)
 
 
@@ -121,7 +131,6 @@ def as_of(
     time: str,
     history_order: Sequence[str],
     *,
-    slice_seconds: int,
     strict: bool = False,
     ahead: bool = False,
 ) -> DataFrame:
@@ -142,8 +151,8 @@ def as_of(
             F.struct(*dict.fromkeys([*history_order, *fields])).alias("_entry"),
         ),
     )
-    nearest = following("_entry") if ahead else previous("_entry")
-    matched = scan(timeline, keys, ["_time", "_side", "_entry"], slice_seconds, match=nearest)
+    order = ["_time", "_side", *(f"_entry.{name}" for name in history_order[1:])]
+    matched = scan(timeline, keys, order, match=(following if ahead else previous)("_entry"))
     return matched.where(F.col("_side") == 0).select(*rows.columns, "match")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chattide.operators.joins import is_small
+from chattide.operators.joins import absent_from
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -27,18 +27,8 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pic
 def first_unseen(
     rows: DataFrame, seen: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The first row of each key that `seen` does not hold.
-
-    When few rows arrive, a long history is only scanned for their keys and is not shuffled.
-    """
-    keys = list(keys)
-    seen = seen.select(*keys)
-    if not is_small(seen):
-        arriving = rows.select(*keys)
-        if is_small(arriving):
-            seen = seen.join(F.broadcast(arriving), keys, "left_semi")
-        seen = seen.distinct()
-    return first_per_key(rows, keys, order).join(seen, keys, "left_anti").select(*rows.columns)
+    """The first row of each key that `seen` does not hold."""
+    return absent_from(first_per_key(rows, keys, order), seen, keys)
 
 
 def top_per_key(

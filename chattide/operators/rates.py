@@ -37,12 +37,13 @@ def with_window(events: DataFrame, grain: Grain, length_seconds: int | None = No
     batch, so those expire as if they had happened at the epoch.
     """
     length = length_seconds or grain.seconds
+    window = F.window("_clock", f"{length} seconds", f"{grain.seconds} seconds")
     clock = F.greatest("event_time", F.timestamp_seconds(F.lit(0)))
     before_epoch = F.least(period_number("event_time", grain.seconds), F.lit(0)) * grain.seconds
     return (
         events.withColumn("_clock", clock)
         .withWatermark("_clock", grain.watermark)
-        .select(*events.columns, F.window("_clock", f"{length} seconds", f"{grain.seconds} seconds"))
+        .select(*events.columns, window)
         .withColumn("start_window", shifted("window.start", before_epoch))
     )
 
@@ -84,7 +85,7 @@ def channel_rates(events: DataFrame, grain: Grain, order: Sequence[str]) -> Data
 
 
 def in_every_grain(events: DataFrame) -> DataFrame:
-    """Repeat each event per grain with `window_seconds` and `start_window`, to count in one pass."""
+    """Repeat each event per grain, with `window_seconds` and `start_window`, to count once."""
     windows = [
         F.struct(
             F.lit(grain.seconds).alias("window_seconds"),

@@ -1,6 +1,6 @@
 """Reports on channels over time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chattide import schemas
@@ -28,7 +28,7 @@ from chattide.operators.ordered import (
 from chattide.operators.ranking import top_per_key
 from chattide.operators.rates import PER_FIVE_SECONDS
 from chattide.sources.tables import read_messages, read_sessions, read_table
-from chattide.workspace import materialize
+from chattide.workspace import materialize, materialize_if_large
 
 SPIKE_HISTORY_SECONDS = 300
 SPIKE_MIN_MESSAGES = 4
@@ -37,20 +37,49 @@ SPIKE_FACTOR = 5
 _MESSAGE_ORDER = ("event_time", "event_id")
 
 
+def _name_stretches(messages: DataFrame) -> DataFrame:
+    """Stand-ins for the named messages, in their order: each has a name and counts `messages`.
+
+    A channel's hour under a single name shrinks to one row before any shuffle. Only the hours in
+    which a name changes are kept message by message.
+    """
+    cell = ["channel_id", "hour"]
+    named = (
+        messages.where(F.isnotnull("channel_name"))
+        .select("channel_id", "channel_name", *_MESSAGE_ORDER)
+        .withColumn("hour", period_number("event_time", HOUR))
+    )
+    hours = materialize(
+        named.groupBy(*cell, "channel_name")
+        .agg(F.min("event_time").alias("event_time"), F.count("*").alias("messages"))
+        .groupBy(*cell)
+        .agg(
+            F.count("*").alias("names"),
+            *(F.min(name).alias(name) for name in ("channel_name", "event_time", "messages")),
+        )
+    )
+    with_renames = materialize_if_large(hours.where("names > 1").select(*cell))
+    singly = lookup(named, with_renames, cell, "left_semi").withColumn("messages", F.lit(1))
+    return stack(hours.where("names = 1").drop("names"), singly).drop("hour")
+
+
 def name_runs(messages: DataFrame) -> DataFrame:
     """The numbered runs of messages under one display name, per channel."""
-    named = messages.select("channel_id", "channel_name", *_MESSAGE_ORDER).dropna()
-    timeline = (["channel_id"], _MESSAGE_ORDER, 10 * MINUTE)
-    compared = scan(named, *timeline, former=previous("channel_name"), to_come=sum_after(F.lit(1)))
-    starts = materialize(compared.where("NOT channel_name <=> former"))
-    next_start = following(F.struct("event_time", "to_come"))
+    timeline = (["channel_id"], _MESSAGE_ORDER)
+    stretches = materialize_if_large(_name_stretches(messages))
+    starts = materialize_if_large(
+        scan(stretches, *timeline, former=previous("channel_name"), later=sum_after("messages"))
+        .where("NOT channel_name <=> former")
+        .withColumn("from_here_on", F.col("messages") + F.col("later"))
+    )
+    next_start = following(F.struct("event_time", "from_here_on"))
     return scan(starts, *timeline, earlier=sum_before(F.lit(1)), next=next_start).selectExpr(
         "channel_id",
         "int(earlier + 1) AS version",
         "channel_name",
         "event_time AS valid_from",
         "next.event_time AS valid_to",
-        "to_come - coalesce(next.to_come, -1) AS messages",
+        "from_here_on - zeroifnull(next.from_here_on) AS messages",
     )
 
 
@@ -156,7 +185,7 @@ def hourly_channel_leaderboard(spark: SparkSession, data_dir: str, places: int =
 def count_concurrent(sessions: DataFrame) -> DataFrame:
     """Live sessions and channels at every whole minute, as running sums of starts and ends."""
 
-    def first_minute_from(time: str):
+    def first_minute_from(time: str) -> Column:
         return -floor_div(-F.unix_micros(time), MINUTE * MICROS)
 
     ends = F.array(
@@ -177,7 +206,7 @@ def count_concurrent(sessions: DataFrame) -> DataFrame:
         period_number(F.max(F.greatest("started_at", "ended_at")), MINUTE),
     ).first()
     minutes = sessions.sparkSession.range(*((0, 0) if first is None else (first, last + 1)))
-    steps = materialize(
+    steps = materialize_if_large(
         stack(minutes.toDF("minute"), channel_steps.where(F.col("minute") <= F.lit(last)))
         .groupBy("minute")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("sessions", "channels")))
@@ -186,7 +215,7 @@ def count_concurrent(sessions: DataFrame) -> DataFrame:
         steps,
         [],
         ["minute"],
-        floor_div(F.col("minute"), DAY // MINUTE),
+        slices=floor_div(F.col("minute"), DAY // MINUTE),
         sessions_before=sum_before("sessions"),
         channels_before=sum_before("channels"),
     ).selectExpr(

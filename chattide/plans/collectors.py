@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattide.functions.text import ascii_lower
-from chattide.functions.times import MINUTE, micros_between
+from chattide.functions.times import micros_between
+from chattide.operators.joins import totals_by
 from chattide.operators.ordered import previous, scan
 from chattide.sinks.folders import publish
 from chattide.sources.frames import (
     FRAME_ORDER,
     RECONNECT,
     WELCOME,
+    decode_frames,
     frame_headers,
+    malformed_frames,
     parse_chat,
-    read_frames,
 )
-from chattide.sources.responses import read_lookups, resolve_logins, with_entries
-from chattide.workspace import materialize, new_folder
+from chattide.sources.responses import observe_channels, resolve_logins, with_entries
+from chattide.sources.tables import read_frames, read_lookups, read_polls
+from chattide.workspace import materialize_if_large, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +43,7 @@ def channel_directory(
 ) -> DataFrame:
     """Resolve each collector's logins to channel ids, and report the lookups that failed."""
     lookups = read_lookups(spark, data_dir)
-    report_failed_lookups(lookups, output_dir or new_folder(spark, "directory"))
+    report_failed_lookups(lookups, output_folder(spark, output_dir, "directory"))
     return resolve_logins(lookups)
 
 
@@ -87,6 +90,35 @@ def chat_frame_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_chat(read_frames(spark, data_dir)).drop("collector_id", "timestamp")
 
 
+def frame_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The damaged frames with a reason and their raw text, each once."""
+    return malformed_frames(decode_frames(read_frames(spark, data_dir))).distinct()
+
+
+def measure_coverage(lookups: DataFrame, polls: DataFrame, frames: DataFrame) -> DataFrame:
+    """Per channel: the collectors that track it, the polls that saw it, and the messages received.
+
+    `gap` is 'untracked' if no collector tracks the channel, so its chat is never published;
+    'unpolled' if no poll saw it, so its chat never gets a session; and otherwise null.
+    """
+    trackers = resolve_logins(lookups).select("channel_id", "collector_id").distinct()
+    messages = parse_chat(frames).select("channel_id", "event_id").distinct()
+    totals = totals_by(
+        ["channel_id"],
+        trackers.selectExpr("channel_id", "1 AS collectors"),
+        observe_channels(polls).selectExpr("channel_id", "1 AS polls"),
+        messages.selectExpr("channel_id", "1 AS messages"),
+    )
+    gap = F.when(F.col("collectors") == 0, "untracked").when(F.col("polls") == 0, "unpolled")
+    return totals.withColumn("gap", gap)
+
+
+def channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each channel is both tracked and polled, since a gap silently loses data."""
+    lookups, polls = read_lookups(spark, data_dir), read_polls(spark, data_dir)
+    return measure_coverage(lookups, polls, read_frames(spark, data_dir))
+
+
 def rebuild_connections(frames: DataFrame) -> DataFrame:
     """One row per welcome frame, covering its collector's frames up to the next welcome."""
     welcome = F.struct(
@@ -100,17 +132,13 @@ def rebuild_connections(frames: DataFrame) -> DataFrame:
         F.when(F.col("message_type") == WELCOME, welcome).alias("opened"),
         F.col("message_type").eqNullSafe(RECONNECT).alias("asks_to_reconnect"),
     )
-    ordered = scan(
-        materialize(headers), ["collector_id"], FRAME_ORDER, MINUTE, running=previous("opened")
-    )
+    distinct = materialize_if_large(headers.distinct())
+    ordered = scan(distinct, ["collector_id"], FRAME_ORDER, running=previous("opened"))
     # A welcome is a frame of its own connection, and also ends the silence after the one before.
-    is_next_welcome = F.expr("opened.welcome_frame_id != running.welcome_frame_id")
+    ended = F.when(F.isnotnull("opened"), F.col("running"))
     roles = F.array(
         F.struct(F.coalesce("opened", "running").alias("connection"), F.lit(True).alias("member")),
-        F.struct(
-            F.when(is_next_welcome, F.col("running")).alias("connection"),
-            F.lit(False).alias("member"),
-        ),
+        F.struct(ended.alias("connection"), F.lit(False).alias("member")),
     )
     member, received_at = F.col("member"), F.col("received_at")
     last_frame_at = F.max(F.when(member, received_at))
@@ -122,7 +150,7 @@ def rebuild_connections(frames: DataFrame) -> DataFrame:
         .groupBy("collector_id", "welcome_frame_id", "connection_id", "connected_at")
         .agg(
             last_frame_at.alias("last_frame_at"),
-            F.count_distinct(F.when(member, F.col("frame_id"))).alias("frames"),
+            F.count_if(member).alias("frames"),
             F.bool_or("asks_to_reconnect").alias("reconnect_requested"),
             micros_between(last_frame_at, next_welcome_at).alias("silence_micros"),
         )

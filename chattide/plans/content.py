@@ -8,8 +8,8 @@ from chattide.functions.times import period_number, utc_date
 from chattide.operators.joins import lookup, with_total
 from chattide.operators.ordered import activity_cells, with_run_start
 from chattide.operators.ranking import top_per_key
-from chattide.sources.frames import chat_with_emotes, first_deliveries, read_frames
-from chattide.sources.tables import read_messages
+from chattide.sources.frames import chat_with_emotes, first_deliveries
+from chattide.sources.tables import read_frames, read_messages
 from chattide.workspace import materialize
 
 TREND_MIN_MESSAGES = 5
@@ -43,11 +43,11 @@ def emote_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_rising_words(messages: DataFrame, places: int) -> DataFrame:
     """Per day but the first, the words whose message count grew most since the day before."""
-    event_date = utc_date("event_time").alias("event_date")
+    each_word = F.explode(F.array_distinct(words("text_message"))).alias("word")
     first_date = messages.select(utc_date(F.min("event_time"))).scalar()
     day_before = Window.partitionBy("word").orderBy(F.unix_date("event_date")).rangeBetween(-1, -1)
     candidates = (
-        messages.select(event_date, F.explode(F.array_distinct(words("text_message"))).alias("word"))
+        messages.select(utc_date("event_time").alias("event_date"), each_word)
         .groupBy("word", "event_date")
         .agg(F.count("*").alias("messages"))
         .withColumn("previous_messages", F.zeroifnull(F.sum("messages").over(day_before)))

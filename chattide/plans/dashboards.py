@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from chattide import schemas
 from chattide.functions.text import contains_phrase
 from chattide.functions.times import seconds_between
-from chattide.operators.joins import is_small, lookup
+from chattide.operators.joins import lookup
 from chattide.operators.live import with_session_minute
 from chattide.sinks.folders import publish
+from chattide.sizes import is_small
 from chattide.sources.tables import read_messages, read_sessions, read_table
-from chattide.workspace import materialize, new_folder
+from chattide.workspace import materialize, output_folder
 
 DEFAULT_CHANNEL = "Zorvanteli"
 DEFAULT_PHRASE = "clips.example"
 
+_MAX_PUSHED_IDS = 1_000
+
 
 def sessions_named(sessions: DataFrame, channel_name: str) -> DataFrame:
     """The sessions stored under exactly this channel name."""
@@ -33,16 +36,25 @@ def activity_by_minute(messages: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def channel_activity(messages: DataFrame, sessions: DataFrame, channel_name: str) -> DataFrame:
+    """`activity_by_minute` for the sessions stored under one channel name."""
+    chosen = sessions_named(sessions, channel_name)
+    if not is_small(chosen):
+        # Spark cannot tell how few sessions pass the filter. Knowing them spares the log a
+        # shuffle, and a short list of their ids lets the scan skip most of its row groups.
+        chosen = materialize(chosen)
+        ids = [row["stream_id"] for row in chosen.take(_MAX_PUSHED_IDS + 1)]
+        if len(ids) <= _MAX_PUSHED_IDS:
+            messages = messages.where(F.col("stream_id").isin(ids))
+    return activity_by_minute(messages, chosen)
+
+
 def session_activity(
     spark: SparkSession, data_dir: str, channel_name: str = DEFAULT_CHANNEL
 ) -> DataFrame:
     """Messages per minute since the start, for every session of one channel."""
-    sessions = sessions_named(read_sessions(spark, data_dir), channel_name)
-    if not is_small(sessions):
-        # Spark cannot tell how few sessions pass the filter. Their true size usually allows a
-        # broadcast, which spares the log a shuffle.
-        sessions = materialize(sessions)
-    return activity_by_minute(read_messages(spark, data_dir), sessions)
+    messages, sessions = read_messages(spark, data_dir), read_sessions(spark, data_dir)
+    return channel_activity(messages, sessions, channel_name)
 
 
 def activity_panel(messages: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -61,7 +73,7 @@ def session_activity_all_channels(
 ) -> DataFrame:
     """Precompute the session-minute panel of every channel as a table for dashboards to read."""
     panel = activity_panel(read_messages(spark, data_dir), read_sessions(spark, data_dir))
-    return publish(panel, f"{output_dir or new_folder(spark, 'panel')}/session_activity")
+    return publish(panel, f"{output_folder(spark, output_dir, 'panel')}/session_activity")
 
 
 def rate_series(rates: DataFrame) -> DataFrame:

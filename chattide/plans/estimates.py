@@ -8,7 +8,7 @@ from chattide.functions.times import micros_between, utc_date
 from chattide.operators.joins import stack
 from chattide.sinks.folders import publish
 from chattide.sources.tables import read_messages
-from chattide.workspace import new_folder
+from chattide.workspace import output_folder
 
 # A reported quantile's position is off by no more than n divided by this.
 QUANTILE_ACCURACY = 5_000
@@ -38,7 +38,7 @@ def approx_unique_chatters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a small sketch of each channel's chatters per day, and estimate totals from those."""
-    path = f"{output_dir or new_folder(spark, 'sketches')}/chatter_sketches"
+    path = f"{output_folder(spark, output_dir, 'sketches')}/chatter_sketches"
     return combine_sketches(publish(daily_sketches(read_messages(spark, data_dir)), path))
 
 

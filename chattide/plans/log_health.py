@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattide import schemas
-from chattide.functions.times import HOUR, MICROS, MINUTE, micros_between, period_start, shifted
-from chattide.operators.joins import stack, totals_by
+from chattide.functions.times import (
+    HOUR,
+    MICROS,
+    MINUTE,
+    micros_between,
+    period_start,
+    seconds_between,
+    shifted,
+)
+from chattide.operators.joins import lookup, stack, totals_by
 from chattide.operators.ordered import time_range
 from chattide.operators.quantiles import exact_percentiles
-from chattide.sources.tables import read_messages, read_table
+from chattide.sources.tables import read_messages, read_sessions, read_table
 
 
 def hourly_lag(messages: DataFrame) -> DataFrame:
@@ -62,3 +70,29 @@ def rate_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, schemas.MINUTE_RATES),
         read_table(spark, data_dir, schemas.FIVE_SECOND_RATES),
     )
+
+
+def find_stray_messages(messages: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The sessions with messages before their start, from their end on, or in another channel.
+
+    `overrun_seconds` is how long after the recorded end the last message was written.
+    """
+    stamped = messages.selectExpr("stream_id", "channel_id AS written_in", "event_time")
+    early, late = F.expr("event_time < started_at"), F.expr("event_time >= ended_at")
+    elsewhere = F.expr("written_in != channel_id")
+    return (
+        lookup(stamped, sessions.drop("channel_name"), ["stream_id"])
+        .where(early | late | elsewhere)
+        .groupBy("stream_id", "channel_id")
+        .agg(
+            F.count_if(early).alias("before_start"),
+            F.count_if(late).alias("after_end"),
+            F.count_if(elsewhere).alias("other_channel"),
+            F.max(F.when(late, seconds_between("ended_at", "event_time"))).alias("overrun_seconds"),
+        )
+    )
+
+
+def session_bounds_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions whose messages contradict their recorded start, end or channel."""
+    return find_stray_messages(read_messages(spark, data_dir), read_sessions(spark, data_dir))

@@ -4,24 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattide import schemas
-from chattide.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    minutes_between,
-    period_start,
-    utc_date,
-    utc_instant,
-)
+from chattide.functions.times import DAY, HOUR, minutes_between, period_start, utc_date, utc_instant
 from chattide.operators.joins import lookup, stack
 from chattide.operators.ordered import as_of
 from chattide.operators.rates import GRAINS, RATE_KEY, Grain, channel_rates
 from chattide.sinks.folders import publish
 from chattide.sinks.tables import Table
-from chattide.sources.events import EVENT_FIELDS, decode_records, encoded_event
+from chattide.sources.events import encoded_event, event_fields
 from chattide.sources.tables import read_messages, read_sessions, read_table
 from chattide.topics import JsonLinesTopic
-from chattide.workspace import materialize, new_folder
+from chattide.workspace import materialize, output_folder
 
 _ROLLUP_KEY = ("channel_id", "period_start")
 _ROLLUP_SCHEMA = (
@@ -40,7 +32,7 @@ def rate_table_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write both rate tables with their holes filled from the log; return the inserted rows."""
-    folder = output_dir or new_folder(spark, "backfill")
+    folder = output_folder(spark, output_dir, "backfill")
     messages = read_messages(spark, data_dir)
     inserted = []
     for grain in GRAINS:
@@ -58,14 +50,8 @@ def assign_running_sessions(unstamped: DataFrame, sessions: DataFrame) -> DataFr
 
     Adds `stream_minute`, which stays null along with `stream_id` if there is no such session.
     """
-    matched = as_of(
-        unstamped,
-        sessions.drop("channel_name"),
-        ["channel_id"],
-        "event_time",
-        ["started_at", "stream_id"],
-        slice_seconds=10 * MINUTE,
-    )
+    history, order = sessions.drop("channel_name"), ["started_at", "stream_id"]
+    matched = as_of(unstamped, history, ["channel_id"], "event_time", order)
     running = F.expr("if(match.ended_at IS NULL OR match.ended_at > event_time, match, NULL)")
     return matched.withColumns(
         {
@@ -77,7 +63,7 @@ def assign_running_sessions(unstamped: DataFrame, sessions: DataFrame) -> DataFr
 
 def message_restamp(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the log with the true session on messages stored without one; return those."""
-    folder = output_dir or new_folder(spark, "restamp")
+    folder = output_folder(spark, output_dir, "restamp")
     messages, stamped = read_messages(spark, data_dir), F.isnotnull("stream_id")
     checked = materialize(
         assign_running_sessions(messages.where(~stamped), read_sessions(spark, data_dir))
@@ -96,7 +82,6 @@ def end_stale_sessions(sessions: DataFrame, messages: DataFrame) -> DataFrame:
         ["channel_id"],
         "started_at",
         ["next_started_at"],
-        slice_seconds=HOUR,
         strict=True,
         ahead=True,
     )
@@ -116,7 +101,7 @@ def stale_session_repair(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the sessions with those closed that ended while nobody was polling; return those."""
-    folder = output_dir or new_folder(spark, "session-repair")
+    folder = output_folder(spark, output_dir, "session-repair")
     sessions = read_sessions(spark, data_dir)
     repairs = materialize(end_stale_sessions(sessions, read_messages(spark, data_dir)))
     repaired = (
@@ -146,7 +131,7 @@ def rate_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     A run replaces the channel periods that it covers and keeps the others.
     """
-    folder = output_dir or new_folder(spark, "rollup")
+    folder = output_folder(spark, output_dir, "rollup")
     periods = read_table(spark, data_dir, schemas.MINUTE_RATES).selectExpr(
         "channel_id",
         "start_window AS period_start",
@@ -187,7 +172,7 @@ def message_log_archive(
     cutoff_date: str = "2025-03-08",
 ) -> DataFrame:
     """Move old messages into date folders, and return a manifest of what lies where."""
-    folder = output_dir or new_folder(spark, "archive")
+    folder = output_folder(spark, output_dir, "archive")
     written = split_log(read_messages(spark, data_dir), cutoff_date, folder)
     return written.groupBy("event_date", "tier").agg(
         F.count("*").alias("messages"),
@@ -212,6 +197,6 @@ def log_replay_to_topic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the log in the topic's format for a new consumer; return the records, decoded."""
-    topic = JsonLinesTopic(spark, f"{output_dir or new_folder(spark, 'replay')}/topic")
+    topic = JsonLinesTopic(spark, f"{output_folder(spark, output_dir, 'replay')}/topic")
     topic.publish(as_records(read_messages(spark, data_dir)), batch_id=0)
-    return decode_records(topic.read()).select(*EVENT_FIELDS)
+    return event_fields(topic.read())

@@ -7,7 +7,8 @@ from chattide.functions.times import MINUTE, shifted
 from chattide.operators.graph import follow_to_roots, page_rank
 from chattide.operators.joins import with_total
 from chattide.operators.ordered import as_of
-from chattide.sources.frames import chat_with_mentions, first_deliveries, read_frames
+from chattide.sources.frames import chat_with_mentions, first_deliveries
+from chattide.sources.tables import read_frames
 from chattide.workspace import materialize
 
 THREAD_SECONDS = 5 * MINUTE
@@ -41,7 +42,6 @@ def build_threads(frames: DataFrame) -> DataFrame:
         ["channel_id", "addressee"],
         "event_time",
         ["event_time", "event_id"],
-        slice_seconds=THREAD_SECONDS,
         strict=True,
     )
     replies = materialize(

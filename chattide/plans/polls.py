@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattide.functions.times import MINUTE, micros_between, period_number
+from chattide.functions.times import micros_between
 from chattide.operators.joins import lookup
 from chattide.operators.live import (
     POLL_ORDER,
-    POLL_SLICE_SECONDS,
     live_changes,
     openings_and_closings,
+    session_updates,
     stamp_live_session,
     with_previous_session,
 )
-from chattide.operators.ordered import following, scan, time_range
+from chattide.operators.ordered import following, scan
+from chattide.operators.ranges import count_distinct_in_ranges
 from chattide.operators.ranking import first_per_key, last_per_key
-from chattide.sources.frames import parse_chat, read_frames
-from chattide.sources.responses import observe_channels, read_polls, with_entries
-from chattide.workspace import materialize
+from chattide.sources.frames import parse_chat
+from chattide.sources.responses import observe_channels, with_entries
+from chattide.sources.tables import read_frames, read_polls
+from chattide.workspace import materialize, materialize_if_large
 
 _SESSION = ["channel_id", "stream_id"]
 
@@ -40,7 +42,7 @@ def current_live_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _session_ids(polls: DataFrame) -> DataFrame:
-    return materialize(observe_channels(polls).select(*_SESSION, *POLL_ORDER))
+    return materialize_if_large(observe_channels(polls).select(*_SESSION, *POLL_ORDER))
 
 
 def list_transitions(polls: DataFrame) -> DataFrame:
@@ -54,6 +56,12 @@ def session_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_transitions(read_polls(spark, data_dir))
 
 
+def sessions_from_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the sessions table from the polls alone, to audit the stored one or replace it."""
+    observations = materialize_if_large(observe_channels(read_polls(spark, data_dir)))
+    return session_updates(live_changes(observations))
+
+
 def find_flaps(polls: DataFrame) -> DataFrame:
     """The sessions that were observed again after their first closing."""
     observations = materialize(with_previous_session(_session_ids(polls)))
@@ -90,13 +98,9 @@ def find_outages(polls: DataFrame) -> DataFrame:
         F.isnull("http_status").alias("timed_out"),
     )
     position = F.struct(*POLL_ORDER)
-    ordered = scan(
-        materialize(outcomes.distinct()),
-        ["collector_id"],
-        POLL_ORDER,
-        POLL_SLICE_SECONDS,
-        recovery=following(F.when(F.col("good"), position)),
-    )
+    next_good = following(F.when(F.col("good"), position))
+    distinct = materialize_if_large(outcomes.distinct())
+    ordered = scan(distinct, ["collector_id"], POLL_ORDER, recovery=next_good)
     return (
         ordered.where(~F.col("good"))
         .groupBy("collector_id", "recovery")
@@ -121,34 +125,19 @@ def measure_detection(polls: DataFrame, frames: DataFrame) -> DataFrame:
     observations = observe_channels(polls).drop("channel_name")
     sightings = materialize(first_per_key(observations, _SESSION, POLL_ORDER))
     already_live = first_per_key(sightings, ["channel_id"], POLL_ORDER).select(*_SESSION)
-    noticed = (
+    noticed = materialize(
         sightings.where(F.isnotnull("stream_id"))
         .join(already_live, _SESSION, "left_anti")
         .select(*_SESSION, "started_at", F.col("polled_at").alias("first_seen_at"))
     )
-    return noticed.join(_missed_messages(noticed, frames), _SESSION, "left").select(
+    blind_spots = noticed.withColumnsRenamed({"started_at": "begin", "first_seen_at": "end"})
+    missed = count_distinct_in_ranges(
+        parse_chat(frames), blind_spots, "channel_id", "event_id", "received_at"
+    )
+    return noticed.join(missed, _SESSION, "left").select(
         *noticed.columns,
         micros_between("started_at", "first_seen_at").alias("lag_micros"),
-        F.zeroifnull("missed_messages").alias("missed_messages"),
-    )
-
-
-def _missed_messages(noticed: DataFrame, frames: DataFrame) -> DataFrame:
-    # Joining on the minute too keeps a frame from meeting every session of its channel.
-    earliest, latest = time_range(frames, "received_at")
-    first = period_number(F.greatest("started_at", earliest), MINUTE)
-    last = period_number(F.least("first_seen_at", latest), MINUTE)
-    blind_minutes = noticed.where(
-        F.isnotnull("started_at") & earliest.isNotNull() & (first <= last)
-    ).withColumn("minute", F.explode(F.sequence(first, last)))
-    chat = parse_chat(frames).select(
-        "channel_id", "event_id", "received_at", period_number("received_at", MINUTE).alias("minute")
-    )
-    return (
-        chat.join(blind_minutes, ["channel_id", "minute"])
-        .where("started_at <= received_at AND received_at < first_seen_at")
-        .groupBy(*_SESSION)
-        .agg(F.count_distinct("event_id").alias("missed_messages"))
+        F.zeroifnull("distinct_values").alias("missed_messages"),
     )
 
 
@@ -167,9 +156,9 @@ def relate_chat_to_viewers(polls: DataFrame, frames: DataFrame) -> DataFrame:
         .groupBy(*_SESSION)
         .agg(F.count("*").alias("polls"), F.avg("viewer_count").alias("mean_viewers"))
     )
-    chat = materialize(parse_chat(frames).select("channel_id", "event_id", "received_at"))
+    chat = parse_chat(frames).select("channel_id", "event_id", "received_at").distinct()
     volumes = (
-        stamp_live_session(chat, observations, "received_at")
+        stamp_live_session(materialize(chat), observations, "received_at")
         .groupBy(*_SESSION)
         .agg(F.count_distinct("event_id").alias("messages"))
     )

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chattide.functions.times import HOUR, MINUTE, minutes_between, seconds_between, shifted
+from chattide.functions.times import MINUTE, minutes_between, seconds_between, shifted
 from chattide.operators.joins import lookup, stack, with_total
 from chattide.operators.live import with_session_minute
 from chattide.operators.ordered import previous, scan, sum_before
 from chattide.operators.spans import fullest_spans, rows_in_spans
 from chattide.sources.tables import read_messages, read_sessions
-from chattide.workspace import materialize
+from chattide.workspace import materialize, materialize_if_large
 
 RESTART_SECONDS = 5 * MINUTE
 HIGHLIGHT_SECONDS = 30
@@ -88,8 +88,9 @@ def fill_minutes(sessions: DataFrame, messages: DataFrame) -> DataFrame:
         F.sum("count").over(timeline).alias("running_total"),
         recent.over(timeline.rowsBetween(1 - MOVING_MINUTES, 0)).alias("recent"),
     )
+    too_old = f"stream_minute - {MOVING_MINUTES}"
     moving_sum = " + ".join(
-        f"if(get(recent, {i}).stream_minute > stream_minute - {MOVING_MINUTES}, recent[{i}].count, 0)"
+        f"if(get(recent, {i}).stream_minute > {too_old}, recent[{i}].count, 0)"
         for i in range(MOVING_MINUTES)
     )
     return (
@@ -152,10 +153,11 @@ def _nth_busiest(rank: Column) -> Column:
         found = F.when(state["passed"] < rank, entry["messages"]).otherwise(state["found"])
         return F.struct((state["passed"] + entry["count"]).alias("passed"), found.alias("found"))
 
+    def finish(state: Column) -> Column:
+        return F.when(state["passed"] >= rank, state["found"])
+
     start = F.expr("struct(0L AS passed, 0L AS found)")
-    return F.zeroifnull(
-        F.aggregate("histogram", start, step, lambda end: F.when(end["passed"] >= rank, end["found"]))
-    )
+    return F.zeroifnull(F.aggregate("histogram", start, step, finish))
 
 
 def typical_session_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,30 +188,27 @@ def session_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_restarts(sessions: DataFrame, messages: DataFrame) -> DataFrame:
     """Chain each session to the one before it if it began soon after that one's end."""
-    volumes = messages.groupBy("stream_id").count()
+    timeline = (["channel_id"], _SESSION_ORDER)
     numbered = scan(
         sessions.drop("channel_name"),
-        ["channel_id"],
-        _SESSION_ORDER,
-        HOUR,
+        *timeline,
         number=sum_before(F.lit(1)),
         former=previous(F.struct("ended_at")),
     )
     continues = F.col("started_at") <= shifted("former.ended_at", RESTART_SECONDS)
-    head = F.when(continues, None).otherwise(F.struct("stream_id", "started_at", "number"))
-    marked = materialize(numbered.withColumn("head", head).join(volumes, "stream_id", "left"))
+    own_head = F.when(continues, None).otherwise(F.struct("stream_id", "started_at", "number"))
+    marked = materialize_if_large(numbered.withColumn("head", own_head))
     head = F.coalesce("head", "earlier_head")
-    chained = scan(marked, ["channel_id"], _SESSION_ORDER, HOUR, earlier_head=previous("head"))
-    links = chained.select(
+    links = scan(marked, *timeline, earlier_head=previous("head")).select(
         "stream_id",
         "channel_id",
         head["stream_id"].alias("chain_id"),
         (F.col("number") - head["number"] + 1).cast("int").alias("chain_position"),
         head["started_at"].alias("chain_started_at"),
-        "count",
     )
-    totals = with_total(materialize(links), ["chain_id"], F.zeroifnull("count"), "chain_messages")
-    return totals.select(*links.drop("count").columns, "chain_messages")
+    counted = materialize(links.join(messages.groupBy("stream_id").count(), "stream_id", "left"))
+    totals = with_total(counted, ["chain_id"], F.zeroifnull("count"), "chain_messages")
+    return totals.select(*links.columns, "chain_messages")
 
 
 def session_restart_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,15 +221,9 @@ def measure_turnover(sessions: DataFrame, messages: DataFrame) -> DataFrame:
 
     Every step is a count, so a bot that attends all sessions is never gathered in one place.
     """
-    numbered = materialize(
-        scan(
-            sessions.select("channel_id", *_SESSION_ORDER),
-            ["channel_id"],
-            _SESSION_ORDER,
-            HOUR,
-            number=sum_before(F.lit(1)),
-        ).drop("started_at")
-    )
+    starts = sessions.select("channel_id", *_SESSION_ORDER)
+    numbered = scan(starts, ["channel_id"], _SESSION_ORDER, number=sum_before(F.lit(1)))
+    numbered = materialize_if_large(numbered.drop("started_at"))
     chatters = messages.select("stream_id", "user_id").dropna().distinct()
     attendance = lookup(chatters, numbered, ["stream_id"])
     debuts = attendance.groupBy("channel_id", "user_id").agg(

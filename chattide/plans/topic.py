@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattide import schemas
 from chattide.functions.times import MICROS, micros_between, period_start, shifted
 from chattide.operators.joins import stack
 from chattide.operators.ordered import max_before, scan
@@ -13,14 +12,15 @@ from chattide.operators.rates import CHAT_GROUP, GRAINS, in_every_grain
 from chattide.sinks.tables import Table
 from chattide.sources.events import (
     EVENT_FIELDS,
+    LABELS,
     REJECT_SCHEMA,
     arrival_order,
     decode_records,
-    read_events,
+    parse_events,
     rejected_records,
 )
-from chattide.sources.tables import read_messages, read_sessions, read_table
-from chattide.workspace import materialize, new_folder
+from chattide.sources.tables import read_messages, read_sessions, read_topic
+from chattide.workspace import materialize_if_large, output_folder
 
 CANDIDATE_DELAYS = (0, 10, 30, 60, 120, 300, 900)
 
@@ -29,20 +29,21 @@ _RECORD_KEY = ["topic_partition", "record_offset"]
 
 def event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topic's records to typed chat events, with event times as true instants."""
-    return read_events(spark, data_dir).select(*_RECORD_KEY, *EVENT_FIELDS, "event_time")
+    events = parse_events(read_topic(spark, data_dir))
+    return events.select(*_RECORD_KEY, *EVENT_FIELDS, "event_time")
 
 
 def quarantine(records: DataFrame, table: Table) -> None:
     """Add the unusable records that `table` does not hold yet."""
-    rejects = rejected_records(decode_records(records))
+    rejects = rejected_records(decode_records(records, details=()))
     table.write(rejects.join(table.read(), _RECORD_KEY, "left_anti"))
 
 
 def event_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the records that cannot be stored, with a reason and their raw bytes."""
-    folder = output_dir or new_folder(spark, "rejects")
+    folder = output_folder(spark, output_dir, "rejects")
     table = Table(spark, f"{folder}/quarantine", REJECT_SCHEMA)
-    quarantine(read_table(spark, data_dir, schemas.TOPIC), table)
+    quarantine(read_topic(spark, data_dir), table)
     return table.read()
 
 
@@ -58,7 +59,7 @@ def recount(events: DataFrame) -> DataFrame:
 
 def topic_rate_recount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount the whole topic at both window sizes, with nothing lost to lateness."""
-    return recount(read_events(spark, data_dir))
+    return recount(parse_events(read_topic(spark, data_dir), LABELS))
 
 
 def find_collisions(events: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def find_collisions(events: DataFrame) -> DataFrame:
 
 def window_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that a session or name change splits, and what keeping one part would lose."""
-    return find_collisions(read_events(spark, data_dir))
+    return find_collisions(parse_events(read_topic(spark, data_dir), LABELS))
 
 
 def find_unknown_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -100,7 +101,8 @@ def find_unknown_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def unknown_session_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session ids that events carry but the sessions table lacks; storing erases them."""
-    return find_unknown_sessions(read_events(spark, data_dir), read_sessions(spark, data_dir))
+    events = parse_events(read_topic(spark, data_dir), ["stream_id"])
+    return find_unknown_sessions(events, read_sessions(spark, data_dir))
 
 
 def measure_redeliveries(events: DataFrame) -> DataFrame:
@@ -121,14 +123,14 @@ def measure_redeliveries(events: DataFrame) -> DataFrame:
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much redelivered events inflate each channel's rates."""
-    return measure_redeliveries(read_events(spark, data_dir))
+    return measure_redeliveries(parse_events(read_topic(spark, data_dir), ["stream_id", "text"]))
 
 
 def sweep_delays(events: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
     """The records that each delay would drop if the watermark moved after every single record."""
     order = arrival_order(events)
-    arrivals = materialize(events.select(*order, "channel_id", "event_time"))
-    ordered = scan(arrivals, [], order, 1, newest=max_before("event_time"))
+    arrivals = materialize_if_large(events.select(*order, "channel_id", "event_time"))
+    ordered = scan(arrivals, [], order, newest=max_before("event_time"))
 
     counts, results = [], []
     for grain in GRAINS:
@@ -150,7 +152,7 @@ def sweep_delays(events: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) ->
 
 def lateness_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events each candidate watermark delay could drop at worst."""
-    return sweep_delays(read_events(spark, data_dir))
+    return sweep_delays(parse_events(read_topic(spark, data_dir), details=()))
 
 
 def count_offset_runs(records: DataFrame) -> DataFrame:
@@ -177,7 +179,7 @@ def count_offset_runs(records: DataFrame) -> DataFrame:
 
 def check_partitions(records: DataFrame, messages: DataFrame) -> DataFrame:
     """Per partition: its offsets and their gaps, unusable records, and those not in the log."""
-    decoded = decode_records(records)
+    decoded = decode_records(records, details=())
     # Copies of an event are counted first, so each meets the log once per partition.
     per_event = decoded.groupBy(
         "topic_partition", F.when(F.isnull("reason"), F.col("event_id")).alias("event_id")
@@ -206,5 +208,5 @@ def check_partitions(records: DataFrame, messages: DataFrame) -> DataFrame:
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offsets, unusable records and the unstored backlog of each topic partition."""
-    records = read_table(spark, data_dir, schemas.TOPIC)
+    records = read_topic(spark, data_dir)
     return check_partitions(records, read_messages(spark, data_dir))

@@ -1,13 +1,12 @@
 """Output folders in which a write shows up whole or not at all."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from chattide.workspace import Folder
+from chattide.files import ScratchFolder, list_names
 
 _PARTITION = "batch_id="
 
@@ -29,7 +28,7 @@ class BatchFolder:
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The committed batches in ascending order."""
-        names = [name for name in Folder(self.spark, self.path).names() if _PARTITION in name]
+        names = [name for name in list_names(self.spark, self.path) if name.startswith(_PARTITION)]
         found = sorted(int(name.removeprefix(_PARTITION)) for name in names)
         return [batch_id for batch_id in found if before is None or batch_id < before]
 
@@ -53,13 +52,14 @@ class BatchFolder:
             )
         if newest == batch_id:
             return
-        pending = Folder(self.spark, f"{self.path}/_pending-{uuid.uuid4().hex}")
+        pending = ScratchFolder(self.spark, self.path, "_pending")
         written = Observation()
         counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
-        counted.write.format(self.file_format).partitionBy(*partition_by).save(pending.path)
-        if keep_empty or written.get["rows"]:
-            pending.move_to(self.batch_path(batch_id))
-        else:
+        try:
+            counted.write.format(self.file_format).partitionBy(*partition_by).save(pending.path)
+            if keep_empty or written.get["rows"]:
+                pending.move_to(self.batch_path(batch_id))
+        finally:
             pending.discard()
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:

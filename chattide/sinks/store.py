@@ -3,9 +3,13 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chattide import schemas
+from chattide.functions.times import shifted
+from chattide.operators.joins import absent_from
 from chattide.operators.merge import current_rates, current_sessions
+from chattide.operators.ordered import time_range
 from chattide.operators.rates import RATE_KEY
 from chattide.sinks.tables import Table
 from chattide.sources.tables import read_table
@@ -17,16 +21,23 @@ class Store(Protocol):
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
 
+    def without_logged(self, events: DataFrame) -> DataFrame:
+        """Prepare events with distinct ids for the log: drop those that `write` would repeat."""
+
     def write(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch with one row per key. Applying it again changes nothing.
 
-        Sessions are inserted if absent and ended once, counts replace stored counts, and
-        messages, whose ids must be new to the log, are appended.
+        Messages are appended, sessions are inserted if absent and ended once, and counts replace
+        stored counts.
         """
 
 
 class ParquetStore:
-    """The tables in `folder`, starting from those in `seed_dir` or else empty."""
+    """The tables in `folder`, starting from those in `seed_dir` or else empty.
+
+    Every batch of events is checked against the ids of the whole log. If copies of an event are
+    known to differ in time by at most `redelivery_seconds`, only that part of the log is read.
+    """
 
     _MERGES = {
         schemas.SESSIONS: {"keys": ("stream_id",), "merge": current_sessions},
@@ -35,10 +46,17 @@ class ParquetStore:
         schemas.FIVE_SECOND_RATES: {"keys": RATE_KEY, "merge": current_rates},
     }
 
-    def __init__(self, spark: SparkSession, folder: str, seed_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        seed_dir: str | None = None,
+        redelivery_seconds: int | None = None,
+    ):
         self._spark = spark
         self._folder = folder
         self._seed_dir = seed_dir
+        self._redelivery_seconds = redelivery_seconds
 
     def _table(self, name: str, seed: DataFrame | None = None) -> Table:
         path, schema = f"{self._folder}/{name}", schemas.SCHEMAS[name]
@@ -52,6 +70,15 @@ class ParquetStore:
         """A table's current rows."""
         return self._seeded(name).read()
 
+    def without_logged(self, events: DataFrame) -> DataFrame:
+        """The events whose ids the log does not hold."""
+        log, margin = self.read(schemas.MESSAGES), self._redelivery_seconds
+        if margin is not None:
+            first, last = time_range(events, "event_time")
+            in_reach = F.col("event_time").between(shifted(first, -margin), shifted(last, margin))
+            log = log.where(in_reach)
+        return absent_from(events, log, ["event_id"])
+
     def write(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch as `Store` describes."""
         self._table(name).write(rows, batch_id)

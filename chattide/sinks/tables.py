@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chattide.operators.joins import is_small
 from chattide.operators.merge import STORED, latest_version
 from chattide.operators.ranking import first_unseen
 from chattide.sinks.folders import BatchFolder
+from chattide.sizes import is_small
 
 
 class Table:

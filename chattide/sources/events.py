@@ -1,13 +1,13 @@
 """The topic's wire format: one UTF-8 JSON object of eight strings per chat event."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattide import schemas
 from chattide.functions.strict_json import with_costly_column, with_json_object
 from chattide.functions.times import parse_instant
 from chattide.operators.joins import stack
-from chattide.sources.tables import read_table
 
 EVENT_FIELDS = (
     "event_id",
@@ -19,7 +19,10 @@ EVENT_FIELDS = (
     "text",
     "timestamp",
 )
-EVENT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_FIELDS)
+# The fields that a usable event may lack, and those of them that label a count.
+DETAILS = ("channel_name", "stream_id", "user_id", "username", "text")
+LABELS = ("channel_name", "stream_id")
+
 REJECT_SCHEMA = (
     "topic_partition bigint, record_offset bigint, appended_at timestamp, reason string, "
     "record_value binary"
@@ -37,10 +40,22 @@ def encoded_event() -> Column:
     return F.to_json(F.struct(*EVENT_FIELDS), _ENCODING).cast("binary")
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Add the event fields, `event_time`, and the `reason` why a record is unusable, if it is."""
+def event_fields(records: DataFrame) -> DataFrame:
+    """Just the eight fields of records that are known to be well-formed."""
+    text = F.col("record_value").cast("string")
+    return records.select(F.json_tuple(text, *EVENT_FIELDS).alias(*EVENT_FIELDS))
+
+
+def decode_records(records: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
+    """Add the event fields, `event_time`, and the `reason` why a record is unusable, if it is.
+
+    Only unusable records keep their `record_value`. Spark cannot prune fields inside the parser,
+    so name just the `details` that are needed.
+    """
+    names = [name for name in EVENT_FIELDS if name in details or name not in DETAILS]
+    schema = ", ".join(f"{name} string" for name in names)
     text = F.try_validate_utf8(F.col("record_value").cast("string"))
-    decoded = with_json_object(records, "event", text, EVENT_SCHEMA)
+    decoded = with_json_object(records, "event", text, schema, only_strings=True)
     timed = with_costly_column(decoded, "event_time", parse_instant(F.col("event.timestamp")))
     reason = (
         F.when(F.isnull("event"), "not_json")
@@ -48,8 +63,9 @@ def decode_records(records: DataFrame) -> DataFrame:
         .when(F.isnull("event.channel_id"), "no_channel_id")
         .when(F.isnull("event_time"), "bad_timestamp")
     )
-    fields = [f"event.{name}" for name in EVENT_FIELDS]
-    return timed.select(*records.columns, *fields, "event_time", reason.alias("reason"))
+    fields = [f"event.{name}" for name in names]
+    judged = timed.select(*records.columns, *fields, "event_time", reason.alias("reason"))
+    return judged.withColumn("record_value", F.when(F.isnotnull("reason"), F.col("record_value")))
 
 
 def usable_events(decoded: DataFrame) -> DataFrame:
@@ -64,14 +80,9 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
     )
 
 
-def parse_events(records: DataFrame) -> DataFrame:
+def parse_events(records: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
     """The usable events of a batch or stream of topic records."""
-    return usable_events(decode_records(records))
-
-
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable events of the landed topic."""
-    return parse_events(read_table(spark, data_dir, schemas.TOPIC))
+    return usable_events(decode_records(records, details))
 
 
 def one_after_another(*topics: DataFrame) -> DataFrame:

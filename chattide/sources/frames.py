@@ -1,13 +1,12 @@
 """Raw socket frames: their types, and the chat messages among them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattide import schemas
 from chattide.functions.strict_json import json_item, with_costly_column, with_json_object
 from chattide.functions.times import parse_instant
 from chattide.operators.ranking import first_per_key
-from chattide.sources.tables import read_table
 
 FRAME_ORDER = ("received_at", "frame_id")
 
@@ -42,11 +41,6 @@ MALFORMED_SCHEMA = schemas.SCHEMAS[schemas.FRAMES] + ", reason string"
 _NOT_CHAT = "not_chat"
 
 
-def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed frames."""
-    return read_table(spark, data_dir, schemas.FRAMES)
-
-
 def frame_headers(frames: DataFrame) -> DataFrame:
     """Each frame's types and connection id, which are null unless it is `readable`."""
     return with_json_object(frames, "json", F.col("frame"), _HEADER_SCHEMA).select(
@@ -62,7 +56,8 @@ def frame_headers(frames: DataFrame) -> DataFrame:
 def decode_frames(frames: DataFrame, fragments: bool = False) -> DataFrame:
     """Add the flat chat fields, `event_time`, and the `reason` why a frame is no chat message.
 
-    The message's `fragments` are the bulk of a frame, so they are decoded only on request.
+    Only damaged frames keep their raw text. The message's `fragments` are the bulk of a frame, so
+    they are decoded only on request.
     """
     paths, message = dict(_EVENT_PATHS), "text string"
     if fragments:
@@ -80,7 +75,8 @@ def decode_frames(frames: DataFrame, fragments: bool = False) -> DataFrame:
         .when(F.isnull("channel_id"), "no_channel_id")
         .when(F.isnull("event_time"), "bad_timestamp")
     )
-    return timed.withColumn("reason", reason).drop("json")
+    raw_text = F.when(F.col("reason") != _NOT_CHAT, F.col("frame"))
+    return timed.withColumn("reason", reason).withColumn("frame", raw_text).drop("json")
 
 
 def usable_chat(decoded: DataFrame) -> DataFrame:

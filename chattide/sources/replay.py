@@ -1,13 +1,12 @@
 """Delivering a landed topic step by step, since what a watermark drops depends on the steps."""
 
-import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from chattide import schemas
+from chattide.files import ScratchFolder
 from chattide.sinks.folders import BatchFolder
-from chattide.workspace import Folder
 
 
 class PacedReplay:
@@ -31,12 +30,12 @@ class PacedReplay:
             yield landed[-1]
             records = records.where(step > landed[-1])
         spark = self._landed.spark
-        path = f"{self._landed.path}/_waiting-{uuid.uuid4().hex}"
-        records.withColumn("batch_id", step).write.partitionBy("batch_id").parquet(path)
-        waiting = BatchFolder(spark, path, self._landed.schema)
+        waiting = ScratchFolder(spark, self._landed.path, "_waiting")
         try:
-            for number in waiting.batch_ids():
-                Folder(spark, waiting.batch_path(number)).move_to(self._landed.batch_path(number))
+            numbered = records.withColumn("batch_id", step)
+            numbered.write.partitionBy("batch_id").parquet(waiting.path)
+            for number in BatchFolder(spark, waiting.path, self._landed.schema).batch_ids():
+                waiting.move_to(self._landed.batch_path(number), entry=f"batch_id={number}")
                 yield number
         finally:
-            Folder(spark, path).discard()
+            waiting.discard()

@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chattide import schemas
+from chattide.sizes import leaves_cores_idle
+
+# Tables whose rows are costly to decode, with a column that spreads them evenly.
+_SPREAD_BY = {schemas.TOPIC: "record_offset", schemas.FRAMES: "frame_id"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +24,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
     return spark.readStream.schema(schemas.SCHEMAS[name]).options(**options).parquet(pattern)
 
 
+def read_payloads(spark: SparkSession, data_dir: str, name: str, stream: bool = False) -> DataFrame:
+    """Read the topic or the frames, spread over all cores if they lie in only a few files."""
+    landed = read_table(spark, data_dir, name)
+    rows = stream_table(spark, data_dir, name) if stream else landed
+    if leaves_cores_idle(landed):
+        return rows.repartition(spark.sparkContext.defaultParallelism, _SPREAD_BY[name])
+    return rows
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log."""
     return read_table(spark, data_dir, schemas.MESSAGES)
@@ -30,6 +43,36 @@ def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, schemas.SESSIONS)
 
 
+def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed records of the topic."""
+    return read_payloads(spark, data_dir, schemas.TOPIC)
+
+
 def stream_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed topic as a stream, from its earliest record."""
-    return stream_table(spark, data_dir, schemas.TOPIC)
+    return read_payloads(spark, data_dir, schemas.TOPIC, stream=True)
+
+
+def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed socket frames."""
+    return read_payloads(spark, data_dir, schemas.FRAMES)
+
+
+def stream_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed socket frames as a stream."""
+    return read_payloads(spark, data_dir, schemas.FRAMES, stream=True)
+
+
+def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed live-status polls."""
+    return read_table(spark, data_dir, schemas.POLLS)
+
+
+def stream_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed live-status polls as a stream."""
+    return stream_table(spark, data_dir, schemas.POLLS)
+
+
+def read_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collector's configured logins and the response to looking them up."""
+    return read_table(spark, data_dir, schemas.COLLECTORS)

@@ -12,7 +12,7 @@ from chattide.sinks.tables import Table
 from chattide.sources.events import parse_events
 from chattide.sources.tables import stream_topic
 from chattide.streaming.runner import finish, start_batches
-from chattide.workspace import cached, new_folder
+from chattide.workspace import cached, output_folder
 
 # Messages per minute that raise an alert, and that keep a raised one going.
 RAISE_AT = 10
@@ -71,7 +71,8 @@ def start_alerts(records: DataFrame, folder: str, follow: bool = False) -> Strea
             minutes = busy_minutes.read(where=F.col("start_window") >= F.least(since, oldest_start))
             alerts.write(revisions(old, find_alerts(minutes).where(affected), _ALERT_KEY), batch_id)
 
-    counts = count_windows(with_window(parse_events(records), PER_MINUTE), PER_MINUTE, ["channel_id"])
+    events = parse_events(records, details=())
+    counts = count_windows(with_window(events, PER_MINUTE), PER_MINUTE, ["channel_id"])
     busy = counts.where(F.col("message_count") >= HOLD_AT)
     return start_batches(busy, revise, alerts.checkpoint, follow)
 
@@ -80,6 +81,6 @@ def stream_rate_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert when a channel's chat heats up, and end it when the chat cools down."""
-    folder = output_dir or new_folder(spark, "alerts")
+    folder = output_folder(spark, output_dir, "alerts")
     finish(start_alerts(stream_topic(spark, data_dir), folder))
     return alerts_table(spark, folder).read().drop("withdrawn")

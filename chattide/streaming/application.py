@@ -10,14 +10,14 @@ from chattide.operators.joins import totals_by
 from chattide.plans.collectors import report_failed_lookups
 from chattide.sinks.store import ParquetStore, Store
 from chattide.sources.events import one_after_another
-from chattide.sources.responses import read_lookups, resolve_logins
-from chattide.sources.tables import stream_table, stream_topic
+from chattide.sources.responses import resolve_logins
+from chattide.sources.tables import read_lookups, stream_frames, stream_polls, stream_topic
 from chattide.streaming.collector import start_collector
-from chattide.streaming.consumer import start_console, start_consumer
+from chattide.streaming.consumer import start_consumer
 from chattide.streaming.runner import QueryGroup
 from chattide.streaming.tracker import SessionTracker
 from chattide.topics import RecordFolderTopic, Topic
-from chattide.workspace import new_folder
+from chattide.workspace import output_folder
 
 
 class Application:
@@ -64,22 +64,21 @@ class Application:
             yield group
 
     def _start_tracker(self, group: QueryGroup, follow: bool) -> None:
-        polls = stream_table(self._spark, self._data_dir, schemas.POLLS)
+        polls = stream_polls(self._spark, self._data_dir)
         group.add(self._tracker.start(polls, follow))
 
     def _start_collector(self, group: QueryGroup, follow: bool) -> None:
         def directory() -> DataFrame:
             return resolve_logins(read_lookups(self._spark, self._data_dir))
 
-        frames = stream_table(self._spark, self._data_dir, schemas.FRAMES)
+        frames = stream_frames(self._spark, self._data_dir)
         history = self._tracker.history
         group.add(start_collector(frames, directory, history, self.topic, self._folder, follow))
 
     def _start_consumer(self, group: QueryGroup, follow: bool) -> None:
         landed = stream_topic(self._spark, self._data_dir)
         records = one_after_another(landed, self.topic.read_stream())
-        start_consumer(group, records, self.store, self._folder, follow)
-        group.add(start_console(records, self._folder, follow))
+        start_consumer(group, records, self.store, self._folder, follow, show=True)
 
 
 def channel_totals(store: Store) -> DataFrame:
@@ -105,6 +104,6 @@ def application_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the whole application over what has landed; return the tables' totals per channel."""
-    application = Application(spark, data_dir, output_dir or new_folder(spark, "application"))
+    application = Application(spark, data_dir, output_folder(spark, output_dir, "application"))
     application.catch_up()
     return channel_totals(application.store)

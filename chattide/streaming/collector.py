@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chattide import schemas
 from chattide.operators.joins import lookup
 from chattide.operators.live import POLL_ORDER, stamp_live_session
 from chattide.sinks.tables import Table
-from chattide.sources.events import EVENT_FIELDS, decode_records, encoded_event
+from chattide.sources.events import encoded_event, event_fields
 from chattide.sources.frames import MALFORMED_SCHEMA, decode_frames, malformed_frames, usable_chat
-from chattide.sources.responses import observe_channels, read_lookups, read_polls, resolve_logins
-from chattide.sources.tables import stream_table
+from chattide.sources.responses import observe_channels, resolve_logins
+from chattide.sources.tables import read_lookups, read_polls, stream_frames
 from chattide.streaming.runner import finish, start_batches
 from chattide.topics import JsonLinesTopic, Topic
-from chattide.workspace import materialize, new_folder
+from chattide.workspace import materialize, output_folder
 
 
 def only_tracked(rows: DataFrame, directory: DataFrame) -> DataFrame:
@@ -62,12 +61,12 @@ def collector_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the landed frames, stamped from the landed polls; return the records, decoded."""
-    folder = output_dir or new_folder(spark, "collector")
+    folder = output_folder(spark, output_dir, "collector")
     topic = JsonLinesTopic(spark, f"{folder}/topic")
     directory = resolve_logins(read_lookups(spark, data_dir))
     observations = materialize(
         observe_channels(read_polls(spark, data_dir)).select("channel_id", *POLL_ORDER, "stream_id")
     )
-    frames = stream_table(spark, data_dir, schemas.FRAMES)
+    frames = stream_frames(spark, data_dir)
     finish(start_collector(frames, lambda: directory, lambda: observations, topic, folder))
-    return decode_records(topic.read()).select(*EVENT_FIELDS)
+    return event_fields(topic.read())

@@ -11,11 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from chattide import schemas
 from chattide.functions.times import utc_instant
 from chattide.operators.joins import totals_by
-from chattide.operators.live import forget_unknown_sessions
-from chattide.operators.ranking import first_unseen
+from chattide.operators.live import forget_sessions, unknown_sessions
+from chattide.operators.ranking import first_per_key
 from chattide.operators.rates import (
     CHAT_GROUP,
-    GRAINS,
     PER_FIVE_SECONDS,
     PER_MINUTE,
     Grain,
@@ -25,6 +24,7 @@ from chattide.operators.rates import (
 from chattide.sinks.store import ParquetStore, Store
 from chattide.sinks.tables import Table
 from chattide.sources.events import (
+    LABELS,
     REJECT_SCHEMA,
     arrival_order,
     decode_records,
@@ -33,11 +33,12 @@ from chattide.sources.events import (
     usable_events,
 )
 from chattide.sources.replay import PacedReplay
-from chattide.sources.tables import read_table, stream_topic
+from chattide.sources.tables import read_topic, stream_topic
 from chattide.streaming.runner import QueryGroup, finish, start_batches
-from chattide.workspace import new_folder
+from chattide.workspace import measured, output_folder
 
 CONSOLE_INTERVAL = "5 seconds"
+SCREEN_ROWS = 20
 
 _SHOWN_SCHEMA = (
     "start_window timestamp, end_window timestamp, channel_id string, channel_name string, "
@@ -45,10 +46,9 @@ _SHOWN_SCHEMA = (
 )
 
 
-def new_messages(events: DataFrame, log: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Log rows for the ids that `log` lacks, each from the first record that carried it."""
-    fresh = first_unseen(events.drop("timestamp"), log, ["event_id"], arrival_order(events))
-    return forget_unknown_sessions(fresh, sessions).select(
+def log_rows(events: DataFrame) -> DataFrame:
+    """Events as rows of the message log, stored now."""
+    return events.select(
         "event_id",
         *CHAT_GROUP,
         "user_id",
@@ -72,64 +72,83 @@ def start_message_log(
 
     def append(decoded: DataFrame, batch_id: int) -> None:
         rejects.write(rejected_records(decoded), batch_id)
-        log, sessions = store.read(schemas.MESSAGES), store.read(schemas.SESSIONS)
-        store.write(schemas.MESSAGES, new_messages(usable_events(decoded), log, sessions), batch_id)
+        events = usable_events(decoded)
+        firsts = first_per_key(events, ["event_id"], arrival_order(events))
+        with measured(unknown_sessions(events, store.read(schemas.SESSIONS))) as unknown:
+            fresh = forget_sessions(store.without_logged(firsts), unknown)
+            store.write(schemas.MESSAGES, log_rows(fresh), batch_id)
 
     checkpoint = f"{folder}/{schemas.MESSAGES}.checkpoint"
-    return start_batches(decode_records(records), append, checkpoint, follow)
+    return start_batches(decode_records(records).drop("timestamp"), append, checkpoint, follow)
 
 
 def start_rates(
-    records: DataFrame, grain: Grain, store: Store, folder: str, follow: bool = False
+    records: DataFrame,
+    grain: Grain,
+    store: Store,
+    folder: str,
+    follow: bool = False,
+    show: bool = False,
 ) -> StreamingQuery:
     """Upsert the running total of each channel window that changes. Redeliveries count."""
 
     def upsert(counts: DataFrame, batch_id: int) -> None:
-        checked = forget_unknown_sessions(counts, store.read(schemas.SESSIONS))
-        store.write(grain.table, checked.withColumn("updated_at", F.current_timestamp()), batch_id)
+        with measured(unknown_sessions(counts, store.read(schemas.SESSIONS))) as unknown:
+            rows = forget_sessions(counts, unknown).withColumn("updated_at", F.current_timestamp())
+            store.write(grain.table, rows, batch_id)
+        if show:
+            print_counts(counts, batch_id)
 
-    counts = channel_rates(parse_events(records), grain, arrival_order(records))
+    counts = channel_rates(parse_events(records, LABELS), grain, arrival_order(records))
     return start_batches(counts, upsert, f"{folder}/{grain.table}.checkpoint", follow)
 
 
+def print_counts(counts: DataFrame, batch_id: int) -> None:
+    """Print a screenful of changed counts, newest and busiest first, with no value cut short."""
+    print(f"Counts that changed in batch {batch_id}")
+    ranked = counts.orderBy(F.desc("start_window"), F.desc("message_count"), *CHAT_GROUP)
+    ranked.show(SCREEN_ROWS, truncate=False)
+
+
 def console_table(spark: SparkSession, folder: str) -> Table:
     """The newest total of every group that has been up for display."""
     return Table(spark, f"{folder}/console_counts", _SHOWN_SCHEMA, ["start_window", *CHAT_GROUP])
 
 
-def start_console(
-    records: DataFrame, folder: str, follow: bool = False, screen_rows: int = 20
-) -> StreamingQuery:
+def start_console(records: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:
     """Print the changed minute counts per channel, name and session every five seconds.
 
-    The screen shows the newest and busiest `screen_rows` of them, and `console_table` holds all.
+    What does not fit on the screen can be looked up in `console_table`, which holds them all.
     """
     table = console_table(records.sparkSession, folder)
 
     def show(counts: DataFrame, batch_id: int) -> None:
         table.write(counts, batch_id)
-        print(f"Minute counts that changed in batch {batch_id}")
-        ranked = counts.orderBy(F.desc("start_window"), F.desc("message_count"), *CHAT_GROUP)
-        ranked.show(screen_rows, truncate=False)
+        print_counts(counts, batch_id)
 
-    counts = group_counts(parse_events(records), PER_MINUTE)
+    counts = group_counts(parse_events(records, LABELS), PER_MINUTE)
     return start_batches(counts, show, table.checkpoint, follow, interval=CONSOLE_INTERVAL)
 
 
 def start_consumer(
-    group: QueryGroup, records: DataFrame, store: Store, folder: str, follow: bool = False
+    group: QueryGroup,
+    records: DataFrame,
+    store: Store,
+    folder: str,
+    follow: bool = False,
+    show: bool = False,
 ) -> None:
-    """Start the log and both rate tables as members of `group`."""
+    """Start the log and both rate tables as members of `group`; `show` prints the minute counts."""
     group.add(start_message_log(records, store, folder, follow))
-    for grain in GRAINS:
-        group.add(start_rates(records, grain, store, folder, follow))
+    group.add(start_rates(records, PER_MINUTE, store, folder, follow, show))
+    group.add(start_rates(records, PER_FIVE_SECONDS, store, folder, follow))
 
 
 def message_log_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the topic into the stored message log, and return the log."""
-    folder = output_dir or new_folder(spark, "log")
+    folder = output_folder(spark, output_dir, "log")
     store = ParquetStore(spark, folder, seed_dir=data_dir)
     finish(start_message_log(stream_topic(spark, data_dir), store, folder))
     return store.read(schemas.MESSAGES)
@@ -138,7 +157,7 @@ def message_log_ingest(
 def _upsert_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None, grain: Grain
 ) -> DataFrame:
-    folder = output_dir or new_folder(spark, "rates")
+    folder = output_folder(spark, output_dir, "rates")
     store = ParquetStore(spark, folder, seed_dir=data_dir)
     finish(start_rates(stream_topic(spark, data_dir), grain, store, folder))
     return store.read(grain.table).drop("updated_at")
@@ -162,7 +181,7 @@ def minute_counts_console(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Show the running minute counts as they change, and return each group's last value."""
-    folder = output_dir or new_folder(spark, "console")
+    folder = output_folder(spark, output_dir, "console")
     finish(start_console(stream_topic(spark, data_dir), folder))
     return console_table(spark, folder).read()
 
@@ -178,9 +197,9 @@ def consumer_stop_and_resume(
     Returns per channel what was received and what each output kept, which shows what the
     watermarks drop after an outage at that time.
     """
-    folder = output_dir or new_folder(spark, "consumer")
+    folder = output_folder(spark, output_dir, "consumer")
     store, replay = ParquetStore(spark, folder), PacedReplay(spark, f"{folder}/topic")
-    records = read_table(spark, data_dir, schemas.TOPIC)
+    records = read_topic(spark, data_dir)
     after_stop = F.col("appended_at") >= utc_instant(stop_at)
     for _ in replay.deliver(records, after_stop.cast("long")):
         with QueryGroup() as group:
@@ -188,7 +207,7 @@ def consumer_stop_and_resume(
             group.wait()
     return totals_by(
         ["channel_id"],
-        parse_events(records).selectExpr("channel_id", "1 AS received"),
+        parse_events(records, details=()).selectExpr("channel_id", "1 AS received"),
         store.read(schemas.MESSAGES).selectExpr("channel_id", "1 AS logged"),
         store.read(PER_MINUTE.table).selectExpr("channel_id", "message_count AS minute_total"),
         store.read(PER_FIVE_SECONDS.table).selectExpr(

@@ -18,7 +18,7 @@ from chattide.sinks.tables import Table
 from chattide.sources.events import arrival_order, parse_events
 from chattide.sources.tables import read_messages, read_sessions, stream_topic
 from chattide.streaming.runner import finish, start_batches
-from chattide.workspace import cached, new_folder
+from chattide.workspace import cached, output_folder
 
 FEED_LENGTH = 25
 
@@ -43,7 +43,7 @@ def start_announcements(
     def announce(events: DataFrame, batch_id: int) -> None:
         table.append_unseen(events, ["channel_id", "user_id"], arrival_order(events), batch_id, log)
 
-    events = parse_events(records).drop("channel_name", "stream_id", "timestamp")
+    events = parse_events(records, ["user_id", "username", "text"]).drop("timestamp")
     return start_batches(events.where(F.isnotnull("user_id")), announce, table.checkpoint, follow)
 
 
@@ -51,7 +51,7 @@ def stream_first_time_chatters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Announce each chatter's first ever message in a channel as it arrives."""
-    folder = output_dir or new_folder(spark, "announcements")
+    folder = output_folder(spark, output_dir, "announcements")
     log = read_messages(spark, data_dir)
     finish(start_announcements(stream_topic(spark, data_dir), log, folder))
     return announcements_table(spark, folder).read()
@@ -81,7 +81,7 @@ def start_feed(records: DataFrame, folder: str, follow: bool = False) -> Streami
         feed.write(top_per_key(stack(shown, fresh), ["channel_id"], by_age, FEED_LENGTH), batch_id)
         seen.write(events, batch_id)
 
-    events = parse_events(records).selectExpr(
+    events = parse_events(records, ["username", "text"]).selectExpr(
         *order, "channel_id", "event_id", "username", "text AS text_message", "event_time"
     )
     return start_batches(events, refresh, feed.checkpoint, follow)
@@ -91,7 +91,7 @@ def stream_latest_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a live table of each channel's 25 newest messages."""
-    folder = output_dir or new_folder(spark, "feed")
+    folder = output_folder(spark, output_dir, "feed")
     finish(start_feed(stream_topic(spark, data_dir), folder))
     return feed_table(spark, folder).read()
 
@@ -127,7 +127,7 @@ def start_live_panel(
             if gains.count():
                 panel.write(_new_totals(gains, panel.read(before=batch_id), log), batch_id)
 
-    events = parse_events(records).select(*order, "event_id", "stream_id", "event_time")
+    events = parse_events(records, ["stream_id"]).drop("channel_id", "timestamp")
     return start_batches(events, update, panel.checkpoint, follow)
 
 
@@ -154,7 +154,7 @@ def stream_session_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the messages-per-session-minute panel current from the topic."""
-    folder = output_dir or new_folder(spark, "live-panel")
+    folder = output_folder(spark, output_dir, "live-panel")
     records, log = stream_topic(spark, data_dir), read_messages(spark, data_dir)
     finish(start_live_panel(records, log, lambda: read_sessions(spark, data_dir), folder))
     return live_panel_table(spark, folder).read()

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chattide import schemas
 from chattide.functions.sketches import distinct_sketch
 from chattide.functions.times import MINUTE, period_number, period_start, shifted
 from chattide.operators.rates import CHAT_GROUP, PER_MINUTE, RATE_KEY, count_windows, with_window
 from chattide.sinks.tables import Table
-from chattide.sources.events import parse_events
+from chattide.sources.events import LABELS, parse_events
 from chattide.sources.replay import PacedReplay
-from chattide.sources.tables import read_table, stream_topic
+from chattide.sources.tables import read_topic, stream_topic
 from chattide.streaming.runner import QueryGroup, finish, start_batches
-from chattide.workspace import new_folder
+from chattide.workspace import output_folder
 
 SLIDING_MINUTES = 5
 CHANGELOG_STEP_SECONDS = 10 * MINUTE
@@ -56,7 +55,8 @@ def start_table(counts: DataFrame, table: Table, follow: bool = False) -> Stream
 
 
 def _drain(counts: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    table = rate_table(counts, f"{output_dir or new_folder(counts.sparkSession, name)}/{name}")
+    folder = output_folder(counts.sparkSession, output_dir, name)
+    table = rate_table(counts, f"{folder}/{name}")
     finish(start_table(counts, table))
     return table.read()
 
@@ -65,7 +65,7 @@ def stream_deduplicated_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream minute counts that ignore redeliveries, so the live rate agrees with the log."""
-    events = parse_events(stream_topic(spark, data_dir))
+    events = parse_events(stream_topic(spark, data_dir), details=())
     return _drain(deduplicated_counts(events), output_dir, "deduplicated_rate")
 
 
@@ -73,7 +73,7 @@ def stream_sliding_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream a smoothed rate per channel: the last five minutes, refreshed every minute."""
-    events = parse_events(stream_topic(spark, data_dir))
+    events = parse_events(stream_topic(spark, data_dir), details=())
     return _drain(sliding_counts(events), output_dir, "sliding_rate")
 
 
@@ -81,7 +81,7 @@ def stream_approx_active_chatters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream an estimate of how many different people chat in each channel per minute."""
-    events = parse_events(stream_topic(spark, data_dir))
+    events = parse_events(stream_topic(spark, data_dir), ["user_id"])
     return _drain(active_chatter_counts(events), output_dir, "active_chatters")
 
 
@@ -102,11 +102,11 @@ def stream_minute_changelog(
 
     The watermark moves after each step, so later steps lose the events that it has passed.
     """
-    folder = output_dir or new_folder(spark, "changelog")
+    folder = output_folder(spark, output_dir, "changelog")
     replay = PacedReplay(spark, f"{folder}/topic")
-    counts = stepwise_counts(parse_events(replay.read_stream()), step_seconds)
+    counts = stepwise_counts(parse_events(replay.read_stream(), LABELS), step_seconds)
     changelog = Table(spark, f"{folder}/minute_changelog", counts.schema)
-    records = read_table(spark, data_dir, schemas.TOPIC)
+    records = read_topic(spark, data_dir)
     query = start_table(counts, changelog, follow=True)
     with QueryGroup(query):
         for _ in replay.deliver(records, period_number("appended_at", step_seconds)):

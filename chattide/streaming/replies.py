@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chattide import schemas
 from chattide.functions.times import MICROS, MINUTE, micros_between, shifted
 from chattide.operators.ordered import as_of, time_range
 from chattide.sinks.tables import Table
 from chattide.sources.frames import FRAME_ORDER, chat_with_mentions
-from chattide.sources.tables import stream_table
+from chattide.sources.tables import stream_frames
 from chattide.streaming.runner import finish, start_batches
-from chattide.workspace import new_folder
+from chattide.workspace import output_folder
 
 REPLY_SECONDS = 2 * MINUTE
 
@@ -23,6 +22,7 @@ _MESSAGE_SCHEMA = (
     "event_id string, channel_id string, user_id string, event_time timestamp, "
     "mentions array<string>"
 )
+_MATCH_KEY = ("event_id", "mentioned_user_id")
 _MATCH_SCHEMA = (
     "event_id string, mentioned_user_id string, channel_id string, reply_event_id string, "
     "wait_micros bigint"
@@ -30,7 +30,7 @@ _MATCH_SCHEMA = (
 
 
 def match_replies(mentioning: DataFrame, messages: DataFrame) -> DataFrame:
-    """For each mention of someone else, that user's next message in the channel, if it is prompt."""
+    """For each mention of someone else, that user's next message in the channel, if prompt."""
     key = ["channel_id", "mentioned_user_id"]
     mentions = (
         mentioning.withColumn("mentioned_user_id", F.explode("mentions"))
@@ -40,16 +40,8 @@ def match_replies(mentioning: DataFrame, messages: DataFrame) -> DataFrame:
     answers = messages.where(F.isnotnull("user_id")).selectExpr(
         "channel_id", "user_id AS mentioned_user_id", "event_time", "event_id"
     )
-    matched = as_of(
-        mentions,
-        answers,
-        key,
-        "event_time",
-        ["event_time", "event_id"],
-        slice_seconds=REPLY_SECONDS,
-        strict=True,
-        ahead=True,
-    )
+    order = ["event_time", "event_id"]
+    matched = as_of(mentions, answers, key, "event_time", order, strict=True, ahead=True)
     wait = micros_between("event_time", "match.event_time")
     prompt = wait <= REPLY_SECONDS * MICROS
     return matched.select(
@@ -63,7 +55,7 @@ def match_replies(mentioning: DataFrame, messages: DataFrame) -> DataFrame:
 
 def replies_table(spark: SparkSession, folder: str) -> Table:
     """Every mention, with its reply or nulls."""
-    return Table(spark, f"{folder}/mention_replies", _MATCH_SCHEMA, ["event_id", "mentioned_user_id"])
+    return Table(spark, f"{folder}/mention_replies", _MATCH_SCHEMA, _MATCH_KEY)
 
 
 def start_replies(frames: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:
@@ -86,6 +78,6 @@ def stream_mention_replies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match live mentions with the mentioned chatter's next message; keep the unanswered too."""
-    folder = output_dir or new_folder(spark, "replies")
-    finish(start_replies(stream_table(spark, data_dir, schemas.FRAMES), folder))
+    folder = output_folder(spark, output_dir, "replies")
+    finish(start_replies(stream_frames(spark, data_dir), folder))
     return replies_table(spark, folder).read()

@@ -12,9 +12,9 @@ from chattide.sinks.folders import BatchFolder
 from chattide.sinks.store import ParquetStore, Store
 from chattide.sinks.tables import Table
 from chattide.sources.responses import observe_channels
-from chattide.sources.tables import stream_table
+from chattide.sources.tables import stream_polls
 from chattide.streaming.runner import finish, start_batches
-from chattide.workspace import cached, new_folder
+from chattide.workspace import cached, output_folder
 
 _STATE_SCHEMA = "channel_id string, polled_at timestamp, poll_id bigint, stream_id string"
 
@@ -54,8 +54,8 @@ class SessionTracker:
             self._store.write(schemas.SESSIONS, session_updates(changes), batch_id)
             self._changes.write(changes, batch_id)
         # The state moves last, so a failure above leaves it as it was.
-        newest = last_per_key(timeline.select(*self._state.schema.names), ["channel_id"], POLL_ORDER)
-        self._state.commit(newest, batch_id)
+        remembered = timeline.select(*self._state.schema.names)
+        self._state.commit(last_per_key(remembered, ["channel_id"], POLL_ORDER), batch_id)
 
 
 def _newer_than(state: DataFrame, observations: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def _newer_than(state: DataFrame, observations: DataFrame) -> DataFrame:
 
 def session_tracker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored sessions up to date with the polls, and return the table."""
-    folder = output_dir or new_folder(spark, "tracker")
+    folder = output_folder(spark, output_dir, "tracker")
     store = ParquetStore(spark, folder, seed_dir=data_dir)
-    finish(SessionTracker(spark, store, folder).start(stream_table(spark, data_dir, schemas.POLLS)))
+    finish(SessionTracker(spark, store, folder).start(stream_polls(spark, data_dir)))
     return store.read(schemas.SESSIONS)

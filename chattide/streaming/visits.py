@@ -16,7 +16,7 @@ from chattide.sinks.tables import Table
 from chattide.sources.events import parse_events
 from chattide.sources.tables import stream_topic
 from chattide.streaming.runner import finish, start_batches
-from chattide.workspace import new_folder
+from chattide.workspace import output_folder
 
 GAP_SECONDS = 5 * MINUTE
 
@@ -58,7 +58,7 @@ def start_visits(records: DataFrame, folder: str, follow: bool = False) -> Strea
         old = recent.drop("withdrawn").join(cells, _PAIR, "left_semi")
         visits.write(revisions(old, extend_visits(old, cells), _VISIT_KEY), batch_id)
 
-    events = parse_events(records).where(F.isnotnull("user_id")).select(*_PAIR, "event_time")
+    events = parse_events(records, ["user_id"]).where(F.isnotnull("user_id"))
     return start_batches(events, revise, visits.checkpoint, follow, prepare=to_cells)
 
 
@@ -66,6 +66,6 @@ def stream_chatter_visits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group each chatter's live messages in a channel into visits."""
-    folder = output_dir or new_folder(spark, "visits")
+    folder = output_folder(spark, output_dir, "visits")
     finish(start_visits(stream_topic(spark, data_dir), folder))
     return visits_table(spark, folder).read().drop("withdrawn")

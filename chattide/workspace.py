@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from chattide.files import ScratchFolder
+from chattide.sizes import is_small
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -15,15 +18,15 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chattide-"))
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
+    """`output_dir`, or without one an unused path in the shared folder."""
+    return output_dir or f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,10 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    Folder(spark, path).discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = ScratchFolder(spark, shared_folder(spark), "step")
+    rows.write.parquet(folder.path)
+    folder.discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
@@ -46,6 +49,11 @@ def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
     return stored, observation.get["figure"]
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Prepare costly `rows` for an operator that reads a large input several times."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a while. What an executor loses is computed again."""
@@ -56,32 +64,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-class Folder:
-    """A folder on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._location = self._to_path(path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if it does not exist."""
-        if not self._files.exists(self._location):
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
-
-    def move_to(self, path: str) -> None:
-        """Make the folder appear under `path` in one step."""
-        target = self._to_path(path)
-        self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._location, target):
-            raise OSError(f"Could not move {self.path} to {path}.")
-
-    def discard(self) -> None:
-        """Remove a working folder that the caller has just made."""
-        self._files.delete(self._location, True)
-
-    def discard_at_exit(self) -> None:
-        """Remove a working folder that the caller has just made when the application ends."""
-        self._files.deleteOnExit(self._location)
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Let joins see the true size of `rows`, for streams, which must not pile up working tables."""
+    if is_small(rows):
+        yield rows
+        return
+    with cached(rows):
+        rows.count()
+        yield rows.select("*")

@@ -18,11 +18,17 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _kind(data_type: pa.DataType) -> str:
-    return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type).removeprefix("large_")
+    if pa.types.is_timestamp(data_type):
+        return "timestamp"
+    return str(data_type).removeprefix("large_")
+
+
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, _kind(field.type)) for field in table.schema]
 
 
 def row_counts(table: pa.Table) -> Counter:
@@ -43,8 +49,7 @@ def row_counts(table: pa.Table) -> Counter:
 def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The two have the same column names, types and rows, in any row order."""
     result, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (result, expected))
-    found_schema, due_schema = ([(f.name, _kind(f.type)) for f in t.schema] for t in (result, expected))
-    assert found_schema == due_schema, f"{found_schema} instead of {due_schema}"
+    assert _columns(result) == _columns(expected)
     found, due = row_counts(result), row_counts(expected)
     extra, missing = list(found - due), list(due - found)
     assert not extra and not missing, (
