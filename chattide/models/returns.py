@@ -6,66 +6,77 @@ from pyspark.sql import functions as F
 
 from chattide.functions.times import DAY, MICROS, floor_div, micros_between, utc_instant
 from chattide.models.linear import DEFAULT_SPLIT, fitted_sum
-from chattide.operators.joins import lookup
+from chattide.operators.joins import lookup, totals_by
 from chattide.sources.tables import read_messages
-from chattide.workspace import materialize
+from chattide.workspace import materialize, materialize_if_large, materialize_with
+
+# Any single day says too much about which channels happened to be live on it.
+TRAINING_DAYS = 3
 
 _PAIR = ["channel_id", "user_id"]
 _FEATURES = {
     "volume": "ln(past_messages)",
-    "habit": "ln(active_days / channel_age)",
+    "habit": "ln(active_days)",
     "absence": "ln(days_away)",
-    "loyalty": "active_days / channel_days",
-    "channel_habit": "channel_days / channel_age",
-    "channel_pull": "ln(channel_visits / channel_chatters / channel_days)",
+    "home_share": "past_messages / user_messages",
+    "user_pace": "ln(user_messages / history_days)",
+    "channel_habit": "channel_days / history_days",
+    "channel_size": "ln(channel_chatters)",
+    "short_history": "1 / history_days",
 }
 
 
-def _as_known_before(days: DataFrame, day: int) -> DataFrame:
-    """Each pair's features from the days before `day`, and whether it `returned` on that day."""
-    past = F.col("day") < day
-    pairs = (
-        days.groupBy(*_PAIR)
+def _as_known_on_each_day(days: DataFrame, first_day: int | None) -> DataFrame:
+    """Per pair and `today`: features from the days before, and whether it `returned` that day.
+
+    Days are counted from the split, so `today` is 0 for the prediction and negative for training.
+    """
+    seen = days.withColumn("today", F.explode(F.lit(list(range(-TRAINING_DAYS, 1)))))
+    past = F.col("day") < F.col("today")
+    pairs = materialize(
+        seen.groupBy("today", *_PAIR)
         .agg(
             F.sum(F.when(past, F.col("count"))).alias("past_messages"),
             F.count_if(past).alias("active_days"),
-            (day - F.max(F.when(past, F.col("day")))).alias("days_away"),
-            F.bool_or(F.col("day") == day).alias("returned"),
+            (F.col("today") - F.max(F.when(past, F.col("day")))).alias("days_away"),
+            F.bool_or(F.col("day") == F.col("today")).alias("returned"),
         )
         .where("active_days > 0")
     )
-    channels = (
-        days.where(past)
-        .groupBy("channel_id")
-        .agg(
-            (day - F.min("day")).alias("channel_age"),
-            F.count("*").alias("channel_visits"),
-            F.count_distinct("day").alias("channel_days"),
-            F.count_distinct("user_id").alias("channel_chatters"),
-        )
+    channel, user = ["today", "channel_id"], ["today", "user_id"]
+    channels = totals_by(
+        channel,
+        pairs.selectExpr(*channel, "1 AS channel_chatters"),
+        seen.where(past).selectExpr(*channel, "day", "1 AS channel_days").distinct().drop("day"),
+    )
+    users = pairs.groupBy(*user).agg(F.sum("past_messages").alias("user_messages"))
+    with_channel = materialize_if_large(lookup(pairs, materialize_if_large(channels), channel))
+    return (
+        lookup(with_channel, users, user)
+        .withColumn("history_days", F.col("today") - F.lit(first_day))
+        .withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
     )
-    features = {name: F.expr(formula) for name, formula in _FEATURES.items()}
-    return lookup(pairs, channels, ["channel_id"]).withColumns(features)
 
 
 def predict_returns(messages: DataFrame, split: str) -> DataFrame:
     """For each pair seen before `split`, the chance of a message in the 24 hours after it.
 
-    A logistic regression learns from the last day before the split, as seen from the days before
-    that, and is then applied one day later.
+    A logistic regression learns from each of the last days before the split, as seen from the
+    days before that one, and is then applied to the first day after it.
     """
     day = floor_div(micros_between(utc_instant(split), "event_time"), DAY * MICROS)
     authored = messages.where(F.isnotnull("user_id") & (day <= 0))
-    days = materialize(authored.groupBy(*_PAIR, day.alias("day")).count())
-    examples = _as_known_before(days, -1).selectExpr(*_FEATURES, "double(returned) AS label")
+    daily_counts = authored.groupBy(*_PAIR, day.alias("day")).count()
+    known = _as_known_on_each_day(*materialize_with(daily_counts, F.min("day")))
+    examples = known.where("today < 0").selectExpr(*_FEATURES, "double(returned) AS label")
     regression = GeneralizedLinearRegression(family="binomial", regParam=0.001)
     log_odds = fitted_sum(regression, examples, list(_FEATURES))
     if log_odds is None:
-        probability = F.expr("active_days / (channel_age + 2)")
+        probability = F.expr("active_days / (history_days + 2)")
     else:
         probability = 1 / (1 + F.exp(-log_odds))
-    pairs = _as_known_before(days, 0)
-    return pairs.select(*_PAIR, "past_messages", "returned", probability.alias("probability"))
+    predicted = known.where("today = 0").withColumn("probability", probability)
+    return predicted.select(*_PAIR, "past_messages", "returned", "probability")
 
 
 def chatter_return_prediction(

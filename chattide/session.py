@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The older INT96 encoding has no statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The default of 100 is too few for several streams, which then compile anew for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,24 +5,32 @@ and the tests compare every job with its statement. A statement may use the `sha
 as the decoded topic, as if they were tables.
 """
 
+import functools
 import re
 from pathlib import Path
 
 _SHARED = "shared_"
 
 
-def job_statements() -> dict[str, str]:
-    """A self-contained statement per job name."""
+@functools.cache
+def _texts() -> dict[str, str]:
     files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
-    texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
-    shared = {name: text for name, text in texts.items() if name.startswith(_SHARED)}
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}
+
+
+def _needed_by(statement: str) -> list[str]:
+    """The shared statements that `statement` uses, each after those that it uses in turn."""
+    used = re.findall(rf"\b{_SHARED}\w+", statement)
+    return list(dict.fromkeys(n for name in used for n in (*_needed_by(_texts()[name]), name)))
 
-    def needed_by(text: str) -> list[str]:
-        direct = [name for name in re.findall(r"\w+", text) if name in shared]
-        return list(dict.fromkeys(n for name in direct for n in (*needed_by(shared[name]), name)))
 
-    def complete(text: str) -> str:
-        views = ",\n".join(f"{name} AS MATERIALIZED (\n{shared[name]})" for name in needed_by(text))
-        return f"WITH {views}\nSELECT * FROM (\n{text})" if views else text
+def with_shared(statement: str) -> str:
+    """Make a statement self-contained by defining the shared ones that it uses."""
+    views = [f"{name} AS MATERIALIZED (\n{_texts()[name]})" for name in _needed_by(statement)]
+    return f"WITH {', '.join(views)}\nSELECT * FROM (\n{statement})" if views else statement
 
-    return {name: complete(text) for name, text in texts.items() if name not in shared}
+
+def job_statements() -> dict[str, str]:
+    """A self-contained statement per job name."""
+    own = {name: text for name, text in _texts().items() if not name.startswith(_SHARED)}
+    return {name: with_shared(text) for name, text in own.items()}

@@ -1,6 +1,9 @@
 """Comparing Spark's results with DuckDB's."""
 
+import contextlib
+import io
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -8,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chattide import schemas
+from tests.made_up import START
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -56,3 +60,26 @@ def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         f"{len(extra)} unexpected rows, such as {extra[:3]}; "
         f"{len(missing)} missing rows, such as {missing[:3]}"
     )
+
+
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement as tuples."""
+    return [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
+
+
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples; instants come as seconds after `START`."""
+    table = rows.select(*(columns or rows.columns)).toArrow()
+    found = [tuple(map(_plain, row.values())) for row in table.to_pylist()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def _plain(value: object) -> object:
+    return (value - START).total_seconds() if isinstance(value, datetime) else value
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("simple")
+    return printed.getvalue()
