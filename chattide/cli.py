@@ -6,12 +6,13 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chattide.jobs import all_jobs
+from chattide.panels import PANEL_NAMES, Panels
 from chattide.session import build_session
 from chattide.sinks.database import DatabaseStore
-from chattide.sinks.store import ParquetStore, Store, export
+from chattide.sinks.store import ParquetStore, Store, create_views, export
 from chattide.sources.tables import stream_topic
 from chattide.streaming.application import Application
 from chattide.streaming.consumer import start_console, start_consumer
@@ -34,11 +35,20 @@ def run_job(options: argparse.Namespace) -> None:
     if job is None:
         raise SystemExit(f"There is no job {options.job}; the command `list` shows them all.")
     arguments = _job_arguments(job, dict(options.set))
-    result = job(build_session(options.master), options.data_dir, **arguments)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.rows, truncate=False)
+    _deliver(job(build_session(options.master), options.data_dir, **arguments), options)
+
+
+def run_panel(options: argparse.Namespace) -> None:
+    """Answer a dashboard panel from the four tables as they are now."""
+    panel = getattr(Panels(_store(build_session(options.master), options)), options.panel)
+    _deliver(panel(**_job_arguments(panel, dict(options.set))), options)
+
+
+def run_statement(options: argparse.Namespace) -> None:
+    """Run a SQL query over the four tables as they are now; `--set` binds its `:names`."""
+    spark = build_session(options.master)
+    create_views(_store(spark, options))
+    _deliver(spark.sql(options.statement, dict(options.set)), options)
 
 
 def run_application(options: argparse.Namespace) -> None:
@@ -81,9 +91,16 @@ def create_database_tables(options: argparse.Namespace) -> None:
     _database(build_session(options.master), options).create_tables()
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _job_arguments(job: Callable, settings: dict[str, str]) -> dict[str, object]:
     """The settings as values of the types that the job's defaults have."""
-    parameters = list(inspect.signature(job).parameters.values())[2:]
+    parameters = [p for p in inspect.signature(job).parameters.values() if p.default is not p.empty]
     types = {p.name: str if p.default is None else type(p.default) for p in parameters}
     unknown = settings.keys() - types.keys()
     if unknown:
@@ -137,6 +154,11 @@ def _parser() -> argparse.ArgumentParser:
     streams.add_argument("--kafka", metavar="SERVERS", help="use a topic on these brokers")
     streams.add_argument("--topic", default="chat-events", help="the name of that topic")
 
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--set", help="a parameter, such as channel_name=NAME", **settings)
+    result.add_argument("--save", metavar="PATH", help="write the whole result to a new folder")
+    result.add_argument("--rows", type=int, default=25, help="how many rows to show otherwise")
+
     parser = argparse.ArgumentParser(prog="chattide", description="Live-chat analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default spark-submit decides")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -147,11 +169,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("list", list_jobs)
-    run = add("run", run_job, data)
-    run.add_argument("job")
-    run.add_argument("--set", help="a parameter of the job, such as output_dir=PATH", **settings)
-    run.add_argument("--save", metavar="PATH", help="write the whole result to a new folder")
-    run.add_argument("--rows", type=int, default=25, help="how many rows to show otherwise")
+    add("run", run_job, data, result).add_argument("job")
+    add("panel", run_panel, output, database, result).add_argument("panel", choices=PANEL_NAMES)
+    add("sql", run_statement, output, database, result).add_argument("statement")
     add("application", run_application, streams)
     add("consume", run_consumer, streams)
     add("compact", compact_tables, output)

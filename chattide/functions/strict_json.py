@@ -1,5 +1,9 @@
 """JSON decoding that accepts exactly one well-formed object and never fails the job."""
 
+from functools import reduce
+from operator import getitem
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,13 @@ _OPTIONS = {
 }
 
 
+class Items(NamedTuple):
+    """The `fields` of the objects in the array at `path`, which is declared as `array<{item}>`."""
+
+    path: str
+    fields: str
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however many filters and fields use it.
 
@@ -20,37 +31,44 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_json_object(
-    rows: DataFrame, name: str, text: Column, fields: str, only_strings: bool = False
+    rows: DataFrame,
+    name: str,
+    text: Column,
+    fields: str,
+    only_strings: bool = False,
+    items: Items | None = None,
 ) -> DataFrame:
     """Add the struct column `name` with the declared `fields`; null unless `text` is one object.
 
     `from_json` alone stops after the first value and returns parts of damaged text. So the text
-    is parsed as the first of two array items: the second is reached only if nothing is missing
+    is parsed as the first of two array values: the second is reached only if nothing is missing
     or left over.
 
     A field of an unexpected type is null, but `from_json` reports it like a syntax error, so those
-    rare rows are parsed again without any fields. Since a string field takes any value, a schema
-    of `only_strings` needs no second look.
+    rare rows are parsed again without any fields. Their `items` are then decoded one by one, so
+    that an item that is not an object spoils only itself. Since a string field takes any value, a
+    schema of `only_strings` needs no second look.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"end_of_text":""}]}'))
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',{"end_of_text":""}]}'))
 
-    def parse(item_fields: str) -> Column:
-        return F.from_json(wrapped, f"items array<struct<{item_fields}>>, damaged string", _OPTIONS)
-
-    parsed = with_costly_column(rows, "_parsed", parse(f"{fields}, end_of_text string"))
-    items, undamaged = F.col("_parsed.items"), F.isnull("_parsed.damaged")
-    complete = (F.size(items) == 2) & F.get(items, 1)["end_of_text"].isNotNull()
-    if only_strings:
-        checked = parsed.withColumn(name, F.when(complete & undamaged, F.get(items, 0)))
-    else:
-        well_formed = undamaged | parse("end_of_text string")["damaged"].isNull()
-        checked = with_costly_column(parsed, name, F.when(complete & well_formed, F.get(items, 0)))
-    return checked.drop("_parsed")
+    def parse(*declared: str) -> Column:
+        value = ", ".join([*declared, "end_of_text string"])
+        return F.from_json(wrapped, f"pair array<struct<{value}>>, damaged string", _OPTIONS)
 
+    def is_one_object(parsed: Column) -> Column:
+        reached_end = F.get(parsed["pair"], 1)["end_of_text"].isNotNull()
+        return parsed["damaged"].isNull() & (F.size(parsed["pair"]) == 2) & reached_end
 
-def json_item(text: Column, fields: str) -> Column:
-    """Decode one item of an array that was declared as `array<string>`.
+    typed = fields.format(item=f"struct<{items.fields}>") if items else fields
+    parsed = with_costly_column(rows, "_parsed", parse(typed))
+    value = F.when(is_one_object(F.col("_parsed")), F.get("_parsed.pair", 0))
+    if only_strings:
+        return parsed.withColumn(name, value).drop("_parsed")
 
-    Arrays are declared that way so that an item that is not an object spoils only itself.
-    """
-    return F.from_json(text, fields, _OPTIONS)
+    salvaged = F.get(parse(fields.format(item="string"))["pair"], 0)
+    if items:
+        texts = reduce(getitem, items.path.split("."), salvaged)
+        decoded = F.transform(texts, lambda item: F.from_json(item, items.fields, _OPTIONS))
+        salvaged = salvaged.withField(items.path, decoded)
+    value = value.when(is_one_object(parse()), salvaged)
+    return with_costly_column(parsed, name, value).drop("_parsed")

@@ -8,18 +8,17 @@ from chattide.models.linear import DEFAULT_SPLIT
 from chattide.operators.graph import both_ways
 from chattide.operators.joins import lookup, stack
 from chattide.operators.ordered import scan, sum_before
-from chattide.operators.overlap import channel_members, shared_audiences
+from chattide.operators.overlap import CHATTER_WEIGHT, audience_ties, channel_members
 from chattide.operators.ranking import top_per_key
 from chattide.sources.tables import read_messages
 from chattide.workspace import materialize, materialize_with
 
-# The size of the model: how many related channels it keeps for each channel.
-NEIGHBOURS = 30
+# A channel speaks for another if at least this part of its audience leans towards it. The parts
+# add up to no more than the whole, so the model has at most 50 entries per channel.
+MIN_AFFINITY = 0.02
 
 # An audience is taken to have this many more chatters, who behave like the platform's average.
 _PRIOR_CHATTERS = 10
-# Scores are added as whole numbers of this unit, so the order of adding cannot break a tie.
-_SCORE_UNIT = 1e-12
 
 
 def _by_popularity(members: DataFrame) -> DataFrame:
@@ -38,24 +37,20 @@ def _by_popularity(members: DataFrame) -> DataFrame:
 def recommend_channels(history: DataFrame, places: int) -> DataFrame:
     """Each chatter's best channels among those in which they have not written.
 
-    A channel scores the part of the audience of each of the chatter's channels that it also has,
-    plus its popularity. Every chatter is also offered as many of the most popular channels as it
-    takes to fill all places.
+    A channel scores its affinity to each of the chatter's channels, plus its popularity. Among the
+    channels without any affinity only the most popular can win, so each chatter is offered just as
+    many of those as it takes to fill all places.
     """
     members = channel_members(history)
     channels = _by_popularity(members)
-    links = shared_audiences(members, 2).selectExpr(
-        "channel_a AS source", "channel_b AS target", "shared"
-    )
     neighbours = materialize(
-        top_per_key(both_ways(links), ["source"], [F.desc("shared"), "target"], NEIGHBOURS)
-        .withColumnRenamed("source", "channel_id")
-        .join(channels, "channel_id")
-        .selectExpr(
-            "channel_id",
-            "target",
-            f"bigint(shared / (chatters + {_PRIOR_CHATTERS}) / {_SCORE_UNIT}) AS points",
+        lookup(
+            both_ways(audience_ties(members)).withColumnRenamed("source", "channel_id"),
+            channels,
+            ["channel_id"],
         )
+        .selectExpr("channel_id", "target", f"weight div (chatters + {_PRIOR_CHATTERS}) AS points")
+        .where(F.col("points") >= MIN_AFFINITY * CHATTER_WEIGHT)
     )
     related = lookup(members, neighbours, ["channel_id"])
     ranks = F.explode(F.sequence(F.lit(0), F.col("reach") + places - 1)).alias("rank")
@@ -71,7 +66,7 @@ def recommend_channels(history: DataFrame, places: int) -> DataFrame:
         .where("known = 0")
     )
     scored = lookup(candidates, channels, ["channel_id"]).select(
-        "user_id", "channel_id", (F.col("points") * _SCORE_UNIT + F.col("share")).alias("score")
+        "user_id", "channel_id", (F.col("points") / CHATTER_WEIGHT + F.col("share")).alias("score")
     )
     best = top_per_key(scored, ["user_id"], [F.desc("score"), "channel_id"], places)
     return best.select("user_id", "place", "channel_id", "score")

@@ -53,6 +53,10 @@ def _vocabulary(counts: DataFrame, all_uses: int) -> list[str]:
     return telling if len(telling) >= 1 / _FILLER_SHARE else [row["word"] for row in widespread]
 
 
+def _as_table(spark: SparkSession, vocabulary: list[str]) -> DataFrame:
+    return spark.range(1).select(F.explode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("word"))
+
+
 def theme_mixes(sessions: DataFrame, messages: DataFrame, themes: int) -> DataFrame:
     """A row per session with any known word and per theme: its `weight` and the theme's words.
 
@@ -65,9 +69,10 @@ def theme_mixes(sessions: DataFrame, messages: DataFrame, themes: int) -> DataFr
     if not all_uses:
         return sessions.sparkSession.createDataFrame([], _RESULT_SCHEMA)
     vocabulary = _vocabulary(counts, all_uses)
+    known = _as_table(sessions.sparkSession, vocabulary)
     repeats = F.array_repeat("word", (F.log2("count") + 1).cast("int"))
     documents, size = materialize_with(
-        counts.where(F.col("word").isin(vocabulary))
+        counts.join(F.broadcast(known), "word", "left_semi")
         .groupBy("stream_id")
         .agg(F.flatten(F.collect_list(repeats)).alias("words")),
         F.count("*"),

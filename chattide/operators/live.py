@@ -1,11 +1,12 @@
 """Broadcast sessions as the live-status polls show them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattide.functions.times import minutes_between
 from chattide.operators.joins import absent_from, lookup
 from chattide.operators.ordered import as_of, previous, scan
+from chattide.operators.ranking import last_per_key
 
 POLL_ORDER = ("polled_at", "poll_id")
 
@@ -62,6 +63,13 @@ def stamp_live_session(rows: DataFrame, observations: DataFrame, time: str) -> D
     return matched.select(*rows.columns, "match.stream_id")
 
 
+def history_between(observations: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Just the observations that can stamp a time from `first` to `last`."""
+    earlier = observations.where(F.col("polled_at") < first)
+    within = observations.where(F.col("polled_at").between(first, last))
+    return within.unionByName(last_per_key(earlier, ["channel_id"], POLL_ORDER))
+
+
 def unknown_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     """The distinct session ids that `rows` carry but `sessions` lacks."""
     carried = rows.select("stream_id").dropna().distinct()

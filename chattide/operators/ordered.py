@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chattide.functions.times import MICROS, floor_div, micros_between, period_number
-from chattide.operators.joins import stack
+from chattide.operators.joins import lookup, stack
 from chattide.operators.skew import parts_per_key
+from chattide.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -138,22 +139,31 @@ def as_of(
 
     `history_order` is the history's time column and its tie-breakers. With `ahead` the match is
     the first row at or after that time; with `strict` a row at the very same time is no match.
-    Both sides are merged into one timeline, so the cost is linear in their sizes.
+    Both sides are merged into one timeline, so the cost is linear in their sizes. Times and the
+    history's keys must not be null.
     """
     fields = [name for name in history.columns if name not in keys]
     history_first = strict == ahead
-    timeline = stack(
-        rows.withColumns({"_time": F.col(time), "_side": F.lit(0)}),
-        history.select(
-            *keys,
-            F.col(history_order[0]).alias("_time"),
-            F.lit(-1 if history_first else 1).alias("_side"),
-            F.struct(*dict.fromkeys([*history_order, *fields])).alias("_entry"),
-        ),
+    entries = history.select(
+        *keys,
+        F.col(history_order[0]).alias("_time"),
+        F.lit(-1 if history_first else 1).alias("_side"),
+        F.struct(*dict.fromkeys([*history_order, *fields])).alias("_entry"),
     )
     order = ["_time", "_side", *(f"_entry.{name}" for name in history_order[1:])]
-    matched = scan(timeline, keys, order, match=(following if ahead else previous)("_entry"))
-    return matched.where(F.col("_side") == 0).select(*rows.columns, "match")
+
+    def with_match(asking: DataFrame) -> DataFrame:
+        timeline = stack(asking.withColumns({"_time": F.col(time), "_side": F.lit(0)}), entries)
+        matched = scan(timeline, keys, order, match=(following if ahead else previous)("_entry"))
+        return matched.where(F.col("_side") == 0).select(*asking.columns, "match")
+
+    seconds = rows.withColumn("_second", period_number(time, 1))
+    if parts_per_key(seconds, [*keys, "_second"]) is None:
+        return with_match(rows)
+    # A crowd within one second, such as copies of a row, cannot be sliced. Each instant asks once.
+    instant = [*keys, time]
+    answers = with_match(materialize(rows.select(*instant).distinct()))
+    return lookup(rows, answers, instant, "left").select(*rows.columns, "match")
 
 
 def with_span_totals(

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattide.functions.times import shifted
+from chattide.functions.times import period_number, shifted
 from chattide.operators.joins import lookup
 from chattide.operators.ordered import with_span_totals
+from chattide.operators.skew import parts_per_key
 
 
 def fullest_spans(messages: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
@@ -15,14 +16,20 @@ def fullest_spans(messages: DataFrame, keys: Sequence[str], seconds: int) -> Dat
 
     Gives its `peak_start` and `peak_messages`, beside the key's `total_messages`.
     """
-    times = messages.select(*keys, "event_time")
+    slice_seconds = 4 * seconds
+    times = messages.select(*keys, "event_time", F.lit(1).alias("count"))
+    slices = times.withColumn("slice", period_number("event_time", slice_seconds))
+    if parts_per_key(slices, [*keys, "slice"]) is not None:
+        # A crowded slice shrinks to its distinct instants, whose number its length bounds.
+        times = times.groupBy(*keys, "event_time").count()
+    span = {"held": (0, seconds)}
     spans = with_span_totals(
-        times, keys, "event_time", {"held": (0, seconds)}, slice_seconds=4 * seconds
+        times, keys, "event_time", span, slice_seconds=slice_seconds, weight="count"
     )
     return spans.groupBy(*keys).agg(
         F.min(F.struct(-F.col("held"), "event_time"))["event_time"].alias("peak_start"),
         F.max("held").alias("peak_messages"),
-        F.count("*").alias("total_messages"),
+        F.sum("count").alias("total_messages"),
     )
 
 

@@ -9,7 +9,9 @@ from chattide.operators.graph import both_ways, connected_components
 from chattide.operators.joins import lookup, stack, with_total
 from chattide.operators.ordered import activity_cells
 from chattide.operators.overlap import (
+    CHATTER_WEIGHT,
     PAIR,
+    audience_ties,
     channel_members,
     proposed_pairs,
     shared_audiences,
@@ -107,20 +109,19 @@ def channel_audience_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_channels(read_messages(spark, data_dir))
 
 
-def find_scenes(messages: DataFrame, min_shared: int = 2) -> DataFrame:
-    """Every channel's community in the network that is weighted by shared chatters.
+def find_scenes(messages: DataFrame) -> DataFrame:
+    """Every channel's community in the network of `audience_ties`.
 
-    `community_id` is the community's least channel id. `inner_share` is the part of the channel's
-    `link_weight` that stays inside it. A channel without links is a community of its own.
+    `community_id` is the community's least channel id. `link_weight` is the weight of the channel's
+    ties in chatters, and `inner_share` the part of it that stays inside the community. A channel
+    without ties is a community of its own.
     """
-    overlaps = shared_audiences(channel_members(messages), min_shared)
-    links = materialize(overlaps.select(*PAIR, "shared"))
-    labels = find_communities(links.toDF("source", "target", "weight"))
-    labels = labels.withColumnRenamed("node", "channel_id")
-    ties = with_both_sides(links, labels).selectExpr(
+    links = audience_ties(channel_members(messages))
+    labels = find_communities(links).withColumnRenamed("node", "channel_id")
+    ties = with_both_sides(links.toDF(*PAIR, "weight"), labels).selectExpr(
         "explode(array(channel_a, channel_b)) AS channel_id",
-        "shared",
-        "if(community_a = community_b, shared, 0) AS inside",
+        "weight",
+        "if(community_a = community_b, weight, 0) AS inside",
     )
     channels = materialize(
         stack(messages.select("channel_id").distinct(), labels, ties)
@@ -129,8 +130,8 @@ def find_scenes(messages: DataFrame, min_shared: int = 2) -> DataFrame:
             F.struct(F.isnull(F.min("community")), F.coalesce(F.min("community"), "channel_id"))
             .cast("struct<alone boolean, label string>")
             .alias("scene"),
-            F.zeroifnull(F.sum("shared")).alias("link_weight"),
-            (F.sum("inside") / F.sum("shared")).alias("inner_share"),
+            F.zeroifnull(F.sum("weight") / CHATTER_WEIGHT).alias("link_weight"),
+            (F.sum("inside") / F.sum("weight")).alias("inner_share"),
         )
     )
     scenes = channels.groupBy("scene").agg(

@@ -15,6 +15,8 @@ from chattide.workspace import materialize, output_folder
 
 DEFAULT_CHANNEL = "Zorvanteli"
 DEFAULT_PHRASE = "clips.example"
+FEED_ROWS = 25
+PICKER_ROWS = 50
 
 _MAX_PUSHED_IDS = 1_000
 
@@ -101,7 +103,7 @@ def newest(messages: DataFrame, limit: int) -> DataFrame:
     return chosen.select("channel_name", "username", "text_message", "event_time", "ingested_at")
 
 
-def latest_messages(spark: SparkSession, data_dir: str, limit: int = 25) -> DataFrame:
+def latest_messages(spark: SparkSession, data_dir: str, limit: int = FEED_ROWS) -> DataFrame:
     """The newest messages across all channels."""
     return newest(read_messages(spark, data_dir), limit)
 
@@ -111,17 +113,27 @@ def total_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, data_dir).groupBy().count()
 
 
-def channel_options(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
-    """The first channel names that have a session, for the channel picker."""
-    names = read_sessions(spark, data_dir).select("channel_name").distinct()
+def channel_names(sessions: DataFrame, limit: int) -> DataFrame:
+    """The first `limit` distinct names by code point, with null last."""
+    names = sessions.select("channel_name").distinct()
     return names.orderBy(F.asc_nulls_last("channel_name")).limit(limit)
 
 
+def channel_options(spark: SparkSession, data_dir: str, limit: int = PICKER_ROWS) -> DataFrame:
+    """The first channel names that have a session, for the channel picker."""
+    return channel_names(read_sessions(spark, data_dir), limit)
+
+
+def start_times(sessions: DataFrame, channel_name: str) -> DataFrame:
+    """When each session stored under this channel name began."""
+    return sessions_named(sessions, channel_name).select("started_at")
+
+
 def session_start_options(
     spark: SparkSession, data_dir: str, channel_name: str = DEFAULT_CHANNEL
 ) -> DataFrame:
     """The start times of one channel's sessions, for the session picker."""
-    return sessions_named(read_sessions(spark, data_dir), channel_name).select("started_at")
+    return start_times(read_sessions(spark, data_dir), channel_name)
 
 
 def find_phrase(messages: DataFrame, sessions: DataFrame, phrase: str) -> DataFrame:

@@ -8,7 +8,7 @@ from chattide.functions.times import micros_between, utc_date
 from chattide.operators.joins import stack
 from chattide.sinks.folders import publish
 from chattide.sources.tables import read_messages
-from chattide.workspace import output_folder
+from chattide.workspace import materialize_with, output_folder
 
 # A reported quantile's position is off by no more than n divided by this.
 QUANTILE_ACCURACY = 5_000
@@ -70,12 +70,14 @@ def frequent_lines(messages: DataFrame, share: float) -> DataFrame:
     A second counts just those candidates, so the many texts that occur once are never shuffled.
     """
     texts = messages.select("text_message").dropna()
-    candidates = texts.freqItems(["text_message"], share / 2).first()[0]
-    candidate = F.when(F.col("text_message").isin(candidates), F.col("text_message"))
-    counts = texts.groupBy(candidate.alias("text_message")).agg(
-        F.count("*").alias("estimated_count")
+    counters = texts.freqItems(["text_message"], share / 2).toDF("texts")
+    candidates = F.broadcast(counters.select(F.explode("texts").alias("candidate")))
+    counts, total = materialize_with(
+        texts.join(candidates, F.col("text_message") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("text_message"))
+        .agg(F.count("*").alias("estimated_count")),
+        F.sum("estimated_count"),
     )
-    total = counts.select(F.sum("estimated_count")).scalar()
     return counts.where(F.isnotnull("text_message") & (F.col("estimated_count") / total >= share))
 
 

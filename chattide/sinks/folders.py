@@ -26,11 +26,11 @@ class BatchFolder:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The committed batches in ascending order."""
+    def batch_ids(self, before: int | None = None, after: int | None = None) -> list[int]:
+        """The committed batches in ascending order, within any bounds that are given."""
         names = [name for name in list_names(self.spark, self.path) if name.startswith(_PARTITION)]
         found = sorted(int(name.removeprefix(_PARTITION)) for name in names)
-        return [batch_id for batch_id in found if before is None or batch_id < before]
+        return [n for n in found if (before is None or n < before) and (after is None or n > after)]
 
     def batch_path(self, batch_id: int | str) -> str:
         """Where a batch's files lie."""

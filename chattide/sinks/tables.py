@@ -6,17 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chattide.operators.joins import stack
 from chattide.operators.merge import STORED, latest_version
 from chattide.operators.ranking import first_unseen
 from chattide.sinks.folders import BatchFolder
 from chattide.sizes import is_small
 
+BATCHES_PER_BUNDLE = 100
+
 
 class Table:
     """The rows of `seed`, which is read where it lies, plus the batches written since.
 
     Without `keys` batches are appended. With them, `merge` reduces each key's versions to a row.
-    Either way a write costs only as much as its own rows.
+    Either way a write costs only as much as its own rows. So that a stream which runs for days
+    does not have to open ever more small files, each `bundle_size` batches are copied into one.
     """
 
     def __init__(
@@ -27,13 +31,17 @@ class Table:
         keys: Sequence[str] = (),
         merge: Callable[[DataFrame, Sequence[str]], DataFrame] = latest_version,
         seed: DataFrame | None = None,
+        bundle_size: int = BATCHES_PER_BUNDLE,
     ):
         self.path = path
         self.keys = keys
         self._merge = merge
         self._seed = seed
+        self._bundle_size = bundle_size
         self._batches = BatchFolder(spark, path, schema)
         self._compacted = BatchFolder(spark, f"{path}.compacted", self._batches.schema)
+        bundled = StructType([*self._batches.schema]).add("written_by", "long")
+        self._bundles = BatchFolder(spark, f"{path}.bundles", bundled)
 
     @property
     def checkpoint(self) -> str:
@@ -42,8 +50,13 @@ class Table:
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add a stream's batch, or without `batch_id` the next one."""
+        covered = max(self._bundles.batch_ids() + self._compacted.batch_ids(), default=STORED)
+        loose = self._batches.batch_ids(after=covered, before=batch_id)
+        if len(loose) >= self._bundle_size:
+            versions = self._batches.read(loose).withColumnRenamed("batch_id", "written_by")
+            self._bundles.commit(versions, loose[-1])
         if batch_id is None:
-            batch_id = max(self._batches.batch_ids() + self._compacted.batch_ids(), default=-1) + 1
+            batch_id = max(loose, default=covered) + 1
         self._batches.commit(rows, batch_id)
 
     def append_unseen(
@@ -74,15 +87,22 @@ class Table:
         compacted = max(self._compacted.batch_ids(before), default=STORED)
         use_seed = compacted == STORED and self._seed is not None
         stored = self._seed if use_seed else self._compacted.read_newest(before)
-        newer = [batch_id for batch_id in self._batches.batch_ids(before) if batch_id > compacted]
+        changes = self._changes(compacted, before)
         if where is not None:
-            stored = stored.where(where)
-        if not newer:
+            stored, changes = stored.where(where), [part.where(where) for part in changes]
+        if not changes:
             return stored
-        changes = self._batches.read(newer)
-        if where is not None:
-            changes = changes.where(where)
-        return self._apply(stored, changes).select(*self._batches.schema.names)
+        return self._apply(stored, stack(*changes)).select(*self._batches.schema.names)
+
+    def _changes(self, after: int, before: int | None) -> list[DataFrame]:
+        """The versions that the batches between the two wrote: bundled ones, then loose ones."""
+        bundles = self._bundles.batch_ids(before, after)
+        loose = self._batches.batch_ids(before, max(bundles, default=after))
+        parts = [self._batches.read(loose)] if loose else []
+        if bundles:
+            versions = self._bundles.read(bundles).drop("batch_id").where(f"written_by > {after}")
+            parts.insert(0, versions.withColumnRenamed("written_by", "batch_id"))
+        return parts
 
     def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         if not self.keys:

@@ -1,10 +1,10 @@
 """Raw socket frames: their types, and the chat messages among them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattide import schemas
-from chattide.functions.strict_json import json_item, with_costly_column, with_json_object
+from chattide.functions.strict_json import Items, with_costly_column, with_json_object
 from chattide.functions.times import parse_instant
 from chattide.operators.ranking import first_per_key
 
@@ -39,6 +39,7 @@ _EVENT_PATHS = {
 
 MALFORMED_SCHEMA = schemas.SCHEMAS[schemas.FRAMES] + ", reason string"
 _NOT_CHAT = "not_chat"
+_AUTHORED = (*FRAME_ORDER, "event_id", "channel_id", "user_id")
 
 
 def frame_headers(frames: DataFrame) -> DataFrame:
@@ -53,17 +54,19 @@ def frame_headers(frames: DataFrame) -> DataFrame:
     )
 
 
-def decode_frames(frames: DataFrame, fragments: bool = False) -> DataFrame:
+def decode_frames(frames: DataFrame, fragment_fields: str | None = None) -> DataFrame:
     """Add the flat chat fields, `event_time`, and the `reason` why a frame is no chat message.
 
     Only damaged frames keep their raw text. The message's `fragments` are the bulk of a frame, so
-    they are decoded only on request.
+    they are decoded only if some of their fields are declared.
     """
-    paths, message = dict(_EVENT_PATHS), "text string"
-    if fragments:
-        paths["fragments"] = "payload.event.message.fragments"
-        message += ", fragments array<string>"
-    decoded = with_json_object(frames, "json", F.col("frame"), _CHAT_SCHEMA.format(message=message))
+    paths, message, items = dict(_EVENT_PATHS), "text string", None
+    if fragment_fields:
+        items = Items("payload.event.message.fragments", fragment_fields)
+        paths["fragments"] = items.path
+        message += ", fragments array<{item}>"
+    schema = _CHAT_SCHEMA.format(message=message)
+    decoded = with_json_object(frames, "json", F.col("frame"), schema, items=items)
     flat = decoded.selectExpr("*", *(f"json.{path} AS {name}" for name, path in paths.items()))
     timed = with_costly_column(flat, "event_time", parse_instant(F.col("timestamp")))
     is_notification = F.col("json.metadata.message_type").eqNullSafe(NOTIFICATION)
@@ -90,9 +93,9 @@ def malformed_frames(decoded: DataFrame) -> DataFrame:
     return damaged.select("frame_id", "collector_id", "received_at", "frame", "reason")
 
 
-def parse_chat(frames: DataFrame, fragments: bool = False) -> DataFrame:
+def parse_chat(frames: DataFrame, fragment_fields: str | None = None) -> DataFrame:
     """The chat messages of a batch or stream of frames, redeliveries included."""
-    return usable_chat(decode_frames(frames, fragments))
+    return usable_chat(decode_frames(frames, fragment_fields))
 
 
 def first_deliveries(chat: DataFrame) -> DataFrame:
@@ -102,22 +105,13 @@ def first_deliveries(chat: DataFrame) -> DataFrame:
 
 def chat_with_mentions(frames: DataFrame) -> DataFrame:
     """Chat frames with `mentions`: the distinct users that the text names, in its order."""
-    users = _each_fragment("mention struct<user_id string>")["mention"]["user_id"]
-    mentions = F.array_distinct(F.array_compact(users))
-    return _chat_with(frames, "event_time", mentions.alias("mentions"))
+    chat = parse_chat(frames, "mention struct<user_id string>")
+    mentions = F.array_distinct(F.array_compact("fragments.mention.user_id"))
+    return chat.select(*_AUTHORED, "event_time", mentions.alias("mentions"))
 
 
 def chat_with_emotes(frames: DataFrame) -> DataFrame:
     """Chat frames with `emotes`: the fragments that show an emote, as `text` and `emote.id`."""
-    fragments = _each_fragment("text string, emote struct<id string>")
-    emotes = F.filter(fragments, lambda fragment: fragment["emote"]["id"].isNotNull())
-    return _chat_with(frames, emotes.alias("emotes"))
-
-
-def _each_fragment(fields: str) -> Column:
-    return F.transform("fragments", lambda fragment: json_item(fragment, fields))
-
-
-def _chat_with(frames: DataFrame, *columns: Column | str) -> DataFrame:
-    chat = parse_chat(frames, fragments=True)
-    return chat.select(*FRAME_ORDER, "event_id", "channel_id", "user_id", *columns)
+    chat = parse_chat(frames, "text string, emote struct<id string>")
+    emotes = F.filter("fragments", lambda fragment: fragment["emote"]["id"].isNotNull())
+    return chat.select(*_AUTHORED, emotes.alias("emotes"))

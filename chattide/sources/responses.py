@@ -1,30 +1,31 @@
 """Landed responses of the platform's API: login lookups and live-status polls."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattide.functions.strict_json import json_item, with_costly_column, with_json_object
+from chattide.functions.strict_json import Items, with_costly_column, with_json_object
 from chattide.functions.times import parse_instant
 
 _LOGIN_ENTRY = "login string, id string"
-_LIVE_ENTRY = "id string, user_id string, user_name string, started_at string, viewer_count double"
+_LIVE_ENTRY = "id string, user_id string, user_name string, started_at string"
 
 
-def with_entries(responses: DataFrame) -> DataFrame:
+def with_entries(responses: DataFrame, fields: str = "id string") -> DataFrame:
     """Replace `body` by `entries`, the items of its data array; null if the request failed."""
     body = F.when(F.col("http_status") == 200, F.col("body"))
-    decoded = with_json_object(responses, "json", body, "data array<string>")
+    items = Items("data", fields)
+    decoded = with_json_object(responses, "json", body, "data array<{item}>", items=items)
     return decoded.withColumn("entries", F.col("json.data")).drop("json", "body")
 
 
 def resolve_logins(lookups: DataFrame) -> DataFrame:
     """The channel id per collector and login; the last entry for a login wins."""
-    listed = with_entries(lookups).select("collector_id", F.posexplode("entries"))
     return (
-        with_costly_column(listed, "entry", json_item(F.col("col"), _LOGIN_ENTRY))
+        with_entries(lookups, _LOGIN_ENTRY)
+        .select("collector_id", F.posexplode("entries").alias("position", "entry"))
         .where("entry.login IS NOT NULL AND entry.id IS NOT NULL")
         .groupBy("collector_id", F.col("entry.login").alias("login"))
-        .agg(F.max_by("entry.id", "pos").alias("channel_id"))
+        .agg(F.max_by("entry.id", "position").alias("channel_id"))
     )
 
 
@@ -35,20 +36,26 @@ def observe_channels(polls: DataFrame, viewers: bool = False) -> DataFrame:
     listed ones, and the channel's last entry wins. An empty response thus shows every channel
     offline, while a failed poll shows nothing. With `viewers`, `viewer_count` is included.
     """
-    listed = F.filter(
-        F.transform("entries", lambda entry: json_item(entry, _LIVE_ENTRY)),
-        lambda entry: entry["id"].isNotNull(),
+    fields = _LIVE_ENTRY + (", viewer_count double" if viewers else "")
+
+    def sighting(channel_id: Column, position: Column, entry: Column) -> Column:
+        return F.struct(channel_id.alias("channel_id"), position.alias("at"), entry.alias("entry"))
+
+    def is_last(one: Column, position: Column) -> Column:
+        next_channel = F.get("sightings", position + 1)["channel_id"]
+        return one["channel_id"].isNotNull() & ~one["channel_id"].eqNullSafe(next_channel)
+
+    blank = F.lit(None).cast(f"struct<{fields}>")
+    requested = F.transform("channel_ids", lambda channel: sighting(channel, F.lit(-1), blank))
+    listed = F.transform(
+        F.filter("entries", lambda entry: entry["id"].isNotNull()),
+        lambda entry, position: sighting(entry["user_id"], position, entry),
     )
-    blank = json_item(F.lit("{}"), _LIVE_ENTRY)
-    requested = F.transform("channel_ids", lambda channel: blank.withField("user_id", channel))
-    details = ["id", "user_name", "started_at", *(["viewer_count"] if viewers else [])]
+    by_channel = F.sort_array(F.concat(requested, listed))
+    distinct = polls.select("poll_id", "polled_at", "channel_ids", "http_status", "body").distinct()
     return (
-        with_entries(polls)
-        .where(F.isnotnull("entries"))
-        .select("poll_id", "polled_at", F.posexplode(F.concat(requested, listed)))
-        .where(F.isnotnull("col.user_id"))
-        .groupBy("poll_id", F.col("col.user_id").alias("channel_id"), "polled_at")
-        .agg(F.max_by(F.struct(*(f"col.{name}" for name in details)), "pos").alias("entry"))
+        with_costly_column(with_entries(distinct, fields), "sightings", by_channel)
+        .select("poll_id", "polled_at", F.inline(F.filter("sightings", is_last)))
         .select(
             "poll_id",
             "channel_id",

@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chattide.operators.joins import lookup
-from chattide.operators.live import POLL_ORDER, stamp_live_session
+from chattide.operators.live import POLL_ORDER, history_between, stamp_live_session
+from chattide.operators.ordered import time_range
 from chattide.sinks.tables import Table
+from chattide.sizes import is_small
 from chattide.sources.events import encoded_event, event_fields
 from chattide.sources.frames import MALFORMED_SCHEMA, decode_frames, malformed_frames, usable_chat
 from chattide.sources.responses import observe_channels, resolve_logins
 from chattide.sources.tables import read_lookups, read_polls, stream_frames
 from chattide.streaming.runner import finish, start_batches
 from chattide.topics import JsonLinesTopic, Topic
-from chattide.workspace import materialize, output_folder
+from chattide.workspace import materialize, measured, output_folder
 
 
-def only_tracked(rows: DataFrame, directory: DataFrame) -> DataFrame:
-    """The rows of channels that some collector tracks."""
-    return lookup(rows, directory.select("channel_id").distinct(), ["channel_id"], "left_semi")
+def only_tracked(rows: DataFrame, channels: DataFrame) -> DataFrame:
+    """The rows of the given distinct channels."""
+    return lookup(rows, channels, ["channel_id"], "left_semi")
 
 
 def stamped_records(chat: DataFrame, observations: DataFrame) -> DataFrame:
@@ -51,8 +53,11 @@ def start_collector(
 
     def publish(decoded: DataFrame, batch_id: int) -> None:
         malformed.write(malformed_frames(decoded), batch_id)
-        tracked = only_tracked(usable_chat(decoded), directory())
-        topic.publish(stamped_records(tracked, observations()), batch_id)
+        chat, history = usable_chat(decoded), observations()
+        if not is_small(history):
+            history = history_between(history, *time_range(chat, "received_at"))
+        with measured(directory().select("channel_id").distinct()) as channels:
+            topic.publish(stamped_records(only_tracked(chat, channels), history), batch_id)
 
     return start_batches(decode_frames(frames), publish, f"{folder}/collector.checkpoint", follow)
 

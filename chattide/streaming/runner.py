@@ -9,6 +9,14 @@ from chattide.workspace import cached
 
 _CHECK_SECONDS = 1
 
+# Settings for the query's own copy of the session, in which its batches are handled.
+_BATCH_SETTINGS = {
+    # Time filters can skip files only in this encoding.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A batch is cached only briefly, and its ids and texts hardly compress.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 def start_batches(
     stream: DataFrame,
@@ -26,8 +34,8 @@ def start_batches(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # This session is the query's own copy. Time filters skip files only in this encoding.
-        batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        for key, value in _BATCH_SETTINGS.items():
+            batch.sparkSession.conf.set(key, value)
         with cached(prepare(batch) if prepare else batch) as rows:
             if rows.count():
                 handle(rows, batch_id)

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chattide.files import ScratchFolder
+from chattide.session import is_local
 from chattide.sizes import is_small
 
 
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chattide-"))
     return context.getCheckpointDir()

@@ -14,6 +14,9 @@ from chattide.session import build_session
 from tests.made_up import write_tables
 from tests.odd_tables import odd_tables
 
+# Tests run many short queries, for which the optimizing compiler costs more than it saves.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -22,7 +25,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {_QUICK_JVM}",
+            # Any join without a condition fails the test that runs it.
+            "spark.sql.crossJoin.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         },

@@ -16,6 +16,9 @@ CHANNELS = ["7", "7", "7", "7", "10", "10", "9", "100", "é", "", "3", "44"]
 USERS = [BOT, BOT, BOT, None, "", *(str(number) for number in range(1, 20))]
 NAMES = ["Zorvanteli", "Zorvanteli", "Zorvanteli", "zorvanteli", "o'x", "", None, "Ｚ", "😀"]
 SESSIONS = [str(number) for number in range(95, 125)]
+# Closed sessions with enough chat to have a shape, and how late in them that chat comes.
+SHOWS = {"rush": 3, "twin": 3, "early": 1.5, "steady": 1, "build": 0.5, "finale": 0.2}
+SHOW_SECONDS = 200
 TEXTS = [
     *(None, "", " ", "gg", " GG ", "Gg", "gg\t", "ÉTÉ été", "é ノト 12", "😂 hi"),
     *('say "hi"\\\n', "a b\r", "see CLIPS.example/x", "clipsxexample", "clipſ.example"),
@@ -40,6 +43,15 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def _chat_of_whole_shows() -> list[dict]:
+    """Twenty messages from each show's very start on, and one more at its excluded end."""
+    return [
+        message(f"{show}{n}", SHOW_SECONDS * (n / 20) ** curve, stream_id=show, channel_id="44")
+        for show, curve in SHOWS.items()
+        for n in range(21)
+    ]
+
+
 class _Maker:
     def __init__(self, chance: random.Random):
         self.chance = chance
@@ -199,7 +211,7 @@ class _Maker:
             )
             flood = {"channel_id": "7", "user_id": BOT, "event_time": at(self.moment(60))}
             rows.append({**row, **flood} if number % 20 == 0 else row)
-        return rows
+        return rows + _chat_of_whole_shows()
 
     def sessions(self) -> list[dict]:
         rows = []
@@ -208,7 +220,7 @@ class _Maker:
             end = self.pick([None, start - 60, start, start + 120, start + 300, start + 3000.5])
             names = {"channel_id": self.pick(CHANNELS), "channel_name": self.pick(NAMES)}
             rows.append(session(stream_id, start, end, **names))
-        return rows
+        return rows + [session(show, 0, SHOW_SECONDS, channel_id="44") for show in SHOWS]
 
     def rates(self, length: int) -> list[dict]:
         windows = {

@@ -51,7 +51,8 @@ def test_the_first_missing_field_is_the_reason(spark):
 
 
 def test_values_that_are_not_strings_become_their_text(spark):
-    text = f'{{"text": [1,true], "event_id": 12, "channel_id": -3, "timestamp": "{iso(0)}", "x": {{}}}}'
+    fields = '"text": [1,true], "event_id": 12, "channel_id": -3'
+    text = f'{{{fields}, "timestamp": "{iso(0)}", "x": {{}}}}'
     [row] = decoded(spark, [f" {text}\r\n"])
     assert (row["event_id"], row["channel_id"], row["text"]) == ("12", "-3", "[1,true]")
     assert row["user_id"] is None and row["reason"] is None

@@ -8,7 +8,14 @@ import pytest
 
 from chattide.operators.communities import find_communities
 from chattide.operators.graph import connected_components, follow_to_roots
-from chattide.operators.overlap import channel_members, proposed_pairs, shared_audiences
+from chattide.operators.overlap import (
+    CHATTER_WEIGHT,
+    MIN_TIE_WEIGHT,
+    audience_ties,
+    channel_members,
+    proposed_pairs,
+    shared_audiences,
+)
 from chattide.sql_text import with_shared
 from tests.compare import sql_rows, values
 
@@ -101,7 +108,31 @@ def test_bots_in_every_channel_propose_no_pairs(spark):
     assert values(pairs.groupBy("shared").count()) == [(3, 50_000)]
 
 
+def test_ties_are_exact_even_where_only_widespread_chatters_make_them(either_spark):
+    chance = random.Random(5)
+    reaches = [1, 2, 2, 3, 5, 33, 34, 40, 40, 60, 90, 90, 150]
+    visits = {f"u{n}": chance.sample(range(150), reach) for n, reach in enumerate(reaches)}
+    weights = Counter()
+    for channels in visits.values():
+        for pair in itertools.combinations(sorted(map(str, channels)), 2):
+            weights[pair] += CHATTER_WEIGHT // (len(channels) - 1)
+    rows = [(str(channel), user) for user, channels in visits.items() for channel in channels]
+    odd_rows = [*rows, *rows[:9], ("1", None), ("2", None)]
+    messages = either_spark.createDataFrame(odd_rows, "channel_id string, user_id string")
+    due = [(*pair, weight) for pair, weight in weights.items() if weight >= MIN_TIE_WEIGHT]
+    assert values(audience_ties(channel_members(messages))) == sorted(due)
+
+
+def test_many_bots_in_every_channel_make_no_ties(spark):
+    """Each bot alone would link more than a billion pairs."""
+    messages = spark.range(50_000).selectExpr(
+        "string(id) AS channel_id",
+        "explode(array('bot', 'b2', 'b3', 'b4', 'b5', concat('fan', id div 2))) AS user_id",
+    )
+    assert audience_ties(channel_members(messages)).count() == 25_000
+
+
 def test_tiles_pair_a_widespread_chatters_channels_exactly_once(spark):
-    visits = spark.range(600).selectExpr("string(id) AS channel_id", "'bot' AS user_id")
+    visits = spark.createDataFrame([(str(n), "bot") for n in range(600)], ["channel_id", "user_id"])
     pairs = proposed_pairs(channel_members(visits)).selectExpr("count(*)", "max(count)")
     assert values(pairs) == [(600 * 599 // 2, 1)]

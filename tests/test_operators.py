@@ -30,8 +30,8 @@ def timeline(size: int, seed: int) -> list[tuple]:
     chance = random.Random(seed)
     keys = ["busy"] * 20 + list("abcdefghijklmnopqrst")
     return [
-        (number, chance.choice(keys), chance.randrange(-40, 40) / 4, chance.choice([None, *range(9)]))
-        for number in range(size)
+        (n, chance.choice(keys), chance.randrange(-40, 40) / 4, chance.choice([None, *range(9)]))
+        for n in range(size)
     ]
 
 
@@ -49,7 +49,9 @@ def stored(spark, rows, path):
 def test_scan(either_spark, tmp_path, keys):
     rows, expected = timeline(300, seed=1), []
     for number, key, time, _ in rows:
-        others = sorted((t, n, v) for n, k, t, v in rows if v is not None and (k == key or not keys))
+        others = sorted(
+            (t, n, v) for n, k, t, v in rows if v is not None and (k == key or not keys)
+        )
         before = [v for t, n, v in others if (t, n) < (time, number)]
         after = [v for t, n, v in others if (t, n) > (time, number)]
         nearest = (before[-1] if before else None, after[0] if after else None)
@@ -172,6 +174,15 @@ def test_scan_spreads_a_busy_key(sixteen_tasks):
     assert largest_share(numbered.where("number >= 0")) < 0.15
 
 
+def test_as_of_spreads_copies_of_one_row(sixteen_tasks):
+    rows = crowded(sixteen_tasks).withColumn("time", F.lit(at(5)))
+    history = sixteen_tasks.range(20_000).toDF("key").withColumn("since", F.lit(at(5)))
+    matched = as_of(rows, history, ["key"], "time", ["since"])
+    assert largest_share(matched.where(F.isnotnull("match"))) < 0.25
+    due = rows.withColumn("since", F.when(F.isnotnull("key"), F.col("time")))
+    assert_same_table(matched.select("key", "time", "match.since"), due)
+
+
 def test_a_few_keys_are_checked_without_shuffling_the_history(spark, tmp_path):
     history = spark.range(10**7).selectExpr("id AS key", "id AS other")
     arriving = stored(spark, spark.range(10**7 - 2, 10**7 + 2).toDF("key"), tmp_path / "rows")

@@ -83,14 +83,15 @@ def test_a_session_is_inserted_once_and_ended_once(spark, store):
         [closing("1", 60), closing("unknown", 60)],
         [session("1", 30, 180, channel_name="Again")],
     )
-    found = values(store.read(schemas.SESSIONS), "stream_id", "channel_name", "started_at", "ended_at")
+    found = values(store.read(schemas.SESSIONS).drop("channel_id"))
     assert found == [("1", "First", 0, 60), ("2", None, 0, None)]
 
 
 def test_the_database_tolerates_rows_that_a_retried_task_staged_twice(spark):
     store = embedded_database(spark)
     for count in (3, 4):
-        store.write(schemas.MINUTE_RATES, as_frame(spark, schemas.MINUTE_RATES, [rate(0, count)] * 2), 0)
+        staged_twice = as_frame(spark, schemas.MINUTE_RATES, [rate(0, count)] * 2)
+        store.write(schemas.MINUTE_RATES, staged_twice, 0)
     assert values(store.read(schemas.MINUTE_RATES), "message_count") == [(4,)]
 
 
@@ -131,6 +132,20 @@ def test_a_few_changes_to_a_large_table(spark, tmp_path):
     assert values(table.read().groupBy("value").count()) == [(0, 10**7 - 1), (1, 2)]
 
 
+def test_a_long_run_of_batches_is_read_from_a_few_bundles(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), "key long, value long", ["key"], bundle_size=3)
+    for batch_id in range(8):
+        for _ in range(2):
+            table.write(spark.sql(f"SELECT {batch_id % 5}L AS key, {batch_id}L AS value"), batch_id)
+    current = [(0, 5), (1, 6), (2, 7), (3, 3), (4, 4)]
+    assert values(table.read()) == current
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 4
+    assert values(table.read(before=5)) == [(n, n) for n in range(5)]
+    table.compact()
+    table.write(spark.sql("SELECT 5L AS key, 8L AS value"))
+    assert values(table.read()) == [*current, (5, 8)]
+
+
 def test_a_failed_or_empty_write_leaves_nothing(spark, tmp_path):
     folder = BatchFolder(spark, str(tmp_path), "id long")
     failing = spark.range(10).where(F.assert_true(F.col("id") < 9).isNull())
