@@ -26,10 +26,8 @@ def _by_popularity(members: DataFrame) -> DataFrame:
     sizes, memberships = materialize_with(
         members.groupBy("channel_id").agg(F.count("*").alias("chatters")), F.sum("chatters")
     )
-    # Many channels have the same size, so ties are spread over slices by a hash.
-    keyed = sizes.selectExpr("*", "-chatters AS size", "pmod(xxhash64(channel_id), 16) AS part")
-    order = ["size", "part", "channel_id"]
-    ranked = scan(keyed, [], order, slices=F.struct(*order[:2]), rank=sum_before(F.lit(1)))
+    keyed = sizes.withColumn("smallness", -F.col("chatters"))
+    ranked = scan(keyed, [], ["smallness", "channel_id"], rank=sum_before(F.lit(1)))
     share = F.col("chatters") / F.lit(memberships)
     return materialize(ranked.select("channel_id", "chatters", share.alias("share"), "rank"))
 

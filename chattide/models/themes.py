@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chattide.functions.text import words
 from chattide.operators.joins import lookup
-from chattide.sources.tables import read_messages, read_sessions
+from chattide.sources.tables import read_sessions, read_texts
 from chattide.workspace import materialize_with
 
 # The size of the model, and so the bound on a session's word vector.
@@ -107,4 +107,4 @@ def theme_mixes(sessions: DataFrame, messages: DataFrame, themes: int) -> DataFr
 
 def session_chat_topics(spark: SparkSession, data_dir: str, themes: int = 8) -> DataFrame:
     """Learn the themes that chat talks about, and give each session its mix of them."""
-    return theme_mixes(read_sessions(spark, data_dir), read_messages(spark, data_dir), themes)
+    return theme_mixes(read_sessions(spark, data_dir), read_texts(spark, data_dir), themes)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattide.operators.joins import totals_by
 from chattide.operators.ranking import last_per_key
 
 STORED = -1
@@ -19,6 +20,11 @@ def latest_version(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.where(~F.col("withdrawn")) if "withdrawn" in latest.columns else latest
 
 
+def sum_of_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each write of a key adds to its figures."""
+    return totals_by(keys, versions.drop("batch_id"))
+
+
 def revisions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The versions to write so that `latest_version` turns the rows `old` into `new`."""
     values = F.struct(*(name for name in new.columns if name not in keys))

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from chattide.functions.times import MICROS, floor_div, micros_between, period_number
 from chattide.operators.joins import lookup, stack
-from chattide.operators.skew import parts_per_key
-from chattide.workspace import materialize
+from chattide.operators.skew import parts_per_key, slice_number
 
 
 @dataclass(frozen=True)
@@ -78,17 +77,12 @@ def _sum(value: Column | str, ahead: bool) -> Measure:
 
 
 def scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slices: Column | None = None,
-    **measures: Measure,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
     """Add a column per measure, taken over the other rows of the same key in `order`.
 
-    Busy keys are sliced by the second if `order` begins with a time. Otherwise give `slices`, an
-    expression that never falls along `order`. Keys must not be null. Large `rows` are read up to
-    three times, so pass costly ones through `materialize_if_large`.
+    Keys must not be null. Large or keyless `rows` are read several times, so materialize costly
+    ones.
     """
     group = [*keys, "_slice"]
     position = F.struct(*order)
@@ -108,8 +102,7 @@ def scan(
         nothing_carried = {f"_far_{name}": F.lit(None) for name in measures}
         return unsliced.withColumns(nothing_carried).select(*rows.columns, *results)
 
-    slices = period_number(order[0], 1) if slices is None else slices
-    sliced = rows.withColumns({"_slice": F.when(parts > 1, slices), **values})
+    sliced = rows.withColumns({"_slice": slice_number(rows, [*keys, *order], parts > 1), **values})
     carried = sliced.where(parts > 1).groupBy(*group).agg(*summaries).select(*group, *from_others)
     return sliced.withColumns(from_own).join(carried, group, "left").select(*rows.columns, *results)
 
@@ -157,12 +150,11 @@ def as_of(
         matched = scan(timeline, keys, order, match=(following if ahead else previous)("_entry"))
         return matched.where(F.col("_side") == 0).select(*asking.columns, "match")
 
-    seconds = rows.withColumn("_second", period_number(time, 1))
-    if parts_per_key(seconds, [*keys, "_second"]) is None:
-        return with_match(rows)
-    # A crowd within one second, such as copies of a row, cannot be sliced. Each instant asks once.
     instant = [*keys, time]
-    answers = with_match(materialize(rows.select(*instant).distinct()))
+    if parts_per_key(rows, instant) is None:
+        return with_match(rows)
+    # A crowd at one instant, such as copies of a row, cannot be sliced. So each instant asks once.
+    answers = with_match(rows.select(*instant).distinct())
     return lookup(rows, answers, instant, "left").select(*rows.columns, "match")
 
 

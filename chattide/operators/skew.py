@@ -1,10 +1,11 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and the places to cut them."""
 
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from chattide.sizes import is_small
 
@@ -12,19 +13,25 @@ from chattide.sizes import is_small
 _KEY_BUCKETS = 65_536
 # A key is busy once it would fill more than this part of an average shuffle partition.
 _BUSY_SHARE_OF_PARTITION = 0.5
+# Slices vary in size and meet in partitions by chance, so it takes several each to even that out.
+_SLICES_PER_PARTITION = 16
 
 
-def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def parts_per_key(rows: DataFrame, keys: Sequence[Column | str]) -> Column | None:
     """An expression over `keys`: into how many parts to split a key, which is 1 unless it is busy.
 
     None if no key needs splitting. Unless `rows` are small, this takes one pass over their keys.
+    Without keys all rows are one group, which is always split.
     """
-    if is_small(rows):
-        return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = math.ceil(partitions / _BUSY_SHARE_OF_PARTITION)
+    shares = math.ceil(_partitions(rows) / _BUSY_SHARE_OF_PARTITION)
     if not keys:
         return F.lit(shares)
+    if is_small(rows):
+        return None
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).cast("int")
     by_size = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)
     total, fullest = (
@@ -39,3 +46,28 @@ def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     # Spark searches a map from its start, so the fullest buckets come first and a set guards it.
     parts = F.expr(f"map({', '.join(f'{key}, {count}' for key, count in busy.items())})")
     return F.when(bucket.isin(*busy), parts[bucket]).otherwise(1)
+
+
+def slice_number(rows: DataFrame, order: Sequence[str], busy: Column) -> Column:
+    """An expression that never falls along `order`, and cuts the `busy` rows into small slices.
+
+    The cuts are drawn from the rows themselves, so they lie close wherever rows do, even within one
+    instant. Their number follows from that of the shuffle partitions, not from the data. A row
+    finds its slice among them by bisection.
+    """
+    fields = [
+        F.unix_micros(name) if kind == "timestamp" else F.col(name)
+        for name, (_, kind) in zip(order, rows.select(*order).dtypes)
+    ]
+    position = F.struct(*(field.alias(f"_{i}") for i, field in enumerate(fields)))
+    share = _SLICES_PER_PARTITION * _partitions(rows) / max(rows.count(), 1)
+    drawn = rows.where(busy).select(position.alias("cut")).sample(min(share, 1.0), seed=0)
+    in_order = F.sort_array(F.collect_set("cut"))
+    text, count = drawn.agg(F.to_json(in_order), F.size(in_order)).first()
+    cuts = F.from_json(F.lit(text), ArrayType(drawn.schema["cut"].dataType))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    steps = [2**bit for bit in range(count.bit_length(), -1, -1)]
+    return F.when(busy, F.aggregate(F.lit(steps), F.lit(0), advance))

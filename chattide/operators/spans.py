@@ -18,8 +18,7 @@ def fullest_spans(messages: DataFrame, keys: Sequence[str], seconds: int) -> Dat
     """
     slice_seconds = 4 * seconds
     times = messages.select(*keys, "event_time", F.lit(1).alias("count"))
-    slices = times.withColumn("slice", period_number("event_time", slice_seconds))
-    if parts_per_key(slices, [*keys, "slice"]) is not None:
+    if parts_per_key(times, [*keys, period_number("event_time", slice_seconds)]) is not None:
         # A crowded slice shrinks to its distinct instants, whose number its length bounds.
         times = times.groupBy(*keys, "event_time").count()
     span = {"held": (0, seconds)}

@@ -9,7 +9,7 @@ from chattide.operators.joins import lookup, with_total
 from chattide.operators.ordered import activity_cells, with_run_start
 from chattide.operators.ranking import top_per_key
 from chattide.sources.frames import chat_with_emotes, first_deliveries
-from chattide.sources.tables import read_frames, read_messages
+from chattide.sources.tables import read_frames, read_messages, read_texts
 from chattide.workspace import materialize
 
 TREND_MIN_MESSAGES = 5
@@ -60,7 +60,7 @@ def rank_rising_words(messages: DataFrame, places: int) -> DataFrame:
 
 def trending_words(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
     """Each day's fastest-rising words across all chat."""
-    return rank_rising_words(read_messages(spark, data_dir), places)
+    return rank_rising_words(read_texts(spark, data_dir), places)
 
 
 def find_waves(messages: DataFrame) -> DataFrame:

@@ -140,7 +140,11 @@ def find_phrase(messages: DataFrame, sessions: DataFrame, phrase: str) -> DataFr
     """The messages that contain `phrase`, with the second of their session if it is known."""
     columns = ["event_id", "channel_id", "stream_id", "username", "text_message", "event_time"]
     found = messages.where(contains_phrase(F.col("text_message"), phrase)).select(*columns)
-    placed = lookup(found, sessions.select("stream_id", "started_at"), ["stream_id"], "left")
+    starts = sessions.select("stream_id", "started_at")
+    if not is_small(starts):
+        # The lookup then takes two passes, and the texts should be searched only once.
+        found = materialize(found)
+    placed = lookup(found, starts, ["stream_id"], "left")
     second = seconds_between("started_at", "event_time")
     return placed.select(*columns, second.alias("stream_second"))
 

@@ -11,7 +11,7 @@ from chattide.operators.rates import GRAINS, RATE_KEY, Grain, channel_rates
 from chattide.sinks.folders import publish
 from chattide.sinks.tables import Table
 from chattide.sources.events import encoded_event, event_fields
-from chattide.sources.tables import read_messages, read_sessions, read_table
+from chattide.sources.tables import read_messages, read_sessions, read_table, read_texts
 from chattide.topics import JsonLinesTopic
 from chattide.workspace import materialize, output_folder
 
@@ -198,5 +198,5 @@ def log_replay_to_topic(
 ) -> DataFrame:
     """Publish the log in the topic's format for a new consumer; return the records, decoded."""
     topic = JsonLinesTopic(spark, f"{output_folder(spark, output_dir, 'replay')}/topic")
-    topic.publish(as_records(read_messages(spark, data_dir)), batch_id=0)
+    topic.publish(as_records(read_texts(spark, data_dir)), batch_id=0)
     return event_fields(topic.read())

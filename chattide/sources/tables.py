@@ -5,9 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from chattide import schemas
 from chattide.sizes import leaves_cores_idle
 
-# Tables whose rows are costly to decode, with a column that spreads them evenly.
-_SPREAD_BY = {schemas.TOPIC: "record_offset", schemas.FRAMES: "frame_id"}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with its declared schema."""
@@ -25,11 +22,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
 
 
 def read_payloads(spark: SparkSession, data_dir: str, name: str, stream: bool = False) -> DataFrame:
-    """Read the topic or the frames, spread over all cores if they lie in only a few files."""
+    """Read rows that are costly to work on, spread over all cores if they lie in few files."""
     landed = read_table(spark, data_dir, name)
     rows = stream_table(spark, data_dir, name) if stream else landed
     if leaves_cores_idle(landed):
-        return rows.repartition(spark.sparkContext.defaultParallelism, _SPREAD_BY[name])
+        return rows.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
     return rows
 
 
@@ -38,6 +35,11 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, schemas.MESSAGES)
 
 
+def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message log, for a job that works through every text."""
+    return read_payloads(spark, data_dir, schemas.MESSAGES)
+
+
 def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broadcast sessions."""
     return read_table(spark, data_dir, schemas.SESSIONS)

@@ -103,11 +103,11 @@ def start_rates(
     return start_batches(counts, upsert, f"{folder}/{grain.table}.checkpoint", follow)
 
 
-def print_counts(counts: DataFrame, batch_id: int) -> None:
+def print_counts(counts: DataFrame, batch_id: int, screen_rows: int = SCREEN_ROWS) -> None:
     """Print a screenful of changed counts, newest and busiest first, with no value cut short."""
     print(f"Counts that changed in batch {batch_id}")
     ranked = counts.orderBy(F.desc("start_window"), F.desc("message_count"), *CHAT_GROUP)
-    ranked.show(SCREEN_ROWS, truncate=False)
+    ranked.show(screen_rows, truncate=False)
 
 
 def console_table(spark: SparkSession, folder: str) -> Table:
@@ -115,7 +115,9 @@ def console_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/console_counts", _SHOWN_SCHEMA, ["start_window", *CHAT_GROUP])
 
 
-def start_console(records: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:
+def start_console(
+    records: DataFrame, folder: str, follow: bool = False, screen_rows: int = SCREEN_ROWS
+) -> StreamingQuery:
     """Print the changed minute counts per channel, name and session every five seconds.
 
     What does not fit on the screen can be looked up in `console_table`, which holds them all.
@@ -124,7 +126,7 @@ def start_console(records: DataFrame, folder: str, follow: bool = False) -> Stre
 
     def show(counts: DataFrame, batch_id: int) -> None:
         table.write(counts, batch_id)
-        print_counts(counts, batch_id)
+        print_counts(counts, batch_id, screen_rows)
 
     counts = group_counts(parse_events(records, LABELS), PER_MINUTE)
     return start_batches(counts, show, table.checkpoint, follow, interval=CONSOLE_INTERVAL)
@@ -178,11 +180,14 @@ def five_second_rate_upsert(
 
 
 def minute_counts_console(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    screen_rows: int = SCREEN_ROWS,
 ) -> DataFrame:
     """Show the running minute counts as they change, and return each group's last value."""
     folder = output_folder(spark, output_dir, "console")
-    finish(start_console(stream_topic(spark, data_dir), folder))
+    finish(start_console(stream_topic(spark, data_dir), folder, screen_rows=screen_rows))
     return console_table(spark, folder).read()
 
 

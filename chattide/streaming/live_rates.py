@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chattide.functions.sketches import distinct_sketch
 from chattide.functions.times import MINUTE, period_number, period_start, shifted
+from chattide.operators.merge import sum_of_versions
 from chattide.operators.rates import CHAT_GROUP, PER_MINUTE, RATE_KEY, count_windows, with_window
 from chattide.sinks.tables import Table
 from chattide.sources.events import LABELS, parse_events
@@ -18,11 +19,39 @@ SLIDING_MINUTES = 5
 CHANGELOG_STEP_SECONDS = 10 * MINUTE
 
 
-def deduplicated_counts(events: DataFrame) -> DataFrame:
-    """Distinct event ids per channel and minute. An id is remembered as long as its window."""
-    windowed = with_window(events.select("channel_id", "event_id", "event_time"), PER_MINUTE)
-    distinct = windowed.drop("event_time").distinct()
-    return count_windows(distinct, PER_MINUTE, ["channel_id"]).select(*RATE_KEY, "message_count")
+def first_sightings(events: DataFrame) -> DataFrame:
+    """A stream with a row for each event id that is new to its channel and minute.
+
+    An id is remembered as long as its window. `dropDuplicates` would shuffle all copies of an event
+    to one task, whereas an aggregate merges them first. The clock stands still during a batch, so
+    an id is new if it was first and last seen at the same time.
+    """
+    return (
+        with_window(events.withColumn("seen_at", F.current_timestamp()), PER_MINUTE)
+        .groupBy("window", *RATE_KEY, "event_id")
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where("is_new")
+        .select(*RATE_KEY)
+    )
+
+
+def deduplicated_rate_table(spark: SparkSession, folder: str) -> Table:
+    """The distinct event ids per channel and minute."""
+    schema = "channel_id string, start_window timestamp, message_count bigint"
+    return Table(spark, f"{folder}/deduplicated_rate", schema, RATE_KEY, sum_of_versions)
+
+
+def start_deduplicated_rate(
+    records: DataFrame, folder: str, follow: bool = False
+) -> StreamingQuery:
+    """Add each batch's new event ids to the counts of their minutes."""
+    table = deduplicated_rate_table(records.sparkSession, folder)
+
+    def count(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy(*RATE_KEY).agg(F.count("*").alias("message_count"))
+
+    sightings = first_sightings(parse_events(records, details=()))
+    return start_batches(sightings, table.write, table.checkpoint, follow, prepare=count)
 
 
 def sliding_counts(events: DataFrame) -> DataFrame:
@@ -45,7 +74,7 @@ def active_chatter_counts(events: DataFrame) -> DataFrame:
 
 
 def rate_table(counts: DataFrame, path: str) -> Table:
-    """A table for one of the streams of counts above."""
+    """A table for a stream of running totals per channel and window."""
     return Table(counts.sparkSession, path, counts.schema, RATE_KEY)
 
 
@@ -65,8 +94,9 @@ def stream_deduplicated_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream minute counts that ignore redeliveries, so the live rate agrees with the log."""
-    events = parse_events(stream_topic(spark, data_dir), details=())
-    return _drain(deduplicated_counts(events), output_dir, "deduplicated_rate")
+    folder = output_folder(spark, output_dir, "deduplicated_rate")
+    finish(start_deduplicated_rate(stream_topic(spark, data_dir), folder))
+    return deduplicated_rate_table(spark, folder).read()
 
 
 def stream_sliding_rate(

@@ -102,7 +102,8 @@ def test_frames_are_chat_skipped_or_damaged(spark):
         chat.replace('"message_id"', '"other"'): "no_event_id",
         chat.replace(iso(0), "yesterday"): "bad_timestamp",
     }
-    frames = as_frame(spark, schemas.FRAMES, list(itertools.starmap(raw_frame, enumerate(expected))))
+    rows = list(itertools.starmap(raw_frame, enumerate(expected)))
+    frames = as_frame(spark, schemas.FRAMES, rows)
     assert values(decode_frames(frames), "frame_id", "reason") == list(enumerate(expected.values()))
 
 

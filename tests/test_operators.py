@@ -174,6 +174,14 @@ def test_scan_spreads_a_busy_key(sixteen_tasks):
     assert largest_share(numbered.where("number >= 0")) < 0.15
 
 
+def test_scan_spreads_a_crowded_instant(sixteen_tasks):
+    rows = sixteen_tasks.range(20_000).selectExpr("id", "timestamp_micros(least(id, 777)) AS time")
+    numbered = scan(rows, [], ["time", "id"], number=sum_before(F.lit(1))).where("number = id")
+    assert numbered.count() == 20_000
+    assert largest_share(numbered) < 0.15
+    assert "from_json" not in plan_of(numbered), "the cuts must be decoded once, not for each row"
+
+
 def test_as_of_spreads_copies_of_one_row(sixteen_tasks):
     rows = crowded(sixteen_tasks).withColumn("time", F.lit(at(5)))
     history = sixteen_tasks.range(20_000).toDF("key").withColumn("since", F.lit(at(5)))

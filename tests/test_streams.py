@@ -1,4 +1,4 @@
-"""The tracker, the collector and the consumer in small scripted situations."""
+"""The tracker, the collector and the consumer in small situations made up for the tests."""
 
 import json
 from pathlib import Path
