@@ -12,6 +12,7 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+_MARK = "_end_of_text"
 
 
 class Items(NamedTuple):
@@ -31,44 +32,46 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_json_object(
-    rows: DataFrame,
-    name: str,
-    text: Column,
-    fields: str,
-    only_strings: bool = False,
-    items: Items | None = None,
+    rows: DataFrame, name: str, text: Column, fields: str, items: Items | None = None
 ) -> DataFrame:
     """Add the struct column `name` with the declared `fields`; null unless `text` is one object.
 
-    `from_json` alone stops after the first value and returns parts of damaged text. So the text
-    is parsed as the first of two array values: the second is reached only if nothing is missing
-    or left over.
+    `from_json` alone stops after the first value and returns parts of damaged text. So a mark is
+    put before the final brace, where the parser finds it only if nothing is missing or left over.
 
-    A field of an unexpected type is null, but `from_json` reports it like a syntax error, so those
-    rare rows are parsed again without any fields. Their `items` are then decoded one by one, so
-    that an item that is not an object spoils only itself. Since a string field takes any value, a
-    schema of `only_strings` needs no second look.
+    The few texts that fail this get a closer look, since they may just end in white space, or have
+    a field of an unexpected type. Such a field, or such an item of an array, is null.
     """
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',{"end_of_text":""}]}'))
 
-    def parse(*declared: str) -> Column:
-        value = ", ".join([*declared, "end_of_text string"])
-        return F.from_json(wrapped, f"pair array<struct<{value}>>, damaged string", _OPTIONS)
+    def parse(source: Column, item: str) -> Column:
+        schema = f"{fields.format(item=item)}, {_MARK} string, damaged string"
+        return F.from_json(source, schema, _OPTIONS)
 
-    def is_one_object(parsed: Column) -> Column:
-        reached_end = F.get(parsed["pair"], 1)["end_of_text"].isNotNull()
-        return parsed["damaged"].isNull() & (F.size(parsed["pair"]) == 2) & reached_end
+    # Bytes can be cut without counting characters.
+    opened = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    marked = F.when(text.endswith("}"), F.concat(opened, F.lit(f',"{_MARK}":""}}')))
+    sound = F.filter(
+        F.array(parse(marked, f"struct<{items.fields}>" if items else "")),
+        lambda value: value["damaged"].isNull() & value[_MARK].isNotNull(),
+    )
 
-    typed = fields.format(item=f"struct<{items.fields}>") if items else fields
-    parsed = with_costly_column(rows, "_parsed", parse(typed))
-    value = F.when(is_one_object(F.col("_parsed")), F.get("_parsed.pair", 0))
-    if only_strings:
-        return parsed.withColumn(name, value).drop("_parsed")
-
-    salvaged = F.get(parse(fields.format(item="string"))["pair"], 0)
+    salvaged = parse(text, "string")
     if items:
         texts = reduce(getitem, items.path.split("."), salvaged)
         decoded = F.transform(texts, lambda item: F.from_json(item, items.fields, _OPTIONS))
         salvaged = salvaged.withField(items.path, decoded)
-    value = value.when(is_one_object(parse()), salvaged)
-    return with_costly_column(parsed, name, value).drop("_parsed")
+    value = F.coalesce(F.get(sound, 0), F.when(_is_one_object(text), salvaged))
+    return with_costly_column(rows, name, value)
+
+
+def _is_one_object(text: Column) -> Column:
+    """Whether `text` is well-formed as the first of exactly two objects in an array."""
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+    parsed = F.from_json(wrapped, f"pair array<struct<{_MARK} string>>, damaged string", _OPTIONS)
+
+    def is_whole(value: Column) -> Column:
+        pair = value["pair"]
+        both_read = F.get(pair, 0).isNotNull() & F.get(pair, 1)[_MARK].isNotNull()
+        return value["damaged"].isNull() & (F.size(pair) == 2) & both_read
+
+    return F.exists(F.array(parsed), is_whole)

@@ -12,7 +12,7 @@ from chattide.operators.merge import current_rates, current_sessions
 from chattide.operators.ordered import time_range
 from chattide.operators.rates import RATE_KEY
 from chattide.sinks.tables import Table
-from chattide.sources.tables import read_table
+from chattide.sources.tables import has_table, read_table
 
 
 class Store(Protocol):
@@ -33,7 +33,7 @@ class Store(Protocol):
 
 
 class ParquetStore:
-    """The tables in `folder`, starting from those in `seed_dir` or else empty.
+    """The tables in `folder`, each starting from its namesake in `seed_dir` or else empty.
 
     Every batch of events is checked against the ids of the whole log. If copies of an event are
     known to differ in time by at most `redelivery_seconds`, only that part of the log is read.
@@ -58,17 +58,15 @@ class ParquetStore:
         self._seed_dir = seed_dir
         self._redelivery_seconds = redelivery_seconds
 
-    def _table(self, name: str, seed: DataFrame | None = None) -> Table:
+    def _table(self, name: str) -> Table:
+        seeded = self._seed_dir and has_table(self._spark, self._seed_dir, name)
+        seed = read_table(self._spark, self._seed_dir, name) if seeded else None
         path, schema = f"{self._folder}/{name}", schemas.SCHEMAS[name]
         return Table(self._spark, path, schema, seed=seed, **self._MERGES[name])
 
-    def _seeded(self, name: str) -> Table:
-        seed = read_table(self._spark, self._seed_dir, name) if self._seed_dir else None
-        return self._table(name, seed)
-
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
-        return self._seeded(name).read()
+        return self._table(name).read()
 
     def without_logged(self, events: DataFrame) -> DataFrame:
         """The events whose ids the log does not hold."""
@@ -86,7 +84,7 @@ class ParquetStore:
     def compact(self) -> None:
         """Merge the batches of every table; this is safe while the streams run."""
         for name in schemas.STORED_TABLES:
-            self._seeded(name).compact()
+            self._table(name).compact()
 
 
 def create_views(store: Store) -> None:

@@ -10,17 +10,15 @@ from chattide.operators.joins import stack
 from chattide.operators.merge import STORED, latest_version
 from chattide.operators.ranking import first_unseen
 from chattide.sinks.folders import BatchFolder
-from chattide.sizes import is_small
-
-BATCHES_PER_BUNDLE = 100
+from chattide.sizes import estimated_bytes, is_small
 
 
 class Table:
     """The rows of `seed`, which is read where it lies, plus the batches written since.
 
     Without `keys` batches are appended. With them, `merge` reduces each key's versions to a row.
-    Either way a write costs only as much as its own rows. So that a stream which runs for days
-    does not have to open ever more small files, each `bundle_size` batches are copied into one.
+    Either way a write costs only as much as its own rows. Every `tidy_every` batches are copied
+    into one, so that a stream which runs for days does not open ever more small files.
     """
 
     def __init__(
@@ -31,13 +29,13 @@ class Table:
         keys: Sequence[str] = (),
         merge: Callable[[DataFrame, Sequence[str]], DataFrame] = latest_version,
         seed: DataFrame | None = None,
-        bundle_size: int = BATCHES_PER_BUNDLE,
+        tidy_every: int = 100,
     ):
         self.path = path
         self.keys = keys
         self._merge = merge
         self._seed = seed
-        self._bundle_size = bundle_size
+        self._tidy_every = tidy_every
         self._batches = BatchFolder(spark, path, schema)
         self._compacted = BatchFolder(spark, f"{path}.compacted", self._batches.schema)
         bundled = StructType([*self._batches.schema]).add("written_by", "long")
@@ -52,9 +50,8 @@ class Table:
         """Add a stream's batch, or without `batch_id` the next one."""
         covered = max(self._bundles.batch_ids() + self._compacted.batch_ids(), default=STORED)
         loose = self._batches.batch_ids(after=covered, before=batch_id)
-        if len(loose) >= self._bundle_size:
-            versions = self._batches.read(loose).withColumnRenamed("batch_id", "written_by")
-            self._bundles.commit(versions, loose[-1])
+        if len(loose) >= self._tidy_every:
+            self._tidy(loose)
         if batch_id is None:
             batch_id = max(loose, default=covered) + 1
         self._batches.commit(rows, batch_id)
@@ -84,25 +81,25 @@ class Table:
         `where` picks versions before they are merged, so that files can be skipped. If it holds
         for a version, it must hold for the later versions of the same key.
         """
-        compacted = max(self._compacted.batch_ids(before), default=STORED)
-        use_seed = compacted == STORED and self._seed is not None
-        stored = self._seed if use_seed else self._compacted.read_newest(before)
-        changes = self._changes(compacted, before)
+        stored, changes = self._parts(before)
         if where is not None:
             stored, changes = stored.where(where), [part.where(where) for part in changes]
         if not changes:
             return stored
         return self._apply(stored, stack(*changes)).select(*self._batches.schema.names)
 
-    def _changes(self, after: int, before: int | None) -> list[DataFrame]:
-        """The versions that the batches between the two wrote: bundled ones, then loose ones."""
+    def _parts(self, before: int | None) -> tuple[DataFrame, list[DataFrame]]:
+        """The last whole table, and the versions written since: bundled ones, then loose ones."""
+        after = max(self._compacted.batch_ids(before), default=STORED)
+        use_seed = after == STORED and self._seed is not None
+        stored = self._seed if use_seed else self._compacted.read_newest(after + 1)
         bundles = self._bundles.batch_ids(before, after)
         loose = self._batches.batch_ids(before, max(bundles, default=after))
-        parts = [self._batches.read(loose)] if loose else []
+        changes = [self._batches.read(loose)] if loose else []
         if bundles:
             versions = self._bundles.read(bundles).drop("batch_id").where(f"written_by > {after}")
-            parts.insert(0, versions.withColumnRenamed("written_by", "batch_id"))
-        return parts
+            changes.insert(0, versions.withColumnRenamed("written_by", "batch_id"))
+        return stored, changes
 
     def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         if not self.keys:
@@ -120,9 +117,18 @@ class Table:
         untouched = stored.join(changed, same_key, "left_anti")
         return untouched.unionByName(merged(stored.join(changed, same_key, "left_semi")))
 
-    def compact(self) -> None:
+    def _tidy(self, loose: list[int]) -> None:
+        # Compacting only once the versions outweigh the table keeps its cost in step with theirs.
+        stored, changes = self._parts(before=loose[-1] + 1)
+        if self.keys and sum(map(estimated_bytes, changes)) > estimated_bytes(stored):
+            self.compact(before=loose[-1] + 1)
+        else:
+            versions = self._batches.read(loose).withColumnRenamed("batch_id", "written_by")
+            self._bundles.commit(versions, loose[-1])
+
+    def compact(self, before: int | None = None) -> None:
         """Write the table whole, so that reads no longer need the seed and the batches so far."""
-        batch_ids = self._batches.batch_ids()
+        batch_ids = self._batches.batch_ids(before)
         if batch_ids:
             newest = batch_ids[-1]
             self._compacted.commit(self.read(before=newest + 1), newest, keep_empty=True)

@@ -55,7 +55,7 @@ def decode_records(records: DataFrame, details: Sequence[str] = DETAILS) -> Data
     names = [name for name in EVENT_FIELDS if name in details or name not in DETAILS]
     schema = ", ".join(f"{name} string" for name in names)
     text = F.try_validate_utf8(F.col("record_value").cast("string"))
-    decoded = with_json_object(records, "event", text, schema, only_strings=True)
+    decoded = with_json_object(records.withColumn("json", text), "event", F.col("json"), schema)
     timed = with_costly_column(decoded, "event_time", parse_instant(F.col("event.timestamp")))
     reason = (
         F.when(F.isnull("event"), "not_json")

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chattide import schemas
+from chattide.files import list_names
 from chattide.sizes import leaves_cores_idle
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the table. A new installation has no stored tables and no topic."""
+    return f"{name}.parquet" in list_names(spark, data_dir)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with its declared schema."""
     return spark.read.schema(schemas.SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -11,7 +11,13 @@ from chattide.plans.collectors import report_failed_lookups
 from chattide.sinks.store import ParquetStore, Store
 from chattide.sources.events import one_after_another
 from chattide.sources.responses import resolve_logins
-from chattide.sources.tables import read_lookups, stream_frames, stream_polls, stream_topic
+from chattide.sources.tables import (
+    has_table,
+    read_lookups,
+    stream_frames,
+    stream_polls,
+    stream_topic,
+)
 from chattide.streaming.collector import start_collector
 from chattide.streaming.consumer import start_consumer
 from chattide.streaming.runner import QueryGroup
@@ -76,8 +82,9 @@ class Application:
         group.add(start_collector(frames, directory, history, self.topic, self._folder, follow))
 
     def _start_consumer(self, group: QueryGroup, follow: bool) -> None:
-        landed = stream_topic(self._spark, self._data_dir)
-        records = one_after_another(landed, self.topic.read_stream())
+        records = self.topic.read_stream()
+        if has_table(self._spark, self._data_dir, schemas.TOPIC):
+            records = one_after_another(stream_topic(self._spark, self._data_dir), records)
         start_consumer(group, records, self.store, self._folder, follow, show=True)
 
 

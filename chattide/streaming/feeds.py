@@ -137,10 +137,11 @@ def _new_totals(gains: DataFrame, panel: DataFrame, log: DataFrame) -> DataFrame
     nearby = log.where(F.col("event_time").between(first, shifted(last, MINUTE)))
     touched = gains.select("stream_id", "started_at").distinct()
     logged = with_session_minute(nearby.select("stream_id", "event_time"), touched)
+    shown = panel.join(touched, "stream_id", "left_semi")
     totals = totals_by(
         _SESSION_MINUTE,
         gains.drop("started_at"),
-        panel.selectExpr(*_SESSION_MINUTE, "new_messages AS earlier"),
+        shown.selectExpr(*_SESSION_MINUTE, "new_messages AS earlier"),
         logged.selectExpr(*_SESSION_MINUTE, "1 AS logged"),
     )
     return totals.where("gained > 0").selectExpr(

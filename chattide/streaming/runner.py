@@ -42,7 +42,7 @@ def start_batches(
 
     trigger = {"processingTime": interval} if follow else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).foreachBatch(on_batch).start()
+    return writer.queryName(checkpoint).trigger(**trigger).foreachBatch(on_batch).start()
 
 
 class QueryGroup:

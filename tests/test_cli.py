@@ -2,12 +2,13 @@
 
 import pytest
 
+from chattide import schemas
 from chattide.cli import main
 from chattide.jobs import all_jobs
 from chattide.panels import PANEL_NAMES, Panels
 from chattide.sinks.store import ParquetStore
 from tests.compare import assert_same_table, values
-from tests.made_up import chat_frame, collector, message, poll, record, session, write_tables
+from tests.made_up import chat_frame, collector, land, message, poll, record, session, write_tables
 
 
 @pytest.fixture
@@ -45,13 +46,13 @@ def test_mistakes_are_explained(empty_dir, arguments, complaint):
 
 
 def test_from_frames_to_panels(tmp_path, result_of):
-    data_dir = write_tables(
-        tmp_path / "data",
-        collectors=[collector(1, "42")],
-        live_polls=[poll(1, "99")],
-        chat_frames=[chat_frame(1, "a", 61), chat_frame(2, "a", 61), chat_frame(3, "b", 95)],
-        chat_messages=[message("stored", -500)],
-    )
+    """The data folder has no topic, and of the stored tables only the log."""
+    data_dir = str(tmp_path / "data")
+    frames = [chat_frame(1, "a", 61), chat_frame(2, "a", 61), chat_frame(3, "b", 95)]
+    land(data_dir, schemas.COLLECTORS, [collector(1, "42")])
+    land(data_dir, schemas.POLLS, [poll(1, "99")])
+    land(data_dir, schemas.FRAMES, frames)
+    land(data_dir, schemas.MESSAGES, [message("stored", -500)])
     folders = ["--data-dir", data_dir, "--output-dir", str(tmp_path / "output")]
     main(["application", *folders])
     main(["compact", *folders])

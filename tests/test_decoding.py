@@ -2,10 +2,12 @@
 
 import itertools
 import json
+import random
 
 from pyspark.sql import functions as F
 
 from chattide import schemas
+from chattide.functions.strict_json import Items, with_json_object
 from chattide.functions.times import minutes_between, parse_instant
 from chattide.sources.events import EVENT_FIELDS, decode_records, encoded_event, event_fields
 from chattide.sources.frames import chat_with_mentions, decode_frames
@@ -44,6 +46,36 @@ def test_only_one_well_formed_object_is_json(spark):
     assert rows[-1]["record_value"] == texts[-1] and rows[0]["record_value"] is None
 
 
+def test_mangled_json_is_judged_as_pythons_parser_judges_it(spark):
+    """Every cut and many random edits of a made-up object."""
+    whole = '{"id": "a}", "deep": {"list": [1, {"x": null}]}, "data": [{"id": "é"}, {"id": "\\""}]}'
+    chance, texts = random.Random(1), {whole[:end] for end in range(len(whole) + 1)}
+    for _ in range(8000):
+        text = whole
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randint(0, len(text))
+            edit = chance.choice(["", "{}", "null", *'{}[]",: \n\\\'1'])
+            text = text[:place] + edit + text[place + chance.choice([0, 0, 1, 11]) :]
+        texts.add(text)
+
+    def ids_in(text: str) -> list[bool] | None:
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return None
+        if not isinstance(value, dict):
+            return None
+        items = value["data"] if isinstance(value.get("data"), list) else []
+        return [isinstance(one, dict) and one.get("id") is not None for one in (value, *items)]
+
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    fields, items = "id string, data array<{item}>", Items("data", "id string")
+    found = with_json_object(rows, "json", F.col("text"), fields, items).collect()
+    for text, value in found:
+        ids = value and [bool(one) and one.id is not None for one in (value, *(value.data or []))]
+        assert ids == ids_in(text), text
+
+
 def test_the_first_missing_field_is_the_reason(spark):
     texts = ["{}", '{"event_id": "a", "channel_id": null}', GOOD.replace(iso(0), "soon"), GOOD]
     reasons = [row["reason"] for row in decoded(spark, texts)]

@@ -23,7 +23,8 @@ def test_decoding_and_searching_need_no_shuffle_and_no_python(plan, name):
 
 def test_a_record_is_parsed_once_and_only_for_the_fields_in_use(plan):
     text = plan("topic_rate_recount")
-    assert text.count("from_json(") == 1
+    (parsing_step,) = [step for step in text.splitlines() if "from_json(" in step]
+    assert "Generate" in parsing_step and text.count("tryValidateUTF8String") == 1
     assert "username" not in text
 
 

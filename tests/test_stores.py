@@ -12,7 +12,10 @@ from chattide.sinks.database import DatabaseStore
 from chattide.sinks.folders import BatchFolder, publish, read_published
 from chattide.sinks.store import ParquetStore, create_views, export
 from chattide.sinks.tables import Table
-from tests.compare import assert_same_table, values
+from chattide.sources.tables import read_table
+from chattide.sql_text import job_statements
+from chattide.streaming.application import Application, channel_totals
+from tests.compare import assert_same_table, run_sql, values
 from tests.made_up import as_frame, at, message, rate, session, write_tables
 
 
@@ -132,18 +135,34 @@ def test_a_few_changes_to_a_large_table(spark, tmp_path):
     assert values(table.read().groupBy("value").count()) == [(0, 10**7 - 1), (1, 2)]
 
 
-def test_a_long_run_of_batches_is_read_from_a_few_bundles(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "table"), "key long, value long", ["key"], bundle_size=3)
+@pytest.mark.parametrize("seed_rows, folders", [(100_000, 4), (0, 3)], ids=["bundles", "compacts"])
+def test_a_long_run_of_batches_is_read_from_a_few_folders(spark, tmp_path, seed_rows, folders):
+    seed = spark.range(10, 10 + seed_rows).selectExpr("id AS key", "-1L AS value")
+    table = Table(spark, str(tmp_path / "table"), seed.schema, ["key"], seed=seed, tidy_every=3)
     for batch_id in range(8):
         for _ in range(2):
             table.write(spark.sql(f"SELECT {batch_id % 5}L AS key, {batch_id}L AS value"), batch_id)
+
+    def written(before: int | None = None) -> list[tuple]:
+        assert table.read(before).where("value < 0").count() == seed_rows
+        return values(table.read(before).where("value >= 0"))
+
     current = [(0, 5), (1, 6), (2, 7), (3, 3), (4, 4)]
-    assert values(table.read()) == current
-    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 4
-    assert values(table.read(before=5)) == [(n, n) for n in range(5)]
+    assert written() == current
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == folders
+    assert written(before=5) == [(n, n) for n in range(5)]
     table.compact()
     table.write(spark.sql("SELECT 5L AS key, 8L AS value"))
-    assert values(table.read()) == [*current, (5, 8)]
+    assert written() == [*current, (5, 8)]
+
+
+def test_the_application_fills_a_database_as_it_fills_files(spark, odd_dir, tmp_path):
+    store = embedded_database(spark)
+    for name in schemas.STORED_TABLES:
+        store.write(name, read_table(spark, odd_dir, name), batch_id=0)
+    Application(spark, odd_dir, str(tmp_path), store).catch_up()
+    expected = run_sql(odd_dir, job_statements()["application_end_to_end"])
+    assert_same_table(channel_totals(store), expected)
 
 
 def test_a_failed_or_empty_write_leaves_nothing(spark, tmp_path):
