@@ -1,7 +1,7 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008).
 
-Modularity rewards only the weight that exceeds what the nodes' sizes would explain, so a hub that
-touches everything does not pull everything into one community.
+Modularity rewards only the weight that exceeds what the nodes' sizes would explain. That alone does
+not hold back a hub that all nodes join at once, so the edges of large nodes are damped as well.
 """
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ _MIN_GAIN = 0.005
 
 def find_communities(edges: DataFrame) -> DataFrame:
     """A `community` for each `node` of the undirected `source`, `target` and integer `weight`."""
-    links, total = materialize_with(both_ways(edges), F.sum("weight"))
+    links, total = materialize_with(_damped(both_ways(edges)), F.sum("weight"))
     members = links.selectExpr("source AS node", "source AS community").distinct()
     while total:
         labels = _move_nodes(links, total)
@@ -29,6 +29,15 @@ def find_communities(edges: DataFrame) -> DataFrame:
     return members
 
 
+def _damped(links: DataFrame) -> DataFrame:
+    """Divide each weight by the fourth root of either end's total, and keep it a whole number."""
+    totals = materialize(links.groupBy("source").agg(F.sum("weight")))
+    for end in ("source", "target"):
+        links = lookup(links, totals.toDF(end, f"{end}_total"), [end])
+    weight = "ceil(1000D * weight / pow(double(source_total) * target_total, 0.25)) AS weight"
+    return links.selectExpr("source", "target", weight)
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     renames = labels.selectExpr(f"node AS {column}", "community AS _new")
     return lookup(rows, renames, [column]).withColumn(column, F.col("_new")).select(*rows.columns)
@@ -43,7 +52,7 @@ def _move_nodes(links: DataFrame, total: int) -> DataFrame | None:
     )
     tried, scores = [], []
     with repeated_lookup(links, ["target"]) as join_links:
-        while len(scores) < 3 or max(scores[-2:]) > max(scores[:-2]) + _MIN_GAIN:
+        while len(scores) < 2 or scores[-1] > scores[-2] + _MIN_GAIN:
             neighbours = join_links(labels.selectExpr("node AS target", "community"), "inner")
             moved = _best_moves(neighbours, labels, total, downwards=len(scores) % 2 == 0)
             tried.append(labels)
@@ -56,8 +65,8 @@ def _move_nodes(links: DataFrame, total: int) -> DataFrame | None:
 def _best_moves(neighbours: DataFrame, labels: DataFrame, total: int, downwards: bool) -> DataFrame:
     """Each node's best community, and the node's part in the modularity before the move.
 
-    All nodes move at once. To keep two from swapping places for ever, a step allows moves only
-    towards lesser labels or only towards greater ones.
+    All nodes move at once. To keep two from swapping places for ever, every other step allows
+    moves only `downwards`, to lesser labels. Ties go to the least label, so that equals meet.
     """
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
     options = (
@@ -78,10 +87,10 @@ def _best_moves(neighbours: DataFrame, labels: DataFrame, total: int, downwards:
     own_part = f"(pull + loop - strength / {total} * volume) / {total}"
     return (
         lookup(lookup(options, homes, ["node"]), volumes, ["community"])
-        .where("community <= home" if downwards else "community >= home")
+        .where("community <= home" if downwards else "true")
         .groupBy("node", "strength")
         .agg(
-            F.expr(f"max(struct({gain}, community = home, community)).community AS community"),
+            F.expr(f"min(struct(-({gain}), community != home, community)).community AS community"),
             F.expr(f"sum(if(community = home, {own_part}, 0)) AS old_modularity"),
         )
     )

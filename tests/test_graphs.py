@@ -72,10 +72,11 @@ def test_roots_of_a_deep_thread(spark):
     assert values(found) == [*((n, 0, n) for n in range(1, 70)), (101, 100, 1), (102, 100, 1)]
 
 
-def test_a_hub_does_not_merge_communities(spark):
+@pytest.mark.parametrize("hub, pull", [("hub", 8), ("0", 18)])
+def test_a_hub_does_not_merge_communities(spark, hub, pull):
     scenes = [[f"{letter}{number}" for number in range(6)] for letter in "abcd"]
     edges = [(a, b, 5) for scene in scenes for a, b in itertools.combinations(scene, 2)]
-    edges += [("hub", channel, 8) for scene in scenes for channel in scene]
+    edges += [(hub, channel, pull) for scene in scenes for channel in scene]
     links = spark.createDataFrame(edges, "source string, target string, weight long")
     community = dict(values(find_communities(links)))
     assert len({(channel[0], community[channel]) for scene in scenes for channel in scene}) == 4
