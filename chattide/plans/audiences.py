@@ -51,7 +51,7 @@ def similar_audiences(messages: DataFrame) -> DataFrame:
     """Estimated Jaccard indexes of alike channels, from each channel's least user hashes.
 
     A fixed number of users per channel propose its partners, however large its audience. Alike
-    channels have at least four users in common, so each can leave out its two most widespread.
+    channels have at least four users in common, so each can leave out its three most widespread.
     """
     members = channel_members(messages)
     hashed = members.withColumn("hash", F.xxhash64("user_id"))
@@ -61,7 +61,7 @@ def similar_audiences(messages: DataFrame) -> DataFrame:
         .drop("place")
         .join(sizes, "channel_id", "left_semi")
     )
-    _, others = split_widest(sampled, "channel_id", 2)
+    _, others = split_widest(sampled, "channel_id", 3)
     proposers = top_per_key(others, ["channel_id"], ["hash", "user_id"], _PROPOSERS)
     candidates = with_both_sides(proposed_pairs(proposers).select(*PAIR), sizes).where(
         F.least("count_a", "count_b") >= SIMILAR_FROM * F.greatest("count_a", "count_b")

@@ -38,7 +38,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-    if not is_local(spark):
-        for key, value in CLUSTER_SETTINGS.items():
-            spark.conf.set(key, spark.conf.get(key, value))
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for key, default in (one_per_core if is_local(spark) else CLUSTER_SETTINGS).items():
+        spark.conf.set(key, spark.conf.get(key, default))
     return spark

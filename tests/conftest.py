@@ -90,7 +90,7 @@ class JobResults:
         def run(name: str) -> pa.Table:
             return jobs[name](self.spark, self.data_dir).toArrow()
 
-        with ThreadPoolExecutor(6) as pool:
+        with ThreadPoolExecutor(8) as pool:
             self._runs.update({n: pool.submit(run, n) for n in names if n not in self._runs})
 
     def table(self, name: str) -> pa.Table:

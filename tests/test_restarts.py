@@ -93,7 +93,7 @@ def runs(spark, tmp_path_factory) -> dict[str, Future]:
             written.add(folder.path)
             raise OSError(CRASH)
 
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(8) as pool:
         patch.setattr(BatchFolder, "commit", commit_and_crash)
         return {
             name: pool.submit(run_in_pieces, spark, tmp_path_factory.mktemp(name), name)

@@ -56,6 +56,14 @@ class BrokenStore(ParquetStore):
         super().write(name, rows, batch_id)
 
 
+class CacheLosingStore(ParquetStore):
+    """A store before whose writes all cached rows vanish, as they do when executors are lost."""
+
+    def write(self, name, rows, batch_id):
+        rows.sparkSession.catalog.clearCache()
+        super().write(name, rows, batch_id)
+
+
 @pytest.fixture
 def data_dir(tmp_path) -> str:
     return write_tables(tmp_path / "data")
@@ -163,6 +171,16 @@ def test_rates_replace_counts_forget_old_windows_and_skip_empty_batches(
     assert [folder.name for folder in written] == ["batch_id=0"]
 
 
+def test_rows_that_are_computed_again_count_once(spark, data_dir, output_dir):
+    store = CacheLosingStore(spark, output_dir)
+    for offset in (0, 2):
+        land(data_dir, schemas.TOPIC, [record(offset, "a", 1), record(offset + 1, f"b{offset}", 2)])
+        finish(start_message_log(stream_topic(spark, data_dir), store, output_dir))
+        finish(start_rates(stream_topic(spark, data_dir), PER_MINUTE, store, output_dir))
+    assert values(store.read(schemas.MESSAGES), "event_id") == [("a",), ("b0",), ("b2",)]
+    assert values(store.read(schemas.MINUTE_RATES), "message_count") == [(4,)]
+
+
 def test_the_console_shows_only_changed_totals_in_full(spark, data_dir, output_dir, capsys):
     name = "a channel with a name of far more than twenty characters"
     land(data_dir, schemas.TOPIC, [record(0, "a", 1, channel_name=name), record(1, "b", 2)])
