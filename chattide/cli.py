@@ -25,8 +25,8 @@ PASSWORD_VARIABLE = "CHATTIDE_DATABASE_PASSWORD"
 
 def list_jobs(options: argparse.Namespace) -> None:
     """List the jobs and what each is for."""
-    for name, job in all_jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    print("\n".join(f"{name:32}{purpose}" for name, purpose in purposes.items()))
 
 
 def run_job(options: argparse.Namespace) -> None:
