@@ -88,7 +88,8 @@ def _covered(blocks: TextBlocks, length: int, grams: Sequence[int], shard_bytes:
         crowd = TextBlocks(texts_of(lookup(segments, crowded, ["anchor"], "left_semi")))
         inner = _covered(crowd, length, grams[1:], shard_bytes)
         split = crowd.answer(inner, _with_spans, f"segment binary, {_SPANS}").drop("block")
-        spans = _sort_shards(calm, length, shards).unionByName(split)
+        spans = _sort_shards(calm, length, shards).unionByName(materialize(split))
+        crowd.discard()
     return (
         places.select("segment", "block", "starts")
         .join(spans.select("segment", F.inline("spans")), "segment")
@@ -99,8 +100,8 @@ def _covered(blocks: TextBlocks, length: int, grams: Sequence[int], shard_bytes:
 
 def _shared_segments(blocks: TextBlocks, length: int, gram: int) -> DataFrame:
     """Per block and distinct segment whose anchor occurs again, the segment's `starts`."""
-    anchors = blocks.ask(partial(_count_anchors, length, gram), "anchor bigint, copies bigint")
-    totals = anchors.groupBy("anchor").agg(F.sum("copies").alias("n"), F.min("block").alias("block"))
+    anchors = blocks.ask(partial(_count_anchors, length, gram), "anchor bigint, n bigint")
+    totals = anchors.groupBy("anchor").agg(F.sum("n").alias("n"), F.min("block").alias("block"))
     return blocks.answer(
         totals.where("n = 1").select("block", "anchor"),
         partial(_list_segments, length, gram),
@@ -125,15 +126,16 @@ def _sort_shards(segments: DataFrame, length: int, shards: int) -> DataFrame:
 
 def _segments(length: int, gram: int, batch: pa.RecordBatch) -> pa.Table:
     data, bounds = text_bytes(batch["text"])
-    anchors, starts, stops = cut_segments(data, bounds, length, gram)
+    anchors, starts, stops, recurs = cut_segments(data, bounds, length, gram)
     copies = batch["copies"].to_numpy()[np.searchsorted(bounds, starts, "right") - 1]
-    return pa.table({"anchor": anchors, "start": starts, "size": stops - starts, "copies": copies})
+    columns = [anchors, starts, stops - starts, copies, copies + recurs]
+    return pa.table(columns, ["anchor", "start", "size", "copies", "sightings"])
 
 
 def _count_anchors(length: int, gram: int, batch: pa.RecordBatch) -> Columns:
     by_anchor = _segments(length, gram, batch).group_by("anchor", use_threads=False)
-    totals = by_anchor.aggregate([("copies", "sum")])
-    return {"anchor": totals["anchor"], "copies": totals["copies_sum"]}
+    totals = by_anchor.aggregate([("sightings", "sum")])
+    return {"anchor": totals["anchor"], "n": totals["sightings_sum"]}
 
 
 def _list_segments(length: int, gram: int, batch: pa.RecordBatch, lone: pa.Table) -> Columns:

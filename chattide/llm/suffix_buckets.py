@@ -12,28 +12,31 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_GRAM_BYTES = 8
 
 
-def cut_segments(
-    data: np.ndarray, bounds: np.ndarray, length: int, gram: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchor, start and stop of each run of windows that have the same anchor.
+def cut_segments(data: np.ndarray, bounds: np.ndarray, length: int, gram: int) -> np.ndarray:
+    """For each run of windows with the same anchor: that, its start and stop, and if it recurs.
 
     A window is `length` bytes of one text, and its anchor is the least hash of its grams of `gram`
-    bytes. Every window lies in exactly one segment, and equal windows have equal anchors.
+    bytes. Every window lies in exactly one segment, and equal windows have equal anchors. Two can
+    lie in the same segment only if its anchor recurs, which is to say enters a later window anew.
     """
     sizes = np.diff(bounds)
     windows = np.maximum(sizes - length + 1, 0)
     stretches = np.column_stack([windows, sizes - windows]).ravel()
     inside = np.repeat(np.tile([True, False], len(sizes)), stretches)
-    found = [np.empty((3, 0), np.int64)]
+    found = [np.empty((4, 0), np.int64)]
     for first in range(0, len(data) - length + 1, _CHUNK):
         hashes = _widen(data[first : first + _CHUNK + length - 1].astype(np.uint64), gram, _mix)
-        anchors = _widen(hashes * _MULTIPLIER | np.uint64(1), length - gram + 1, np.minimum)
-        anchors = anchors.view(np.int64) * inside[first : first + len(anchors)]
+        hashes = (hashes * _MULTIPLIER).view(np.int64) | 1
+        anchors = _widen(hashes, length - gram + 1, np.minimum)
+        anchors = anchors * inside[first : first + len(anchors)]
         starts = run_starts(anchors)
         stops = np.append(starts[1:], len(anchors)) + length - 1
-        runs = np.stack([anchors[starts], first + starts, first + stops])
+        enters = hashes[length - gram :] == anchors
+        enters[starts] = False
+        recurs = np.logical_or.reduceat(enters, starts)
+        runs = np.stack([anchors[starts], first + starts, first + stops, recurs])
         found.append(runs[:, runs[0] != 0])
-    return tuple(np.concatenate(found, axis=1))
+    return np.concatenate(found, axis=1)
 
 
 def _widen(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
