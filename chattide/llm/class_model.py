@@ -28,9 +28,9 @@ from chattide.llm.blocks import TextBlocks
 from chattide.llm.word_classes import BOUNDARY, RUNS, SLOT_BITS, cluster_slots, count_pairs
 from chattide.workspace import materialize
 
-# A class sets aside one count per distinct word for unknown words (Witten-Bell), and is taken to
-# have this many unknown words for each known one.
-UNKNOWN_PER_KNOWN = 10
+# Each word gives up this much of its count, which its class spreads evenly over its words and one
+# entry for unknown words.
+DISCOUNT = 0.75
 _END = np.uint64(xxh3_64_intdigest(b"")).view(np.int64)
 _COUNTING_BYTES = 2**23
 _SHARDS_PER_PARTITION = 2
@@ -47,15 +47,16 @@ class ClassModel:
 
 
 def fit_class_model(
-    training: DataFrame, classes: int = 32, sweeps: int = 3, slots: int = 2**20
+    training: DataFrame, classes: int = 32, sweeps: int = 3, min_count: int = 20, slots: int = 2**20
 ) -> ClassModel:
     """Count every word and pair of words in every `text`, and cluster the words.
 
-    Each of the `sweeps` offers every slot one exchange. The model does not depend on how the rows
-    are ordered or partitioned.
+    Each of the `sweeps` offers every slot one exchange. Those seen fewer than `min_count` times
+    form a class of their own, since fitting their few contexts would make held-out text less
+    likely. The model does not depend on how the rows are ordered or partitioned.
     """
-    if not (2 <= classes <= 256 and 2 <= slots <= 2**SLOT_BITS):
-        raise ValueError(f"There can be 2 to 256 classes and 2 to {2**SLOT_BITS} slots.")
+    if not (3 <= classes <= 256 and 2 <= slots <= 2**SLOT_BITS):
+        raise ValueError(f"There can be 3 to 256 classes and 2 to {2**SLOT_BITS} slots.")
     texts = training.select(text_or_empty())
     shards = _SHARDS_PER_PARTITION * shuffle_partitions(texts)
 
@@ -70,7 +71,7 @@ def fit_class_model(
     counted = map_texts(texts, count_words, "word bigint, count bigint", _COUNTING_BYTES)
     counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     pairs = map_texts(texts, count_slot_pairs, RUNS, _COUNTING_BYTES)
-    class_of, transitions = cluster_slots(pairs, slots, classes, sweeps, shuffle_partitions(texts))
+    class_of, transitions = cluster_slots(pairs, slots, classes, sweeps, min_count)
     return ClassModel(counts, class_of, transitions, _words_per_class(counts, class_of, classes))
 
 
@@ -95,7 +96,8 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     class_tokens = model.transitions.sum(axis=1)
     train_tokens, vocabulary = int(class_tokens.sum()), int(model.class_words.sum())
     log_step = np.log10((model.transitions + 1) / (class_tokens[:, None] + len(class_tokens)))
-    class_mass = class_tokens + model.class_words + 1
+    class_words = model.class_words
+    spread = np.where(class_words > 0, DISCOUNT * class_words / (class_words + 1), 1)
 
     def distinct_words(batch: pa.RecordBatch) -> Columns:
         words, _, _ = _tokenize(batch["text"])
@@ -106,7 +108,8 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
         counts = np.zeros(len(words), np.int64)
         counts[known["place"].to_numpy()] = known["count"].to_numpy()
         classes = shared_classes.value[slots_of(words, len(shared_classes.value))]
-        emission = np.maximum(counts, 1 / UNKNOWN_PER_KNOWN) / class_mass[classes]
+        smoothed = np.maximum(counts - DISCOUNT, 0) + spread[classes]
+        emission = smoothed / np.maximum(class_tokens, 1)[classes]
         log_emission = np.where(classes == BOUNDARY, 0, np.log10(emission))
         log_base = np.log10((counts + 1) / (train_tokens + vocabulary + 1))
         path = classes[tokens]

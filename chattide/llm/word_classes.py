@@ -15,11 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattide.llm.batches import Columns, arrow_schema, run_starts
+from chattide.llm.batches import Columns, arrow_schema, bounds_of, run_starts, shuffle_partitions
 from chattide.workspace import materialize
 
 # Slot 0 and class 0 belong to the end of a text, which also stands before its first word.
 BOUNDARY = 0
+# The class of unknown words, and of those seen too seldom for their neighbours to mean anything.
+RARE = 1
 SLOT_BITS = 24
 # Counts travel as compressed runs of sorted keys: a row per pair would be ten times as large.
 RUNS = "shard bigint, keys binary, counts binary"
@@ -35,19 +37,18 @@ def count_pairs(slots: np.ndarray, shards: int) -> Columns:
 
 
 def cluster_slots(
-    pairs: DataFrame, slots: int, classes: int, sweeps: int, shards: int
+    pairs: DataFrame, slots: int, classes: int, sweeps: int, min_count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each slot's class, and how often each class follows each other, from the counted `pairs`."""
-    neighbours = materialize(_neighbour_lists(pairs, _TURNS * shards))
+    neighbours = materialize(_neighbour_lists(pairs, _TURNS * shuffle_partitions(pairs)))
     context = pairs.sparkSession.sparkContext
-    class_of = np.random.default_rng(0).integers(1, classes, slots, dtype=np.uint8)
-    class_of[BOUNDARY] = BOUNDARY
+    class_of = _first_classes(neighbours, slots, classes, min_count)
     for step in range(sweeps * _TURNS + 1):
         shared = context.broadcast(class_of)
         transitions = _count_transitions(neighbours, shared, classes)
         if step < sweeps * _TURNS:
             movers = neighbours.where(F.col("shard") % _TURNS == step % _TURNS)
-            moves = _find_moves(movers, shared, transitions)
+            moves = _admitted(_find_moves(movers, shared, transitions), transitions.sum(axis=1))
             class_of[moves["slot"].to_numpy()] = moves["best"].to_numpy()
         shared.destroy()
     return class_of, transitions
@@ -83,6 +84,23 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ..
             yield keys >> SLOT_BITS + 1, keys >> SLOT_BITS & 1, keys & (1 << SLOT_BITS) - 1, counts
 
 
+def _first_classes(neighbours: DataFrame, slots: int, classes: int, min_count: int) -> np.ndarray:
+    """Deal the slots that are not rare out to the classes, most frequent first."""
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, sides, _, counts in _entries(batches):
+            starts = run_starts(own)
+            totals = np.add.reduceat(counts * sides, starts)
+            yield pa.record_batch({"slot": own[starts], "n": totals}).filter(totals >= min_count)
+
+    found = neighbours.mapInArrow(frequent, "slot bigint, n bigint").toArrow()
+    dealt = found.sort_by([("n", "descending"), ("slot", "ascending")])["slot"].to_numpy()
+    class_of = np.full(slots, RARE, np.uint8)
+    class_of[dealt] = np.resize(np.arange(RARE + 1, classes), len(dealt))
+    class_of[BOUNDARY] = BOUNDARY
+    return class_of
+
+
 def _count_transitions(neighbours: DataFrame, shared: Broadcast, classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         class_of, totals = shared.value, np.zeros(2 * classes**2)
@@ -100,12 +118,14 @@ def _count_transitions(neighbours: DataFrame, shared: Broadcast, classes: int) -
 
 
 def _find_moves(neighbours: DataFrame, shared: Broadcast, transitions: np.ndarray) -> pa.Table:
-    """Each `slot` whose `best` class is not its own: at most one row per slot."""
+    """Each `slot` that would `gain` in another class, the `best` one, and its count `n`."""
     classes = len(transitions)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         class_of = shared.value
-        for slots, sides, others, counts in _entries(batches):
+        for entries in _entries(batches):
+            movable = class_of[entries[0]] > RARE
+            slots, sides, others, counts = (column[movable] for column in entries)
             starts = np.append(run_starts(slots), len(slots))
             columns = sides * classes + class_of[others]
             for first in range(0, len(starts) - 1, _SLOTS_PER_CHUNK):
@@ -114,15 +134,29 @@ def _find_moves(neighbours: DataFrame, shared: Broadcast, transitions: np.ndarra
                 rows = np.repeat(np.arange(len(movers)), np.diff(bounds))
                 cells = rows * 2 * classes + columns[own]
                 profiles = np.bincount(cells, counts[own], len(movers) * 2 * classes)
-                best = best_classes(profiles.reshape(len(movers), -1), class_of[movers], transitions)
-                moved = best != class_of[movers]
-                yield pa.record_batch({"slot": movers[moved], "best": best[moved]})
+                profiles = profiles.reshape(len(movers), -1)
+                best, gain = best_classes(profiles, class_of[movers], transitions)
+                moves = {"slot": movers, "best": best, "gain": gain, "n": profiles.sum(axis=1) / 2}
+                yield pa.record_batch(moves).filter(gain > 0)
+
+    return neighbours.mapInArrow(find, "slot bigint, best bigint, gain double, n double").toArrow()
+
 
-    return neighbours.mapInArrow(find, "slot bigint, best bigint").toArrow()
+def _admitted(moves: pa.Table, class_sizes: np.ndarray) -> pa.Table:
+    """The best moves into each class, until it has grown by half.
+
+    Each move was judged as if it were the only one. Without a limit, all words would rush into a
+    nearly empty class that suits each of them alone.
+    """
+    moves = moves.sort_by([("best", "ascending"), ("gain", "descending"), ("slot", "ascending")])
+    best, inflow = moves["best"].to_numpy(), bounds_of(moves["n"].to_numpy())[:-1]
+    return moves.filter(inflow - inflow[np.searchsorted(best, best)] <= class_sizes[best] / 2)
 
 
-def best_classes(profiles: np.ndarray, current: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The class that each word should join, once it is taken out of its `current` one.
+def best_classes(
+    profiles: np.ndarray, current: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The class that each word should join once it has left its `current` one, and the gain.
 
     A word's profile counts the classes of its right and then of its left neighbours. Up to a
     constant, the log likelihood is the sum of n log n over all class pairs, less twice that over
@@ -140,8 +174,8 @@ def best_classes(profiles: np.ndarray, current: np.ndarray, transitions: np.ndar
         own = cells[current[words]]
         staying[words] += sign * (_n_log_n(own) - _n_log_n(own - amounts))
     gains[np.arange(len(added)), current] = staying
-    gains[:, BOUNDARY] = -np.inf
-    return np.where(current == BOUNDARY, BOUNDARY, gains.argmax(axis=1))
+    gains[:, [BOUNDARY, RARE]] = -np.inf
+    return gains.argmax(axis=1), gains.max(axis=1) - staying
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
