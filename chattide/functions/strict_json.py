@@ -1,5 +1,7 @@
 """JSON decoding that accepts exactly one well-formed object and never fails the job."""
 
+import re
+import secrets
 from functools import reduce
 from operator import getitem
 from typing import NamedTuple
@@ -12,7 +14,11 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
-_MARK = "_end_of_text"
+_MARK = "_end"
+# No input can know the value of the mark, and so none can forge it.
+_SEAL = secrets.token_hex(8)
+# The JSON numbers that the parser would write differently: fractions, exponents and minus zero.
+_REWRITTEN_NUMBER = r"(?=-?\d++[.eE]|-0)-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 
 class Items(NamedTuple):
@@ -41,18 +47,20 @@ def with_json_object(
 
     The few texts that fail this get a closer look, since they may just end in white space, or have
     a field of an unexpected type. Such a field, or such an item of an array, is null.
+    A number in a string field keeps its very text.
     """
+    string_fields = set(re.findall(r"(\w+) string", f"{fields}, {items.fields if items else ''}"))
 
     def parse(source: Column, item: str) -> Column:
         schema = f"{fields.format(item=item)}, {_MARK} string, damaged string"
-        return F.from_json(source, schema, _OPTIONS)
+        return F.from_json(_quote_numbers(source, sorted(string_fields)), schema, _OPTIONS)
 
     # Bytes can be cut without counting characters.
     opened = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
-    marked = F.when(text.endswith("}"), F.concat(opened, F.lit(f',"{_MARK}":""}}')))
+    marked = F.when(text.endswith("}"), F.concat(opened, F.lit(f',"{_MARK}":"{_SEAL}"}}')))
     sound = F.filter(
         F.array(parse(marked, f"struct<{items.fields}>" if items else "")),
-        lambda value: value["damaged"].isNull() & value[_MARK].isNotNull(),
+        lambda value: value["damaged"].isNull() & (value[_MARK] == _SEAL),
     )
 
     salvaged = parse(text, "string")
@@ -64,14 +72,21 @@ def with_json_object(
     return with_costly_column(rows, name, value)
 
 
+def _quote_numbers(text: Column, names: list[str]) -> Column:
+    """Put the named fields' numbers in quotes. Only a colon before a number costs a second look."""
+    key = rf'(?<="(?:{"|".join(names)})"[ \t\n\r]{{0,16}}:)'
+    pattern = rf":(?=[ \t\n\r]*+({_REWRITTEN_NUMBER})){key}[ \t\n\r]*+\1"
+    return F.regexp_replace(text, pattern, ':"$1"')
+
+
 def _is_one_object(text: Column) -> Column:
     """Whether `text` is well-formed as the first of exactly two objects in an array."""
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_MARK}":"{_SEAL}"}}]}}'))
     parsed = F.from_json(wrapped, f"pair array<struct<{_MARK} string>>, damaged string", _OPTIONS)
 
     def is_whole(value: Column) -> Column:
         pair = value["pair"]
-        both_read = F.get(pair, 0).isNotNull() & F.get(pair, 1)[_MARK].isNotNull()
+        both_read = F.get(pair, 0).isNotNull() & (F.get(pair, 1)[_MARK] == _SEAL)
         return value["damaged"].isNull() & (F.size(pair) == 2) & both_read
 
     return F.exists(F.array(parsed), is_whole)

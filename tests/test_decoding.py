@@ -31,6 +31,9 @@ def test_only_one_well_formed_object_is_json(spark):
         *(GOOD + "x", GOOD + "}", GOOD + GOOD, f"{GOOD},{GOOD}", GOOD + ",", GOOD + "]"),
         GOOD.replace('"', "'"),
         GOOD.replace("}", ",}"),
+        *(GOOD.replace("}", f', "{mark}": ""}} junk}}') for mark in ("_end", "_end_of_text")),
+        GOOD + ', {"_end": ""}]} junk',
+        *(GOOD.replace('"a"', number) for number in ("1.", "1.5e", "01.5", "-01", "1.5.2")),
         GOOD.replace('"a"', '"a\nb"'),
         GOOD.replace('"a"', r'"a\x"'),
         GOOD.replace('"a"', "NaN"),
@@ -90,6 +93,14 @@ def test_values_that_are_not_strings_become_their_text(spark):
     assert row["user_id"] is None and row["reason"] is None
 
 
+def test_numbers_keep_their_very_text(spark):
+    numbers = ["1.50", "1e3", "-0", "-2.5E-07", "12345678901234567890.5", "1e999", "10"]
+    text = '"event_id": 1.50'
+    texts = [f'{GOOD[:-1]}, "text": {json.dumps(text)}, "user_id" :\t{n}}}' for n in numbers]
+    rows = decoded(spark, [*texts, *(f"{text} " for text in texts)])
+    assert [(row["user_id"], row["text"]) for row in rows] == [(n, text) for n in numbers * 2]
+
+
 def test_strings_survive_the_wire_format(spark):
     texts = [None, "", " a ", "null", 'q"\\/', "a\nb\r\t\x00 ", "😂é́ノ", "x" * 100_000]
     fields = dict.fromkeys(EVENT_FIELDS)
