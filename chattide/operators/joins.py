@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from chattide.operators.skew import parts_per_key
 from chattide.sizes import is_small
-from chattide.workspace import cached
+from chattide.workspace import cached, materialize
+
+# In a tiled join, a task pairs about this many of a key's left rows with its right ones.
+_TILE_ROWS = 64
 
 
 def lookup(
@@ -27,7 +30,22 @@ def lookup(
     parts = parts_per_key(rows, keys)
     if parts is None:
         return rows.join(dimension, list(keys), how)
-    return _join_salted(_deal_out(rows, parts), dimension, keys, parts, how)
+    return salted_join(rows, dimension, keys, parts, how)
+
+
+def salted_join(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], parts: Column, how: str
+) -> DataFrame:
+    """A `lookup` for which it is known into how many `parts` each key has to be split."""
+    return _join_salted(_deal_out(rows, keys, parts), dimension, keys, parts, how)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that have many distinct rows on both sides, and so very many pairs."""
+    tiles = F.ceil(F.count("*") / _TILE_ROWS).alias("_tiles")
+    busy = materialize(left.groupBy(*keys).agg(tiles).where("_tiles > 1"))
+    sides = (lookup(side, busy, keys, "left").fillna({"_tiles": 1}) for side in (left, right))
+    return salted_join(*sides, [*keys, "_tiles"], F.col("_tiles"), "inner").drop("_tiles")
 
 
 def absent_from(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,19 +73,26 @@ def repeated_lookup(
     parts = parts_per_key(rows, keys)
     if parts is None:
         parts = F.lit(1)
-    with cached(_deal_out(rows, parts).repartition(*keys, "_salt")) as dealt:
+    with cached(_deal_out(rows, keys, parts).repartition(*keys, "_salt")) as dealt:
         yield lambda dimension, how: _join_salted(dealt, dimension, keys, parts, how)
 
 
-def _deal_out(rows: DataFrame, parts: Column) -> DataFrame:
-    # Salting by input partition splits even identical rows, and a retried task deals the same way.
-    return rows.withColumn("_salt", F.spark_partition_id() % parts)
+def _deal_out(rows: DataFrame, keys: Sequence[str], parts: Column) -> DataFrame:
+    """Salt rows in a way that a retried task repeats.
+
+    A row's content splits a key that lies in one partition, and its partition splits identical
+    rows. A time tells rows apart well enough, and spares reading their wide columns.
+    """
+    others = [(name, kind) for name, kind in rows.dtypes if name not in keys and "map<" not in kind]
+    content = [name for name, kind in others if kind == "timestamp"] or [name for name, _ in others]
+    turn = F.hash(F.lit(0), *content).cast("long") + F.spark_partition_id()
+    return rows.withColumn("_salt", F.pmod(turn, parts).cast("int"))
 
 
 def _join_salted(
     dealt: DataFrame, dimension: DataFrame, keys: Sequence[str], parts: Column, how: str
 ) -> DataFrame:
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts.cast("int") - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

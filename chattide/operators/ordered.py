@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chattide.functions.times import MICROS, floor_div, micros_between, period_number
-from chattide.operators.joins import lookup, stack
-from chattide.operators.skew import parts_per_key, slice_number
+from chattide.operators.joins import salted_join, stack
+from chattide.operators.skew import parts_by_weight, skimmed, slice_number
+from chattide.sizes import is_small
 
 
 @dataclass(frozen=True)
@@ -81,9 +82,28 @@ def scan(
 ) -> DataFrame:
     """Add a column per measure, taken over the other rows of the same key in `order`.
 
-    Keys must not be null. Large or keyless `rows` are read several times, so materialize costly
-    ones.
+    Keys must not be null. Large or keyless `rows` are skimmed once for planning, and read a second
+    time if a key is busy, so materialize costly ones.
     """
+    if keys and is_small(rows):
+        return _scan(rows, keys, order, None, measures)
+    with skimmed(rows.select(*{name.partition(".")[0] for name in (*keys, *order)})) as sample:
+        return _scan(rows, keys, order, _slices(sample, keys, order), measures)
+
+
+def _slices(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
+    """The slice of each row of a busy key; None if no key is busy."""
+    parts = parts_by_weight(sample, keys, F.col("_weight"))
+    return None if parts is None else slice_number(sample, [*keys, *order], parts > 1)
+
+
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slices: Column | None,
+    measures: Mapping[str, Measure],
+) -> DataFrame:
     group = [*keys, "_slice"]
     position = F.struct(*order)
     values, from_own, summaries, from_others, results = {}, {}, [], [], []
@@ -96,14 +116,14 @@ def scan(
         from_others.append(folded.over(_passed(keys, ["_slice"], measure.ahead)).alias(far))
         results.append(measure.combine(F.col(near), F.col(far)).alias(name))
 
-    parts = parts_per_key(rows, keys)
-    if parts is None:
+    if slices is None:
         unsliced = rows.withColumns({"_slice": F.lit(0), **values}).withColumns(from_own)
         nothing_carried = {f"_far_{name}": F.lit(None) for name in measures}
         return unsliced.withColumns(nothing_carried).select(*rows.columns, *results)
 
-    sliced = rows.withColumns({"_slice": slice_number(rows, [*keys, *order], parts > 1), **values})
-    carried = sliced.where(parts > 1).groupBy(*group).agg(*summaries).select(*group, *from_others)
+    sliced = rows.withColumns({"_slice": slices, **values})
+    busy = sliced.where(F.isnotnull("_slice"))
+    carried = busy.groupBy(*group).agg(*summaries).select(*group, *from_others)
     return sliced.withColumns(from_own).join(carried, group, "left").select(*rows.columns, *results)
 
 
@@ -145,17 +165,25 @@ def as_of(
     )
     order = ["_time", "_side", *(f"_entry.{name}" for name in history_order[1:])]
 
-    def with_match(asking: DataFrame) -> DataFrame:
-        timeline = stack(asking.withColumns({"_time": F.col(time), "_side": F.lit(0)}), entries)
-        matched = scan(timeline, keys, order, match=(following if ahead else previous)("_entry"))
+    def timeline(asking: DataFrame) -> DataFrame:
+        return stack(asking.withColumns({"_time": F.col(time), "_side": F.lit(0)}), entries)
+
+    def with_match(asking: DataFrame, slices: Column | None) -> DataFrame:
+        nearest = {"match": (following if ahead else previous)("_entry")}
+        matched = _scan(timeline(asking), keys, order, slices, nearest)
         return matched.where(F.col("_side") == 0).select(*asking.columns, "match")
 
+    if keys and is_small(timeline(rows)):
+        return with_match(rows, None)
     instant = [*keys, time]
-    if parts_per_key(rows, instant) is None:
-        return with_match(rows)
+    with skimmed(timeline(rows.select(*instant))) as sample:
+        slices = _slices(sample, keys, order)
+        crowds = parts_by_weight(sample.where("_side = 0"), instant, F.col("_weight"))
+    if crowds is None:
+        return with_match(rows, slices)
     # A crowd at one instant, such as copies of a row, cannot be sliced. So each instant asks once.
-    answers = with_match(rows.select(*instant).distinct())
-    return lookup(rows, answers, instant, "left").select(*rows.columns, "match")
+    answers = with_match(rows.select(*instant).distinct(), slices)
+    return salted_join(rows, answers, instant, crowds, "left").select(*rows.columns, "match")
 
 
 def with_span_totals(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chattide.functions.times import micros_between
 from chattide.operators.joins import lookup, stack
 from chattide.operators.ordered import previous, scan, sum_before
-from chattide.workspace import materialize, materialize_if_large
+from chattide.workspace import materialize
 
 
 def count_distinct_in_ranges(
@@ -24,15 +24,15 @@ def count_distinct_in_ranges(
     A range runs from `begin` up to but excluding `end`. Ranges without any time are left out.
     """
     ranges = ranges.where(F.col("begin") < F.col("end"))
-    hulls = materialize_if_large(
+    hulls = materialize(
         ranges.groupBy(key).agg(F.min("begin").alias("origin"), F.max("end").alias("horizon"))
     )
-    seen = materialize(
-        lookup(materialize_if_large(rows.select(key, value, time)), hulls, [key])
-        .where((F.col("origin") <= F.col(time)) & (F.col(time) < F.col("horizon")))
-        .distinct()
-    )
-    seen = scan(seen, [key, value], [time], former=previous(time))
+    # A plain join, which Spark splits if it is skewed, so that costly rows are read just once.
+    in_hull = (F.col("origin") <= F.col(time)) & (F.col(time) < F.col("horizon"))
+    seen = materialize(rows.select(key, value, time).join(hulls, key).where(in_hull)).distinct()
+    recurring = seen.groupBy(key, value).count().where("count > 1")
+    again = materialize(seen.join(recurring, [key, value], "left_semi"))
+    again = scan(again, [key, value], [time], former=previous(time))
     asked = lookup(ranges.withColumn("range", F.struct(*ranges.columns)), hulls, [key])
 
     # The plain count of rows has a group of its own, under the bit -1.
@@ -46,7 +46,8 @@ def count_distinct_in_ranges(
 
     timeline = materialize(
         stack(
-            seen.select(key, time, F.inline(F.concat(all_rows, repeats))),
+            seen.select(key, time, F.inline(all_rows)),
+            again.select(key, time, F.inline(repeats)),
             readings("begin", all_rows, -1),
             readings("end", F.concat(all_rows, from_begin), 1),
         ).withColumn("is_row", F.isnull("range"))

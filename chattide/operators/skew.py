@@ -1,13 +1,15 @@
 """Finding the keys that hold too many rows for one task, and the places to cut them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chattide.sizes import is_small
+from chattide.workspace import cached
 
 # Keys are counted in this many hash buckets, which bounds the cost of finding the busy ones.
 _KEY_BUCKETS = 65_536
@@ -15,6 +17,8 @@ _KEY_BUCKETS = 65_536
 _BUSY_SHARE_OF_PARTITION = 0.5
 # Slices vary in size and meet in partitions by chance, so it takes several each to even that out.
 _SLICES_PER_PARTITION = 16
+# A skim takes this many rows from the start of each partition, and ever fewer after that.
+_SKIMMED_ROWS = 1024
 
 
 def _partitions(rows: DataFrame) -> int:
@@ -27,16 +31,31 @@ def parts_per_key(rows: DataFrame, keys: Sequence[Column | str]) -> Column | Non
     None if no key needs splitting. Unless `rows` are small, this takes one pass over their keys.
     Without keys all rows are one group, which is always split.
     """
+    return None if keys and is_small(rows) else parts_by_weight(rows, keys, F.lit(1))
+
+
+@contextmanager
+def skimmed(rows: DataFrame) -> Iterator[DataFrame]:
+    """A small sample for planning, in one pass: each row stands for `_weight` others.
+
+    No rate has to be known in advance, as the chance of a row falls with its place in its task.
+    """
+    place = F.monotonically_increasing_id() % 2**33
+    weighted = rows.withColumn("_weight", F.greatest(place / _SKIMMED_ROWS, F.lit(1.0)))
+    with cached(weighted.where(F.rand(0) * F.col("_weight") < 1)) as sample:
+        yield sample
+
+
+def parts_by_weight(rows: DataFrame, keys: Sequence[Column | str], weight: Column) -> Column | None:
+    """Like `parts_per_key`, for rows that each stand for `weight` rows."""
     shares = math.ceil(_partitions(rows) / _BUSY_SHARE_OF_PARTITION)
     if not keys:
         return F.lit(shares)
-    if is_small(rows):
-        return None
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).cast("int")
     by_size = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)
     total, fullest = (
         rows.groupBy(bucket.alias("bucket"))
-        .count()
+        .agg(F.sum(weight).alias("count"))
         .agg(F.sum("count"), F.slice(by_size, 1, shares))
         .first()
     )
@@ -48,20 +67,21 @@ def parts_per_key(rows: DataFrame, keys: Sequence[Column | str]) -> Column | Non
     return F.when(bucket.isin(*busy), parts[bucket]).otherwise(1)
 
 
-def slice_number(rows: DataFrame, order: Sequence[str], busy: Column) -> Column:
+def slice_number(sample: DataFrame, order: Sequence[str], busy: Column) -> Column:
     """An expression that never falls along `order`, and cuts the `busy` rows into small slices.
 
-    The cuts are drawn from the rows themselves, so they lie close wherever rows do, even within one
+    The cuts are drawn from the `skimmed` rows, so they lie close wherever rows do, even within one
     instant. Their number follows from that of the shuffle partitions, not from the data. A row
     finds its slice among them by bisection.
     """
     fields = [
         F.unix_micros(name) if kind == "timestamp" else F.col(name)
-        for name, (_, kind) in zip(order, rows.select(*order).dtypes)
+        for name, (_, kind) in zip(order, sample.select(*order).dtypes)
     ]
     position = F.struct(*(field.alias(f"_{i}") for i, field in enumerate(fields)))
-    share = _SLICES_PER_PARTITION * _partitions(rows) / max(rows.count(), 1)
-    drawn = rows.where(busy).select(position.alias("cut")).sample(min(share, 1.0), seed=0)
+    total = sample.agg(F.sum("_weight")).first()[0] or 1
+    chance = F.col("_weight") * (_SLICES_PER_PARTITION * _partitions(sample) / total)
+    drawn = sample.where(busy & (F.rand(2**32) < chance)).select(position.alias("cut"))
     in_order = F.sort_array(F.collect_set("cut"))
     text, count = drawn.agg(F.to_json(in_order), F.size(in_order)).first()
     cuts = F.from_json(F.lit(text), ArrayType(drawn.schema["cut"].dataType))

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chattide.operators.joins import absent_from, lookup
+from chattide.operators.joins import absent_from, lookup, tiled_join
 from chattide.operators.ordered import (
     as_of,
     following,
@@ -166,6 +166,29 @@ def test_lookup_spreads_identical_rows(sixteen_tasks):
     assert largest_share(lookup(rows, dimension, ["key"], "left")) < 0.25
 
 
+def test_lookup_spreads_a_key_that_lies_in_one_partition(sixteen_tasks):
+    rows = sixteen_tasks.range(0, 20_000, numPartitions=2).selectExpr("id", "least(id, 10000) key")
+    assert largest_share(lookup(rows, sixteen_tasks.range(20_000).toDF("key"), ["key"])) < 0.25
+
+
+def test_a_tiled_join_spreads_the_pairs_of_one_key(sixteen_tasks):
+    sides = (sixteen_tasks.range(1500).selectExpr(f"id {n}", "least(id, 900) key") for n in "ab")
+    pairs = tiled_join(*sides, ["key"])
+    assert pairs.distinct().count() == pairs.count() == 900 + 600**2
+    assert largest_share(pairs) < 0.4
+
+
+def test_planning_a_sliced_timeline_reads_the_rows_once(sixteen_tasks):
+    reads = sixteen_tasks.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: reads.add(1) or number % 2 * number, "long")
+    rows = sixteen_tasks.range(9000).select(counted("id").alias("key"), F.lit(at(0)).alias("time"))
+    scan(rows, ["key"], ["time"], number=sum_before(F.lit(1)))
+    assert reads.value == 9000
+    history = sixteen_tasks.range(9).toDF("key").withColumn("since", F.lit(at(0)))
+    as_of(rows, history, ["key"], "time", ["since"])
+    assert reads.value == 2 * 9000
+
+
 def test_scan_spreads_a_busy_key(sixteen_tasks):
     rows = sixteen_tasks.range(20_000).selectExpr(
         "if(id % 2 = 0, 0, id) AS key", "timestamp_millis(id * 10) AS time"
