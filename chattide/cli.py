@@ -12,16 +12,24 @@ from chattide.jobs import all_jobs
 from chattide.panels import PANEL_NAMES, Panels
 from chattide.session import build_session
 from chattide.sinks.database import DatabaseStore
+from chattide.sinks.served import ServedStore
 from chattide.sinks.store import ParquetStore, Store, create_views, export
 from chattide.sources.tables import stream_topic
 from chattide.streaming.application import Application
-from chattide.streaming.consumer import start_console, start_consumer
+from chattide.streaming.consumer import start_consumer
 from chattide.streaming.runner import QueryGroup
 from chattide.topics import KafkaTopic
 
 # Taken from the environment, so that it shows up in no process list.
 PASSWORD_VARIABLE = "CHATTIDE_DATABASE_PASSWORD"
 
+# How to read a parameter whose default has a type that cannot be called on its text.
+_READERS = {
+    type(None): str,
+    bool: lambda text: text.lower() in ("true", "yes", "1"),
+    tuple: lambda text: tuple(text.split(",")),
+}
+
 
 def list_jobs(options: argparse.Namespace) -> None:
     """List the jobs and what each is for."""
@@ -70,7 +78,6 @@ def run_consumer(options: argparse.Namespace) -> None:
     records = topic.read_stream() if topic else stream_topic(spark, options.data_dir)
     with QueryGroup() as group:
         start_consumer(group, records, _store(spark, options), options.output_dir, options.follow)
-        group.add(start_console(records, options.output_dir, options.follow))
         group.wait()
 
 
@@ -101,7 +108,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 def _job_arguments(job: Callable, settings: dict[str, str]) -> dict[str, object]:
     """The settings as values of the types that the job's defaults have."""
     parameters = [p for p in inspect.signature(job).parameters.values() if p.default is not p.empty]
-    types = {p.name: str if p.default is None else type(p.default) for p in parameters}
+    types = {p.name: _READERS.get(type(p.default), type(p.default)) for p in parameters}
     unknown = settings.keys() - types.keys()
     if unknown:
         known = ", ".join(types) or "nothing"
@@ -119,7 +126,8 @@ def _database(spark: SparkSession, options: argparse.Namespace) -> DatabaseStore
 def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
     if options.database:
         return _database(spark, options)
-    return ParquetStore(spark, options.output_dir, options.data_dir, options.redelivery_seconds)
+    kind = ServedStore if options.served else ParquetStore
+    return kind(spark, options.output_dir, options.data_dir)
 
 
 def _kafka_topic(spark: SparkSession, options: argparse.Namespace) -> KafkaTopic | None:
@@ -141,15 +149,15 @@ def _parser() -> argparse.ArgumentParser:
 
     output = argparse.ArgumentParser(add_help=False, parents=[data])
     output.add_argument("--output-dir", required=True, help="folder for tables and checkpoints")
-    output.add_argument(
-        "--redelivery-seconds", type=int, help="how far the times of an event's copies can differ"
-    )
 
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--database", metavar="JDBC_URL", help="keep the tables in a database")
     database.add_argument("--database-option", help="such as user=NAME", **settings)
 
-    streams = argparse.ArgumentParser(add_help=False, parents=[output, database])
+    store = argparse.ArgumentParser(add_help=False, parents=[output, database])
+    store.add_argument("--served", action="store_true", help="keep tables that any tool can read")
+
+    streams = argparse.ArgumentParser(add_help=False, parents=[store])
     streams.add_argument("--follow", action="store_true", help="keep running after the backlog")
     streams.add_argument("--kafka", metavar="SERVERS", help="use a topic on these brokers")
     streams.add_argument("--topic", default="chat-events", help="the name of that topic")
@@ -170,12 +178,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add("list", list_jobs)
     add("run", run_job, data, result).add_argument("job")
-    add("panel", run_panel, output, database, result).add_argument("panel", choices=PANEL_NAMES)
-    add("sql", run_statement, output, database, result).add_argument("statement")
+    add("panel", run_panel, store, result).add_argument("panel", choices=PANEL_NAMES)
+    add("sql", run_statement, store, result).add_argument("statement")
     add("application", run_application, streams)
     add("consume", run_consumer, streams)
     add("compact", compact_tables, output)
-    add("export", export_tables, output, database).add_argument("--to", required=True)
+    add("export", export_tables, store).add_argument("--to", required=True)
     add("create-tables", create_database_tables, database)
     return parser
 

@@ -1,9 +1,15 @@
-"""Listing and moving folders on any file system that Spark can reach."""
+"""Listing and moving folders on any file system that Spark can reach.
+
+Only folders that this very run has made are ever removed. What an earlier run left stays on disk.
+"""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
+# The places to which this run has moved folders of its own making.
+_made_here: set[str] = set()
+
 
 def _hadoop(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
@@ -14,6 +20,18 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path within its file system, without detours."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     file_system, location = _locate(spark, path)
@@ -25,25 +43,50 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [line.rpartition("/")[2] for line in listing.splitlines()]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Make a folder appear under the unused path `target` at once."""
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"Could not move {origin} to {destination}.")
+    _made_here.discard(target)
+    if source in _made_here or source.rpartition("/")[0] in _made_here:
+        _made_here.add(target)
+    _made_here.discard(source)
+
+
+def replace(spark: SparkSession, source: str, target: str, attic: str) -> None:
+    """Move a folder to `target`. What an earlier run left there is kept under `attic`."""
+    retire(spark, target)
+    if exists(spark, target):
+        move(spark, target, f"{attic}/{target.rpartition('/')[2]}-{uuid.uuid4().hex}")
+    move(spark, source, target)
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Remove a folder that is no longer needed, provided that this run made it."""
+    if path in _made_here:
+        _made_here.discard(path)
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 class ScratchFolder:
-    """A folder under `parent` with a new and unique name: the only kind that is ever removed."""
+    """A folder under `parent` with a new and unique name. All that may be removed begin so."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         self._spark = spark
         self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        _made_here.add(self.path)
 
-    def move_to(self, target: str, entry: str = "") -> None:
+    def move_to(self, target: str, entry: str | None = None) -> None:
         """Make the folder, or one `entry` of it, appear under the unused path `target` at once."""
-        file_system, source = _locate(self._spark, f"{self.path}/{entry}")
-        _, destination = _locate(self._spark, target)
-        file_system.mkdirs(destination.getParent())
-        if file_system.exists(destination) or not file_system.rename(source, destination):
-            raise OSError(f"Could not move {source} to {target}.")
+        move(self._spark, f"{self.path}/{entry}" if entry else self.path, target)
 
     def discard(self) -> None:
         """Remove what is left of the folder."""
-        file_system, location = _locate(self._spark, self.path)
-        file_system.delete(location, True)
+        retire(self._spark, self.path)
 
     def discard_at_exit(self) -> None:
         """Remove the folder when the application ends."""

@@ -1,10 +1,13 @@
-"""Iterative graph algorithms on edge tables. Each step is stored, which cuts its lineage."""
+"""Iterative graph algorithms on edge tables.
+
+Each step is stored, which cuts its lineage, and released once the next one no longer needs it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattide.operators.joins import lookup, repeated_lookup, stack, with_total
-from chattide.workspace import materialize, materialize_with
+from chattide.workspace import materialize, materialize_with, release
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -20,6 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is a star around its least node, which takes few steps even for long chains.
     """
     downward = F.col("target") < F.col("source")
+    edges = edges.select("source", "target")
     while True:
         neighbours = both_ways(edges)
         nodes, unsettled = materialize_with(
@@ -33,14 +37,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return nodes.selectExpr("source AS node", "least AS component")
         # Each node sends its greater neighbours to the least node that it knows...
         hooked = lookup(neighbours.where(~downward), nodes, ["source"])
-        edges = materialize(hooked.selectExpr("target AS source", "least AS target").distinct())
+        sent = materialize(hooked.selectExpr("target AS source", "least AS target").distinct())
+        release(edges, nodes)
         # ...and then does so with its lesser neighbours and itself.
-        least = edges.groupBy("source").agg(F.min("target").alias("least"))
+        least = sent.groupBy("source").agg(F.min("target").alias("least"))
         edges = materialize(
-            lookup(edges, least, ["source"])
+            lookup(sent, least, ["source"])
             .selectExpr("if(target = least, source, target) AS source", "least AS target")
             .distinct()
         )
+        release(sent)
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
@@ -88,10 +94,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     with repeated_lookup(materialize(exits), ["source"]) as join_exits:
         for _ in range(iterations):
             passed = F.sum(F.col("share") * (F.zeroifnull("inflow") + base)).alias("inflow")
+            former = inflows
             inflows, total = materialize_with(
-                join_exits(inflows, "left").groupBy(F.col("target").alias("source")).agg(passed),
+                join_exits(former, "left").groupBy(F.col("target").alias("source")).agg(passed),
                 F.sum("inflow"),
             )
+            release(former)
             base = (1 - total) / size
     ranked = nodes.join(inflows.withColumnRenamed("source", "node"), "node", "left")
     return ranked.select("node", "weight_in", (F.zeroifnull("inflow") + base).alias("rank"))

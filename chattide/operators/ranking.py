@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chattide.operators.joins import absent_from
-
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the least `order` of each key."""
@@ -24,13 +22,6 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pic
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 
-def first_unseen(
-    rows: DataFrame, seen: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The first row of each key that `seen` does not hold."""
-    return absent_from(first_per_key(rows, keys, order), seen, keys)
-
-
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
 ) -> DataFrame:

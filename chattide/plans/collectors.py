@@ -33,9 +33,8 @@ def failed_lookups(lookups: DataFrame) -> DataFrame:
 
 def report_failed_lookups(lookups: DataFrame, output_dir: str) -> None:
     """Write the failed lookups to `failed_lookups` in `output_dir`, and warn if there are any."""
-    path = f"{output_dir}/failed_lookups"
-    if not publish(failed_lookups(lookups), path).isEmpty():
-        log.warning("Some collectors track nothing because their lookup failed; see %s", path)
+    if not publish(failed_lookups(lookups), output_dir, "failed_lookups").isEmpty():
+        log.warning("Some collectors track nothing because their lookup failed; see %s", output_dir)
 
 
 def channel_directory(

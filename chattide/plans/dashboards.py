@@ -75,7 +75,7 @@ def session_activity_all_channels(
 ) -> DataFrame:
     """Precompute the session-minute panel of every channel as a table for dashboards to read."""
     panel = activity_panel(read_messages(spark, data_dir), read_sessions(spark, data_dir))
-    return publish(panel, f"{output_folder(spark, output_dir, 'panel')}/session_activity")
+    return publish(panel, output_folder(spark, output_dir, "panel"), "session_activity")
 
 
 def rate_series(rates: DataFrame) -> DataFrame:

@@ -38,8 +38,9 @@ def approx_unique_chatters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a small sketch of each channel's chatters per day, and estimate totals from those."""
-    path = f"{output_folder(spark, output_dir, 'sketches')}/chatter_sketches"
-    return combine_sketches(publish(daily_sketches(read_messages(spark, data_dir)), path))
+    sketches = daily_sketches(read_messages(spark, data_dir))
+    folder = output_folder(spark, output_dir, "sketches")
+    return combine_sketches(publish(sketches, folder, "chatter_sketches"))
 
 
 def lag_quantiles(messages: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def rate_table_backfill(
     for grain in GRAINS:
         stored = read_table(spark, data_dir, grain.table)
         missing = materialize(missing_rates(messages, stored, grain))
-        publish(stack(stored, missing), f"{folder}/{grain.table}")
+        publish(stack(stored, missing), folder, grain.table)
         inserted.append(missing.withColumn("window_seconds", F.lit(grain.seconds)))
     return stack(*inserted).select(
         "window_seconds", *RATE_KEY, "end_window", "channel_name", "stream_id", "message_count"
@@ -69,7 +69,7 @@ def message_restamp(spark: SparkSession, data_dir: str, output_dir: str | None =
         assign_running_sessions(messages.where(~stamped), read_sessions(spark, data_dir))
     )
     whole_log = stack(messages.where(stamped), checked.drop("stream_minute"))
-    publish(whole_log, f"{folder}/{schemas.MESSAGES}")
+    publish(whole_log, folder, schemas.MESSAGES)
     repaired = checked.where(stamped)
     return repaired.select("event_id", "channel_id", "event_time", "stream_id", "stream_minute")
 
@@ -109,7 +109,7 @@ def stale_session_repair(
         .withColumn("ended_at", F.coalesce("ended_at", "found"))
         .drop("found")
     )
-    publish(repaired, f"{folder}/{schemas.SESSIONS}")
+    publish(repaired, folder, schemas.SESSIONS)
     return repairs
 
 
@@ -157,8 +157,8 @@ def split_log(messages: DataFrame, cutoff_date: str, folder: str) -> DataFrame:
     is_old = F.col("event_time") < utc_instant(cutoff_date)
     event_date = utc_date("event_time")
     old = messages.where(is_old).withColumn("event_date", event_date)
-    archive = publish(old, f"{folder}/archive", partition_by=["event_date"])
-    live = publish(messages.where(~is_old), f"{folder}/{schemas.MESSAGES}")
+    archive = publish(old, folder, "archive", partition_by=["event_date"])
+    live = publish(messages.where(~is_old), folder, schemas.MESSAGES)
     return stack(
         archive.withColumn("tier", F.lit("archive")),
         live.withColumns({"event_date": event_date, "tier": F.lit("live")}),
@@ -196,7 +196,12 @@ def as_records(messages: DataFrame) -> DataFrame:
 def log_replay_to_topic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the log in the topic's format for a new consumer; return the records, decoded."""
+    """Publish the log in the topic's format for a new consumer; return the records, decoded.
+
+    A later run into the same folder publishes just the messages that the topic lacks.
+    """
     topic = JsonLinesTopic(spark, f"{output_folder(spark, output_dir, 'replay')}/topic")
-    topic.publish(as_records(read_texts(spark, data_dir)), batch_id=0)
+    messages = read_texts(spark, data_dir)
+    unpublished = messages.join(event_fields(topic.read()), "event_id", "left_anti")
+    topic.publish(as_records(unpublished), topic.next_batch_id())
     return event_fields(topic.read())

@@ -8,9 +8,14 @@ MESSAGES = "chat_messages"
 SESSIONS = "stream_sessions"
 MINUTE_RATES = "messages_per_minute"
 FIVE_SECOND_RATES = "messages_every_five_seconds"
+IMPORTED_MESSAGES = "imported_messages"
+CHATTER_LABELS = "chatter_labels"
 
 STORED_TABLES = (SESSIONS, MESSAGES, MINUTE_RATES, FIVE_SECOND_RATES)
 
+# The column that names the subfolders of a served table.
+PART = "part"
+
 _RATE_SCHEMA = (
     "channel_id string, channel_name string, stream_id string, start_window timestamp, "
     "end_window timestamp, message_count bigint, updated_at timestamp"
@@ -37,4 +42,9 @@ SCHEMAS = {
     ),
     MINUTE_RATES: _RATE_SCHEMA,
     FIVE_SECOND_RATES: _RATE_SCHEMA,
+    IMPORTED_MESSAGES: (
+        "import_id bigint, channel_id string, user_id string, text_message string, "
+        "event_time timestamp"
+    ),
+    CHATTER_LABELS: "label_id bigint, user_id string, is_bot boolean, labelled_at timestamp",
 }

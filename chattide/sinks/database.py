@@ -28,14 +28,17 @@ _SPLIT_BY = {
     schemas.MINUTE_RATES: "start_window",
     schemas.FIVE_SECOND_RATES: "start_window",
 }
-_ID_TYPE = "VARCHAR(255)"
+# An index cannot hold keys of any length.
+MAX_ID_BYTES = 255
+_ID_TYPE = f"VARCHAR({MAX_ID_BYTES})"
 
 
 class DatabaseStore:
     """The tables behind a JDBC `url`, reached over at most `connections` at a time.
 
     `options`, such as `user` and `password`, go to every connection. `text_type` and `time_type`
-    are the database's names for unbounded text and for an instant.
+    are the database's names for unbounded text and for an instant. Rows whose id exceeds
+    `MAX_ID_BYTES` are set aside in a table `overlong_<name>`, where a replay may repeat them.
     """
 
     def __init__(
@@ -74,13 +77,17 @@ class DatabaseStore:
             reader = reader.options(partitionColumn=time, lowerBound=low, upperBound=high)
         return reader.load().select(*(F.col(f.name).cast(f.dataType) for f in _schema(name)))
 
-    def without_logged(self, events: DataFrame) -> DataFrame:
-        """All of the events: the database finds the logged ones through its own index."""
-        return events
+    def unlogged(self, event_ids: DataFrame) -> DataFrame:
+        """All of the ids: the database finds the logged ones through its own index."""
+        return event_ids
 
     def write(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch as `Store` describes."""
-        with self._staged(name, rows) as staging:
+        too_long = F.octet_length(_KEYS[name][0]) > MAX_ID_BYTES
+        if not (overlong := rows.where(too_long).select(*_schema(name).names)).isEmpty():
+            writer = overlong.write.option("numPartitions", self._connections)
+            writer.jdbc(self._url, f"overlong_{name}", "append", self._options)
+        with self._staged(name, rows.where(~too_long)) as staging:
             same_key = " AND ".join(f's."{key}" = {name}."{key}"' for key in _KEYS[name])
             matches = f"FROM {staging} s WHERE {same_key}"
             self._execute(*_updates(name, matches), self._insertion(name, staging, same_key))

@@ -1,12 +1,13 @@
 """Output folders in which a write shows up whole or not at all."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from chattide.files import ScratchFolder, list_names
+from chattide.files import ScratchFolder, absolute_path, list_names, replace, retire
 
 _PARTITION = "batch_id="
 
@@ -15,7 +16,7 @@ class BatchFolder:
     """An ordinary partitioned dataset with a `batch_id=N` subfolder per write.
 
     Rows go to a hidden folder that is renamed once it is complete, and a batch that is there
-    already is not written again. Nothing that was committed is ever changed or removed.
+    already is not written again. Nothing that was committed is ever changed.
     """
 
     def __init__(
@@ -62,6 +63,11 @@ class BatchFolder:
         finally:
             pending.discard()
 
+    def retire(self, before: int) -> None:
+        """Remove the superseded batches before a given one, as far as this run wrote them."""
+        for batch_id in self.batch_ids(before):
+            retire(self.spark, self.batch_path(batch_id))
+
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their `batch_id`."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
@@ -82,20 +88,20 @@ class BatchFolder:
         return reader.load(self.batch_path("*"), self.file_format)
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write `rows` as the next edition of the table at `path` and return a scan of them.
+def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` as the plain Parquet table `<name>.parquet` of `folder`, and return its scan.
 
-    Readers keep seeing the edition before until this one is complete.
+    The table takes the place of the one before only once it is complete. An edition from an
+    earlier run is kept under `_replaced`. A table that the rows are read from is refused.
     """
-    editions = BatchFolder(rows.sparkSession, path, rows.schema)
-    editions.commit(rows, max(editions.batch_ids(), default=-1) + 1, partition_by, keep_empty=True)
-    return editions.read_newest()
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The newest edition of a table that `publish` wrote."""
-    editions = BatchFolder(spark, path, StructType())
-    batch_ids = editions.batch_ids()
-    if not batch_ids:
-        raise FileNotFoundError(f"Nothing has been published at {path}.")
-    return spark.read.parquet(editions.batch_path(batch_ids[-1]))
+    spark, path = rows.sparkSession, f"{folder}/{name}.parquet"
+    inside = f"{absolute_path(spark, path)}/"
+    if any(f"{unquote(urlparse(file).path)}/".startswith(inside) for file in rows.inputFiles()):
+        raise ValueError(f"{path} is an input of this job. Write to another folder.")
+    pending = ScratchFolder(spark, folder, "_pending")
+    try:
+        rows.write.partitionBy(*partition_by).parquet(pending.path)
+        replace(spark, pending.path, path, f"{folder}/_replaced")
+    finally:
+        pending.discard()
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

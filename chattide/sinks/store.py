@@ -3,16 +3,13 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chattide import schemas
-from chattide.functions.times import shifted
-from chattide.operators.joins import absent_from
+from chattide.operators.key_index import new_keys
 from chattide.operators.merge import current_rates, current_sessions
-from chattide.operators.ordered import time_range
 from chattide.operators.rates import RATE_KEY
 from chattide.sinks.tables import Table
-from chattide.sources.tables import has_table, read_table
+from chattide.sources.tables import has_table, read_table, stream_table
 
 
 class Store(Protocol):
@@ -21,8 +18,8 @@ class Store(Protocol):
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
 
-    def without_logged(self, events: DataFrame) -> DataFrame:
-        """Prepare events with distinct ids for the log: drop those that `write` would repeat."""
+    def unlogged(self, event_ids: DataFrame) -> DataFrame:
+        """Of a stream of event ids, those that `write` can be given without repeating one."""
 
     def write(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch with one row per key. Applying it again changes nothing.
@@ -35,8 +32,7 @@ class Store(Protocol):
 class ParquetStore:
     """The tables in `folder`, each starting from its namesake in `seed_dir` or else empty.
 
-    Every batch of events is checked against the ids of the whole log. If copies of an event are
-    known to differ in time by at most `redelivery_seconds`, only that part of the log is read.
+    Writes cost only their own rows, but only `read` makes tables of them. See also `ServedStore`.
     """
 
     _MERGES = {
@@ -46,36 +42,26 @@ class ParquetStore:
         schemas.FIVE_SECOND_RATES: {"keys": RATE_KEY, "merge": current_rates},
     }
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        seed_dir: str | None = None,
-        redelivery_seconds: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, seed_dir: str | None = None):
         self._spark = spark
         self._folder = folder
         self._seed_dir = seed_dir
-        self._redelivery_seconds = redelivery_seconds
 
-    def _table(self, name: str) -> Table:
+    def _seed(self, name: str, read=read_table) -> DataFrame | None:
         seeded = self._seed_dir and has_table(self._spark, self._seed_dir, name)
-        seed = read_table(self._spark, self._seed_dir, name) if seeded else None
+        return read(self._spark, self._seed_dir, name) if seeded else None
+
+    def _table(self, name: str) -> Table:
         path, schema = f"{self._folder}/{name}", schemas.SCHEMAS[name]
-        return Table(self._spark, path, schema, seed=seed, **self._MERGES[name])
+        return Table(self._spark, path, schema, seed=self._seed(name), **self._MERGES[name])
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
         return self._table(name).read()
 
-    def without_logged(self, events: DataFrame) -> DataFrame:
-        """The events whose ids the log does not hold."""
-        log, margin = self.read(schemas.MESSAGES), self._redelivery_seconds
-        if margin is not None:
-            first, last = time_range(events, "event_time")
-            in_reach = F.col("event_time").between(shifted(first, -margin), shifted(last, margin))
-            log = log.where(in_reach)
-        return absent_from(events, log, ["event_id"])
+    def unlogged(self, event_ids: DataFrame) -> DataFrame:
+        """Of a stream of event ids, those that neither the seed nor an earlier batch had."""
+        return new_keys(event_ids, known=self._seed(schemas.MESSAGES, stream_table))
 
     def write(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch as `Store` describes."""

@@ -8,17 +8,20 @@ from pyspark.sql.types import StructType
 
 from chattide.operators.joins import stack
 from chattide.operators.merge import STORED, latest_version
-from chattide.operators.ranking import first_unseen
 from chattide.sinks.folders import BatchFolder
 from chattide.sizes import estimated_bytes, is_small
 
+# Batches are bundled, then those bundles, and so on for this many tiers.
+_TIERS = 3
+
 
 class Table:
     """The rows of `seed`, which is read where it lies, plus the batches written since.
 
     Without `keys` batches are appended. With them, `merge` reduces each key's versions to a row.
     Either way a write costs only as much as its own rows. Every `tidy_every` batches are copied
-    into one, so that a stream which runs for days does not open ever more small files.
+    into one, and what the tidying before superseded is then removed. So the folders of a stream
+    stay few however long it runs, and a reader has that many batches' time to finish its scan.
     """
 
     def __init__(
@@ -39,7 +42,7 @@ class Table:
         self._batches = BatchFolder(spark, path, schema)
         self._compacted = BatchFolder(spark, f"{path}.compacted", self._batches.schema)
         bundled = StructType([*self._batches.schema]).add("written_by", "long")
-        self._bundles = BatchFolder(spark, f"{path}.bundles", bundled)
+        self._tiers = [BatchFolder(spark, f"{path}.bundles{n}", bundled) for n in range(_TIERS)]
 
     @property
     def checkpoint(self) -> str:
@@ -48,33 +51,13 @@ class Table:
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add a stream's batch, or without `batch_id` the next one."""
-        covered = max(self._bundles.batch_ids() + self._compacted.batch_ids(), default=STORED)
-        loose = self._batches.batch_ids(after=covered, before=batch_id)
-        if len(loose) >= self._tidy_every:
-            self._tidy(loose)
+        live = self._live(batch_id)
+        if len(live[self._batches]) >= self._tidy_every:
+            self._tidy(live)
         if batch_id is None:
-            batch_id = max(loose, default=covered) + 1
+            batch_id = max((ids[-1] for ids in live.values() if ids), default=STORED) + 1
         self._batches.commit(rows, batch_id)
 
-    def append_unseen(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        batch_id: int,
-        also_seen: DataFrame | None = None,
-    ) -> DataFrame:
-        """Append the first row of each key that neither the table nor `also_seen` holds.
-
-        Returns the appended rows, and the same rows when the batch is replayed.
-        """
-        seen = self.read(before=batch_id).select(*keys)
-        if also_seen is not None:
-            seen = seen.union(also_seen.select(*keys))
-        self.write(first_unseen(rows, seen, keys, order), batch_id)
-        committed = [batch_id] if batch_id in self._batches.batch_ids() else []
-        return self._batches.read(committed).drop("batch_id")
-
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The table as it is, or as the batch `before` found it.
 
@@ -88,18 +71,29 @@ class Table:
             return stored
         return self._apply(stored, stack(*changes)).select(*self._batches.schema.names)
 
+    def _live(self, before: int | None) -> dict[BatchFolder, list[int]]:
+        """The batches of each folder that no larger one covers, from the whole table downwards."""
+        live = {self._compacted: self._compacted.batch_ids(before)[-1:]}
+        covered = max(live[self._compacted], default=STORED)
+        for folder in (*reversed(self._tiers), self._batches):
+            live[folder] = folder.batch_ids(before, covered)
+            covered = max(live[folder], default=covered)
+        return live
+
     def _parts(self, before: int | None) -> tuple[DataFrame, list[DataFrame]]:
         """The last whole table, and the versions written since: bundled ones, then loose ones."""
-        after = max(self._compacted.batch_ids(before), default=STORED)
-        use_seed = after == STORED and self._seed is not None
-        stored = self._seed if use_seed else self._compacted.read_newest(after + 1)
-        bundles = self._bundles.batch_ids(before, after)
-        loose = self._batches.batch_ids(before, max(bundles, default=after))
-        changes = [self._batches.read(loose)] if loose else []
-        if bundles:
-            versions = self._bundles.read(bundles).drop("batch_id").where(f"written_by > {after}")
-            changes.insert(0, versions.withColumnRenamed("written_by", "batch_id"))
-        return stored, changes
+        live = self._live(before)
+        whole = live.pop(self._compacted)
+        use_seed = not whole and self._seed is not None
+        stored = self._seed if use_seed else self._compacted.read(whole).drop("batch_id")
+        since = F.col("batch_id") > max(whole, default=STORED)
+        return stored, [self._versions(*entry).where(since) for entry in live.items() if entry[1]]
+
+    def _versions(self, folder: BatchFolder, batch_ids: list[int]) -> DataFrame:
+        rows = folder.read(batch_ids)
+        if folder is self._batches:
+            return rows
+        return rows.drop("batch_id").withColumnRenamed("written_by", "batch_id")
 
     def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         if not self.keys:
@@ -117,14 +111,20 @@ class Table:
         untouched = stored.join(changed, same_key, "left_anti")
         return untouched.unionByName(merged(stored.join(changed, same_key, "left_semi")))
 
-    def _tidy(self, loose: list[int]) -> None:
+    def _tidy(self, live: dict[BatchFolder, list[int]]) -> None:
+        newest = live[self._batches][-1]
+        for folder, batch_ids in live.items():
+            folder.retire(before=min(batch_ids, default=newest))
+        # The batches go to the first tier that has room, and take the full tiers with them.
+        tier = next((tier for tier in self._tiers if len(live[tier]) < self._tidy_every), None)
         # Compacting only once the versions outweigh the table keeps its cost in step with theirs.
-        stored, changes = self._parts(before=loose[-1] + 1)
-        if self.keys and sum(map(estimated_bytes, changes)) > estimated_bytes(stored):
-            self.compact(before=loose[-1] + 1)
+        stored, changes = self._parts(before=newest + 1)
+        if not tier or (self.keys and sum(map(estimated_bytes, changes)) > estimated_bytes(stored)):
+            self.compact(before=newest + 1)
         else:
-            versions = self._batches.read(loose).withColumnRenamed("batch_id", "written_by")
-            self._bundles.commit(versions, loose[-1])
+            smaller = [self._batches, *self._tiers[: self._tiers.index(tier)]]
+            versions = stack(*(self._versions(folder, live[folder]) for folder in smaller))
+            tier.commit(versions.withColumnRenamed("batch_id", "written_by"), newest)
 
     def compact(self, before: int | None = None) -> None:
         """Write the table whole, so that reads no longer need the seed and the batches so far."""

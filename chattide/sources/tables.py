@@ -14,7 +14,8 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with its declared schema."""
-    return spark.read.schema(schemas.SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(schemas.SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return rows.drop(schemas.PART)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
@@ -41,6 +42,11 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, schemas.MESSAGES)
 
 
+def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message log as a stream, which reads each of its files once."""
+    return stream_table(spark, data_dir, schemas.MESSAGES)
+
+
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log, for a job that works through every text."""
     return read_payloads(spark, data_dir, schemas.MESSAGES)

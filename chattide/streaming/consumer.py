@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from chattide import schemas
 from chattide.functions.times import utc_instant
 from chattide.operators.joins import totals_by
+from chattide.operators.key_index import arrivals, first_of_new, with_new_keys
 from chattide.operators.live import forget_sessions, unknown_sessions
-from chattide.operators.ranking import first_per_key
 from chattide.operators.rates import (
     CHAT_GROUP,
     PER_FIVE_SECONDS,
@@ -21,6 +21,7 @@ from chattide.operators.rates import (
     channel_rates,
     group_counts,
 )
+from chattide.sinks.console import print_rows
 from chattide.sinks.store import ParquetStore, Store
 from chattide.sinks.tables import Table
 from chattide.sources.events import (
@@ -38,7 +39,6 @@ from chattide.streaming.runner import QueryGroup, finish, start_batches
 from chattide.workspace import measured, output_folder
 
 CONSOLE_INTERVAL = "5 seconds"
-SCREEN_ROWS = 20
 
 _SHOWN_SCHEMA = (
     "start_window timestamp, end_window timestamp, channel_id string, channel_name string, "
@@ -70,25 +70,21 @@ def start_message_log(
     """Append each new event to the log, however late it is."""
     rejects = rejected_records_table(records.sparkSession, folder)
 
-    def append(decoded: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
+        decoded = arrivals(batch)
         rejects.write(rejected_records(decoded), batch_id)
         events = usable_events(decoded)
-        firsts = first_per_key(events, ["event_id"], arrival_order(events))
+        fresh = first_of_new(usable_events(batch), ["event_id"], arrival_order(events))
         with measured(unknown_sessions(events, store.read(schemas.SESSIONS))) as unknown:
-            fresh = forget_sessions(store.without_logged(firsts), unknown)
-            store.write(schemas.MESSAGES, log_rows(fresh), batch_id)
+            store.write(schemas.MESSAGES, log_rows(forget_sessions(fresh, unknown)), batch_id)
 
-    checkpoint = f"{folder}/{schemas.MESSAGES}.checkpoint"
-    return start_batches(decode_records(records).drop("timestamp"), append, checkpoint, follow)
+    unlogged = store.unlogged(parse_events(records, details=()).select("event_id"))
+    stream = with_new_keys(decode_records(records).drop("timestamp"), unlogged)
+    return start_batches(stream, append, f"{folder}/{schemas.MESSAGES}.checkpoint", follow)
 
 
 def start_rates(
-    records: DataFrame,
-    grain: Grain,
-    store: Store,
-    folder: str,
-    follow: bool = False,
-    show: bool = False,
+    records: DataFrame, grain: Grain, store: Store, folder: str, follow: bool = False
 ) -> StreamingQuery:
     """Upsert the running total of each channel window that changes. Redeliveries count."""
 
@@ -96,56 +92,48 @@ def start_rates(
         with measured(unknown_sessions(counts, store.read(schemas.SESSIONS))) as unknown:
             rows = forget_sessions(counts, unknown).withColumn("updated_at", F.current_timestamp())
             store.write(grain.table, rows, batch_id)
-        if show:
-            print_counts(counts, batch_id)
 
     counts = channel_rates(parse_events(records, LABELS), grain, arrival_order(records))
     return start_batches(counts, upsert, f"{folder}/{grain.table}.checkpoint", follow)
 
 
-def print_counts(counts: DataFrame, batch_id: int, screen_rows: int = SCREEN_ROWS) -> None:
-    """Print a screenful of changed counts, newest and busiest first, with no value cut short."""
-    print(f"Counts that changed in batch {batch_id}")
-    ranked = counts.orderBy(F.desc("start_window"), F.desc("message_count"), *CHAT_GROUP)
-    ranked.show(screen_rows, truncate=False)
-
-
 def console_table(spark: SparkSession, folder: str) -> Table:
-    """The newest total of every group that has been up for display."""
+    """The newest total of every group that has been printed."""
     return Table(spark, f"{folder}/console_counts", _SHOWN_SCHEMA, ["start_window", *CHAT_GROUP])
 
 
-def start_console(
-    records: DataFrame, folder: str, follow: bool = False, screen_rows: int = SCREEN_ROWS
-) -> StreamingQuery:
-    """Print the changed minute counts per channel, name and session every five seconds.
+def start_console(records: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:
+    """Print every changed minute count per channel, name and session.
 
-    What does not fit on the screen can be looked up in `console_table`, which holds them all.
+    A backlog is printed at once. With `follow`, changes are then printed every five seconds.
     """
     table = console_table(records.sparkSession, folder)
 
     def show(counts: DataFrame, batch_id: int) -> None:
         table.write(counts, batch_id)
-        print_counts(counts, batch_id, screen_rows)
+        print_rows(counts, f"Counts that changed in batch {batch_id}")
 
     counts = group_counts(parse_events(records, LABELS), PER_MINUTE)
     return start_batches(counts, show, table.checkpoint, follow, interval=CONSOLE_INTERVAL)
 
 
-def start_consumer(
-    group: QueryGroup,
-    records: DataFrame,
-    store: Store,
-    folder: str,
-    follow: bool = False,
-    show: bool = False,
+def start_tables(
+    group: QueryGroup, records: DataFrame, store: Store, folder: str, follow: bool = False
 ) -> None:
-    """Start the log and both rate tables as members of `group`; `show` prints the minute counts."""
+    """Start the log and both rate tables as members of `group`."""
     group.add(start_message_log(records, store, folder, follow))
-    group.add(start_rates(records, PER_MINUTE, store, folder, follow, show))
+    group.add(start_rates(records, PER_MINUTE, store, folder, follow))
     group.add(start_rates(records, PER_FIVE_SECONDS, store, folder, follow))
 
 
+def start_consumer(
+    group: QueryGroup, records: DataFrame, store: Store, folder: str, follow: bool = False
+) -> None:
+    """Start all four outputs as members of `group`."""
+    start_tables(group, records, store, folder, follow)
+    group.add(start_console(records, folder, follow))
+
+
 def message_log_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -180,14 +168,14 @@ def five_second_rate_upsert(
 
 
 def minute_counts_console(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    screen_rows: int = SCREEN_ROWS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
-    """Show the running minute counts as they change, and return each group's last value."""
+    """Show the running minute counts as they change, and return each group's last value.
+
+    With `follow` it goes on printing every five seconds until its query is stopped.
+    """
     folder = output_folder(spark, output_dir, "console")
-    finish(start_console(stream_topic(spark, data_dir), folder, screen_rows=screen_rows))
+    finish(start_console(stream_topic(spark, data_dir), folder, follow))
     return console_table(spark, folder).read()
 
 
@@ -208,7 +196,7 @@ def consumer_stop_and_resume(
     after_stop = F.col("appended_at") >= utc_instant(stop_at)
     for _ in replay.deliver(records, after_stop.cast("long")):
         with QueryGroup() as group:
-            start_consumer(group, replay.read_stream(), store, folder)
+            start_tables(group, replay.read_stream(), store, folder)
             group.wait()
     return totals_by(
         ["channel_id"],

@@ -1,9 +1,9 @@
 """Live tables for panels that would otherwise need a pass over the log.
 
-No event is too late for them, so what they remember lies in tables and not in expiring state.
+No event is too late for them, so the keys that they have seen never expire.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chattide.functions.times import MINUTE, shifted
 from chattide.operators.joins import stack, totals_by
+from chattide.operators.key_index import first_of_new, new_keys, with_new_keys
 from chattide.operators.live import with_session_minute
 from chattide.operators.ordered import time_range
-from chattide.operators.ranking import first_unseen, top_per_key
+from chattide.operators.ranking import top_per_key
 from chattide.sinks.tables import Table
 from chattide.sources.events import arrival_order, parse_events
-from chattide.sources.tables import read_messages, read_sessions, stream_topic
+from chattide.sources.tables import read_messages, read_sessions, stream_messages, stream_topic
 from chattide.streaming.runner import finish, start_batches
 from chattide.workspace import cached, output_folder
 
@@ -25,6 +26,27 @@ FEED_LENGTH = 25
 _SESSION_MINUTE = ["stream_id", "stream_minute"]
 
 
+def _start_on_firsts(
+    records: DataFrame,
+    details: Sequence[str],
+    unseen: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    follow: bool,
+) -> StreamingQuery:
+    """Hand each batch's first event for each of the `unseen` keys to `handle`."""
+
+    def firsts(batch: DataFrame) -> DataFrame:
+        return first_of_new(batch, unseen.columns, arrival_order(records))
+
+    stream = with_new_keys(parse_events(records, details).drop("timestamp"), unseen)
+    return start_batches(stream, handle, checkpoint, follow, prepare=firsts)
+
+
+def _new_event_ids(records: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    return new_keys(parse_events(records, details=()).select("event_id"), known)
+
+
 def announcements_table(spark: SparkSession, folder: str) -> Table:
     """Each chatter's first message in a channel."""
     schema = (
@@ -35,16 +57,13 @@ def announcements_table(spark: SparkSession, folder: str) -> Table:
 
 
 def start_announcements(
-    records: DataFrame, log: DataFrame, folder: str, follow: bool = False
+    records: DataFrame, log_stream: DataFrame, folder: str, follow: bool = False
 ) -> StreamingQuery:
-    """Announce, once, each chatter who has no message in that channel in `log`."""
+    """Announce, once, each chatter who has no message in that channel in the log."""
     table = announcements_table(records.sparkSession, folder)
-
-    def announce(events: DataFrame, batch_id: int) -> None:
-        table.append_unseen(events, ["channel_id", "user_id"], arrival_order(events), batch_id, log)
-
-    events = parse_events(records, ["user_id", "username", "text"]).drop("timestamp")
-    return start_batches(events.where(F.isnotnull("user_id")), announce, table.checkpoint, follow)
+    chatters = parse_events(records, ["user_id"]).select("channel_id", "user_id").dropna()
+    details, newcomers = ["user_id", "username", "text"], new_keys(chatters, known=log_stream)
+    return _start_on_firsts(records, details, newcomers, table.write, table.checkpoint, follow)
 
 
 def stream_first_time_chatters(
@@ -52,8 +71,8 @@ def stream_first_time_chatters(
 ) -> DataFrame:
     """Announce each chatter's first ever message in a channel as it arrives."""
     folder = output_folder(spark, output_dir, "announcements")
-    log = read_messages(spark, data_dir)
-    finish(start_announcements(stream_topic(spark, data_dir), log, folder))
+    log_stream = stream_messages(spark, data_dir)
+    finish(start_announcements(stream_topic(spark, data_dir), log_stream, folder))
     return announcements_table(spark, folder).read()
 
 
@@ -68,23 +87,17 @@ def feed_table(spark: SparkSession, folder: str) -> Table:
 
 def start_feed(records: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:
     """Keep each channel's newest messages; a batch rewrites only the channels that it touches."""
-    spark = records.sparkSession
-    feed = feed_table(spark, folder)
-    seen = Table(spark, f"{folder}/latest_messages_seen", "event_id string")
-    order = arrival_order(records)
-
-    def refresh(events: DataFrame, batch_id: int) -> None:
-        fresh = first_unseen(events, seen.read(before=batch_id), ["event_id"], order).drop(*order)
-        touched = events.select("channel_id").distinct()
+    feed = feed_table(records.sparkSession, folder)
+
+    def refresh(fresh: DataFrame, batch_id: int) -> None:
+        touched = fresh.select("channel_id").distinct()
         shown = feed.read(before=batch_id).join(touched, "channel_id", "left_semi").drop("place")
+        both = stack(shown, fresh.withColumnRenamed("text", "text_message"))
         by_age = [F.desc("event_time"), "event_id"]
-        feed.write(top_per_key(stack(shown, fresh), ["channel_id"], by_age, FEED_LENGTH), batch_id)
-        seen.write(events, batch_id)
+        feed.write(top_per_key(both, ["channel_id"], by_age, FEED_LENGTH), batch_id)
 
-    events = parse_events(records, ["username", "text"]).selectExpr(
-        *order, "channel_id", "event_id", "username", "text AS text_message", "event_time"
-    )
-    return start_batches(events, refresh, feed.checkpoint, follow)
+    details, unseen = ["username", "text"], _new_event_ids(records)
+    return _start_on_firsts(records, details, unseen, refresh, feed.checkpoint, follow)
 
 
 def stream_latest_messages(
@@ -105,19 +118,18 @@ def live_panel_table(spark: SparkSession, folder: str) -> Table:
 def start_live_panel(
     records: DataFrame,
     log: DataFrame,
+    log_stream: DataFrame,
     sessions: Callable[[], DataFrame],
     folder: str,
     follow: bool = False,
 ) -> StreamingQuery:
-    """Count the messages that `log`, a fixed snapshot, lacks, on top of those that it holds."""
-    spark = records.sparkSession
-    panel = live_panel_table(spark, folder)
-    schema = "event_id string, stream_id string, event_time timestamp"
-    counted = Table(spark, f"{folder}/live_session_messages", schema)
-    order = arrival_order(records)
-
-    def update(events: DataFrame, batch_id: int) -> None:
-        fresh = counted.append_unseen(events, ["event_id"], order, batch_id, log)
+    """Count the messages that `log`, a fixed snapshot, lacks, on top of those that it holds.
+
+    `log_stream` is the same snapshot as a stream, from which its ids are learned once.
+    """
+    panel = live_panel_table(records.sparkSession, folder)
+
+    def update(fresh: DataFrame, batch_id: int) -> None:
         gains = (
             with_session_minute(fresh, sessions().select("stream_id", "started_at"))
             .groupBy(*_SESSION_MINUTE, "started_at")
@@ -127,8 +139,8 @@ def start_live_panel(
             if gains.count():
                 panel.write(_new_totals(gains, panel.read(before=batch_id), log), batch_id)
 
-    events = parse_events(records, ["stream_id"]).drop("channel_id", "timestamp")
-    return start_batches(events, update, panel.checkpoint, follow)
+    unseen = _new_event_ids(records, known=log_stream)
+    return _start_on_firsts(records, ["stream_id"], unseen, update, panel.checkpoint, follow)
 
 
 def _new_totals(gains: DataFrame, panel: DataFrame, log: DataFrame) -> DataFrame:
@@ -156,6 +168,7 @@ def stream_session_activity(
 ) -> DataFrame:
     """Keep the messages-per-session-minute panel current from the topic."""
     folder = output_folder(spark, output_dir, "live-panel")
-    records, log = stream_topic(spark, data_dir), read_messages(spark, data_dir)
-    finish(start_live_panel(records, log, lambda: read_sessions(spark, data_dir), folder))
+    records = stream_topic(spark, data_dir)
+    log = read_messages(spark, data_dir), stream_messages(spark, data_dir)
+    finish(start_live_panel(records, *log, lambda: read_sessions(spark, data_dir), folder))
     return live_panel_table(spark, folder).read()

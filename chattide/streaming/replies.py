@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chattide.functions.times import MICROS, MINUTE, micros_between, shifted
+from chattide.operators.key_index import first_of_new, new_keys, with_new_keys
 from chattide.operators.ordered import as_of, time_range
 from chattide.sinks.tables import Table
-from chattide.sources.frames import FRAME_ORDER, chat_with_mentions
+from chattide.sources.frames import FRAME_ORDER, chat_with_mentions, parse_chat
 from chattide.sources.tables import stream_frames
 from chattide.streaming.runner import finish, start_batches
 from chattide.workspace import output_folder
@@ -63,15 +64,20 @@ def start_replies(frames: DataFrame, folder: str, follow: bool = False) -> Strea
     matches = replies_table(frames.sparkSession, folder)
     messages = Table(frames.sparkSession, f"{folder}/mention_messages", _MESSAGE_SCHEMA)
 
-    def update(chat: DataFrame, batch_id: int) -> None:
-        fresh = messages.append_unseen(chat, ["event_id"], FRAME_ORDER, batch_id)
+    def firsts(batch: DataFrame) -> DataFrame:
+        return first_of_new(batch, ["event_id"], FRAME_ORDER)
+
+    def update(fresh: DataFrame, batch_id: int) -> None:
+        messages.write(fresh, batch_id)
         first, last = time_range(fresh, "event_time")
         time = F.col("event_time")
         in_reach = time.between(shifted(first, -REPLY_SECONDS), shifted(last, REPLY_SECONDS))
         nearby = messages.read(where=in_reach)
         matches.write(match_replies(nearby.where(time <= last), nearby), batch_id)
 
-    return start_batches(chat_with_mentions(frames), update, matches.checkpoint, follow)
+    unseen = new_keys(parse_chat(frames).select("event_id"))
+    stream = with_new_keys(chat_with_mentions(frames), unseen)
+    return start_batches(stream, update, matches.checkpoint, follow, prepare=firsts)
 
 
 def stream_mention_replies(

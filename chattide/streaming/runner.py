@@ -1,14 +1,24 @@
 """Starting, awaiting and stopping streaming queries."""
 
+import logging
+import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chattide.session import CLUSTER_SETTINGS, is_local
 from chattide.workspace import cached
 
+log = logging.getLogger(__name__)
+
 _CHECK_SECONDS = 1
 
+# Late rows are judged by the watermark of the batch before. Only the empty batch that follows each
+# advance makes that the watermark of all earlier records.
+_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+_starting = threading.Lock()
+
 # Settings for the query's own copy of the session, in which its batches are handled.
 _BATCH_SETTINGS = {
     # Time filters can skip files only in this encoding.
@@ -42,14 +52,38 @@ def start_batches(
 
     trigger = {"processingTime": interval} if follow else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.queryName(checkpoint).trigger(**trigger).foreachBatch(on_batch).start()
+    writer = writer.queryName(checkpoint).trigger(**trigger).foreachBatch(on_batch)
+    return _start(writer, stream.sparkSession)
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query with the settings that it relies on. It copies them, so they are put back."""
+    with _starting:
+        defaults = {} if is_local(spark) else CLUSTER_SETTINGS
+        needed = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+        needed |= _EMPTY_BATCHES
+        former = {key: spark.conf.get(key, None) for key in needed}
+        try:
+            for key, value in needed.items():
+                spark.conf.set(key, value)
+            return writer.start()
+        finally:
+            for key, value in former.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 class QueryGroup:
-    """Queries that stand or fall together: leaving the `with` block stops them all."""
+    """Queries that stand or fall together: leaving the `with` block stops them all.
+
+    While it waits, the group logs a warning for each batch in which a watermark dropped rows.
+    """
 
     def __init__(self, *queries: StreamingQuery):
         self.queries = list(queries)
+        self._reported: dict[str, str] = {}
 
     def add(self, query: StreamingQuery) -> None:
         """Take a started query into the group."""
@@ -60,12 +94,24 @@ class QueryGroup:
         while True:
             running = [query for query in self.queries if query.isActive]
             for query in self.queries:
+                self._report_late_rows(query)
                 if query not in running:
                     query.awaitTermination()
             if not running:
                 return
             running[0].awaitTermination(_CHECK_SECONDS)
 
+    def _report_late_rows(self, query: StreamingQuery) -> None:
+        reported, newest = self._reported.get(query.runId, ""), query.lastProgress
+        if newest is None or newest.timestamp == reported or not newest.eventTime:
+            return
+        for progress in query.recentProgress:
+            if progress.timestamp > reported:
+                self._reported[query.runId] = progress.timestamp
+                # Spark counts them only after each task has merged them by group and window.
+                if late := sum(step.numRowsDroppedByWatermark for step in progress.stateOperators):
+                    log.warning("%s dropped late records in %d partial counts", query.name, late)
+
     def stop(self) -> None:
         """Stop all queries. Each resumes from its checkpoint when it is started again."""
         for query in self.queries:

@@ -24,13 +24,14 @@ class SessionTracker:
 
     Each channel's newest observation is kept in `folder`, so a session that ends while the tracker
     is down is closed by the first poll after the restart. A poll that lands after a newer one of
-    the same channel has been processed is ignored.
+    the same channel has been processed changes nothing, and is set aside.
     """
 
     def __init__(self, spark: SparkSession, store: Store, folder: str):
         self._store = store
         self._state = BatchFolder(spark, f"{folder}/live_state", _STATE_SCHEMA)
         self._changes = Table(spark, f"{folder}/live_changes", _STATE_SCHEMA)
+        self._overtaken = Table(spark, f"{folder}/overtaken_polls", _STATE_SCHEMA)
 
     def start(self, polls: DataFrame, follow: bool = False) -> StreamingQuery:
         """Track a stream of polls."""
@@ -45,11 +46,20 @@ class SessionTracker:
         """Every observation that changed a channel's session: enough to stamp any message."""
         return self._changes.read()
 
+    def overtaken(self) -> DataFrame:
+        """The observations that landed after a newer one of their channel."""
+        return self._overtaken.read()
+
     def _apply(self, observations: DataFrame, batch_id: int) -> None:
         timeline = observations.withColumn("is_new", F.lit(True))
-        if self._state.batch_ids(before=batch_id):
-            state = self._state.read_newest(before=batch_id)
-            timeline = stack(state, _newer_than(state, timeline))
+        if snapshots := self._state.batch_ids(before=batch_id):
+            self._state.retire(before=snapshots[-1])
+            state, position = self._state.read_newest(before=batch_id), F.struct(*POLL_ORDER)
+            reached = state.select("channel_id", position.alias("reached"))
+            compared = lookup(timeline, reached, ["channel_id"], "left")
+            self._overtaken.write(compared.where(position < F.col("reached")), batch_id)
+            newer = compared.where(F.isnull("reached") | (position > F.col("reached")))
+            timeline = stack(state, newer.drop("reached"))
         with cached(live_changes(timeline).where("is_new")) as changes:
             self._store.write(schemas.SESSIONS, session_updates(changes), batch_id)
             self._changes.write(changes, batch_id)
@@ -58,13 +68,6 @@ class SessionTracker:
         self._state.commit(last_per_key(remembered, ["channel_id"], POLL_ORDER), batch_id)
 
 
-def _newer_than(state: DataFrame, observations: DataFrame) -> DataFrame:
-    position = F.struct(*POLL_ORDER)
-    reached = state.select("channel_id", position.alias("reached"))
-    compared = lookup(observations, reached, ["channel_id"], "left")
-    return compared.where(F.isnull("reached") | (position > F.col("reached"))).drop("reached")
-
-
 def session_tracker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored sessions up to date with the polls, and return the table."""
     folder = output_folder(spark, output_dir, "tracker")

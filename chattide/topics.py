@@ -56,6 +56,10 @@ class JsonLinesTopic:
         lines = records.select(F.col("record_value").cast("string").alias("value"))
         self._batches.commit(lines, batch_id)
 
+    def next_batch_id(self) -> int:
+        """The number under which a job without a checkpoint publishes its next batch."""
+        return max(self._batches.batch_ids(), default=-1) + 1
+
     def read(self) -> DataFrame:
         """The `record_value` of all records."""
         return self._batches.read().select(F.col("value").cast("binary").alias("record_value"))

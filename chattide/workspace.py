@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +13,8 @@ from chattide.files import ScratchFolder
 from chattide.session import is_local
 from chattide.sizes import is_small
 
+_working_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -34,13 +37,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a working table and return a scan of it.
 
     This cuts the lineage, lets each reader prune columns and tells later joins the true size.
-    The table is removed when the application ends.
+    The table is removed by `release`, or else when the application ends.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark), "step")
     rows.write.parquet(folder.path)
     folder.discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _working_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove working tables that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _working_folders.pop(table, None):
+            folder.discard()
 
 
 def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:

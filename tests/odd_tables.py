@@ -40,6 +40,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         schemas.SESSIONS: maker.sessions(),
         schemas.MINUTE_RATES: maker.rates(60),
         schemas.FIVE_SECOND_RATES: maker.rates(5),
+        schemas.IMPORTED_MESSAGES: maker.imported_messages(),
+        schemas.CHATTER_LABELS: maker.labels(),
     }
 
 
@@ -239,3 +241,17 @@ class _Maker:
             )
             for channel, start in sorted(windows)
         ]
+
+    def imported_messages(self) -> list[dict]:
+        return [{**row, "import_id": number} for number, row in enumerate(self.messages()[:300])]
+
+    def labels(self) -> list[dict]:
+        return [
+            {
+                "label_id": number,
+                "user_id": self.pick([user for user in USERS if user is not None] + ["silent"]),
+                "is_bot": self.pick([True, False, False]),
+                "labelled_at": at(self.pick([-DAY, 0, 60])),
+            }
+            for number in range(40)
+        ]

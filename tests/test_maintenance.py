@@ -1,33 +1,37 @@
 """What the batch jobs write, and that running them again changes nothing."""
 
-import shutil
 from pathlib import Path
 
 import pytest
 
 from chattide import schemas
 from chattide.jobs import all_jobs
+from chattide.plans import maintenance
 from chattide.plans.collectors import channel_directory
+from chattide.plans.erasure import chatter_erasure
 from chattide.plans.maintenance import (
+    log_replay_to_topic,
     message_log_archive,
     message_restamp,
     rate_rollup,
     rate_table_backfill,
     stale_session_repair,
 )
-from chattide.sinks.folders import read_published
 from chattide.sources.tables import read_table
 from tests.compare import assert_same_table, values
-from tests.made_up import collector, rate, write_tables
+from tests.made_up import chat_frame, collector, land, message, rate, raw_record, write_tables
 
 
-def with_written_tables(spark, data_dir: str, output_dir: Path, *names: str) -> str:
-    """A copy of a data folder in which the tables that a job wrote replace its input."""
-    copy = output_dir / "data"
-    shutil.copytree(data_dir, copy, ignore=shutil.ignore_patterns(*(f"{n}.*" for n in names)))
-    for name in names:
-        read_published(spark, f"{output_dir}/{name}").write.parquet(f"{copy}/{name}.parquet")
-    return str(copy)
+def with_other_tables(data_dir: str, output_dir: Path) -> str:
+    """Complete the tables that a job wrote to a data folder, by links to the rest of its input."""
+    for table in Path(data_dir).iterdir():
+        if not (output_dir / table.name).exists():
+            (output_dir / table.name).symlink_to(table)
+    return str(output_dir)
+
+
+def plain_counts(spark, folder: Path) -> dict[str, int]:
+    return {path.name: spark.read.parquet(str(path)).count() for path in folder.glob("*.parquet")}
 
 
 @pytest.mark.parametrize(
@@ -37,19 +41,65 @@ def with_written_tables(spark, data_dir: str, output_dir: Path, *names: str) ->
         "log_replay_to_topic",
         "message_log_archive",
         "rate_rollup",
+        "rate_table_backfill",
         "session_activity_all_channels",
     ],
 )
 def test_a_second_run_leaves_no_row_twice(spark, odd_dir, tmp_path, name):
     job = all_jobs()[name]
     first = job(spark, odd_dir, output_dir=str(tmp_path)).toArrow()
+    written = plain_counts(spark, tmp_path)
     assert_same_table(job(spark, odd_dir, output_dir=str(tmp_path)), first)
+    assert plain_counts(spark, tmp_path) == written
+
+
+def test_a_crash_between_two_writes_leaves_no_row_twice(spark, odd_dir, tmp_path, monkeypatch):
+    publish = maintenance.publish
+
+    def publish_and_crash(*arguments, **options) -> None:
+        publish(*arguments, **options)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(maintenance, "publish", publish_and_crash)
+        message_log_archive(spark, odd_dir, str(tmp_path))
+    message_log_archive(spark, odd_dir, str(tmp_path))
+    log = read_table(spark, odd_dir, schemas.MESSAGES)
+    assert sum(plain_counts(spark, tmp_path).values()) == log.count()
+
+
+def test_replaying_a_grown_log_publishes_the_new_rows_once(spark, tmp_path):
+    for event_ids in ("ab", "c", ""):
+        land(tmp_path, schemas.MESSAGES, [message(event_id, 0) for event_id in event_ids])
+        published = log_replay_to_topic(spark, str(tmp_path), str(tmp_path / "output"))
+    assert values(published, "event_id") == [("a",), ("b",), ("c",)]
+
+
+def test_erasure_goes_by_the_author_and_spares_mentions(spark, tmp_path):
+    # Made-up records, some of them deliberately damaged.
+    erased = [b'{"user_id": "7"}', b'{"user_id": 7}', b'{"user_id": "\\u0038"} ', b'\xff "7" {']
+    kept = [None, b'{"user_id": "77"}', b'{"user_id": 7.0}', b'{"text": "7"}', b'{"user_id": 7']
+    mention = {"fragments": [{"mention": {"user_id": "7"}}]}
+    frames = [chat_frame(1, "a", 0, chatter_user_id=user, message=mention) for user in "779"]
+    data_dir = write_tables(
+        tmp_path / "data",
+        chat_topic=[raw_record(offset, value) for offset, value in enumerate(kept + erased)],
+        chat_frames=frames,
+        chat_messages=[message(str(user), 0, user_id=user) for user in ("7", "07", None)],
+    )
+    report = chatter_erasure(spark, data_dir, str(tmp_path), user_ids=["7", "8"])
+    counts = [("chat_frames", 2, 1), ("chat_messages", 1, 2), ("chat_topic", 4, 5)]
+    assert values(report, "table_name", "erased", "kept") == counts
+    topic = read_table(spark, str(tmp_path), schemas.TOPIC)
+    assert values(topic, "record_offset", "record_value") == list(enumerate(kept))
+    again = chatter_erasure(spark, str(tmp_path), user_ids=["7", "8"])
+    assert values(again, "table_name", "erased", "kept") == [(name, 0, n) for name, _, n in counts]
 
 
 def test_backfilled_tables_keep_their_rows_and_have_no_holes(spark, odd_dir, tmp_path):
     names = (schemas.MINUTE_RATES, schemas.FIVE_SECOND_RATES)
     inserted = rate_table_backfill(spark, odd_dir, str(tmp_path)).count()
-    filled_dir = with_written_tables(spark, odd_dir, tmp_path, *names)
+    filled_dir = with_other_tables(odd_dir, tmp_path)
     for name in names:
         stored, filled = read_table(spark, odd_dir, name), read_table(spark, filled_dir, name)
         assert stored.exceptAll(filled).isEmpty()
@@ -67,7 +117,7 @@ def test_backfilled_tables_keep_their_rows_and_have_no_holes(spark, odd_dir, tmp
 )
 def test_a_repair_fills_one_column_once(spark, odd_dir, tmp_path, repair, name, key, column):
     repairs = dict(values(repair(spark, odd_dir, str(tmp_path)), key, column))
-    repaired_dir = with_written_tables(spark, odd_dir, tmp_path, name)
+    repaired_dir = with_other_tables(odd_dir, tmp_path)
     before, after = read_table(spark, odd_dir, name), read_table(spark, repaired_dir, name)
     assert_same_table(after.drop(column), before.drop(column))
     assert dict(values(after, key, column)) == dict(values(before, key, column)) | repairs
@@ -76,10 +126,10 @@ def test_a_repair_fills_one_column_once(spark, odd_dir, tmp_path, repair, name,
 
 def test_archive_and_live_log_together_are_the_log(spark, odd_dir, tmp_path):
     message_log_archive(spark, odd_dir, str(tmp_path), cutoff_date="2025-03-09")
-    dates = sorted(folder.name for folder in tmp_path.glob("archive/*/event_date=*"))
+    dates = sorted(folder.name for folder in tmp_path.glob("archive.parquet/event_date=*"))
     assert dates == ["event_date=2025-03-07", "event_date=2025-03-08"]
-    archive = read_published(spark, f"{tmp_path}/archive").drop("event_date")
-    live = read_published(spark, f"{tmp_path}/{schemas.MESSAGES}")
+    archive = spark.read.parquet(f"{tmp_path}/archive.parquet").drop("event_date")
+    live = read_table(spark, str(tmp_path), schemas.MESSAGES)
     assert_same_table(archive.unionByName(live), read_table(spark, odd_dir, schemas.MESSAGES))
 
 
@@ -100,5 +150,5 @@ def test_failed_lookups_are_reported(spark, tmp_path, caplog):
     cut_off = {**collector(3, "44"), "body": '{"data": ['}
     data_dir = write_tables(tmp_path, collectors=[collector(1, "42"), refused, cut_off])
     assert values(channel_directory(spark, data_dir, str(tmp_path))) == [(1, "login42", "42")]
-    assert values(read_published(spark, f"{tmp_path}/failed_lookups")) == [(2, 401), (3, 200)]
+    assert values(spark.read.parquet(f"{tmp_path}/failed_lookups.parquet")) == [(2, 401), (3, 200)]
     assert "lookup failed" in caplog.text

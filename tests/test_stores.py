@@ -1,6 +1,7 @@
 """Both stores apply batches alike, and written folders survive failures and replays."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,14 +10,17 @@ from pyspark.sql import functions as F
 from chattide import schemas
 from chattide.plans.dashboards import total_messages
 from chattide.sinks.database import DatabaseStore
-from chattide.sinks.folders import BatchFolder, publish, read_published
+from chattide.sinks.folders import BatchFolder, publish
+from chattide.sinks.served import ServedStore
 from chattide.sinks.store import ParquetStore, create_views, export
 from chattide.sinks.tables import Table
-from chattide.sources.tables import read_table
+from chattide.sources.tables import read_table, stream_topic
 from chattide.sql_text import job_statements
 from chattide.streaming.application import Application, channel_totals
+from chattide.streaming.consumer import start_message_log
+from chattide.streaming.runner import finish
 from tests.compare import assert_same_table, run_sql, values
-from tests.made_up import as_frame, at, message, rate, session, write_tables
+from tests.made_up import as_frame, at, land, message, rate, record, session, write_tables
 
 
 def embedded_database(spark) -> DatabaseStore:
@@ -27,19 +31,17 @@ def embedded_database(spark) -> DatabaseStore:
     return store
 
 
-@pytest.fixture(params=["parquet", "database"])
+@pytest.fixture(params=["parquet", "served", "database"])
 def store(request, spark, tmp_path):
     if request.param == "database":
         return embedded_database(spark)
-    return ParquetStore(spark, str(tmp_path))
+    return (ServedStore if request.param == "served" else ParquetStore)(spark, str(tmp_path))
 
 
 def write_twice(spark, store, name: str, *batches: list[dict]) -> None:
     for batch_id, rows in enumerate(batches):
         for _ in range(2):
-            batch = as_frame(spark, name, rows)
-            is_log = name == schemas.MESSAGES
-            store.write(name, store.without_logged(batch) if is_log else batch, batch_id)
+            store.write(name, as_frame(spark, name, rows), batch_id)
 
 
 def test_an_empty_store_has_the_declared_columns(spark, store):
@@ -47,11 +49,20 @@ def test_an_empty_store_has_the_declared_columns(spark, store):
         assert_same_table(store.read(name), as_frame(spark, name, []))
 
 
-def test_the_first_write_of_a_message_wins(spark, store):
-    first = [message("a", 0.000001, text_message="it's \"😂\"\n"), message("b", 1, text_message="")]
-    second = [message("a", 5, text_message="changed"), message("c", 9)]
-    write_twice(spark, store, schemas.MESSAGES, first, second)
-    expected = as_frame(spark, schemas.MESSAGES, [*first, second[1]])
+def test_the_first_write_of_a_message_wins(spark, store, tmp_path):
+    text = "it's \"😂\"\n"
+    first = [record(0, "a", 0.000001, text=text), record(1, "b", 1, text=""), record(2, "b", 2)]
+    for records in (first, [record(3, "a", 9**9, text="changed"), record(4, "c", 9)]):
+        land(tmp_path / "data", schemas.TOPIC, records)
+        finish(start_message_log(stream_topic(spark, f"{tmp_path}/data"), store, str(tmp_path)))
+    logged = values(store.read(schemas.MESSAGES), "event_id", "event_time", "text_message")
+    assert logged == [("a", 0.000001, text), ("b", 1, ""), ("c", 9, None)]
+
+
+def test_a_replayed_batch_of_messages_is_logged_once(spark, store):
+    batches = [message("a", 0), message("b", 1)], [message("c", 9)]
+    write_twice(spark, store, schemas.MESSAGES, *batches)
+    expected = as_frame(spark, schemas.MESSAGES, [row for batch in batches for row in batch])
     assert_same_table(store.read(schemas.MESSAGES), expected)
 
 
@@ -110,12 +121,13 @@ def test_compacting_changes_no_row(spark, tmp_path):
     assert values(store.read(name), "message_count", "updated_at") == [(1, None), (2, 5), (7, 9)]
 
 
-def test_a_redelivery_limit_narrows_the_check_to_nearby_messages(spark, tmp_path):
-    seed_dir = write_tables(tmp_path, chat_messages=[message("near", 50), message("far", 0)])
-    events = as_frame(spark, schemas.MESSAGES, [message("near", 100), message("far", 100)])
-    for limit, passed in ((None, []), (60, [("far",)])):
-        store = ParquetStore(spark, str(tmp_path / "out"), seed_dir, redelivery_seconds=limit)
-        assert values(store.without_logged(events), "event_id") == passed
+def test_the_database_sets_aside_ids_that_its_index_cannot_hold(spark):
+    store, long_id = embedded_database(spark), "é" * 128
+    rows = as_frame(spark, schemas.MESSAGES, [message("a" * 255, 0), message(long_id, 1)])
+    store.write(schemas.MESSAGES, rows, 0)
+    assert values(store.read(schemas.MESSAGES), "event_id") == [("a" * 255,)]
+    set_aside = spark.read.jdbc(store._url, f"overlong_{schemas.MESSAGES}")
+    assert values(set_aside, "event_id") == [(long_id,)]
 
 
 def test_stored_tables_serve_sql_and_the_reports(spark, tmp_path):
@@ -156,6 +168,25 @@ def test_a_long_run_of_batches_is_read_from_a_few_folders(spark, tmp_path, seed_
     assert written() == [*current, (5, 8)]
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]], ids=["appended", "upserted"])
+def test_superseded_folders_do_not_pile_up(spark, tmp_path, keys):
+    table = Table(spark, f"{tmp_path}/table", "key long, value long", keys, tidy_every=2)
+    folders = []
+    for batch_id in range(24):
+        table.write(spark.sql(f"SELECT {batch_id % 5}L AS key, {batch_id}L AS value"), batch_id)
+        folders.append(len(list(tmp_path.glob("*/batch_id=*"))))
+    assert max(folders) <= 10
+    assert values(table.read(), "value") == [(n,) for n in range(19 if keys else 0, 24)]
+
+
+def test_folders_of_an_earlier_run_are_never_removed(spark, tmp_path):
+    folder = BatchFolder(spark, str(tmp_path), "id long")
+    spark.range(1).write.parquet(folder.batch_path(0))
+    folder.commit(spark.range(1), 1)
+    folder.retire(before=2)
+    assert folder.batch_ids() == [0]
+
+
 def test_the_application_fills_a_database_as_it_fills_files(spark, odd_dir, tmp_path):
     store = embedded_database(spark)
     for name in schemas.STORED_TABLES:
@@ -181,9 +212,20 @@ def test_a_folder_refuses_the_batches_of_another_checkpoint(spark, tmp_path):
         folder.commit(spark.range(1), 0)
 
 
-def test_publishing_again_replaces_a_table(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        read_published(spark, str(tmp_path))
+def test_publishing_again_replaces_a_table_and_keeps_that_of_an_earlier_run(spark, tmp_path):
+    path = f"{tmp_path}/numbers.parquet"
+    spark.range(7).write.parquet(path)
     for size in (3, 0, 2):
-        publish(spark.range(size), str(tmp_path))
-        assert read_published(spark, str(tmp_path)).count() == size
+        publish(spark.range(size), str(tmp_path), "numbers")
+        assert spark.read.parquet(path).count() == size
+    (earlier,) = Path(tmp_path, "_replaced").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 7
+
+
+def test_a_failed_or_circular_publication_leaves_the_table(spark, tmp_path):
+    table = publish(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(PySparkException):
+        publish(spark.range(9).where("assert_true(id < 8) IS NULL"), str(tmp_path), "numbers")
+    with pytest.raises(ValueError, match="is an input"):
+        publish(table, f"{tmp_path}/../{tmp_path.name}", "numbers")
+    assert spark.read.parquet(f"{tmp_path}/numbers.parquet").count() == 3

@@ -2,14 +2,18 @@
 
 import json
 from pathlib import Path
+from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from chattide import schemas
+from chattide.jobs import all_jobs
 from chattide.operators.rates import PER_MINUTE
 from chattide.plans.maintenance import as_records
 from chattide.session import CLUSTER_SETTINGS
+from chattide.sinks import console, served
 from chattide.sinks.store import ParquetStore
 from chattide.sources.events import EVENT_FIELDS, parse_events
 from chattide.sources.tables import read_messages, stream_polls, stream_topic
@@ -24,8 +28,9 @@ from chattide.streaming.consumer import (
 )
 from chattide.streaming.live_rates import stream_minute_changelog
 from chattide.streaming.runner import QueryGroup, finish
+from chattide.streaming.serving import live_table_serving
 from chattide.streaming.tracker import SessionTracker, session_tracker
-from chattide.topics import JsonLinesTopic, from_kafka_rows
+from chattide.topics import JsonLinesTopic, KafkaTopic, from_kafka_rows
 from tests.compare import assert_same_table, values
 from tests.made_up import (
     at,
@@ -33,6 +38,7 @@ from tests.made_up import (
     collector,
     iso,
     land,
+    message,
     poll,
     rate,
     raw_frame,
@@ -86,6 +92,9 @@ def test_sessions_open_and_close_across_restarts(spark, data_dir, output_dir):
     overtaken, returning = poll(4, "stale"), poll(7, "100")
     closed = [("1", None), ("100", 360), ("99", 300)]
     assert ends_after(overtaken, poll(6, None), returning, poll(8, None)) == closed
+    tracker = SessionTracker(spark, ParquetStore(spark, output_dir), output_dir)
+    assert values(tracker.overtaken(), "poll_id", "stream_id") == [(4, "stale")]
+    assert len(list(Path(output_dir, "live_state").iterdir())) == 2
 
 
 def test_a_failed_write_leaves_the_live_state_as_it_was(spark, data_dir, output_dir):
@@ -199,10 +208,84 @@ def test_one_failing_output_stops_the_others(spark, data_dir, output_dir):
     with pytest.raises(StreamingQueryException, match="made-up outage"), QueryGroup() as group:
         start_consumer(group, stream_topic(spark, data_dir), store, output_dir, follow=True)
         group.wait()
-    assert [query.isActive for query in group.queries] == [False] * 3
+    assert [query.isActive for query in group.queries] == [False] * 4
+    triggers = [query._jsq.streamingQuery().trigger().intervalMs() for query in group.queries]
+    assert triggers == [0, 0, 0, 5000]
+
+
+@pytest.mark.parametrize("job", [minute_counts_console, application_end_to_end])
+def test_every_changed_group_is_printed(spark, data_dir, capsys, monkeypatch, job):
+    monkeypatch.setattr(console, "_PAGE_ROWS", 30)
+    names = [f"name\n{number:03}" for number in range(100)]
+    land(data_dir, schemas.TOPIC, [record(0, "a", 1, channel_name=name) for name in names])
+    job(spark, data_dir)
+    lines = [line for line in capsys.readouterr().out.splitlines() if "|42 " in line]
+    window = "|2025-03-09 22:00:00 |2025-03-09 22:01:00"
+    assert lines == [f"{window} |42 |name\\n{number:03} |NULL |1 |" for number in range(100)]
+
+
+def test_the_stored_log_is_read_once_and_its_ids_never_expire(spark_at_scale, data_dir, output_dir):
+    land(data_dir, schemas.MESSAGES, [message(f"old{n}", -(10**8)) for n in range(1000)])
+    store, touched = ParquetStore(spark_at_scale, output_dir, data_dir), []
+    for n in range(2):
+        land(data_dir, schemas.TOPIC, [record(n, f"old{n}", 5), record(n + 2, "new", 10**8 * n)])
+        query = start_message_log(stream_topic(spark_at_scale, data_dir), store, output_dir)
+        finish(query)
+        progress = query.lastProgress
+        (history,) = [s.numInputRows for s in progress.sources if schemas.MESSAGES in s.description]
+        touched.append((history, progress.stateOperators[0].numRowsUpdated))
+    assert touched == [(1000, 1001), (0, 2)]
+    assert store.read(schemas.MESSAGES).count() == 1001
+
+
+@pytest.mark.parametrize(
+    "name", ["deduplicated_rate", "sliding_rate", "approx_active_chatters", "rate_alerts"]
+)
+def test_records_behind_the_watermark_are_reported(spark, data_dir, output_dir, caplog, name):
+    for offset, seconds in enumerate([3000, 5]):
+        assert "late records" not in caplog.text
+        land(data_dir, schemas.TOPIC, [record(offset, str(offset), seconds)])
+        all_jobs()[f"stream_{name}"](spark, data_dir, output_dir)
+    assert caplog.text.count("late records") == 1
 
 
-def test_the_change_log_resumes_without_repeating_a_step(spark, data_dir, output_dir):
+def test_served_tables_survive_a_crash_in_the_middle_of_a_swap(
+    spark, data_dir, output_dir, monkeypatch
+):
+    land(data_dir, schemas.MINUTE_RATES, [rate(0, 50), rate(60, 7)])
+    land(data_dir, schemas.MESSAGES, [message("old", -9000)])
+    first_step = [record(0, "old", 1), record(1, "a", 3700)]
+    land(data_dir, schemas.TOPIC, [*first_step, record(600, "a", 3701), record(601, "late", 2)])
+    replace = served.replace
+
+    def crash_with_the_part_gone(spark, source: str, target: str, attic: str) -> None:
+        if schemas.MINUTE_RATES in target and Path(target).exists():
+            Path(target).rename(Path(output_dir, "_moved_aside"))
+            raise OSError("made-up crash")
+        replace(spark, source, target, attic)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(served, "replace", crash_with_the_part_gone)
+        live_table_serving(spark, data_dir, output_dir)
+    report = live_table_serving(spark, data_dir, output_dir).toArrow()
+    assert_same_table(live_table_serving(spark, data_dir, output_dir, follow=True), report)
+
+    def read_outside(name: str, column: str) -> list:
+        return sorted(pq.read_table(f"{output_dir}/{name}.parquet")[column].to_pylist())
+
+    assert read_outside(schemas.MESSAGES, "event_id") == ["a", "late", "old"]
+    assert read_outside(schemas.MINUTE_RATES, "message_count") == [1, 2, 7]
+    assert sorted(report["late_records"].to_pylist()) == [0, 0, 0, 0, 1, 1]
+    assert not Path(output_dir, "_replaced").exists()
+
+
+@pytest.mark.parametrize("empty_batches", ["true", "false"])
+def test_the_change_log_resumes_without_repeating_a_step(
+    spark, data_dir, output_dir, empty_batches
+):
+    spark, setting = spark.newSession(), "spark.sql.streaming.noDataMicroBatches.enabled"
+    spark.conf.set(setting, empty_batches)
+
     def log_after(*records: dict) -> list[tuple]:
         land(data_dir, schemas.TOPIC, list(records))
         changes = stream_minute_changelog(spark, data_dir, output_dir)
@@ -212,6 +295,7 @@ def test_the_change_log_resumes_without_repeating_a_step(spark, data_dir, output
     assert log_after(record(1, "a", 1), record(590, "b", 590)) == first_step
     too_late, in_time = record(601, "c", 2), record(602, "d", 599)
     assert log_after(too_late, in_time) == [*first_step, (600, 540, 2)]
+    assert spark.conf.get(setting) == empty_batches
 
 
 def test_the_running_application_follows_new_input(spark, data_dir, output_dir):
@@ -246,3 +330,16 @@ def test_rows_of_a_broker_are_read_like_landed_records(spark):
     rows = spark.createDataFrame([(None, record(0, "a", 5)["record_value"], 3, 17, at(6))], columns)
     events = parse_events(from_kafka_rows(rows), details=()).drop("timestamp")
     assert values(events) == [(17, 3, 6, "a", "42", 5)]
+
+
+def test_a_broker_is_read_from_its_start_and_written_without_keys(spark):
+    session, records = MagicMock(), MagicMock()
+    topic = KafkaTopic(session, "broker.example:9092", "chat", maxOffsetsPerTrigger="9")
+    shared = {"kafka.bootstrap.servers": "broker.example:9092", "maxOffsetsPerTrigger": "9"}
+    topic.read_stream()
+    topic.publish(records, 0)
+    reading = session.readStream, {"subscribe": "chat", "startingOffsets": "earliest"}
+    for side, options in (reading, (records.select.return_value.write, {"topic": "chat"})):
+        side.format.assert_called_once_with("kafka")
+        side.format.return_value.options.assert_called_once_with(**options, **shared)
+    assert len(records.select.call_args.args) == 1
