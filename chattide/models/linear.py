@@ -11,8 +11,6 @@ from chattide.workspace import materialize_with
 # Models learn from before this UTC time and are judged on what comes after it.
 DEFAULT_SPLIT = "2025-03-09 00:00:00"
 
-# With fewer examples than this, a rule of thumb does better than a fit.
-_MIN_EXAMPLES = 50
 # The last digits of a weight depend on the order in which tasks finish.
 _WEIGHT_DECIMALS = 5
 
@@ -20,11 +18,10 @@ _WEIGHT_DECIMALS = 5
 def fitted_sum(estimator, examples: DataFrame, features: Sequence[str]) -> Column | None:
     """Fit a linear MLlib `estimator` to `label`, and return its weighted sum of the features.
 
-    None if there are too few examples, or all have the same label.
+    None if there is nothing to learn: no examples, or the same label on all.
     """
-    varied = F.min("label") < F.max("label")
-    examples, enough = materialize_with(examples, (F.count("*") >= _MIN_EXAMPLES) & varied)
-    if not enough:
+    examples, varied = materialize_with(examples, F.min("label") < F.max("label"))
+    if not varied:
         return None
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = estimator.fit(assembler.transform(examples))

@@ -8,15 +8,11 @@ from chattide.models.linear import DEFAULT_SPLIT
 from chattide.operators.graph import both_ways
 from chattide.operators.joins import lookup, stack
 from chattide.operators.ordered import scan, sum_before
-from chattide.operators.overlap import CHATTER_WEIGHT, audience_ties, channel_members
+from chattide.operators.overlap import channel_members
 from chattide.operators.ranking import top_per_key
 from chattide.sources.tables import read_messages
 from chattide.workspace import materialize, materialize_with
 
-# A channel speaks for another if at least this part of its audience leans towards it. The parts
-# add up to no more than the whole, so the model has at most 50 entries per channel.
-MIN_AFFINITY = 0.02
-
 # An audience is taken to have this many more chatters, who behave like the platform's average.
 _PRIOR_CHATTERS = 10
 
@@ -32,40 +28,51 @@ def _by_popularity(members: DataFrame) -> DataFrame:
     return materialize(ranked.select("channel_id", "chatters", share.alias("share"), "rank"))
 
 
+def _homes(history: DataFrame) -> DataFrame:
+    """Each chatter's `home`, the channel in which they write most, and their `reach`."""
+    written = history.where(F.isnotnull("user_id")).groupBy("user_id", "channel_id").count()
+    home = F.min(F.struct(-F.col("count"), "channel_id"))["channel_id"].alias("home")
+    return materialize(written.groupBy("user_id").agg(home, F.count("*").alias("reach")))
+
+
+def _ranked_neighbours(members: DataFrame, homes: DataFrame, channels: DataFrame) -> DataFrame:
+    """For each `home`, all channels with any affinity to it, their `score` and `rank` from 0."""
+    visits = lookup(members.drop("reach"), homes, ["user_id"]).where("channel_id != home")
+    ties = both_ways(visits.selectExpr("home AS source", "channel_id AS target"))
+    ties = materialize(ties.groupBy(*ties.columns).count().toDF("home", "channel_id", "shared"))
+    sized = lookup(ties, channels.selectExpr("channel_id AS home", "chatters"), ["home"])
+    score = F.col("shared") / (F.col("chatters") + _PRIOR_CHATTERS) + F.col("share")
+    scored = lookup(sized, channels.select("channel_id", "share"), ["channel_id"]).select(
+        "home", "channel_id", score.alias("score"), (-score).alias("lack")
+    )
+    return scan(materialize(scored), ["home"], ["lack", "channel_id"], rank=sum_before(F.lit(1)))
+
+
 def recommend_channels(history: DataFrame, places: int) -> DataFrame:
     """Each chatter's best channels among those in which they have not written.
 
-    A channel scores its affinity to each of the chatter's channels, plus its popularity. Among the
-    channels without any affinity only the most popular can win, so each chatter is offered just as
-    many of those as it takes to fill all places.
+    A channel scores its affinity to the chatter's home, plus its popularity. The affinity counts
+    everyone who is at home in one of the two and also writes in the other. That is one tie per
+    membership, so all are kept, and even a bot adds no more of them than it has channels.
+
+    A chatter can rule out only their own channels. So nothing beyond that many further places in
+    their home's ranking, or in that by popularity, can be among their best.
     """
     members = channel_members(history)
-    channels = _by_popularity(members)
-    neighbours = materialize(
-        lookup(
-            both_ways(audience_ties(members)).withColumnRenamed("source", "channel_id"),
-            channels,
-            ["channel_id"],
-        )
-        .selectExpr("channel_id", "target", f"weight div (chatters + {_PRIOR_CHATTERS}) AS points")
-        .where(F.col("points") >= MIN_AFFINITY * CHATTER_WEIGHT)
-    )
-    related = lookup(members, neighbours, ["channel_id"])
-    ranks = F.explode(F.sequence(F.lit(0), F.col("reach") + places - 1)).alias("rank")
-    wanted = members.select("user_id", "reach").distinct().select("user_id", ranks)
-    candidates = (
+    channels, homes = _by_popularity(members), _homes(history)
+    wanted = homes.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("reach") + places - 1)))
+    related = lookup(wanted, _ranked_neighbours(members, homes, channels), ["home", "rank"])
+    popular = lookup(wanted, channels, ["rank"])
+    scored = (
         stack(
-            related.selectExpr("user_id", "target AS channel_id", "points"),
-            lookup(wanted, channels, ["rank"]).select("user_id", "channel_id"),
+            related.select("user_id", "channel_id", "score"),
+            popular.selectExpr("user_id", "channel_id", "share AS score"),
             members.selectExpr("user_id", "channel_id", "true AS known"),
         )
         .groupBy("user_id", "channel_id")
-        .agg(F.zeroifnull(F.sum("points")).alias("points"), F.count("known").alias("known"))
+        .agg(F.max("score").alias("score"), F.count("known").alias("known"))
         .where("known = 0")
     )
-    scored = lookup(candidates, channels, ["channel_id"]).select(
-        "user_id", "channel_id", (F.col("points") / CHATTER_WEIGHT + F.col("share")).alias("score")
-    )
     best = top_per_key(scored, ["user_id"], [F.desc("score"), "channel_id"], places)
     return best.select("user_id", "place", "channel_id", "score")
 

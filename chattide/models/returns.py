@@ -26,12 +26,12 @@ _FEATURES = {
 }
 
 
-def _as_known_on_each_day(days: DataFrame, first_day: int | None) -> DataFrame:
+def _as_known_on_each_day(days: DataFrame, first_day: int | None, training_days: int) -> DataFrame:
     """Per pair and `today`: features from the days before, and whether it `returned` that day.
 
     Days are counted from the split, so `today` is 0 for the prediction and negative for training.
     """
-    seen = days.withColumn("today", F.explode(F.lit(list(range(-TRAINING_DAYS, 1)))))
+    seen = days.withColumn("today", F.explode(F.lit(list(range(-training_days, 1)))))
     past = F.col("day") < F.col("today")
     pairs = materialize(
         seen.groupBy("today", *_PAIR)
@@ -58,16 +58,19 @@ def _as_known_on_each_day(days: DataFrame, first_day: int | None) -> DataFrame:
     )
 
 
-def predict_returns(messages: DataFrame, split: str) -> DataFrame:
+def predict_returns(
+    messages: DataFrame, split: str, training_days: int = TRAINING_DAYS
+) -> DataFrame:
     """For each pair seen before `split`, the chance of a message in the 24 hours after it.
 
-    A logistic regression learns from each of the last days before the split, as seen from the
-    days before that one, and is then applied to the first day after it.
+    A logistic regression learns from each of the last `training_days` before the split, and is
+    then applied to the first day after it. That bounds only its labelled rows: the features of
+    each day come from all of the history before it.
     """
     day = floor_div(micros_between(utc_instant(split), "event_time"), DAY * MICROS)
     authored = messages.where(F.isnotnull("user_id") & (day <= 0))
     daily_counts = authored.groupBy(*_PAIR, day.alias("day")).count()
-    known = _as_known_on_each_day(*materialize_with(daily_counts, F.min("day")))
+    known = _as_known_on_each_day(*materialize_with(daily_counts, F.min("day")), training_days)
     examples = known.where("today < 0").selectExpr(*_FEATURES, "double(returned) AS label")
     regression = GeneralizedLinearRegression(family="binomial", regParam=0.001)
     log_odds = fitted_sum(regression, examples, list(_FEATURES))
@@ -80,7 +83,10 @@ def predict_returns(messages: DataFrame, split: str) -> DataFrame:
 
 
 def chatter_return_prediction(
-    spark: SparkSession, data_dir: str, split: str = DEFAULT_SPLIT
+    spark: SparkSession,
+    data_dir: str,
+    split: str = DEFAULT_SPLIT,
+    training_days: int = TRAINING_DAYS,
 ) -> DataFrame:
     """Learn how likely each of a channel's past chatters is to write there on the next day."""
-    return predict_returns(read_messages(spark, data_dir), split)
+    return predict_returns(read_messages(spark, data_dir), split, training_days)

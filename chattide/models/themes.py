@@ -1,7 +1,7 @@
 """The themes that chat talks about, by latent Dirichlet allocation with sessions as documents."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 from chattide.functions.text import words
 from chattide.operators.joins import lookup
 from chattide.sources.tables import read_sessions, read_texts
-from chattide.workspace import materialize_with
+from chattide.workspace import materialize, materialize_with
 
-# The size of the model, and so the bound on a session's word vector.
-VOCABULARY_SIZE = 10_000
+# Every word is hashed to one of this many slots, which bounds the model and a session's vector.
+SLOTS = 2**14
 WORDS_PER_THEME = 8
 
-# A word in a larger share of all words than this is filler that tells no theme from another.
+# A word is filler, and tells no theme from another, if it has more than this share of all uses
+# and so many more that the share is no accident of a short log.
 _FILLER_SHARE = 0.004
+_FILLER_ALLOWANCE = 25
 _SESSIONS_PER_TASK = 50_000
-_SESSIONS_PER_UPDATE = 20_000
-_UPDATES = 20
-
-_RESULT_SCHEMA = (
-    "stream_id string, channel_id string, topic_id int, weight double, top_words array<string>"
-)
+_PASSES = 20
+# The uses that each theme is assumed to have of every slot, of which many may be empty.
+_WORD_PRIOR = 0.05
 
 
 def _word_counts(sessions: DataFrame, messages: DataFrame) -> DataFrame:
@@ -37,71 +36,74 @@ def _word_counts(sessions: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(counts: DataFrame, all_uses: int) -> list[str]:
-    """The words that occur in most sessions, without filler unless there is little else."""
-    widespread = (
-        counts.groupBy("word")
-        .agg(F.count("*").alias("sessions"), F.sum("count").alias("uses"))
-        .orderBy(F.desc("sessions"), "word")
-        .take(VOCABULARY_SIZE)
+def _telling_uses(counts: DataFrame, all_uses: int) -> DataFrame:
+    """The counts without filler, with each word's `code` and the `slot` that MLlib gives that."""
+    uses = counts.groupBy("word").agg(F.sum("count").alias("uses"))
+    # Fewer than 1 / _FILLER_SHARE words can have such a share.
+    filler = F.broadcast(uses.where(F.col("uses") > _FILLER_SHARE * all_uses + _FILLER_ALLOWANCE))
+    coded = counts.join(filler, "word", "left_anti").withColumn("code", F.hash("word"))
+    return materialize(coded.withColumn("slot", F.pmod(F.hash("code"), F.lit(SLOTS))))
+
+
+def _top_words(model: LDAModel, uses: DataFrame, mixes: DataFrame) -> list[list[str]]:
+    """Per theme and each of its heaviest slots, the word there that its sessions use most."""
+    heaviest = [row.termIndices for row in sorted(model.describeTopics(WORDS_PER_THEME).collect())]
+    in_slots = uses.where(F.col("slot").isin([slot for slots in heaviest for slot in slots]))
+    leading = (
+        in_slots.join(mixes, "stream_id")
+        .select("slot", "word", "count", F.posexplode("mix").alias("theme", "weight"))
+        .groupBy("theme", "slot", "word")
+        .agg(F.round(-F.sum(F.col("weight") * F.col("count")), 6).alias("rarity"))
+        .groupBy("theme", "slot")
+        .agg(F.min(F.struct("rarity", "word"))["word"])
     )
-    telling = [
-        row["word"]
-        for row in widespread
-        if row["sessions"] > 1 and row["uses"] <= _FILLER_SHARE * all_uses
+    names = {(theme, slot): word for theme, slot, word in leading.collect()}
+    return [
+        [names[theme, slot] for slot in slots if (theme, slot) in names]
+        for theme, slots in enumerate(heaviest)
     ]
-    return telling if len(telling) >= 1 / _FILLER_SHARE else [row["word"] for row in widespread]
-
-
-def _as_table(spark: SparkSession, vocabulary: list[str]) -> DataFrame:
-    return spark.range(1).select(F.explode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("word"))
 
 
 def theme_mixes(sessions: DataFrame, messages: DataFrame, themes: int) -> DataFrame:
-    """A row per session with any known word and per theme: its `weight` and the theme's words.
+    """A row per session and theme: its `weight` and the theme's words.
 
-    A session's weights sum to 1. Counts enter by their logarithm, so that a pasted line or a huge
-    session does not become a theme of its own.
+    A session's weights sum to 1; one without telling words has the prior mix. Every pass of the fit
+    reads all sessions. Counts enter by their logarithm, so that a pasted line or a huge session
+    does not become a theme of its own.
     """
     counts, all_uses = materialize_with(
         _word_counts(sessions, messages.select("stream_id", "text_message")), F.sum("count")
     )
-    if not all_uses:
-        return sessions.sparkSession.createDataFrame([], _RESULT_SCHEMA)
-    vocabulary = _vocabulary(counts, all_uses)
-    known = _as_table(sessions.sparkSession, vocabulary)
-    repeats = F.array_repeat("word", (F.log2("count") + 1).cast("int"))
+    uses = _telling_uses(counts, all_uses or 0)
+    repeats = F.array_repeat(F.min("code"), (F.log2(F.sum("count")) + 1).cast("int"))
     documents, size = materialize_with(
-        counts.join(F.broadcast(known), "word", "left_semi")
+        uses.groupBy("stream_id", "slot")
+        .agg(repeats.alias("codes"))
         .groupBy("stream_id")
-        .agg(F.flatten(F.collect_list(repeats)).alias("words")),
+        .agg(F.flatten(F.collect_list("codes")).alias("codes")),
         F.count("*"),
     )
-    # The fit draws random numbers per partition, so the layout must follow from the data alone.
-    tasks = 8 + size // _SESSIONS_PER_TASK
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(
-        documents.repartition(tasks, "stream_id").sortWithinPartitions("stream_id")
-    )
-    model = LDA(
-        k=themes,
-        seed=1,
-        maxIter=_UPDATES,
-        subsamplingRate=min(1.0, _SESSIONS_PER_UPDATE / size),
-        learningOffset=1.0,
-    ).fit(vectors)
-    described = sorted(model.describeTopics(WORDS_PER_THEME).collect())
-    top_words = F.lit([[vocabulary[i] for i in theme["termIndices"]] for theme in described])
-    return (
-        model.transform(vectors)
-        .select("stream_id", F.posexplode(vector_to_array("topicDistribution")))
-        .join(sessions, "stream_id")
-        .select(
-            "stream_id",
-            "channel_id",
-            F.col("pos").alias("topic_id"),
-            F.round("col", 8).alias("weight"),
-            F.get(top_words, "pos").alias("top_words"),
+    mix, top_words = F.lit([1 / themes] * themes), [[]] * themes
+    if size:
+        # The fit draws random numbers per partition, so the layout must follow from the data alone.
+        tasks = 8 + size // _SESSIONS_PER_TASK
+        vectors = HashingTF(numFeatures=SLOTS, inputCol="codes", outputCol="features").transform(
+            documents.repartition(tasks, "stream_id").sortWithinPartitions("stream_id")
         )
+        whole_passes = {"maxIter": _PASSES, "subsamplingRate": 1.0, "learningOffset": 1.0}
+        model = LDA(k=themes, seed=1, topicConcentration=_WORD_PRIOR, **whole_passes).fit(vectors)
+        found = vector_to_array("topicDistribution").alias("mix")
+        mixes = materialize(model.transform(vectors).select("stream_id", found))
+        sessions = sessions.join(mixes, "stream_id", "left")
+        prior = model.estimatedDocConcentration().toArray()
+        mix = F.coalesce("mix", F.lit((prior / prior.sum()).tolist()))
+        top_words = _top_words(model, uses, mixes)
+    return sessions.select("stream_id", "channel_id", F.posexplode(mix)).select(
+        "stream_id",
+        "channel_id",
+        F.col("pos").alias("topic_id"),
+        F.round("col", 8).alias("weight"),
+        F.get(F.lit(top_words).cast("array<array<string>>"), "pos").alias("top_words"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chattide.operators.graph import both_ways
 from chattide.operators.joins import lookup, repeated_lookup, stack
-from chattide.workspace import materialize, materialize_with
+from chattide.workspace import materialize, materialize_with, release
 
 # Work stops once it improves modularity, which is at most 1, by less than this.
 _MIN_GAIN = 0.005
@@ -23,9 +23,11 @@ def find_communities(edges: DataFrame) -> DataFrame:
         labels = _move_nodes(links, total)
         if labels is None:
             break
+        former = members, links, labels
         members = materialize(_relabel(members, "community", labels))
         merged = _relabel(_relabel(links, "source", labels), "target", labels)
         links = materialize(merged.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        release(*former)
     return members
 
 
@@ -58,7 +60,10 @@ def _move_nodes(links: DataFrame, total: int) -> DataFrame | None:
             tried.append(labels)
             labels, score = materialize_with(moved, F.sum("old_modularity"))
             scores.append(round(score, 9))
+            # Every step but the last has improved, so the best is one of the last two.
+            release(*tried[:-2])
     best = scores.index(max(scores))
+    release(labels, *(step for step in tried if step is not tried[best]))
     return tried[best] if scores[best] > scores[0] + _MIN_GAIN else None
 
 

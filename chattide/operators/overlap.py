@@ -1,9 +1,8 @@
 """Which channels share chatters, without pairing up all the channels that a bot visits.
 
-Two sets whose common members weigh at least t still have one in common after each has set aside
-its most widespread members, up to a weight of less than t (prefix filtering: Chaudhuri, Ganti and
-Kaushik, 2006). So only the other members propose pairs, and the widespread ones are merely looked
-up for the pairs proposed.
+Two sets with at least t common members still have one in common after each has set aside fewer
+than t of its most widespread ones (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006). So only
+the other members propose pairs, and the widespread ones are merely looked up for those proposed.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,11 +15,6 @@ from chattide.workspace import materialize
 
 PAIR = ["channel_a", "channel_b"]
 
-# The weight of a whole chatter. Weights are whole numbers, so the order of adding cannot matter.
-CHATTER_WEIGHT = 1_000_000
-# The least weight that makes a tie, which bounds a channel's ties by 32 times its audience.
-MIN_TIE_WEIGHT = CHATTER_WEIGHT // 32
-
 # A chatter's channels meet in tiles of about this many on each side, which bounds a task's work.
 _TILE_SIDE = 256
 
@@ -36,15 +30,22 @@ def channel_members(messages: DataFrame) -> DataFrame:
     return with_reach(messages.select("channel_id", "user_id"))
 
 
-def split_widest(members: DataFrame, key: str, count: int) -> tuple[DataFrame, DataFrame]:
-    """Split each set's members into the `count` with the greatest reach, and the rest."""
-    widest = top_per_key(members, [key], [F.desc("reach"), "user_id"], count).drop("place")
-    widest = materialize(widest)
+def split_widest(
+    members: DataFrame, key: str, most: int, count: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split each set's members into those with the greatest reach, and the rest.
+
+    The first are the set's own `count` if that is given, and never more than `most`.
+    """
+    widest = top_per_key(members, [key], [F.desc("reach"), "user_id"], most)
+    if count is not None:
+        widest = widest.where(F.col("place") <= count)
+    widest = materialize(widest.drop("place"))
     return widest, members.join(widest, [key, "user_id"], "left_anti")
 
 
-def proposed_pairs(members: DataFrame, weight: Column | int = 1) -> DataFrame:
-    """The channel pairs that have any of these members in common, and their weighted `count`."""
+def proposed_pairs(members: DataFrame) -> DataFrame:
+    """The channel pairs that have any of these members in common, and their `count`."""
     tiles = F.ceil(F.col("reach") / _TILE_SIDE)
     placed = members.where("reach > 1").select(
         "user_id",
@@ -56,7 +57,7 @@ def proposed_pairs(members: DataFrame, weight: Column | int = 1) -> DataFrame:
     left = placed.toDF("user_id", "reach", "channel_a", "row", "column")
     right = placed.toDF("user_id", "reach", "channel_b", "column", "row").drop("reach")
     met = left.join(right, ["user_id", "row", "column"]).where("channel_a < channel_b")
-    return met.groupBy(*PAIR).agg(F.sum(F.lit(weight)).alias("count"))
+    return met.groupBy(*PAIR).count()
 
 
 def with_both_sides(pairs: DataFrame, channels: DataFrame) -> DataFrame:
@@ -70,18 +71,18 @@ def with_both_sides(pairs: DataFrame, channels: DataFrame) -> DataFrame:
     return pairs
 
 
-def _with_set_aside(members: DataFrame, weight: Column, least: int) -> DataFrame:
-    """Mark as `aside` each channel's most widespread members, as far as they weigh below `least`.
+def _with_set_aside(members: DataFrame, least: int) -> DataFrame:
+    """Mark as `aside` fewer than `least` of each channel's most widespread members.
 
-    Channels that cannot reach that weight drop out. The window sees a row per distinct reach, of
-    which n memberships allow at most sqrt(2n).
+    Channels that cannot share so many drop out. The window sees a row per distinct reach, of which
+    n memberships allow at most sqrt(2n).
     """
     roaming = members.where("reach > 1")
     widest_first = Window.partitionBy("channel_id").orderBy(F.desc("reach"))
     cutoffs = (
         roaming.groupBy("channel_id", "reach")
-        .agg(F.sum(weight).alias("weight"))
-        .withColumn("so_far", F.sum("weight").over(widest_first))
+        .count()
+        .withColumn("so_far", F.sum("count").over(widest_first))
         .where(F.col("so_far") >= least)
         .groupBy("channel_id")
         .agg(F.max("reach").alias("cutoff"))
@@ -90,10 +91,10 @@ def _with_set_aside(members: DataFrame, weight: Column, least: int) -> DataFrame
     return materialize(marked.selectExpr(*members.columns, "reach > cutoff AS aside"))
 
 
-def _weigh_pairs(members: DataFrame, weight: Column, least: int) -> DataFrame:
-    """Exactly the pairs whose common members, each with a `weight` by `reach`, weigh `least`."""
-    members = _with_set_aside(members, weight, least)
-    proposed = materialize(proposed_pairs(members.where("NOT aside"), weight))
+def _count_shared(members: DataFrame, least: int) -> DataFrame:
+    """Exactly the pairs that have at least `least` members in common, and that number."""
+    members = _with_set_aside(members, least)
+    proposed = materialize(proposed_pairs(members.where("NOT aside")))
 
     # Whoever one side has set aside is looked up in the other side, and counts once if both have.
     set_aside = members.where("aside").selectExpr("channel_id AS source", "user_id")
@@ -102,28 +103,17 @@ def _weigh_pairs(members: DataFrame, weight: Column, least: int) -> DataFrame:
     confirmed = (
         lookup(probes, members.withColumnRenamed("channel_id", "target"), ["target", "user_id"])
         .where("NOT aside OR source < target")
-        .select(F.least("source", "target"), F.greatest("source", "target"), weight)
+        .select(F.least("source", "target"), F.greatest("source", "target"), F.lit(1))
         .toDF(*proposed.columns)
     )
-    totals = stack(proposed, confirmed).groupBy(*PAIR).agg(F.sum("count").alias("weight"))
-    return materialize(totals.where(F.col("weight") >= least))
+    totals = stack(proposed, confirmed).groupBy(*PAIR).agg(F.sum("count").alias("shared"))
+    return materialize(totals.where(F.col("shared") >= least))
 
 
 def shared_audiences(members: DataFrame, min_shared: int) -> DataFrame:
     """Exactly the pairs with at least `min_shared` common `channel_members`, and their counts."""
     if min_shared < 2:
         raise ValueError("A single shared chatter, such as a bot, would link every pair.")
-    pairs = _weigh_pairs(members, F.lit(1), min_shared).withColumnRenamed("weight", "shared")
+    pairs = _count_shared(members, min_shared)
     sizes = members.groupBy("channel_id").agg(F.count("*").alias("chatters"))
     return with_both_sides(pairs, sizes).select(*PAIR, "shared", "chatters_a", "chatters_b")
-
-
-def audience_ties(members: DataFrame) -> DataFrame:
-    """The network of channels as `source`, `target` and the `weight` of their common chatters.
-
-    A chatter's weight in a channel is divided among their other channels (Newman, 2001). Someone
-    who writes in just two thus ties them firmly, and a bot that writes everywhere hardly at all,
-    so the network grows only in step with the memberships, however many bots there are.
-    """
-    weight = F.expr(f"{CHATTER_WEIGHT} div (reach - 1)")
-    return _weigh_pairs(members, weight, MIN_TIE_WEIGHT).toDF("source", "target", "weight")

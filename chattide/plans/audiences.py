@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattide.functions.times import MINUTE, period_number, shifted
+from chattide.operators.audience_links import link_audiences
 from chattide.operators.communities import find_communities
-from chattide.operators.graph import both_ways, connected_components
-from chattide.operators.joins import lookup, stack, with_total
+from chattide.operators.graph import connected_components
+from chattide.operators.joins import lookup, stack, tiled_join, with_total
 from chattide.operators.ordered import activity_cells
 from chattide.operators.overlap import (
-    CHATTER_WEIGHT,
     PAIR,
-    audience_ties,
     channel_members,
     proposed_pairs,
     shared_audiences,
@@ -34,6 +33,11 @@ SIMILAR_FROM = 0.17
 _SKETCH_LENGTH = 1000
 # A pair of similarity 0.2 shares none of this many least hashes with a chance of about 0.1%.
 _PROPOSERS = 32
+# Alike channels share a fifth of either audience, so they still meet without this part of it.
+_WIDESPREAD_SHARE = 0.15
+
+# The weight of a whole chatter. Weights are whole numbers, so the order of adding cannot matter.
+_CHATTER_WEIGHT = 1_000_000
 
 
 def audience_overlaps(messages: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
@@ -51,7 +55,8 @@ def similar_audiences(messages: DataFrame) -> DataFrame:
     """Estimated Jaccard indexes of alike channels, from each channel's least user hashes.
 
     A fixed number of users per channel propose its partners, however large its audience. Alike
-    channels have at least four users in common, so each can leave out its three most widespread.
+    channels have at least four users in common, so each can leave out its three most widespread,
+    and more as its audience grows. So bots propose pairs only where they are most of a likeness.
     """
     members = channel_members(messages)
     hashed = members.withColumn("hash", F.xxhash64("user_id"))
@@ -59,9 +64,11 @@ def similar_audiences(messages: DataFrame) -> DataFrame:
     sampled = materialize(
         top_per_key(hashed, ["channel_id"], ["hash", "user_id"], _SKETCH_LENGTH)
         .drop("place")
-        .join(sizes, "channel_id", "left_semi")
+        .join(sizes, "channel_id")
     )
-    _, others = split_widest(sampled, "channel_id", 3)
+    widespread = F.greatest(F.col("count") * _WIDESPREAD_SHARE, F.lit(3))
+    most = int(_SKETCH_LENGTH * _WIDESPREAD_SHARE)
+    _, others = split_widest(sampled.where("reach > 1"), "channel_id", most, widespread)
     proposers = top_per_key(others, ["channel_id"], ["hash", "user_id"], _PROPOSERS)
     candidates = with_both_sides(proposed_pairs(proposers).select(*PAIR), sizes).where(
         F.least("count_a", "count_b") >= SIMILAR_FROM * F.greatest("count_a", "count_b")
@@ -83,21 +90,17 @@ def approx_similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_channels(messages: DataFrame) -> DataFrame:
     """Every channel's group, where sharing a tenth of their joint audience links two channels."""
-    links = materialize(
-        shared_audiences(channel_members(messages), MIN_SHARED)
-        .where("10 * shared >= chatters_a + chatters_b - shared")
-        .selectExpr("channel_a AS source", "channel_b AS target")
-    )
+    links, counts = link_audiences(channel_members(messages), MIN_SHARED, union_parts=10)
     grouped = materialize(
         stack(
             messages.select("channel_id").distinct(),
             connected_components(links).selectExpr("node AS channel_id", "component"),
-            both_ways(links).selectExpr("source AS channel_id", "target"),
+            counts,
         )
         .groupBy("channel_id")
         .agg(
             F.coalesce(F.min("component"), "channel_id").alias("group_id"),
-            F.count("target").alias("links"),
+            F.zeroifnull(F.sum("links")).alias("links"),
         )
     )
     sized = with_total(grouped, ["group_id"], F.lit(1), "group_size")
@@ -110,18 +113,29 @@ def channel_audience_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_scenes(messages: DataFrame) -> DataFrame:
-    """Every channel's community in the network of `audience_ties`.
+    """Every channel's community in the network that shared chatters make.
+
+    A chatter ties each of their channels to each other one with a weight of 1 / their other
+    channels (Newman, 2001). These ties are never listed: chatters are nodes of the network
+    themselves. So all count, however weak, and a bot costs one edge per channel.
 
     `community_id` is the community's least channel id. `link_weight` is the weight of the channel's
     ties in chatters, and `inner_share` the part of it that stays inside the community. A channel
     without ties is a community of its own.
     """
-    links = audience_ties(channel_members(messages))
-    labels = find_communities(links).withColumnRenamed("node", "channel_id")
-    ties = with_both_sides(links.toDF(*PAIR, "weight"), labels).selectExpr(
-        "explode(array(channel_a, channel_b)) AS channel_id",
-        "weight",
-        "if(community_a = community_b, weight, 0) AS inside",
+    roaming = channel_members(messages).where("reach > 1")
+    edges = roaming.selectExpr(
+        "'c' || channel_id AS source",
+        "'u' || user_id AS target",
+        f"ceil({_CHATTER_WEIGHT} / (reach - 1)) AS weight",
+    )
+    labels = find_communities(edges).where("node LIKE 'c%'")
+    labels = labels.selectExpr("substring(node, 2) AS channel_id", "community")
+    placed = materialize(lookup(roaming, labels, ["channel_id"]))
+    ties = with_total(placed, ["user_id", "community"], F.lit(1), "near").selectExpr(
+        "channel_id",
+        f"{_CHATTER_WEIGHT} AS weight",
+        f"{_CHATTER_WEIGHT} * (near - 1) div (reach - 1) AS inside",
     )
     channels = materialize(
         stack(messages.select("channel_id").distinct(), labels, ties)
@@ -130,7 +144,7 @@ def find_scenes(messages: DataFrame) -> DataFrame:
             F.struct(F.isnull(F.min("community")), F.coalesce(F.min("community"), "channel_id"))
             .cast("struct<alone boolean, label string>")
             .alias("scene"),
-            F.zeroifnull(F.sum("weight") / CHATTER_WEIGHT).alias("link_weight"),
+            F.zeroifnull(F.sum("weight") / _CHATTER_WEIGHT).alias("link_weight"),
             (F.sum("inside") / F.sum("weight")).alias("inner_share"),
         )
     )
@@ -168,10 +182,10 @@ def trace_moves(sessions: DataFrame, messages: DataFrame) -> DataFrame:
         in_time = (F.col("last_time") >= F.col("ended_at")) & (
             F.col("first_time") < shifted("ended_at", MOVE_SECONDS)
         )
+        leaving = lookup(leavers.select("stream_id", "user_id", *keys), ended, ["stream_id"])
+        leaving = materialize(leaving.withColumn("cell", F.explode(F.array(cell, cell + 1))))
         return (
-            lookup(leavers, ended, ["stream_id"])
-            .withColumn("cell", F.explode(F.array(cell, cell + 1)))
-            .join(cells, ["user_id", "cell", *keys])
+            tiled_join(leaving, cells, ["user_id", "cell", *keys])
             .where(in_time & (F.col("to_channel_id") != F.col("from_channel_id")))
             .select("stream_id", "to_channel_id", "from_channel_id", "user_id")
         )

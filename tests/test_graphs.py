@@ -6,16 +6,11 @@ from collections import Counter
 
 import pytest
 
+from chattide.operators.audience_links import link_audiences
 from chattide.operators.communities import find_communities
 from chattide.operators.graph import connected_components, follow_to_roots
-from chattide.operators.overlap import (
-    CHATTER_WEIGHT,
-    MIN_TIE_WEIGHT,
-    audience_ties,
-    channel_members,
-    proposed_pairs,
-    shared_audiences,
-)
+from chattide.operators.overlap import channel_members, proposed_pairs, shared_audiences
+from chattide.plans.audiences import find_scenes, group_channels, similar_audiences
 from chattide.sql_text import with_shared
 from tests.compare import sql_rows, values
 
@@ -109,28 +104,56 @@ def test_bots_in_every_channel_propose_no_pairs(spark):
     assert values(pairs.groupBy("shared").count()) == [(3, 50_000)]
 
 
-def test_ties_are_exact_even_where_only_widespread_chatters_make_them(either_spark):
+def test_links_counted_by_class_equal_those_of_all_pairs(spark):
     chance = random.Random(5)
-    reaches = [1, 2, 2, 3, 5, 33, 34, 40, 40, 60, 90, 90, 150]
-    visits = {f"u{n}": chance.sample(range(150), reach) for n, reach in enumerate(reaches)}
-    weights = Counter()
-    for channels in visits.values():
-        for pair in itertools.combinations(sorted(map(str, channels)), 2):
-            weights[pair] += CHATTER_WEIGHT // (len(channels) - 1)
-    rows = [(str(channel), user) for user, channels in visits.items() for channel in channels]
-    odd_rows = [*rows, *rows[:9], ("1", None), ("2", None)]
-    messages = either_spark.createDataFrame(odd_rows, "channel_id string, user_id string")
-    due = [(*pair, weight) for pair, weight in weights.items() if weight >= MIN_TIE_WEIGHT]
-    assert values(audience_ties(channel_members(messages))) == sorted(due)
-
-
-def test_many_bots_in_every_channel_make_no_ties(spark):
-    """Each bot alone would link more than a billion pairs."""
-    messages = spark.range(50_000).selectExpr(
-        "string(id) AS channel_id",
-        "explode(array('bot', 'b2', 'b3', 'b4', 'b5', concat('fan', id div 2))) AS user_id",
-    )
-    assert audience_ties(channel_members(messages)).count() == 25_000
+    bots, people = [f"bot{n}" for n in range(6)], [f"person{n}" for n in range(150)]
+    audiences = {
+        f"{n:03}": {
+            *chance.sample(bots, chance.randrange(6)),
+            *chance.sample(people, chance.choice([0, 3, 3, 8])),
+            *(f"fan{n}-{i}" for i in range(chance.choice([0, 0, 12, 40]))),
+        }
+        for n in range(150)
+    }
+    due = [
+        (a, b)
+        for (a, one), (b, other) in itertools.combinations(audiences.items(), 2)
+        if len(one & other) >= max(3, len(one | other) / 10)
+    ]
+    rows = [(channel, user) for channel, users in audiences.items() for user in users]
+    members = channel_members(spark.createDataFrame(rows, ["channel_id", "user_id"]))
+    edges, counts = link_audiences(members, min_shared=3, union_parts=10, ordinary_reach=6)
+    totals = dict(values(counts.groupBy("channel_id").sum("links")))
+    assert Counter(totals) == Counter(itertools.chain(*due))
+    all_links = spark.createDataFrame(due, ["source", "target"])
+    assert values(connected_components(edges)) == values(connected_components(all_links))
+
+
+def twins_with_five_bots(spark, channels: int, chatters: int):
+    """Each two channels have the same people, and all have the same five bots."""
+    rows = spark.range(channels * chatters).selectExpr(f"id div {chatters} c", f"id % {chatters} n")
+    return rows.selectExpr("string(c) AS channel_id", "n || '-' || if(n < 5, 0, c div 2) user_id")
+
+
+@pytest.mark.parametrize("chatters, group_size", [(40, 2), (12, 20_000)])
+def test_groups_need_no_list_of_the_pairs_that_bots_touch(spark, chatters, group_size):
+    """With 12 chatters the bots do link all 200 million pairs."""
+    groups = group_channels(twins_with_five_bots(spark, 20_000, chatters))
+    found = values(groups.groupBy("group_size", "links").count())
+    assert found == [(group_size, group_size - 1, 20_000)]
+
+
+def test_many_bots_propose_no_similar_channels(spark):
+    similar = similar_audiences(twins_with_five_bots(spark, 20_000, 40))
+    assert values(similar.groupBy("similarity").count()) == [(1, 10_000)]
+
+
+def test_many_bots_in_every_channel_merge_no_communities(spark):
+    """Each bot alone would link 200 million pairs."""
+    scenes = find_scenes(twins_with_five_bots(spark, 20_000, 6))
+    twins = scenes.selectExpr("bigint(channel_id) div 2", "community_id", "link_weight").distinct()
+    assert values(twins.groupBy("link_weight").count()) == [(6, 10_000)]
+    assert scenes.where("community_size > 2").count() < 100
 
 
 def test_tiles_pair_a_widespread_chatters_channels_exactly_once(spark):

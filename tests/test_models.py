@@ -18,13 +18,14 @@ from chattide.functions.times import utc_instant
 from chattide.models.bots import count_without_bots, score_accounts
 from chattide.models.forecast import forecast_minutes
 from chattide.models.linear import DEFAULT_SPLIT
-from chattide.models.recommendations import channel_recommendations
+from chattide.models.recommendations import channel_recommendations, recommend_channels
 from chattide.models.returns import predict_returns
 from chattide.models.shapes import cluster_shapes, session_shapes
 from chattide.models.themes import theme_mixes
 from chattide.sources.tables import read_messages, read_sessions, read_table
 from tests.compare import assert_same_table, run_sql, sql_rows, values
-from tests.made_up import as_frame, message, session
+from tests.made_up import as_frame, message, rate, session
+from tests.odd_tables import BOT, DAY
 
 SPLIT = f"TIMESTAMPTZ '{DEFAULT_SPLIT}+00'"
 AUDIENCES = f"""SELECT user_id, list(DISTINCT channel_id) FILTER (event_time < {SPLIT}) AS before,
@@ -94,6 +95,42 @@ def test_return_prediction_ignores_later_messages(spark, sample_dir):
     assert_same_table(whole, cut)
 
 
+def test_ten_examples_are_enough_to_learn_from(spark):
+    # Chat that always dies at once, and chatters who return only if they wrote just once.
+    quiet = [rate(-DAY + 3600 * n, 10) for n in (-9, -8, -7, -6, -5, -4, -3, -2, -1, 20)]
+    rates = as_frame(spark, schemas.MINUTE_RATES, [*quiet, rate(-DAY - 3540, 1)])
+    ((forecast,),) = values(forecast_minutes(rates, DEFAULT_SPLIT), "predicted_count")
+    assert forecast < 1
+
+    days = {f"brief{n}": [-2, -1] for n in range(5)} | {f"wordy{n}": [-2] * 9 for n in range(5)}
+    days |= {"new brief": [-1], "new wordy": [-1] * 9}
+    chat = [message("e", day * DAY, user_id=user) for user, own in days.items() for day in own]
+    predicted = predict_returns(as_frame(spark, schemas.MESSAGES, chat), DEFAULT_SPLIT, 1)
+    chances = dict(values(predicted, "user_id", "probability"))
+    assert chances["new brief"] > 0.5 > chances["new wordy"]
+
+
+def test_recommendations_equal_scoring_every_channel(spark):
+    chance = random.Random(4)
+    visits = {f"u{n}": chance.sample(range(10, 130), chance.randint(1, 4)) for n in range(150)}
+    visits |= {f"fan{n}": [10, 11 + n] for n in range(110)} | {"bot": list(range(12, 130))}
+    visits = {user: [str(channel) for channel in own] for user, own in visits.items()}
+    sizes = Counter(itertools.chain(*visits.values()))
+    ties = Counter(frozenset([own[0], other]) for own in visits.values() for other in own[1:])
+
+    def best(own: list[str]) -> list[str]:
+        def score(channel: str) -> float:
+            affinity = ties[frozenset([own[0], channel])] / (sizes[own[0]] + 10)
+            return affinity + sizes[channel] / sizes.total()
+
+        return sorted(sizes.keys() - own, key=lambda channel: (-score(channel), channel))[:5]
+
+    rows = [(user, channel) for user, own in visits.items() for channel in (own[0], *own)]
+    found = recommend_channels(spark.createDataFrame(rows, ["user_id", "channel_id"]), 5)
+    due = [(user, *offer) for user, own in visits.items() for offer in enumerate(best(own), 1)]
+    assert values(found, "user_id", "place", "channel_id") == sorted(due)
+
+
 def test_recommendations_fill_every_place_with_a_new_channel(results):
     known = {user: set(before) for user, before, _ in sql_rows(results.data_dir, AUDIENCES)}
     channels = set().union(*known.values())
@@ -161,6 +198,18 @@ def test_each_sessions_themes_add_up_to_one(results):
     for row in results.rows("session_chat_topics"):
         totals[row["stream_id"]] += row["weight"]
     assert all(total == pytest.approx(1) for total in totals.values())
+    sessions = sql_rows(results.data_dir, "SELECT stream_id FROM stream_sessions")
+    assert totals.keys() == {stream_id for (stream_id,) in sessions}
+
+
+def test_the_rarest_of_many_words_still_moves_its_session(spark):
+    common = " ".join(f"w{number}" for number in range(12_000))
+    texts = {"1": common, "2": common, "rare": "zzz", "wordless": "!!!"}
+    sessions = [session(stream_id, 0) for stream_id in (*texts, "silent")]
+    chat = [message(key, 0, stream_id=key, text_message=text) for key, text in texts.items()]
+    inputs = as_frame(spark, schemas.SESSIONS, sessions), as_frame(spark, schemas.MESSAGES, chat)
+    first = dict(values(theme_mixes(*inputs, 2).where("topic_id = 0"), "stream_id", "weight"))
+    assert first["wordless"] == first["silent"] != first["rare"]
 
 
 def test_themes_recover_planted_vocabularies(spark):
@@ -218,6 +267,11 @@ def test_bots_stand_out_from_people(either_spark):
     assert values(totals) == [(len(rows) - 240, 240)]
 
 
+@pytest.mark.parametrize("results", ["sample"], indirect=True)
+def test_the_known_bot_is_flagged(results):
+    assert [row["user_id"] for row in results.rows("bot_account_scores") if row["is_bot"]] == [BOT]
+
+
 def test_rates_without_bots_add_up_to_the_log(results):
     flagged = {row["user_id"] for row in results.rows("bot_account_scores") if row["is_bot"]}
     statement = "FROM chat_messages SELECT channel_id, date_trunc('minute', event_time), user_id"
