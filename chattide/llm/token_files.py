@@ -28,6 +28,8 @@ _SEGMENT = "offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array
     ", ".join(f"{name} binary" for name in Packed._fields)
 )
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+# A reader holds several copies of a row group at once.
+_WRITER_OPTIONS = {**LARGE_VALUE_OPTIONS, "parquet.block.size": str(2**23)}
 _INPUT_BYTES_PER_PART = 2**27
 # Spark's guess at the size of a join can be astronomical; its number of tasks is not.
 _MOST_PARTS_PER_TASK = 4
@@ -67,7 +69,7 @@ def write_token_files(
     ordered = texts.repartitionByRange(parts or _default_parts(documents), *order)
     segments = ordered.sortWithinPartitions(*order).mapInArrow(encode_part, _SEGMENT)
     writer = segments.withColumn("part", F.spark_partition_id()).write
-    writer.options(**LARGE_VALUE_OPTIONS).parquet(f"{folder}/segments")
+    writer.options(**_WRITER_OPTIONS).parquet(f"{folder}/segments")
 
     written = _read_segments(documents.sparkSession, folder)
     sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("size"))
