@@ -42,10 +42,12 @@ def encode(values: np.ndarray, percentile: float = 90) -> Packed:
     widths = np.frexp(np.sort(distances, axis=1)[:, rank])[1].astype(np.uint32)
 
     planes = np.empty((len(blocks), widths.max(), _PLANE_BYTES), np.uint8)
+    octets = [(distances >> low).astype(np.uint8) for low in range(0, widths.max(), 8)]
     for bit in range(widths.max()):
-        planes[:, bit] = np.packbits(distances & (1 << bit) != 0, axis=1, bitorder="little")
+        plane = np.packbits(octets[bit // 8] & 1 << bit % 8, bitorder="little")
+        planes[:, bit] = plane.reshape(-1, _PLANE_BYTES)
     highs = distances >> widths[:, None]
-    outliers = np.flatnonzero(highs)
+    outliers = np.flatnonzero(highs > 0)
     high_type = np.min_scalar_type(highs.max()).newbyteorder("<")
     return Packed(
         minima.astype(_WORD).tobytes(),
@@ -67,10 +69,10 @@ def decode(packed: Packed, start: int, stop: int) -> np.ndarray:
     planes = np.zeros((len(widths), widest, _PLANE_BYTES), np.uint8)
     planes[np.arange(widest) < widths[:, None]] = stored.reshape(-1, _PLANE_BYTES)
 
-    values = np.zeros((len(widths), BLOCK), np.uint32)
-    for bit in reversed(range(widest)):
-        values <<= 1
-        values |= np.unpackbits(planes[:, bit], axis=1, bitorder="little")
+    octets = np.zeros((4, len(widths) * BLOCK), np.uint8)
+    for bit in range(widest):
+        octets[bit // 8] += np.unpackbits(planes[:, bit], bitorder="little") * (1 << bit % 8)
+    values = np.stack(octets, axis=1).view(_WORD).reshape(-1, BLOCK)
     if packed.exception_places:
         starts = np.frombuffer(packed.exception_starts, _WORD)[first : end + 1]
         owners = np.repeat(np.arange(len(widths)), np.diff(starts))

@@ -1,30 +1,32 @@
 """Turning batches of texts into token ids with a file of the `tokenizers` library."""
 
 import json
+import re
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from chattide.llm.batches import bounds_of, split_words
+from chattide.llm.batches import bounds_of
 
 # Normalizers that change nothing across white space, and a rule that only squeezes it.
 _LOCAL_NORMALIZERS = [
     *({"type": kind} for kind in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-# Pre-tokenizers that cut at all white space and drop it.
-_WORD_SPLITTERS = [
-    *({"type": kind} for kind in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
+# The usual pre-tokenizer of vocabularies with word ends. It drops all white space.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTER = [
+    {"type": "Split", "pattern": {"Regex": _PIECE}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# Below this, in Latin, Greek and Cyrillic, all versions of Unicode in use agree on the letters.
+_FIRST_UNSETTLED = "Ԁ"
 _MEMO_BYTES = 2**26
 _TEXTS_PER_CALL = 256
 
@@ -40,18 +42,23 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = treats_words_alone(json.loads(definition))
+        by_word = _treats_words_alone(json.loads(definition))
+        self._encode_words = _word_encoder(self._tokenizer) if by_word else None
         self._words = pa.array([], pa.string())
-        self._word_ids = self._encode_each(self._words)
+        self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the texts' bounds among them."""
-        if not self._by_word:
-            ids = self._encode_each(texts)
+        if self._encode_words is None:
+            ids = _encode_in_chunks(texts, self._encode_texts)
             return ids.flatten().to_numpy(), ids.offsets.to_numpy()
-        words, bounds = split_words(texts)
-        ids = self._recall(words)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[bounds]
+        words = pc.ascii_split_whitespace(texts)
+        ids = self._recall(words.flatten())
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
+
+    def _encode_texts(self, texts: list[str]) -> list[list[int]]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encoded]
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > _MEMO_BYTES:
@@ -64,29 +71,49 @@ class TextEncoder:
         places[known[known >= 0]] = np.flatnonzero(known >= 0)
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
+        new_ids = _encode_in_chunks(new, self._encode_words)
         self._words = pa.concat_arrays([self._words, new.cast(pa.string())])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new)])
-        return self._word_ids.take(places[coded.indices.to_numpy()])
+        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        return self._word_ids.take(places).take(coded.indices)
+
+
+def _encode_in_chunks(texts: pa.Array, encode: Callable) -> pa.ListArray:
+    lengths, parts = [], [np.empty(0, np.uint32)]
+    for first in range(0, len(texts), _TEXTS_PER_CALL):
+        ids = encode(texts.slice(first, _TEXTS_PER_CALL).to_pylist())
+        lengths.extend(map(len, ids))
+        parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+    return pa.ListArray.from_arrays(bounds_of(lengths), np.concatenate(parts))
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """Hand the pieces of plain words straight to the tokenizer's model.
+
+    Its full path spends most of its time on character offsets, which are of no use here.
+    """
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    normalize_ascii = str.lower if normalize("A") == "a" else str
+    as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    spelled = {code: as_bytes(chr(code))[0][0] for code in range(ord(_FIRST_UNSETTLED))}
+    added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    unusual = re.compile("|".join([f"[^!-~¡-{chr(max(spelled))}]", *added])).search
+    pieces_of, tokenize = regex.compile(_PIECE).findall, tokenizer.model.tokenize
+
+    def encode(word: str) -> list[int]:
+        normal = normalize_ascii(word) if word.isascii() else normalize(word)
+        if unusual(word) or (normal != word and unusual(normal)):
+            return tokenizer.encode(word, add_special_tokens=False).ids
+        pieces = [normal] if normal.isalpha() else pieces_of(normal)
+        return [token.id for piece in pieces for token in tokenize(piece.translate(spelled))]
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        lengths, parts = [], [np.empty(0, np.uint32)]
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            chosen = texts[first : first + _TEXTS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(chosen, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encoded]
-            lengths.extend(map(len, ids))
-            parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-        return pa.ListArray.from_arrays(bounds_of(lengths), np.concatenate(parts))
+    return lambda words: list(map(encode, words))
 
 
-def treats_words_alone(definition: dict) -> bool:
+def _treats_words_alone(definition: dict) -> bool:
     """Whether a text's ids are sure to be those of its words, one after the other."""
-    normalizers = _steps(definition["normalizer"], "normalizers")
-    splitter, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [None]
     return (
-        all(step in _LOCAL_NORMALIZERS for step in normalizers)
-        and splitter in _WORD_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
+        all(step in _LOCAL_NORMALIZERS for step in _steps(definition["normalizer"], "normalizers"))
+        and _steps(definition["pre_tokenizer"], "pretokenizers") == _WORD_SPLITTER
         and not any(c.isspace() for added in definition["added_tokens"] for c in added["content"])
         and not definition["model"].get("dropout")
     )
