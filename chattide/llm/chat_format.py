@@ -104,10 +104,10 @@ def format_conversations(
     part = F.expr(f"turn DIV {turns_per_part}") if turns_per_part else F.lit(0).cast("long")
     sources = turns.select("conv_id", part.alias("part"), "turn", _turn(role, text).alias("source"))
     rows = sources.withColumn("written", _first_faithful(F.col("source"), template))
-    in_order = F.struct(F.isnull("turn"), "turn", "source", "written")
-    gathered = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(in_order)).alias("t"))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "source", "written")))
+    gathered = rows.groupBy("conv_id", "part").agg(in_order.alias("rows"))
 
-    pieces = F.transform("t.written", lambda turn: template.render(turn.role, turn.text))
+    pieces = F.transform("rows.written", lambda turn: template.render(turn.role, turn.text))
 
     def text_span(row: Column, turn_start: Column) -> Column:
         start = turn_start + F.length(template.header(row.written.role))
@@ -119,9 +119,9 @@ def format_conversations(
         "conv_id",
         "part",
         "formatted",
-        F.array_compact(F.zip_with("t", turn_starts, text_span)).alias("loss_spans"),
-        F.size(F.filter("t", lambda row: row.written != row.source)).alias("n_escaped"),
-        (template.parse(F.col("formatted")) == F.col("t.source")).alias("round_trip"),
+        F.array_compact(F.zip_with("rows", turn_starts, text_span)).alias("loss_spans"),
+        F.size(F.filter("rows", lambda row: row.written != row.source)).alias("n_escaped"),
+        (template.parse(F.col("formatted")) == F.col("rows.source")).alias("round_trip"),
     )
 
 

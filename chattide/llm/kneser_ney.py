@@ -84,13 +84,9 @@ def _suffix(size: int) -> Column:
 
 def _continuations(longest: DataFrame, order: int) -> DataFrame:
     """For each shorter gram, the number of different bytes that it was seen to follow."""
-    steps = [
-        F.struct(
-            F.lit(size).alias("size"), _suffix(size).alias("gram"), _suffix(size + 1).alias("longer")
-        )
-        for size in range(1, order)
-    ]
-    return longest.select(F.inline(F.array(*steps))).distinct().groupBy("size", "gram").count()
+    steps = [F.struct(F.lit(size), _suffix(size), _suffix(size + 1)) for size in range(1, order)]
+    extended = longest.select(F.inline(F.array(*steps))).toDF("size", "gram", "longer")
+    return extended.distinct().groupBy("size", "gram").count()
 
 
 def _discount(counts: DataFrame, order: int) -> Column:
@@ -100,8 +96,10 @@ def _discount(counts: DataFrame, order: int) -> Column:
 
     def estimate(size: int, times: int) -> float:
         once, twice, these, more = (seen.get((size, n), 0) for n in (1, 2, times, times + 1))
-        found = times - (times + 1) * once / (once + 2 * twice) * more / these if once * these else 0
         # The estimate is undefined or useless where one of the counts of counts is missing.
+        if not once or not these:
+            return times / 2
+        found = times - (times + 1) * once / (once + 2 * twice) * more / these
         return found if 0 < found < times else times / 2
 
     table = [[estimate(size, times) for times in (1, 2, 3)] for size in range(1, order + 1)]

@@ -70,7 +70,7 @@ def mix_sources(
     planned = lookup(sized, plan, ["stratum"]).withColumn("chance", chance)
     cuts = materialize(_best_cuts(planned, plan, draws, seed))
     extra = F.when(F.col("chance") == 1, True).otherwise(_rank(seed) <= F.col("cut"))
-    copies = F.when(F.col("size") > 0, F.col("whole") + F.zeroifnull(extra.cast("int"))).otherwise(0)
+    copies = (F.col("whole") + F.zeroifnull(extra.cast("int"))) * (F.col("size") > 0).cast("int")
     return lookup(planned, cuts, ["stratum"]).select(
         "doc_id",
         "size",
@@ -82,13 +82,13 @@ def mix_sources(
     )
 
 
-def _fill_level(total: Column, cap: Column, weight: Column, by_cap_per_weight: WindowSpec) -> Column:
-    """The level if just the rows before this one are capped.
+def _fill_level(total: Column, cap: Column, weight: Column, order: WindowSpec) -> Column:
+    """The level if just the rows before this one, in `order` of cap per weight, are capped.
 
     The greatest of these is the level x at which the sum of min(cap, x * weight) is `total`.
     """
-    before = by_cap_per_weight.rowsBetween(Window.unboundedPreceding, -1)
-    every = by_cap_per_weight.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     uncapped = F.sum(weight).over(every) - F.zeroifnull(F.sum(weight).over(before))
     return F.try_divide(total - F.zeroifnull(F.sum(cap).over(before)), uncapped)
 

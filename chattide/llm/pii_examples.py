@@ -26,7 +26,7 @@ _ALWAYS = {
     ),
     "ip": ("1##.##.#.1##", "2001:%%%%:%%%:%%%%:%:%%%%:%%%:%%%%", "fe80::%%%%:%%%:%%%%"),
     "phone": ("+1 (###) ###-####", "+## ## #### ####", "+###########"),
-    "iban": ("DE####################", "FR## #### #### #### #### #### ###", "GB## BANK #### #### ##"),
+    "iban": ("DE" + "#" * 20, "FR## #### #### #### #### #### ###", "GB## BANK #### #### ##"),
 }
 # Personal unless announced as something harmless.
 _USUALLY = {
@@ -47,7 +47,7 @@ _NEVER = (
     *("3##.#.4##.##", "1#.0.1####.###", "978-#-###-#####-#", "# # ## # ## # # ##"),
     *("@" * 20, "@" * 27, "@@@@@@-@@@@-@@@@@@@-@@@", "@@@/@@@@@@/@@@@@_@@@@@"),
 )
-_OPENINGS = ("", "The ", "It was ", "See also ", "Please note our ", "Hier ist die ", "y el ", "1. ")
+_OPENINGS = ("", "The ", "It was ", "See also ", "Note our ", "Hier ist die ", "y el ", "1. ")
 _JOINTS = (" ", " ", ": ", " is ", ' = "', "=", " number ", " no. ", "\n")
 _ENDINGS = ("", ".", ", thanks", " and so on", '" was set', "\nNext", " bis morgen", " 20 times")
 
