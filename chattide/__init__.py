@@ -1,3 +1,3 @@
 """Ingestion and analytics for the chat of a live-broadcast platform, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,4 +1,4 @@
-"""A score for how automated an account looks. There are no labels, so it rests on three signs."""
+"""A score for how automated an account looks. It needs no labels, and rests on three signs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -17,6 +17,7 @@ from chattide import schemas
 from chattide.functions.times import utc_instant
 from chattide.models.bots import count_without_bots, score_accounts
 from chattide.models.forecast import forecast_minutes
+from chattide.models.learned_bots import learned_bot_scores
 from chattide.models.linear import DEFAULT_SPLIT
 from chattide.models.recommendations import channel_recommendations, recommend_channels
 from chattide.models.returns import predict_returns
@@ -272,6 +273,16 @@ def test_the_known_bot_is_flagged(results):
     assert [row["user_id"] for row in results.rows("bot_account_scores") if row["is_bot"]] == [BOT]
 
 
+def test_learned_scores_predict_the_labels_given_later(spark, large_sample_dir):
+    later = f"""SELECT user_id, last(is_bot ORDER BY labelled_at) AS judged FROM chatter_labels
+        GROUP BY user_id HAVING min(labelled_at) >= {SPLIT}"""
+    scores = learned_bot_scores(spark, large_sample_dir).toPandas()
+    rows = scores.merge(run_sql(large_sample_dir, later).to_pandas())
+    assert rows["labelled_bot"].isna().all()
+    assert area_under_roc(rows["bot_probability"], rows["judged"]) > 0.85
+    assert (rows["is_bot"] != rows["judged"]).mean() < 0.7 * rows["judged"].mean()
+
+
 def test_rates_without_bots_add_up_to_the_log(results):
     flagged = {row["user_id"] for row in results.rows("bot_account_scores") if row["is_bot"]}
     statement = "FROM chat_messages SELECT channel_id, date_trunc('minute', event_time), user_id"
