@@ -1,7 +1,7 @@
 """From raw documents to token files: filter, de-duplicate, decontaminate, mix and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the labels and the
-benchmark. All but the last return the columns of `documents` and drop any others. Empty tables stay
+benchmark. All but the last return the columns of `docs`, further ones included. Empty tables stay
 empty. A stage decides on whole rows, so rows whose id is null or shared are each judged on their
 own, and identical rows alike.
 """
@@ -36,8 +36,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     rows = groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("first"))
     surplus = materialize(rows.count().where("NOT first OR count > 1"))
     # A first row that is repeated goes with its repeats, and comes back once.
-    repeated = _join_rows(docs, surplus.where("first"), "left_semi").distinct()
-    return _without(docs, surplus).unionByName(repeated)
+    repeated = _join_rows(docs, surplus.where("first"), "left_semi").dropDuplicates(["row"])
+    return _without(docs, surplus).union(repeated.select("document.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     mix = mix_sources(_by_row(docs), cyclic_weights(docs, SOURCE_WEIGHTS))
     taken = _join_rows(docs, mix.where("copies > 0").select("doc_id", "copies").distinct(), "inner")
     each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return taken.withColumn("copy", each_copy).select(*DOCUMENT_COLUMNS)
+    return taken.withColumn("copy", each_copy).select("document.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,9 +87,11 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 
 def _join_rows(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    keyed = docs.select(*DOCUMENT_COLUMNS, _row_key().alias("row"))
-    return keyed.join(decisions.withColumnRenamed("doc_id", "row"), "row", how).drop("row")
+    """Join decisions to each `document`, whose columns are wrapped up so that no name can clash."""
+    keyed = docs.select(F.struct("*").alias("document"), _row_key().alias("row"))
+    return keyed.join(decisions.withColumnRenamed("doc_id", "row"), "row", how)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return _join_rows(docs, materialize(rejected.select("doc_id").distinct()), "left_anti")
+    rows = materialize(rejected.select("doc_id").distinct())
+    return _join_rows(docs, rows, "left_anti").select("document.*")
