@@ -6,7 +6,7 @@ from collections import Counter
 from chattide.llm.tables import DOCUMENT_COLUMNS
 from chattide.workspace import materialize
 from corpus_pipeline import STAGES, run
-from tests.llm.corpus import prose, rows_of, table, write_corpus
+from tests.llm.corpus import CLASHING, prose, rows_of, table, write_corpus
 
 
 def test_planted_faults_go_stage_by_stage(spark, tmp_path):
@@ -32,7 +32,7 @@ def test_planted_faults_go_stage_by_stage(spark, tmp_path):
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir))
         kept[name] = rows_of(docs)
-        assert tuple(docs.columns) == DOCUMENT_COLUMNS or name == "tokens"
+        assert docs.columns == [*DOCUMENT_COLUMNS, *CLASHING] or name == "tokens"
 
     def contents(rows: list[dict]) -> Counter:
         return Counter((row["doc_id"], row["text"], row["source"]) for row in rows)
