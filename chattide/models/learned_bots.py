@@ -31,10 +31,10 @@ def classify_accounts(messages: DataFrame, labels: DataFrame) -> DataFrame:
     A logistic regression learns from every labelled chatter who has written. Of a chatter's labels
     the newest counts. Without labels of both kinds, the unlearned `bot_score` stands in.
     """
-    verdicts = last_per_key(labels, ["user_id"], ["labelled_at", "label_id"])
+    newest = last_per_key(labels, ["user_id"], ["labelled_at", "label_id"])
     accounts = materialize(
         score_accounts(messages).join(
-            verdicts.selectExpr("user_id", "is_bot AS labelled_bot"), "user_id", "left"
+            newest.selectExpr("user_id", "is_bot AS labelled_bot"), "user_id", "left"
         )
     ).withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
     examples = accounts.selectExpr(*_FEATURES, "double(labelled_bot) AS label").dropna()

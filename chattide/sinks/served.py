@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattide import schemas
-from chattide.files import exists, list_names, replace
+from chattide.files import absolute_path, exists, list_names, replace
 from chattide.functions.times import HOUR, period_number
 from chattide.operators.joins import stack
 from chattide.operators.merge import STORED, current_rates, current_sessions
@@ -30,6 +30,8 @@ class ServedStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed_dir: str | None = None):
+        if seed_dir and absolute_path(spark, seed_dir) == absolute_path(spark, folder):
+            raise ValueError(f"{folder} holds the input. Serve the tables from another folder.")
         self._spark = spark
         self._folder = folder
         self._seeds = ParquetStore(spark, folder, seed_dir)

@@ -25,7 +25,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
     """
     # The file source wants a folder or a pattern, and a pattern also matches a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schemas.SCHEMAS[name]).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(schemas.SCHEMAS[name]).options(**options)
+    return reader.parquet(pattern, recursiveFileLookup=True)
 
 
 def read_payloads(spark: SparkSession, data_dir: str, name: str, stream: bool = False) -> DataFrame:

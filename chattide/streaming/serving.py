@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chattide import schemas
 from chattide.functions.times import MINUTE, period_number, period_start, shifted
 from chattide.operators.joins import stack
+from chattide.operators.ordered import time_range
 from chattide.operators.rates import GRAINS, PER_FIVE_SECONDS, Grain
 from chattide.sinks.served import ServedStore
 from chattide.sinks.tables import Table
@@ -24,19 +25,33 @@ _REPORT_SCHEMA = (
 )
 
 
-def describe_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The size and newest time of the log and both rate tables, read as any other tool would."""
+def describe_tables(spark: SparkSession, folder: str, earlier: DataFrame) -> DataFrame:
+    """The size and newest time of the log and both rate tables, read as any other tool would.
 
-    def described(name: str, messages: str, time: str) -> DataFrame:
-        return read_table(spark, folder, name).agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("table_rows"),
-            F.zeroifnull(F.sum(F.expr(messages))).alias("messages"),
-            F.max(time).alias("newest_time"),
+    The log is counted from its files' footers, and as it only grows, only files with messages
+    newer than the `earlier` descriptions show are opened for their times.
+    """
+    log = read_table(spark, folder, schemas.MESSAGES).withColumn("name", F.lit(schemas.MESSAGES))
+    _, known = time_range(earlier.where(F.col("table_name") == schemas.MESSAGES), "newest_time")
+    newest = log.where(known.isNull() | (F.col("event_time") >= known))
+    names = [schemas.MESSAGES, *(grain.table for grain in GRAINS)]
+    rates = (
+        read_table(spark, folder, name).selectExpr(
+            f"'{name}' AS name", "message_count", "start_window AS time"
         )
-
-    rates = (described(grain.table, "message_count", "start_window") for grain in GRAINS)
-    return stack(described(schemas.MESSAGES, "1", "event_time"), *rates)
+        for name in names[1:]
+    )
+    rows = stack(
+        spark.range(1).select(F.explode(F.lit(names)).alias("name")),
+        log.selectExpr("name", "1 AS message_count"),
+        newest.selectExpr("name", "event_time AS time"),
+        *rates,
+    )
+    return rows.groupBy(F.col("name").alias("table_name")).agg(
+        F.count("message_count").alias("table_rows"),
+        F.zeroifnull(F.sum("message_count")).alias("messages"),
+        F.max("time").alias("newest_time"),
+    )
 
 
 def count_late_records(events: DataFrame, step_seconds: int) -> DataFrame:
@@ -88,7 +103,7 @@ def live_table_serving(
                     query.processAllAvailable()
             else:
                 group.wait()
-            report = describe_tables(spark, folder)
+            report = describe_tables(spark, folder, reports.read())
             reports.write(report.withColumn("step", F.lit(step).cast("long")))
     late = count_late_records(parse_events(records, details=()), step_seconds)
     return (

@@ -20,6 +20,7 @@ from chattide.sources.tables import read_messages, stream_polls, stream_topic
 from chattide.streaming.application import Application, application_end_to_end
 from chattide.streaming.collector import collector_publish, malformed_frames_table
 from chattide.streaming.consumer import (
+    message_log_ingest,
     minute_counts_console,
     rejected_records_table,
     start_consumer,
@@ -279,6 +280,16 @@ def test_served_tables_survive_a_crash_in_the_middle_of_a_swap(
     assert not Path(output_dir, "_replaced").exists()
 
 
+def test_served_tables_are_a_data_folder_but_never_their_own_input(spark, data_dir, output_dir):
+    land(data_dir, schemas.MESSAGES, [message("old", 0)])
+    with pytest.raises(ValueError, match="holds the input"):
+        served.ServedStore(spark, data_dir, seed_dir=f"{data_dir}/")
+    served.ServedStore(spark, output_dir, seed_dir=data_dir)
+    land(output_dir, schemas.TOPIC, [record(0, "old", 1), record(1, "new", 2)])
+    log = message_log_ingest(spark, output_dir)
+    assert values(log, "event_id", "event_time") == [("new", 2), ("old", 0)]
+
+
 @pytest.mark.parametrize("empty_batches", ["true", "false"])
 def test_the_change_log_resumes_without_repeating_a_step(
     spark, data_dir, output_dir, empty_batches
