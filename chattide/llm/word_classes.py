@@ -40,7 +40,7 @@ def cluster_slots(
     pairs: DataFrame, slots: int, classes: int, sweeps: int, min_count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each slot's class, and how often each class follows each other, from the counted `pairs`."""
-    neighbours = materialize(_neighbour_lists(pairs, _TURNS * shuffle_partitions(pairs)))
+    neighbours = materialize(_neighbour_lists(pairs, shuffle_partitions(pairs)))
     context = pairs.sparkSession.sparkContext
     class_of = _first_classes(neighbours, slots, classes, min_count)
     for step in range(sweeps * _TURNS + 1):
@@ -55,7 +55,7 @@ def cluster_slots(
 
 
 def _neighbour_lists(pairs: DataFrame, shards: int) -> DataFrame:
-    """One run per shard, keyed by slot, side (1 for the left) and neighbour.
+    """One run per shard and turn, keyed by slot, side (1 for the left) and neighbour.
 
     Pairs are summed first, under a hash of both slots. So even the most frequent word then brings
     no more than two entries per slot to its shard.
@@ -67,11 +67,11 @@ def _neighbour_lists(pairs: DataFrame, shards: int) -> DataFrame:
         left, right = np.divmod(keys, 1 << SLOT_BITS)
         keys = np.concatenate([2 * left << SLOT_BITS | right, 2 * right + 1 << SLOT_BITS | left])
         owners = np.concatenate([left, right])
-        return pa.table(_to_runs(keys, np.tile(counts, 2), owners % shards), types)
+        return pa.table(_to_runs(keys, np.tile(counts, 2), owners // _TURNS % shards), types)
 
     def merge(runs: pa.Table) -> pa.Table:
         keys, counts = _sum_runs(runs)
-        return pa.table(_to_runs(keys, counts, np.full(len(keys), runs["shard"][0].as_py())), types)
+        return pa.table(_to_runs(keys, counts, (keys >> SLOT_BITS + 1) % (_TURNS * shards)), types)
 
     listed = pairs.groupBy("shard").applyInArrow(list_both_ways, RUNS)
     return listed.groupBy("shard").applyInArrow(merge, RUNS)
