@@ -2,8 +2,8 @@
 
 Words are numbered slots. The counts of all pairs of neighbouring slots are stored once, sharded by
 slot. In each step, a part of the shards moves each of its slots to the class that most raises the
-likelihood of a class bigram model, as in Uszkoreit and Brants (2008). Only the table of classes, of
-one byte per slot, and the class-to-class counts ever leave the executors.
+likelihood of a class bigram model, as in Uszkoreit and Brants (2008). No more than one move per slot
+and the class-to-class counts ever leave the executors, which get back one byte per slot.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattide.llm.batches import Columns, arrow_schema, bounds_of, run_starts, shuffle_partitions
-from chattide.workspace import materialize
+from chattide.workspace import materialize, release
 
 # Slot 0 and class 0 belong to the end of a text, which also stands before its first word.
 BOUNDARY = 0
@@ -51,6 +51,7 @@ def cluster_slots(
             moves = _admitted(_find_moves(movers, shared, transitions), transitions.sum(axis=1))
             class_of[moves["slot"].to_numpy()] = moves["best"].to_numpy()
         shared.destroy()
+    release(neighbours)
     return class_of, transitions
 
 
