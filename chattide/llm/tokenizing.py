@@ -8,25 +8,30 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from chattide.llm.batches import bounds_of
 
-# Normalizers that change nothing across white space, and a rule that only squeezes it.
-_LOCAL_NORMALIZERS = [
-    *({"type": kind} for kind in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
+# The usual rules of vocabularies with word ends. They drop all white space, and look across none.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
 ]
-# The usual pre-tokenizer of vocabularies with word ends. It drops all white space.
-_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITTER = [
+_WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _PIECE}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Below this, in Latin, Greek and Cyrillic, all versions of Unicode in use agree on the letters.
-_FIRST_UNSETTLED = "Ԁ"
+# Latin and Cyrillic without combining marks. NFC leaves these alone, and all versions of Unicode
+# agree on their cases and classes.
+_PLAIN = "!-~¡-ɏЀ-ѿ"
+_LOWER_PLAIN = re.sub(f"[^{_PLAIN}]", "", "".join(map(chr, range(0x500)))).lower()
+_LETTERS, _NUMBERS = ("".join(filter(test, _LOWER_PLAIN)) for test in (str.isalpha, str.isnumeric))
+_PLAIN_PIECE = _PIECE.replace(r"\p{L}", _LETTERS).replace(r"\p{N}", _NUMBERS)
+# Byte-level vocabularies spell the bytes that are no visible Latin-1 with the characters after it.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [0x100 + _INVISIBLE.index(b) if b in _INVISIBLE else b for b in range(0x100)]
 _MEMO_BYTES = 2**26
 _TEXTS_PER_CALL = 256
 
@@ -42,82 +47,93 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = _treats_words_alone(json.loads(definition))
-        self._encode_words = _word_encoder(self._tokenizer) if by_word else None
+        rules = json.loads(definition)
+        self._by_word = _treats_words_alone(rules)
+        added = (re.escape(token["content"]) for token in rules["added_tokens"])
+        self._unusual = "|".join([f"[^{_PLAIN}]", *(f"(?i:{token})" for token in added)])
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the texts' bounds among them."""
-        if self._encode_words is None:
+        if not self._by_word:
             ids = _encode_in_chunks(texts, self._encode_texts)
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts)
-        ids = self._recall(words.flatten())
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
-
-    def _encode_texts(self, texts: list[str]) -> list[list[int]]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encoded]
+        coded = words.flatten().dictionary_encode()
+        places = self._remember(coded.dictionary.cast(pa.string()))
+        ids, bounds = _gather(self._word_ids.take(places), coded.indices)
+        return ids, bounds[words.offsets.to_numpy()]
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words in the memo, to which those that it lacks are added."""
         if self._words.nbytes + self._word_ids.nbytes > _MEMO_BYTES:
             # Frequent words turn up early, so the older half is the one worth keeping.
             half = len(self._words) // 2
             self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        coded = words.dictionary_encode()
-        known = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(coded.dictionary), -1)
-        places[known[known >= 0]] = np.flatnonzero(known >= 0)
-        new = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        new_ids = _encode_in_chunks(new, self._encode_words)
-        self._words = pa.concat_arrays([self._words, new.cast(pa.string())])
-        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
-        return self._word_ids.take(places).take(coded.indices)
+        known = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
+        new = np.flatnonzero(places < 0)
+        unusual = np.asarray(pc.match_substring_regex(words.take(new), self._unusual))
+        plain, others = words.take(new[~unusual]), words.take(new[unusual])
+        places[np.append(new[~unusual], new[unusual])] = len(self._words) + np.arange(len(new))
+        new_ids = self._encode_plain(plain), _encode_in_chunks(others, self._encode_texts)
+        self._words = pa.concat_arrays([self._words, plain, others])
+        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        return places
+
+    def _encode_texts(self, texts: list[str]) -> list[list[int]]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encoded]
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Hand the pieces of plain words straight to the tokenizer's model.
+
+        Its full path spends most of its time on character offsets, which are of no use here.
+        """
+        lines = "\n".join([*words.to_numpy(zero_copy_only=False), ""]).lower()
+        pieces = pa.array(re.findall(f"\n|{_PLAIN_PIECE}", lines), pa.string())
+        is_end = np.asarray(pc.equal(pieces, "\n"))
+        coded = pieces.filter(~is_end).dictionary_encode()
+        piece_ids = _encode_in_chunks(coded.dictionary, self._encode_pieces)
+        ids, bounds = _gather(piece_ids, coded.indices)
+        word_bounds = np.append(0, np.flatnonzero(is_end) - np.arange(len(words)))
+        return pa.ListArray.from_arrays(bounds[word_bounds], ids)
+
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        tokenize = self._tokenizer.model.tokenize
+        return [[token.id for token in tokenize(_spelled(piece))] for piece in pieces]
+
+
+def _spelled(piece: str) -> str:
+    return piece if piece.isascii() else piece.encode().decode("latin-1").translate(_SPELLING)
 
 
 def _encode_in_chunks(texts: pa.Array, encode: Callable) -> pa.ListArray:
     lengths, parts = [], [np.empty(0, np.uint32)]
     for first in range(0, len(texts), _TEXTS_PER_CALL):
-        ids = encode(texts.slice(first, _TEXTS_PER_CALL).to_pylist())
+        ids = encode(texts.slice(first, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist())
         lengths.extend(map(len, ids))
         parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
     return pa.ListArray.from_arrays(bounds_of(lengths), np.concatenate(parts))
 
 
-def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
-    """Hand the pieces of plain words straight to the tokenizer's model.
-
-    Its full path spends most of its time on character offsets, which are of no use here.
-    """
-    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-    normalize_ascii = str.lower if normalize("A") == "a" else str
-    as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-    spelled = {code: as_bytes(chr(code))[0][0] for code in range(ord(_FIRST_UNSETTLED))}
-    added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
-    unusual = re.compile("|".join([f"[^!-~¡-{chr(max(spelled))}]", *added])).search
-    pieces_of, tokenize = regex.compile(_PIECE).findall, tokenizer.model.tokenize
-
-    def encode(word: str) -> list[int]:
-        normal = normalize_ascii(word) if word.isascii() else normalize(word)
-        if unusual(word) or (normal != word and unusual(normal)):
-            return tokenizer.encode(word, add_special_tokens=False).ids
-        pieces = [normal] if normal.isalpha() else pieces_of(normal)
-        return [token.id for piece in pieces for token in tokenize(piece.translate(spelled))]
-
-    return lambda words: list(map(encode, words))
+def _gather(lists: pa.ListArray, chosen: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the chosen lists, one after the other, and the lists' bounds among them."""
+    offsets, chosen = lists.offsets.to_numpy(), chosen.to_numpy()
+    lengths = np.diff(offsets).take(chosen)
+    bounds = bounds_of(lengths)
+    places = np.repeat(offsets.take(chosen) - bounds[:-1], lengths)
+    places += np.arange(len(places))
+    return lists.values.to_numpy().take(places), bounds
 
 
-def _treats_words_alone(definition: dict) -> bool:
+def _treats_words_alone(rules: dict) -> bool:
     """Whether a text's ids are sure to be those of its words, one after the other."""
     return (
-        all(step in _LOCAL_NORMALIZERS for step in _steps(definition["normalizer"], "normalizers"))
-        and _steps(definition["pre_tokenizer"], "pretokenizers") == _WORD_SPLITTER
-        and not any(c.isspace() for added in definition["added_tokens"] for c in added["content"])
-        and not definition["model"].get("dropout")
+        (rules["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+        and (rules["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
+        and all(re.fullmatch("[!-~]+", token["content"]) for token in rules["added_tokens"])
+        and not rules["model"].get("dropout")
     )
-
-
-def _steps(rule: dict | None, members: str) -> list[dict]:
-    return [] if rule is None else rule.get(members, [rule])
