@@ -9,7 +9,6 @@ import pytest
 from chattide import schemas
 from chattide.plans.audiences import similar_audiences
 from chattide.plans.estimates import approx_unique_chatters, combine_sketches, daily_sketches
-from chattide.sinks.folders import read_published
 from chattide.sql_text import with_shared
 from tests.compare import assert_same_table, sql_rows, values
 from tests.made_up import as_frame, message
@@ -37,7 +36,7 @@ def test_unique_chatters(results):
 
 def test_stored_sketches_give_the_same_totals_later(spark, sample_dir, tmp_path):
     totals = approx_unique_chatters(spark, sample_dir, str(tmp_path))
-    stored = read_published(spark, f"{tmp_path}/chatter_sketches")
+    stored = spark.read.parquet(f"{tmp_path}/chatter_sketches.parquet")
     assert_same_table(combine_sketches(stored), totals)
 
 
