@@ -23,6 +23,9 @@ from chattide.llm.tables import (
 )
 from chattide.workspace import materialize
 
+# Rejected rows are marked in a bitmap of at most this many 64-bit words, which is broadcast.
+_BITMAP_WORDS = 2**20
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the trusted ones rejects, and those without text."""
@@ -36,8 +39,9 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     rows = groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("first"))
     surplus = materialize(rows.count().where("NOT first OR count > 1"))
     # A first row that is repeated goes with its repeats, and comes back once.
-    repeated = _join_rows(docs, surplus.where("first"), "left_semi").dropDuplicates(["row"])
-    return _without(docs, surplus).union(repeated.select("document.*"))
+    firsts = surplus.where("first").select(F.col("doc_id").alias("row"))
+    repeated = _screened(docs, firsts).where("suspect").join(firsts, "row", "left_semi")
+    return _without(docs, surplus).union(repeated.dropDuplicates(["row"]).select("document.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +53,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each document as often as the mix takes it, which may be never. Copies keep its id."""
     mix = mix_sources(_by_row(docs), cyclic_weights(docs, SOURCE_WEIGHTS))
-    taken = _join_rows(docs, mix.where("copies > 0").select("doc_id", "copies").distinct(), "inner")
+    taken = mix.where("copies > 0").selectExpr("doc_id AS row", "copies").distinct()
     each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return taken.withColumn("copy", each_copy).select("document.*")
+    return _keyed(docs).join(taken, "row").withColumn("copy", each_copy).select("document.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,12 +90,23 @@ def _by_row(docs: DataFrame) -> DataFrame:
     return docs.select(*DOCUMENT_COLUMNS).withColumn("doc_id", _row_key())
 
 
-def _join_rows(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    """Join decisions to each `document`, whose columns are wrapped up so that no name can clash."""
-    keyed = docs.select(F.struct("*").alias("document"), _row_key().alias("row"))
-    return keyed.join(decisions.withColumnRenamed("doc_id", "row"), "row", how)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each `row` key and its `document`, whose columns are wrapped up so that no name can clash."""
+    return docs.select(_row_key().alias("row"), F.struct("*").alias("document"))
+
+
+def _screened(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The keyed documents, of which only those that are `suspect` can be among the `rows`."""
+    word = F.pmod("row.content", F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(row.content, 58)))")
+    bitmap = F.broadcast(rows.groupBy(word).agg(F.bit_or(bit).alias("marks")))
+    marked = _keyed(docs).select("*", word).join(bitmap, "word", "left")
+    return marked.withColumn("suspect", F.zeroifnull("marks").bitwiseAND(bit) != 0)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    rows = materialize(rejected.select("doc_id").distinct())
-    return _join_rows(docs, rows, "left_anti").select("document.*")
+    """An anti-join in which only the suspects are shuffled. A full bitmap costs time, not rows."""
+    rows = materialize(rejected.select(F.col("doc_id").alias("row")).distinct())
+    screened = _screened(docs, rows)
+    cleared = screened.where("suspect").join(rows, "row", "left_anti")
+    return screened.where("NOT suspect").unionByName(cleared).select("document.*")
