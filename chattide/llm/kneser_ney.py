@@ -3,6 +3,9 @@
 Bytes need no tokenizer or vocabulary, so one model serves all scripts, and odd casing and symbols
 count against a text as much as odd words do. The model is two tables, which are only ever joined.
 
+A few bytes of context cannot see that a whole word is said twice. So a word that is said again at
+once becomes the single byte `DITTO`, and the model learns from its texts how unusual that is.
+
 An n-gram is one integer: a leading 1, then its bytes. So grams of all orders share a table, and
 shifting a gram by one byte gives its context.
 """
@@ -33,6 +36,8 @@ from chattide.workspace import materialize
 MAX_ORDER = 7
 # Neither byte occurs in UTF-8.
 TEXT_START, TEXT_END = b"\xfe", b"\xff"
+DITTO = "\x1a"
+_SAID_AGAIN = r"(?<!\S)(\S++) (?=\1(?!\S))"
 _SYMBOLS = 256
 _CACHE_SIZED_BYTES = 2**17
 
@@ -55,7 +60,7 @@ def fit_kneser_ney(trusted: DataFrame, order: int = 4) -> KneserNeyModel:
         found = pc.value_counts(_grams(batch, order))
         return {"gram": found.field("values"), "count": found.field("counts")}
 
-    counted = map_texts(trusted.select(text_or_empty()), count_grams, "gram bigint, count bigint")
+    counted = map_texts(trusted.select(_symbols()), count_grams, "gram bigint, count bigint")
     longest = materialize(counted.groupBy("gram").agg(F.sum("count").alias("count")))
     counts = materialize(
         longest.withColumn("size", F.lit(order)).unionByName(_continuations(longest, order))
@@ -77,6 +82,10 @@ def fit_kneser_ney(trusted: DataFrame, order: int = 4) -> KneserNeyModel:
     return KneserNeyModel(order, weights.select("gram", "share"), materialize(backoffs))
 
 
+def _symbols() -> Column:
+    return F.regexp_replace(text_or_empty(), _SAID_AGAIN, DITTO).alias("text")
+
+
 def _suffix(size: int) -> Column:
     lead = _SYMBOLS**size
     return F.col("gram") % lead + lead
@@ -137,7 +146,7 @@ def _of_size(rows: DataFrame, gram: str, size: int) -> DataFrame:
 
 
 def perplexities(rows: DataFrame, model: KneserNeyModel) -> DataFrame:
-    """Replace each row's `text` by `n_bytes` and its `perplexity` per byte.
+    """Replace each `text` by `n_symbols` (bytes and dittos) and its `perplexity` per symbol.
 
     The end of the text is predicted too, so an empty or null text has a perplexity as well.
     """
@@ -151,12 +160,12 @@ def perplexities(rows: DataFrame, model: KneserNeyModel) -> DataFrame:
         surprise = -np.log(answers["probability"].to_numpy())
         lengths = byte_lengths(batch["text"])
         mean = sums_between(surprise[places], bounds_of(lengths + 1)) / (lengths + 1)
-        return {**carried(batch), "n_bytes": lengths, "perplexity": np.exp(mean)}
+        return {**carried(batch), "n_symbols": lengths, "perplexity": np.exp(mean)}
 
-    blocks = TextBlocks(rows.withColumn("text", text_or_empty()))
+    blocks = TextBlocks(rows.withColumn("text", _symbols()))
     asked = materialize(blocks.ask(distinct_grams, "gram bigint"))
     answers = asked.join(gram_probabilities(asked, model), "gram")
-    scored = blocks.answer(answers, score, carrying(rows, "n_bytes bigint, perplexity double"))
+    scored = blocks.answer(answers, score, carrying(rows, "n_symbols bigint, perplexity double"))
     scored = materialize(scored.drop("block"))
     blocks.discard()
     return scored

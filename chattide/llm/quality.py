@@ -31,13 +31,13 @@ def classify_quality(
     tolerance: float = 1.35,
     grace_bits: float = 24,
 ) -> DataFrame:
-    """Per row: `doc_id`, `lang`, `n_bytes`, `perplexity`, `low`, `high` and `keep`.
+    """Per row: `doc_id`, `lang`, `n_symbols`, `perplexity`, `low`, `high` and `keep`.
 
     A document is kept if its perplexity lies from `low` to `high`. These are the two `quantiles`
-    over all documents of its language, widened by the factor `tolerance`: garbled text lies above,
-    and very monotonous text below. So no fixed share goes, and a clean corpus stays whole. The
-    default quantiles hold as long as junk is under 40% of a language. A whole text may also pass
-    a limit by `grace_bits`, so that one rare word does not condemn a short one.
+    over all documents of its language, widened by the factor `tolerance`: garbled or stuttering
+    text lies above, and very monotonous text below. So no fixed share goes, and a clean corpus
+    stays whole. The default quantiles hold as long as junk is under 40% of a language. A whole
+    text may also pass a limit by `grace_bits`, so that one rare word does not condemn a short one.
 
     A null language is a language of its own. Empty and null texts are never kept and take no part
     in the quantiles. Equal texts of one language get the same decision.
@@ -45,14 +45,14 @@ def classify_quality(
     scored = perplexities(documents.select("doc_id", "lang", "text"), model)
     # Unlike the bare column, a struct also joins where the language is null.
     scored = scored.withColumn("language", F.struct("lang"))
-    usual = materialize(_quantiles(scored.where("n_bytes > 0"), *quantiles))
-    slack = tolerance * F.pow(2, grace_bits / (F.col("n_bytes") + 1))
+    usual = materialize(_quantiles(scored.where("n_symbols > 0"), *quantiles))
+    slack = tolerance * F.pow(2, grace_bits / (F.col("n_symbols") + 1))
     judged = lookup(scored, usual, ["language"], "left").withColumns(
         {"low": F.col("low") / slack, "high": F.col("high") * slack}
     )
-    keep = (F.col("n_bytes") > 0) & F.col("perplexity").between(F.col("low"), F.col("high"))
+    keep = (F.col("n_symbols") > 0) & F.col("perplexity").between(F.col("low"), F.col("high"))
     return judged.select(
-        "doc_id", "lang", "n_bytes", "perplexity", "low", "high", keep.alias("keep")
+        "doc_id", "lang", "n_symbols", "perplexity", "low", "high", keep.alias("keep")
     )
 
 

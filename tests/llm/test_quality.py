@@ -2,18 +2,27 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from chattide.llm.kneser_ney import TEXT_END, TEXT_START, fit_kneser_ney, perplexities
+from chattide.llm.kneser_ney import DITTO, TEXT_END, TEXT_START, fit_kneser_ney, perplexities
 from chattide.llm.quality import classify_quality, trusted_sample
 from chattide.llm.tables import read_documents, read_trusted_ids
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, stored_rows, table
 
 
+def symbols_of(text: str | None) -> bytes:
+    pieces = re.split(rb"(\s)", (text or "").encode())
+    for at in range(0, len(pieces) - 2, 2):
+        if pieces[at] and pieces[at + 1 : at + 3] == [b" ", pieces[at]]:
+            pieces[at : at + 2] = DITTO.encode(), b""
+    return b"".join(pieces)
+
+
 def grams_of(text: str | None, order: int) -> list[bytes]:
-    framed = TEXT_START * (order - 1) + (text or "").encode() + TEXT_END
+    framed = TEXT_START * (order - 1) + symbols_of(text) + TEXT_END
     return [framed[i : i + order] for i in range(len(framed) - order + 1)]
 
 
@@ -47,6 +56,7 @@ def test_perplexities_follow_the_formulas(cluster):
     chance, order = random.Random(1), 3
     trusted = [prose(chance, 25) for _ in range(12)] + ODD_TEXTS[:6]
     texts = [*ODD_TEXTS, *trusted, prose(chance, 5000), *(prose(chance, 30) for _ in range(60))]
+    texts += ["an an an and\nand  and é é", "on " * 3000, "x" * 50_000]
     probability = plain_model(trusted, order)
     for context in (b"th", b"zz", b"ze", TEXT_START * 2):
         assert sum(probability(context + bytes([b])) for b in range(256)) == pytest.approx(1)
@@ -73,6 +83,15 @@ def test_each_language_has_its_own_limits(spark):
     assert [row["keep"] for row in found] == [True] * 41 + [False] * 4 + [True]
 
 
+def test_lines_of_one_plausible_word_go_and_a_doubled_word_stays(spark):
+    chance = random.Random(3)
+    clean = [prose(chance, 200) for _ in range(20)] + [f"{prose(chance, 30)} anre anre"]
+    stutters = ["\n".join(f"{prose(chance, 1)} " * 20 for _ in range(8)) for _ in range(4)]
+    model = fit_kneser_ney(documents(spark, [prose(chance, 5000)]))
+    found = rows_of(classify_quality(documents(spark, clean + stutters), model))
+    assert [row["keep"] for row in found] == [True] * 21 + [False] * 4
+
+
 def test_a_model_of_nothing_keeps_every_text(spark):
     model = fit_kneser_ney(documents(spark, []), order=2)
     found = rows_of(classify_quality(documents(spark, ["some text", "$$$"]), model))
@@ -93,4 +112,4 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
         [decisions[row["doc_id"]]["keep"] for row in held_out if row["quality"] == quality]
         for quality in (1, 0)
     )
-    assert sum(good) >= 0.98 * len(good) and sum(junk) <= 0.15 * len(junk)
+    assert sum(good) >= 0.98 * len(good) and sum(junk) <= 0.05 * len(junk)
