@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattide.llm.columns import between, code_points, let, running
+from chattide.operators.joins import lookup
+from chattide.workspace import materialize
 
 UNESCAPED, CONTROLS_ESCAPED, ALL_ESCAPED = range(3)
 
@@ -87,7 +89,7 @@ def format_conversations(
     turns: DataFrame,
     template: Template = Template(),
     loss_role: str = "assistant",
-    turns_per_part: int | None = None,
+    turns_per_part: int = 1024,
 ) -> DataFrame:
     """Per `conv_id` and `part`: the `formatted` text, `loss_spans`, `n_escaped` and `round_trip`.
 
@@ -96,16 +98,18 @@ def format_conversations(
     the whole text parses back to its rows.
 
     Rows are taken by `turn`, nulls last, and then by role and text. A null role or text is empty,
-    a repeated row is a repeated turn, and rows with a null `conv_id` are one conversation. By
-    default a conversation is one part, and so has to fit in one row. With `turns_per_part` it is
-    cut by turn number, and its parts are assembled in different tasks.
+    a repeated row is a repeated turn, and rows with a null `conv_id` are one conversation.
+
+    A conversation of up to `turns_per_part` rows stays `whole`, as part 0. A longer one is cut at
+    the multiples of that turn number, and its parts are assembled in different tasks. Rows with
+    the same number share a part, and those without one form the null part.
     """
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
-    part = F.expr(f"turn DIV {turns_per_part}") if turns_per_part else F.lit(0).cast("long")
-    sources = turns.select("conv_id", part.alias("part"), "turn", _turn(role, text).alias("source"))
-    rows = sources.withColumn("written", _first_faithful(F.col("source"), template))
+    sources = turns.select("conv_id", "turn", _turn(role, text).alias("source"))
+    written = _first_faithful(F.col("source"), template)
+    rows = _with_parts(sources, turns_per_part).withColumn("written", written)
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "source", "written")))
-    gathered = rows.groupBy("conv_id", "part").agg(in_order.alias("rows"))
+    gathered = rows.groupBy("conv_id", "part", "whole").agg(in_order.alias("rows"))
 
     pieces = F.transform("rows.written", lambda turn: template.render(turn.role, turn.text))
 
@@ -118,6 +122,7 @@ def format_conversations(
     return gathered.withColumn("formatted", F.array_join(pieces, "")).select(
         "conv_id",
         "part",
+        "whole",
         "formatted",
         F.array_compact(F.zip_with("rows", turn_starts, text_span)).alias("loss_spans"),
         F.size(F.filter("rows", lambda row: row.written != row.source)).alias("n_escaped"),
@@ -125,6 +130,15 @@ def format_conversations(
     )
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    # Unlike the bare column, a struct also joins where the id is null.
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    long = materialize(keyed.groupBy("conversation").count().where(F.col("count") > turns_per_part))
+    whole = F.isnull("count")
+    part = F.when(whole, 0).otherwise(F.expr(f"turn DIV {turns_per_part}"))
+    return lookup(keyed, long, ["conversation"], "left").withColumns({"whole": whole, "part": part})
+
+
 def _first_faithful(source: Column, template: Template) -> Column:
     """The least escaped form of a turn that survives the round trip. The last one always does."""
 

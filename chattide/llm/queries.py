@@ -72,22 +72,38 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_back_conversations(turns: DataFrame) -> DataFrame:
-    """Format the conversations, and digest what a parser and the loss mask find in the output."""
+    """Format the conversations, and digest what a parser and the loss mask find in the output.
+
+    A long conversation is rendered and parsed in parts. SHA-256 cannot be merged from parts, so
+    only the two strings that it digests are put together again.
+    """
     template = Template()
-    read_back = format_conversations(turns, template).withColumns(
+    parsed = format_conversations(turns, template).withColumn(
+        "turns", template.parse(F.col("formatted"))
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    parts = parsed.withColumns(
         {
-            "turns": template.parse(F.col("formatted")),
+            "n_turns": F.size("turns"),
+            "lines": F.array_join(lines, ""),
             "loss": loss_text(F.col("formatted"), F.col("loss_spans"), template),
+            "formatted_chars": F.length("formatted"),
         }
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "lines", "loss")))
+    cut = parts.where("NOT whole").groupBy("conv_id")
+    rejoined = cut.agg(
+        *(F.array_join(in_order[name], "").alias(name) for name in ("lines", "loss")),
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_escaped")),
+        F.bool_and("round_trip").alias("round_trip"),
+    )
+    return rejoined.union(parts.where("whole").select(*rejoined.columns)).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        "formatted_chars",
         "n_escaped",
         "round_trip",
     )

@@ -68,6 +68,15 @@ def test_parts_of_a_long_conversation_in_another_template(spark):
     assert values(parts.select("part", loss, "round_trip")) == expected
 
 
+def test_only_conversations_with_many_rows_are_cut(cluster):
+    rows = [(None, turn, "assistant", f"</s>{turn}") for turn in (*range(-1500, 2500), None, 7)]
+    rows += [(1, turn, "user", "far apart") for turn in (0, 10**12, None)]
+    parts = format_conversations(turns(cluster, rows)).select("conv_id", "part", "whole")
+    expected = {(1, 0, True), *((None, part, False) for part in (-1, 0, 1, 2, None))}
+    assert set(map(tuple, parts.collect())) == expected
+    assert_read_back(read_back_conversations(turns(cluster, rows)), rows)
+
+
 def test_marks_that_cannot_be_escaped_are_refused():
     with pytest.raises(ValueError, match="control string"):
         Template(role_close=":")
