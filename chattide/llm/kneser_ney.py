@@ -44,15 +44,24 @@ _CACHE_SIZED_BYTES = 2**17
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """P(byte | context) = `share` of the gram + `backoff` of the context * P(byte | shorter)."""
+    """P(byte | context) = `share` of the gram + `backoff` of the context * P(byte | shorter).
+
+    `texts` has the `fingerprint` of each text that the model has learned from.
+    """
 
     order: int
     shares: DataFrame
     backoffs: DataFrame
+    texts: DataFrame
+
+
+def text_fingerprint() -> Column:
+    """The hash by which copies of a `text` are recognised."""
+    return F.xxhash64("text").alias("fingerprint")
 
 
 def fit_kneser_ney(trusted: DataFrame, order: int = 4) -> KneserNeyModel:
-    """Estimate the model from every `text`. Without any, all bytes are equally likely."""
+    """Estimate the model from every distinct `text`. Without any, all bytes are equally likely."""
     if not 2 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 2 to {MAX_ORDER}.")
 
@@ -60,7 +69,9 @@ def fit_kneser_ney(trusted: DataFrame, order: int = 4) -> KneserNeyModel:
         found = pc.value_counts(_grams(batch, order))
         return {"gram": found.field("values"), "count": found.field("counts")}
 
-    counted = map_texts(trusted.select(_symbols()), count_grams, "gram bigint, count bigint")
+    texts = materialize(trusted.groupBy(text_fingerprint()).count())
+    symbols = _once_each(trusted, texts.where("count > 1")).select(_symbols())
+    counted = map_texts(symbols, count_grams, "gram bigint, count bigint")
     longest = materialize(counted.groupBy("gram").agg(F.sum("count").alias("count")))
     counts = materialize(
         longest.withColumn("size", F.lit(order)).unionByName(_continuations(longest, order))
@@ -79,7 +90,17 @@ def fit_kneser_ney(trusted: DataFrame, order: int = 4) -> KneserNeyModel:
         )
     )
     backoffs = weights.groupBy("context").agg(F.min("backoff").alias("backoff"))
-    return KneserNeyModel(order, weights.select("gram", "share"), materialize(backoffs))
+    shares = weights.select("gram", "share")
+    return KneserNeyModel(order, shares, materialize(backoffs), texts.select("fingerprint"))
+
+
+def _once_each(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The distinct texts. Only those with a `repeated` fingerprint are shuffled."""
+    texts = rows.select(text_fingerprint(), "text")
+    single, copies = (
+        texts.join(F.broadcast(repeated), "fingerprint", how) for how in ("left_anti", "left_semi")
+    )
+    return single.select("text").union(copies.select("text").distinct())
 
 
 def _symbols() -> Column:

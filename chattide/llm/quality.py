@@ -1,14 +1,22 @@
 """Telling prose from junk by how surprising a model of trusted text finds it."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chattide.llm.kneser_ney import KneserNeyModel, perplexities
+from chattide.llm.kneser_ney import KneserNeyModel, perplexities, text_fingerprint
 from chattide.operators.joins import lookup
 from chattide.workspace import materialize
 
-# Quantiles are read from a histogram of all documents, with bins of this relative width.
+# Quantiles are read from a histogram of all distinct texts, with bins of this relative width.
 _RESOLUTION = 0.001
+# Fewer trusted symbols than this say nothing about a language.
+_SOME_SYMBOLS = 1000
+# From this many on, the model finds unseen prose only some 5% more surprising than its own texts.
+_AMPLE_SYMBOLS = 100_000
+# In between, unseen prose is looked for within a factor of two of the trusted texts.
+_NEAR_BINS = math.log(2) / _RESOLUTION
 
 
 def trusted_sample(
@@ -34,18 +42,23 @@ def classify_quality(
     """Per row: `doc_id`, `lang`, `n_symbols`, `perplexity`, `low`, `high` and `keep`.
 
     A document is kept if its perplexity lies from `low` to `high`. These are the two `quantiles`
-    over all documents of its language, widened by the factor `tolerance`: garbled or stuttering
-    text lies above, and very monotonous text below. So no fixed share goes, and a clean corpus
-    stays whole. The default quantiles hold as long as junk is under 40% of a language. A whole
-    text may also pass a limit by `grace_bits`, so that one rare word does not condemn a short one.
+    over the trusted texts of its language, those that the model has learned from, widened by the
+    factor `tolerance`: garbled or stuttering text lies above, and very monotonous text below. So no
+    fixed share goes, and a clean corpus stays whole. A whole text may also pass a limit by
+    `grace_bits`, so that one rare word does not condemn a short one.
+
+    A model flatters its own texts if they are few. The limits of such a language also take in the
+    quantiles of all its texts that score near the trusted ones. With next to no trusted text they
+    are those of all its texts, and by default hold as long as under 40% of these are junk.
 
     A null language is a language of its own. Empty and null texts are never kept and take no part
-    in the quantiles. Equal texts of one language get the same decision.
+    in the quantiles. Equal texts of one language count once and get the same decision.
     """
-    scored = perplexities(documents.select("doc_id", "lang", "text"), model)
+    scored = perplexities(documents.select("doc_id", "lang", "text", text_fingerprint()), model)
     # Unlike the bare column, a struct also joins where the language is null.
     scored = scored.withColumn("language", F.struct("lang"))
-    usual = materialize(_quantiles(scored.where("n_symbols > 0"), *quantiles))
+    bins = _histogram(scored.where("n_symbols > 0"), model.texts)
+    usual = materialize(_limits(bins, quantiles))
     slack = tolerance * F.pow(2, grace_bits / (F.col("n_symbols") + 1))
     judged = lookup(scored, usual, ["language"], "left").withColumns(
         {"low": F.col("low") / slack, "high": F.col("high") * slack}
@@ -56,15 +69,46 @@ def classify_quality(
     )
 
 
-def _quantiles(scored: DataFrame, lower: float, upper: float) -> DataFrame:
+def _histogram(scored: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Per `language` and `bin`: the distinct `texts`, the `trusted` ones, and their `symbols`."""
+    bin_number = F.floor(F.log(F.min("perplexity")) / _RESOLUTION)
+    return (
+        scored.groupBy("language", "fingerprint")
+        .agg(bin_number.alias("bin"), F.min("n_symbols").alias("n_symbols"))
+        .join(trusted.withColumn("known", F.lit(True)), "fingerprint", "left")
+        .groupBy("language", "bin")
+        .agg(
+            F.count("*").alias("texts"),
+            F.count("known").alias("trusted"),
+            F.sum(F.when(F.col("known"), F.col("n_symbols"))).alias("symbols"),
+        )
+    )
+
+
+def _limits(bins: DataFrame, quantiles: tuple[float, float]) -> DataFrame:
     """Per language, the outer edges of the bins that hold the two quantiles."""
-    bins = scored.groupBy("language", F.floor(F.log("perplexity") / _RESOLUTION).alias("bin"))
     language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
-    first, last = (F.min(F.when(F.col("reached") >= q, F.col("bin"))) for q in (lower, upper))
+
+    def quantile_bins(weight: str) -> list[Column]:
+        so_far = F.sum(weight).over(language.orderBy("bin"))
+        reached = F.try_divide(so_far, F.sum(weight).over(language))
+        return [F.min(F.when(reached >= q, F.col("bin"))).over(language) for q in quantiles]
+
+    symbols = F.col("symbols")
+    first, last = (F.when(symbols >= _SOME_SYMBOLS, edge) for edge in quantile_bins("trusted"))
+    near = F.col("bin").between(F.col("first") - _NEAR_BINS, F.col("last") + _NEAR_BINS)
+    weight = F.when(symbols >= _AMPLE_SYMBOLS, F.col("trusted")).when(
+        F.isnull("first") | near, F.col("texts")
+    )
+    lower, upper = quantile_bins("weight")
     return (
-        bins.count()
-        .withColumn("reached", reached)
+        bins.withColumn("symbols", F.sum("symbols").over(language))
+        .withColumns({"first": first, "last": last})
+        .withColumn("weight", weight)
+        .withColumns({"first": F.least("first", lower), "last": F.greatest("last", upper)})
         .groupBy("language")
-        .agg(F.exp(first * _RESOLUTION).alias("low"), F.exp((last + 1) * _RESOLUTION).alias("high"))
+        .agg(
+            F.exp(F.min("first") * _RESOLUTION).alias("low"),
+            F.exp((F.max("last") + 1) * _RESOLUTION).alias("high"),
+        )
     )

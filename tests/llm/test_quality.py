@@ -92,6 +92,45 @@ def test_lines_of_one_plausible_word_go_and_a_doubled_word_stays(spark):
     assert [row["keep"] for row in found] == [True] * 21 + [False] * 4
 
 
+@pytest.mark.parametrize("n_trusted, copied", [(0, 20), (10, 20), (10, 0)])
+def test_a_text_in_a_third_of_the_rows_changes_nothing(spark, n_trusted, copied):
+    chance = random.Random(4)
+    # Made-up prose, and made-up junk in capitals.
+    texts = [prose(chance, 200) for _ in range(20)] + [prose(chance, 200).upper()]
+    rows = [{"lang": "aa", "text": text} for text in texts]
+    rows += [{"lang": "bb", "text": prose(chance, 200)} for _ in range(79)]
+    rows = [{"doc_id": n, **row} for n, row in enumerate(rows + [rows[copied]] * 50)]
+    background = prose(chance, 5000)
+
+    def decisions(rows: list[dict]) -> list[dict]:
+        trusted = [row["text"] for row in rows if row["text"] in texts[:n_trusted]]
+        model = fit_kneser_ney(documents(spark, [background, *trusted]))
+        return rows_of(classify_quality(table(spark, "documents", rows), model))
+
+    found = decisions(rows)
+    assert [row["keep"] for row in found] == [row["text"] != texts[20] for row in rows]
+    assert found[:100] == [pytest.approx(row) for row in decisions(rows[:100])]
+
+
+@pytest.mark.parametrize("n_trusted", [5, 100])
+def test_near_copies_of_junk_do_not_outvote_the_trusted_texts(spark, n_trusted):
+    chance = random.Random(5)
+    # Made-up prose, and made-up junk in capitals.
+    clean, junk = [prose(chance, 200) for _ in range(120)], prose(chance, 200).upper()
+    corpus = documents(spark, clean + [f"{junk} {n}" for n in range(300)])
+    found = rows_of(classify_quality(corpus, fit_kneser_ney(documents(spark, clean[:n_trusted]))))
+    assert [row["keep"] for row in found] == [True] * 120 + [False] * 300
+
+
+def test_a_few_trusted_texts_do_not_condemn_unseen_prose(spark):
+    chance = random.Random(6)
+    # A made-up language with too many words for three texts to show them all.
+    words = ["".join(chance.choices("abcdefghijklmnop", k=5)) for _ in range(300)]
+    texts = [" ".join(chance.choices(words, k=200)) for _ in range(30)]
+    model = fit_kneser_ney(documents(spark, texts[:3]))
+    assert all(row["keep"] for row in rows_of(classify_quality(documents(spark, texts), model)))
+
+
 def test_a_model_of_nothing_keeps_every_text(spark):
     model = fit_kneser_ney(documents(spark, []), order=2)
     found = rows_of(classify_quality(documents(spark, ["some text", "$$$"]), model))
