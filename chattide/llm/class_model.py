@@ -2,8 +2,8 @@
 
 P(word | previous word) = P(class | previous class) * P(word | class). Tokens are the words between
 ASCII white space, with A to Z in lower case, and one end per text. A word is known by its 64-bit
-hash. It has a count of its own, in a table that is only ever joined, and shares its class with the
-few other words that hash to its slot. So no word is left out, however large the vocabulary is.
+hash. It has a count of its own, in a table that stays on the cluster, and a slot of its own in the
+clustering unless it is rare. So no word is left out, and none takes its class from another.
 """
 
 from dataclasses import dataclass
@@ -25,7 +25,7 @@ from chattide.llm.batches import (
     text_or_empty,
 )
 from chattide.llm.blocks import TextBlocks
-from chattide.llm.word_classes import BOUNDARY, RUNS, SLOT_BITS, cluster_slots, count_pairs
+from chattide.llm.word_classes import BOUNDARY, RARE, RUNS, cluster_slots, count_pairs
 from chattide.workspace import materialize
 
 # Each word gives up this much of its count, which its class spreads evenly over its words and one
@@ -38,25 +38,29 @@ _SHARDS_PER_PARTITION = 2
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The `word` and `count` of the vocabulary, and the small tables over slots and classes."""
+    """The `word` and `count` of the vocabulary, and the small tables over slots and classes.
+
+    `frequent` has the sorted hashes of the words with a slot of their own.
+    """
 
     counts: DataFrame
+    frequent: np.ndarray
     class_of: np.ndarray
     transitions: np.ndarray
     class_words: np.ndarray
 
 
 def fit_class_model(
-    training: DataFrame, classes: int = 32, sweeps: int = 3, min_count: int = 20, slots: int = 2**20
+    training: DataFrame, classes: int = 32, sweeps: int = 3, min_count: int = 20
 ) -> ClassModel:
     """Count every word and pair of words in every `text`, and cluster the words.
 
-    Each of the `sweeps` offers every slot one exchange. Those seen fewer than `min_count` times
+    Each of the `sweeps` offers every word one exchange. Those seen fewer than `min_count` times
     form a class of their own, since fitting their few contexts would make held-out text less
     likely. The model does not depend on how the rows are ordered or partitioned.
     """
-    if not (3 <= classes <= 256 and 2 <= slots <= 2**SLOT_BITS):
-        raise ValueError(f"There can be 3 to 256 classes and 2 to {2**SLOT_BITS} slots.")
+    if not 3 <= classes <= 256:
+        raise ValueError("There can be 3 to 256 classes.")
     texts = training.select(text_or_empty())
     shards = _SHARDS_PER_PARTITION * shuffle_partitions(texts)
 
@@ -66,22 +70,25 @@ def fit_class_model(
 
     def count_slot_pairs(batch: pa.RecordBatch) -> Columns:
         words, tokens, _ = _tokenize(batch["text"])
-        return count_pairs(slots_of(words, slots)[tokens], shards)
+        return count_pairs(slots_of(words, shared_words.value)[tokens], shards)
 
     counted = map_texts(texts, count_words, "word bigint, count bigint", _COUNTING_BYTES)
     counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    found = counts.where((F.col("count") >= min_count) & (F.col("word") != int(_END)))
+    frequent, uses = (column.to_numpy() for column in found.toArrow().sort_by("word").columns)
+    shared_words = texts.sparkSession.sparkContext.broadcast(frequent)
     pairs = map_texts(texts, count_slot_pairs, RUNS, _COUNTING_BYTES)
-    class_of, transitions = cluster_slots(pairs, slots, classes, sweeps, min_count)
-    return ClassModel(counts, class_of, transitions, _words_per_class(counts, class_of, classes))
-
+    class_of, transitions = cluster_slots(pairs, uses, classes, sweeps)
+    shared_words.destroy()
+    class_words = _words_per_class(counts.count(), class_of, classes)
+    return ClassModel(counts, frequent, class_of, transitions, class_words)
 
-def _words_per_class(counts: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
-    @F.arrow_udf("int")
-    def word_class(words: pa.Array) -> pa.Array:
-        return pa.array(class_of[slots_of(words.to_numpy(), len(class_of))], pa.int32())
 
-    found = dict(counts.groupBy(word_class("word").alias("class")).count().collect())
-    return np.array([found.get(number, 0) for number in range(classes)])
+def _words_per_class(vocabulary: int, class_of: np.ndarray, classes: int) -> np.ndarray:
+    words = np.bincount(class_of[RARE + 1 :], minlength=classes)
+    words[BOUNDARY] = min(vocabulary, 1)
+    words[RARE] = vocabulary - words.sum()
+    return words
 
 
 def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
@@ -92,6 +99,7 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     model of the same counts, as a yardstick. A null or empty text is one end token. Both scores are
     finite for any text, even if the model has learned from nothing.
     """
+    shared_words = documents.sparkSession.sparkContext.broadcast(model.frequent)
     shared_classes = documents.sparkSession.sparkContext.broadcast(model.class_of)
     class_tokens = model.transitions.sum(axis=1)
     train_tokens, vocabulary = int(class_tokens.sum()), int(model.class_words.sum())
@@ -107,7 +115,7 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
         words, tokens, bounds = _tokenize(batch["text"])
         counts = np.zeros(len(words), np.int64)
         counts[known["place"].to_numpy()] = known["count"].to_numpy()
-        classes = shared_classes.value[slots_of(words, len(shared_classes.value))]
+        classes = shared_classes.value[slots_of(words, shared_words.value)]
         smoothed = np.maximum(counts - DISCOUNT, 0) + spread[classes]
         emission = smoothed / np.maximum(class_tokens, 1)[classes]
         log_emission = np.where(classes == BOUNDARY, 0, np.log10(emission))
@@ -138,9 +146,12 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(hashes, np.uint64, len(words)).view(np.int64)
 
 
-def slots_of(hashes: np.ndarray, slots: int) -> np.ndarray:
-    """The slot of each word."""
-    return np.where(hashes == _END, BOUNDARY, 1 + hashes % (slots - 1))
+def slots_of(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The slot of each word: its own if it is among the sorted `frequent` ones."""
+    places = np.searchsorted(frequent, hashes)
+    listed = places < len(frequent)
+    listed[listed] = frequent[places[listed]] == hashes[listed]
+    return np.select([hashes == _END, listed], [BOUNDARY, RARE + 1 + places], RARE)
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

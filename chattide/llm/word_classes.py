@@ -1,6 +1,6 @@
 """Exchange clustering (Kneser and Ney, 1993) of words into Brown classes, spread over a cluster.
 
-Words are numbered slots. The counts of all pairs of neighbouring slots are stored once, sharded by
+Each frequent word has a numbered slot. All pairs of neighbouring slots are counted once, sharded by
 slot. In each step, a part of the shards moves each of its slots to the class that most raises the
 likelihood of a class bigram model, as in Uszkoreit and Brants (2008). No more than one move per slot
 and the class-to-class counts ever leave the executors, which get back one byte per slot.
@@ -20,9 +20,10 @@ from chattide.workspace import materialize, release
 
 # Slot 0 and class 0 belong to the end of a text, which also stands before its first word.
 BOUNDARY = 0
-# The class of unknown words, and of those seen too seldom for their neighbours to mean anything.
+# The slot and class of words that are unknown, or too rare for their neighbours to mean anything.
 RARE = 1
-SLOT_BITS = 24
+# Two slots and a side fill a signed 64-bit key.
+SLOT_BITS = 31
 # Counts travel as compressed runs of sorted keys: a row per pair would be ten times as large.
 RUNS = "shard bigint, keys binary, counts binary"
 # Slots that move together see stale counts, so only one in this many moves at a time.
@@ -37,12 +38,15 @@ def count_pairs(slots: np.ndarray, shards: int) -> Columns:
 
 
 def cluster_slots(
-    pairs: DataFrame, slots: int, classes: int, sweeps: int, min_count: int
+    pairs: DataFrame, uses: np.ndarray, classes: int, sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each slot's class, and how often each class follows each other, from the counted `pairs`."""
+    """Each slot's class, and how often each class follows each other, from the counted `pairs`.
+
+    `uses` has the count of each slot after `RARE`.
+    """
     neighbours = materialize(_neighbour_lists(pairs, shuffle_partitions(pairs)))
     context = pairs.sparkSession.sparkContext
-    class_of = _first_classes(neighbours, slots, classes, min_count)
+    class_of = _first_classes(uses, classes)
     for step in range(sweeps * _TURNS + 1):
         shared = context.broadcast(class_of)
         transitions = _count_transitions(neighbours, shared, classes)
@@ -85,18 +89,10 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ..
             yield keys >> SLOT_BITS + 1, keys >> SLOT_BITS & 1, keys & (1 << SLOT_BITS) - 1, counts
 
 
-def _first_classes(neighbours: DataFrame, slots: int, classes: int, min_count: int) -> np.ndarray:
+def _first_classes(uses: np.ndarray, classes: int) -> np.ndarray:
     """Deal the slots that are not rare out to the classes, most frequent first."""
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, sides, _, counts in _entries(batches):
-            starts = run_starts(own)
-            totals = np.add.reduceat(counts * sides, starts)
-            yield pa.record_batch({"slot": own[starts], "n": totals}).filter(totals >= min_count)
-
-    found = neighbours.mapInArrow(frequent, "slot bigint, n bigint").toArrow()
-    dealt = found.sort_by([("n", "descending"), ("slot", "ascending")])["slot"].to_numpy()
-    class_of = np.full(slots, RARE, np.uint8)
+    dealt = RARE + 1 + np.argsort(-uses, kind="stable")
+    class_of = np.full(RARE + 1 + len(uses), RARE, np.uint8)
     class_of[dealt] = np.resize(np.arange(RARE + 1, classes), len(dealt))
     class_of[BOUNDARY] = BOUNDARY
     return class_of

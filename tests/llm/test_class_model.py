@@ -17,6 +17,7 @@ from chattide.llm.class_model import (
     word_hashes,
 )
 from chattide.llm.queries import class_model_scores
+from chattide.llm.word_classes import RARE
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, stored_rows, table, words_of
 
 
@@ -25,7 +26,7 @@ def tokens_of(text: str | None) -> list[str]:
 
 
 def classes_of(model, words: list[str]) -> list[int]:
-    return model.class_of[slots_of(word_hashes(pa.array(words)), len(model.class_of))].tolist()
+    return model.class_of[slots_of(word_hashes(pa.array(words)), model.frequent)].tolist()
 
 
 def unigram_figures(tokens: list[str], counts: Counter, total: int) -> dict:
@@ -37,7 +38,7 @@ def unigram_figures(tokens: list[str], counts: Counter, total: int) -> dict:
 def test_scores_follow_the_formulas(cluster):
     chance, classes = random.Random(1), 5
     training = [*ODD_TEXTS[:8], *(prose(chance, 60) for _ in range(40))]
-    model = fit_class_model(documents(cluster, training), classes, sweeps=1, slots=500)
+    model = fit_class_model(documents(cluster, training), classes, sweeps=1)
     counts = Counter(token for text in training for token in tokens_of(text))
     paths = [classes_of(model, tokens_of(text)) for text in training]
     steps = Counter(step for path in paths for step in zip([0, *path], path))
@@ -76,6 +77,15 @@ def test_exchange_finds_a_planted_grammar_however_the_rows_lie(spark):
     assert np.array_equal(again.class_of, model.class_of)
 
 
+def test_no_word_takes_its_class_from_another(spark):
+    frequent, rare = ([f"{letter}{n}" for n in range(5000)] for letter in "fr")
+    texts = [" ".join(frequent)] * 20 + [" ".join(rare)] * 19
+    model = fit_class_model(documents(spark, texts), sweeps=1)
+    assert set(classes_of(model, [*rare, *(f"unseen{n}" for n in range(5000))])) == {RARE}
+    assert min(classes_of(model, frequent)) > RARE
+    assert len(set(slots_of(word_hashes(pa.array(frequent)), model.frequent))) == len(frequent)
+
+
 def test_a_model_of_nothing_still_scores(spark):
     model = fit_class_model(documents(spark, []), sweeps=1)
     (row,) = rows_of(score_documents(documents(spark, ["new words"]), model))
