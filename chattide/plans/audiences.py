@@ -1,6 +1,6 @@
 """How channels are related through the people who chat in them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattide.functions.times import MINUTE, period_number, shifted
@@ -31,8 +31,6 @@ SIMILAR_MIN_CHATTERS = 10
 SIMILAR_FROM = 0.17
 # Sketches of this length estimate a similarity with a standard error of 0.016 at most.
 _SKETCH_LENGTH = 1000
-# A pair of similarity 0.2 shares none of this many least hashes with a chance of about 0.1%.
-_PROPOSERS = 32
 # Alike channels share a fifth of either audience, so they still meet without this part of it.
 _WIDESPREAD_SHARE = 0.15
 
@@ -54,9 +52,10 @@ def channel_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_audiences(messages: DataFrame) -> DataFrame:
     """Estimated Jaccard indexes of alike channels, from each channel's least user hashes.
 
-    A fixed number of users per channel propose its partners, however large its audience. Alike
-    channels have at least four users in common, so each can leave out its three most widespread,
-    and more as its audience grows. So bots propose pairs only where they are most of a likeness.
+    The users in a channel's sketch propose its partners. Alike channels have at least four users in
+    common, so each can leave out its three most widespread, and more as its audience grows. So bots
+    propose pairs only where they are most of a likeness. All the others propose, because as few as
+    one of them may be shared.
     """
     members = channel_members(messages)
     hashed = members.withColumn("hash", F.xxhash64("user_id"))
@@ -66,12 +65,20 @@ def similar_audiences(messages: DataFrame) -> DataFrame:
         .drop("place")
         .join(sizes, "channel_id")
     )
-    widespread = F.greatest(F.col("count") * _WIDESPREAD_SHARE, F.lit(3))
     most = int(_SKETCH_LENGTH * _WIDESPREAD_SHARE)
+
+    def set_aside(chatters: Column) -> Column:
+        return F.least(F.greatest(chatters * _WIDESPREAD_SHARE, F.lit(3)), F.lit(most))
+
+    widespread = set_aside(F.col("count"))
     _, others = split_widest(sampled.where("reach > 1"), "channel_id", most, widespread)
-    proposers = top_per_key(others, ["channel_id"], ["hash", "user_id"], _PROPOSERS)
-    candidates = with_both_sides(proposed_pairs(proposers).select(*PAIR), sizes).where(
-        F.least("count_a", "count_b") >= SIMILAR_FROM * F.greatest("count_a", "count_b")
+    # Both sides set users aside in one order, so the larger side bounds the shared ones among them.
+    larger = F.greatest("count_a", "count_b")
+    at_most = F.least(F.col("count") + set_aside(larger), "count_a", "count_b")
+    least_union = F.least(F.col("count_a") + F.col("count_b") - at_most, F.lit(_SKETCH_LENGTH))
+    candidates = with_both_sides(materialize(proposed_pairs(others)), sizes).where(
+        (F.least("count_a", "count_b") >= SIMILAR_FROM * larger)
+        & (at_most / least_union >= SIMILAR_FROM)
     )
     sketches = sampled.groupBy("channel_id").agg(F.collect_list("hash").alias("sketch"))
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, _SKETCH_LENGTH)

@@ -96,6 +96,14 @@ def test_similar_channels(results):
     assert_close_similarities({(a, b): share for a, b, share in found}, exact)
 
 
+def test_similar_channels_with_one_audience_inside_another(spark):
+    """A fifth of each large audience is a small one, and roams further than the rest of it."""
+    people = spark.range(100 * 500).selectExpr("id", "id div 500 AS family", "id % 500 AS n")
+    visits = people.selectExpr("*", "explode(slice(array('a', 'b', 'c'), 1, if(n < 100, 3, 2))) c")
+    found = similar_audiences(visits.selectExpr("family || c AS channel_id", "string(id) user_id"))
+    assert dict(values(found.groupBy("similarity").count())) == {0.2: 200, 1: 100}
+
+
 def test_similar_channels_with_audiences_beyond_the_sketch(spark):
     chance = random.Random(3)
     audiences = {
