@@ -54,7 +54,8 @@ def _passes_luhn(value: Column) -> Column:
 class Generator:
     """Proposes the leftmost non-overlapping matches of `pattern` that have `min_chars`.
 
-    Only texts with one of the `signs` are searched. Matches that pass `proof` need no model.
+    Only texts with one of the `signs` are searched, so every match must hold one. Matches that pass
+    `proof` need no model.
     """
 
     kind: str
@@ -65,6 +66,7 @@ class Generator:
 
 
 _ANY_DIGIT = tuple("0123456789")
+_ANY_TEXT = ("",)
 GENERATORS = (
     Generator(
         "email",
@@ -89,7 +91,7 @@ GENERATORS = (
         "email",
         rf"(?i)(?<!{_MAILBOX}){_MAILBOX}++ ?[\[(]at[\])] ?[a-z0-9-]++"
         r"(?:(?:\.| ?[\[(]dot[\])] ?| dot )[a-z0-9-]++)++",
-        ("at]", "at)", "AT]", "AT)"),
+        tuple(a + t + bracket for a in "aA" for t in "tT" for bracket in "])"),
     ),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])", (":",)),
     Generator(
@@ -100,7 +102,7 @@ GENERATORS = (
     ),
     Generator("national_id", "[0-9](?<![0-9]{2})[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}+", _ANY_DIGIT),
     Generator("iban", "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?+", _ANY_DIGIT),
-    Generator("secret", f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{20,}}+", _ANY_DIGIT),
+    Generator("secret", f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{20,}}+", _ANY_TEXT),
 )
 
 

@@ -1,7 +1,7 @@
 """Made-up labelled sentences that teach a detector the common formats, where no labels exist.
 
-In a shape, `#` stands for a digit, `@` for a letter, `%` for a hex digit and `*` for a letter of
-either case or a digit; `&` is the at sign itself.
+In a shape, `#` stands for a digit, `@` for a letter, `%` for a hex digit, `^` for a letter of
+either case and `*` for such a letter or a digit; `&` is the at sign itself.
 """
 
 import string
@@ -15,6 +15,7 @@ _ALPHABETS = {
     "#": string.digits,
     "@": string.ascii_lowercase,
     "%": string.digits + "abcdef",
+    "^": string.ascii_letters,
     "*": string.ascii_letters + string.digits,
     "&": "@",
 }
@@ -38,7 +39,7 @@ _IF_ANNOUNCED = {
     "card": ("#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
     "phone": ("#" * 10, "0### #######", "### ### ####", "###-####"),
     "national_id": ("#" * 9, "### ## ####"),
-    "secret": ("%" * 32, "%" * 40, "%" * 64, "*" * 18 + "##", "@@_" + "*" * 35 + "#"),
+    "secret": ("%" * 32, "%" * 40, "%" * 64, "*" * 18 + "##", "@@_" + "*" * 35 + "#", "^" * 24),
 }
 # Never personal: dates, times, amounts, versions, numbers of things and long words.
 _NEVER = (

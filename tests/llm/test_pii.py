@@ -5,8 +5,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from chattide.llm.pii import cheapest_threshold, fit_detector, redact_personal_data
+from chattide.llm.pii_candidates import candidates
 from chattide.llm.pii_examples import made_up_examples
 from chattide.llm.queries import summarize_spans
 from chattide.llm.tables import read_corpus_table
@@ -91,6 +93,18 @@ def test_the_model_goes_by_format_and_context(spark, detector):
     assert [row["redacted"] for row in found] == list(redactions.values())
 
 
+def test_a_span_is_found_whatever_else_the_text_holds(spark, detector):
+    # The key and the addresses are made up for the test.
+    redactions = {'token = "qHzKwpRtYvBnLmXcDfGsJaWe"': 'token = "[SECRET]"'}
+    for at in ("[At]", "[aT]", "(At)", "(aT)"):
+        redactions[f"ann {at} mail [dot] example"] = "[EMAIL]"
+    corpus = documents(spark, list(redactions))
+    proposed = rows_of(corpus.select("doc_id", candidates(F.col("text"))["kind"].alias("kinds")))
+    assert [row["kinds"] for row in proposed] == [["secret"]] + [["email"]] * 4
+    found = rows_of(redact_personal_data(corpus, detector))
+    assert [row["redacted"] for row in found] == list(redactions.values())
+
+
 def test_unseen_examples_are_found(spark, detector):
     unseen = made_up_examples(spark, 7500).toArrow().to_pylist()[6000:]
     found = rows_of(redact_personal_data(documents(spark, [r["text"] for r in unseen]), detector))
