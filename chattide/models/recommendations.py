@@ -15,6 +15,8 @@ from chattide.workspace import materialize, materialize_with
 
 # An audience is taken to have this many more chatters, who behave like the platform's average.
 _PRIOR_CHATTERS = 10
+# A task chooses among about this many candidates, however many there are in all.
+_TASK_CANDIDATES = 250_000
 
 
 def _by_popularity(members: DataFrame) -> DataFrame:
@@ -48,6 +50,17 @@ def _ranked_neighbours(members: DataFrame, homes: DataFrame, channels: DataFrame
     return scan(materialize(scored), ["home"], ["lack", "channel_id"], rank=sum_before(F.lit(1)))
 
 
+def _by_chatter(candidates: DataFrame, homes: DataFrame, places: int) -> DataFrame:
+    """Deal whole chatters out to a number of tasks that grows with that of their candidates.
+
+    Candidates hardly merge before a shuffle and compress well in it, so tasks that Spark sizes by
+    their bytes would each hold millions of them in a hash table.
+    """
+    (rows,) = homes.agg(F.zeroifnull(F.sum(3 * F.col("reach") + 2 * places))).first()
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    return candidates.repartition(max(cores, rows // _TASK_CANDIDATES + 1), "user_id")
+
+
 def recommend_channels(history: DataFrame, places: int) -> DataFrame:
     """Each chatter's best channels among those in which they have not written.
 
@@ -61,14 +74,17 @@ def recommend_channels(history: DataFrame, places: int) -> DataFrame:
     members = channel_members(history)
     channels, homes = _by_popularity(members), _homes(history)
     wanted = homes.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("reach") + places - 1)))
+    # Spark takes these rows for as few as the chatters, and would broadcast them if left to choose.
+    wanted = wanted.hint("merge")
     related = lookup(wanted, _ranked_neighbours(members, homes, channels), ["home", "rank"])
     popular = lookup(wanted, channels, ["rank"])
+    candidates = stack(
+        related.select("user_id", "channel_id", "score"),
+        popular.selectExpr("user_id", "channel_id", "share AS score"),
+        members.selectExpr("user_id", "channel_id", "true AS known"),
+    )
     scored = (
-        stack(
-            related.select("user_id", "channel_id", "score"),
-            popular.selectExpr("user_id", "channel_id", "share AS score"),
-            members.selectExpr("user_id", "channel_id", "true AS known"),
-        )
+        _by_chatter(candidates, homes, places)
         .groupBy("user_id", "channel_id")
         .agg(F.max("score").alias("score"), F.count("known").alias("known"))
         .where("known = 0")

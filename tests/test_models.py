@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chattide import schemas
 from chattide.functions.times import utc_instant
+from chattide.models import recommendations
 from chattide.models.bots import count_without_bots, score_accounts
 from chattide.models.forecast import forecast_minutes
 from chattide.models.learned_bots import learned_bot_scores
@@ -23,6 +24,7 @@ from chattide.models.recommendations import channel_recommendations, recommend_c
 from chattide.models.returns import predict_returns
 from chattide.models.shapes import cluster_shapes, session_shapes
 from chattide.models.themes import theme_mixes
+from chattide.operators import joins
 from chattide.sources.tables import read_messages, read_sessions, read_table
 from tests.compare import assert_same_table, run_sql, sql_rows, values
 from tests.made_up import as_frame, message, rate, session
@@ -132,6 +134,28 @@ def test_recommendations_equal_scoring_every_channel(spark):
     assert values(found, "user_id", "place", "channel_id") == sorted(due)
 
 
+def test_more_chatters_make_more_recommending_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_TASK_CANDIDATES", 2000, raising=False)
+
+    def fullest_task(chatters: int) -> int:
+        history = spark.range(chatters).selectExpr("string(id)", "string(id % 9)")
+        offers = recommend_channels(history.toDF("user_id", "channel_id"), 5)
+        sizes = Counter(values(offers.select(F.spark_partition_id())))
+        assert sizes.total() == 5 * chatters
+        return max(sizes.values())
+
+    few = 200 * spark.sparkContext.defaultParallelism
+    assert fullest_task(6 * few) < 1.5 * fullest_task(few)
+
+
+def test_the_ranks_that_chatters_want_are_never_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "is_small", lambda rows: False)
+    history = spark.range(3000).selectExpr("string(id % 2) AS user_id", "string(id) AS channel_id")
+    recommend_channels(history, 5).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "BuildLeft" not in plan
+
+
 def test_recommendations_fill_every_place_with_a_new_channel(results):
     known = {user: set(before) for user, before, _ in sql_rows(results.data_dir, AUDIENCES)}
     channels = set().union(*known.values())
