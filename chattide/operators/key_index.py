@@ -14,6 +14,13 @@ from chattide.operators.joins import stack
 
 _NEW = "_is_new_key"
 
+_INDEX_SETTINGS = {
+    # A change log would hold the whole history, and each restart would insert it again key by key.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    # Counting the keys for the progress report costs a second lookup before each write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def new_keys(keys: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Each row of the stream `keys` once, in the batch that first has it, unless it is `known`.
@@ -34,6 +41,11 @@ def with_new_keys(rows: DataFrame, new: DataFrame) -> DataFrame:
     return stack(rows, new.withColumn(_NEW, F.lit(True)))
 
 
+def index_settings(stream: DataFrame) -> dict[str, str]:
+    """The settings with which to start a stream of `with_new_keys`; none for any other stream."""
+    return dict(_INDEX_SETTINGS) if _NEW in stream.columns else {}
+
+
 def arrivals(batch: DataFrame) -> DataFrame:
     """All rows in a batch of `with_new_keys`."""
     return batch.where(F.isnull(_NEW)).drop(_NEW)

@@ -1,15 +1,18 @@
 """A Spark session with settings that suit the jobs. No job's result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The older INT96 encoding has no statistics, so time filters could not skip files.
+SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The older INT96 encoding has no statistics, so time filters could not skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **SKIPPABLE_TIMES,
     # The default of 100 is too few for several streams, which then compile anew for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression takes longer than building it.
@@ -30,6 +33,23 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` to the session for a while, and then put the former ones back."""
+    former = {key: spark.conf.get(key, None) for key in settings}
+    changed = [key for key in settings if former[key] != settings[key]]
+    try:
+        for key in changed:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in changed:
+            if former[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, former[key])
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -13,7 +13,7 @@ def print_rows(rows: DataFrame, title: str) -> None:
     pages = rows.repartitionByRange(rows.count() // _PAGE_ROWS + 1, *rows.columns)
     lines = pages.sortWithinPartitions(*rows.columns).select(F.concat_ws(" |", *cells))
     print(f"{title}\n|{' |'.join(rows.columns)} |")
-    for (line,) in lines.toLocalIterator():
+    for (line,) in lines.toLocalIterator(prefetchPartitions=True):
         print(f"|{line} |")
 
 

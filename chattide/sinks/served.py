@@ -16,6 +16,7 @@ from chattide.operators.joins import stack
 from chattide.operators.merge import STORED, current_rates, current_sessions
 from chattide.operators.rates import RATE_KEY
 from chattide.schemas import PART
+from chattide.session import SKIPPABLE_TIMES, configured
 from chattide.sinks.folders import BatchFolder, publish
 from chattide.sinks.store import ParquetStore
 from chattide.sources.tables import has_table, read_table
@@ -35,9 +36,10 @@ class ServedStore:
         self._spark = spark
         self._folder = folder
         self._seeds = ParquetStore(spark, folder, seed_dir)
-        for name in schemas.STORED_TABLES:
-            if not has_table(spark, folder, name):
-                publish(_in_parts(name, self._seeds.read(name), STORED), folder, name, [PART])
+        with configured(spark, SKIPPABLE_TIMES):
+            for name in schemas.STORED_TABLES:
+                if not has_table(spark, folder, name):
+                    publish(_in_parts(name, self._seeds.read(name), STORED), folder, name, [PART])
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""

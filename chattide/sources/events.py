@@ -50,8 +50,10 @@ def decode_records(records: DataFrame, details: Sequence[str] = DETAILS) -> Data
     """Add the event fields, `event_time`, and the `reason` why a record is unusable, if it is.
 
     Only unusable records keep their `record_value`. Spark cannot prune fields inside the parser,
-    so name just the `details` that are needed.
+    so name just the `details` that are needed. Records that are decoded already stay as they are.
     """
+    if {"event_time", "reason"} <= set(records.columns):
+        return records.drop(*(name for name in DETAILS if name not in details))
     names = [name for name in EVENT_FIELDS if name in details or name not in DETAILS]
     schema = ", ".join(f"{name} string" for name in names)
     text = F.try_validate_utf8(F.col("record_value").cast("string"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chattide import schemas
+from chattide.files import exists
 from chattide.functions.times import utc_instant
 from chattide.operators.joins import totals_by
 from chattide.operators.key_index import arrivals, first_of_new, with_new_keys
@@ -22,6 +23,7 @@ from chattide.operators.rates import (
     group_counts,
 )
 from chattide.sinks.console import print_rows
+from chattide.sinks.folders import BatchFolder
 from chattide.sinks.store import ParquetStore, Store
 from chattide.sinks.tables import Table
 from chattide.sources.events import (
@@ -64,6 +66,26 @@ def rejected_records_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/rejected_records", REJECT_SCHEMA)
 
 
+def start_decoder(group: QueryGroup, records: DataFrame, folder: str) -> BatchFolder:
+    """Follow `records` as a member of `group`, and decode each once into the returned folder.
+
+    The outputs take its stream in place of the topic, and then read just the columns they need.
+    """
+    spark, path = records.sparkSession, f"{folder}/decoded_records"
+    checkpoint = f"{path}.checkpoint"
+    if exists(spark, f"{folder}/{schemas.MESSAGES}.checkpoint") and not exists(spark, checkpoint):
+        raise ValueError(
+            f"The outputs in {folder} began without a decoder, and would count its records again. "
+            "Write to a new folder."
+        )
+    cores = spark.sparkContext.defaultParallelism
+    spread = records.repartition(cores, "topic_partition", "record_offset")
+    stream = decode_records(spread).drop("timestamp")
+    decoded = BatchFolder(spark, path, stream.schema)
+    group.add(start_batches(stream, decoded.commit, checkpoint, follow=True, single_pass=True))
+    return decoded
+
+
 def start_message_log(
     records: DataFrame, store: Store, folder: str, follow: bool = False
 ) -> StreamingQuery:
@@ -102,10 +124,12 @@ def console_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/console_counts", _SHOWN_SCHEMA, ["start_window", *CHAT_GROUP])
 
 
-def start_console(records: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:
+def start_console(
+    records: DataFrame, folder: str, follow: bool = False, interval: str = CONSOLE_INTERVAL
+) -> StreamingQuery:
     """Print every changed minute count per channel, name and session.
 
-    A backlog is printed at once. With `follow`, changes are then printed every five seconds.
+    A backlog is printed at once. With `follow`, changes are then printed every `interval`.
     """
     table = console_table(records.sparkSession, folder)
 
@@ -114,7 +138,7 @@ def start_console(records: DataFrame, folder: str, follow: bool = False) -> Stre
         print_rows(counts, f"Counts that changed in batch {batch_id}")
 
     counts = group_counts(parse_events(records, LABELS), PER_MINUTE)
-    return start_batches(counts, show, table.checkpoint, follow, interval=CONSOLE_INTERVAL)
+    return start_batches(counts, show, table.checkpoint, follow, interval=interval)
 
 
 def start_tables(
@@ -127,11 +151,16 @@ def start_tables(
 
 
 def start_consumer(
-    group: QueryGroup, records: DataFrame, store: Store, folder: str, follow: bool = False
+    group: QueryGroup,
+    records: DataFrame,
+    store: Store,
+    folder: str,
+    follow: bool = False,
+    console_interval: str = CONSOLE_INTERVAL,
 ) -> None:
     """Start all four outputs as members of `group`."""
     start_tables(group, records, store, folder, follow)
-    group.add(start_console(records, folder, follow))
+    group.add(start_console(records, folder, follow, console_interval))
 
 
 def message_log_ingest(

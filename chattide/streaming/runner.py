@@ -4,25 +4,29 @@ import logging
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chattide.session import CLUSTER_SETTINGS, is_local
+from chattide.operators.key_index import index_settings
+from chattide.session import CLUSTER_SETTINGS, SKIPPABLE_TIMES, configured, is_local
 from chattide.workspace import cached
 
 log = logging.getLogger(__name__)
 
+AT_ONCE = "0 seconds"
+
 _CHECK_SECONDS = 1
 
 # Late rows are judged by the watermark of the batch before. Only the empty batch that follows each
 # advance makes that the watermark of all earlier records.
 _EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+# An idle query would otherwise list its source a hundred times a second.
+_IDLE_PAUSE = {"spark.sql.streaming.pollingDelay": "200ms"}
 _starting = threading.Lock()
 
 # Settings for the query's own copy of the session, in which its batches are handled.
 _BATCH_SETTINGS = {
-    # Time filters can skip files only in this encoding.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **SKIPPABLE_TIMES,
     # A batch is cached only briefly, and its ids and texts hardly compress.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
@@ -35,44 +39,41 @@ def start_batches(
     follow: bool = False,
     *,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
-    interval: str = "0 seconds",
+    interval: str = AT_ONCE,
+    single_pass: bool = False,
 ) -> StreamingQuery:
     """Call `handle(rows, batch_id)` with the new or changed rows of each micro-batch that has any.
 
     The rows pass through `prepare` and are computed once. A batch that fails is handed over again
-    after a restart, so `handle` must be safe to repeat.
+    after a restart, so `handle` must be safe to repeat. One that reads its rows in a `single_pass`
+    gets them uncached, and so also gets the empty batches.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         for key, value in _BATCH_SETTINGS.items():
             batch.sparkSession.conf.set(key, value)
-        with cached(prepare(batch) if prepare else batch) as rows:
+        rows = prepare(batch) if prepare else batch
+        if single_pass:
+            handle(rows, batch_id)
+            return
+        with cached(rows):
             if rows.count():
                 handle(rows, batch_id)
 
     trigger = {"processingTime": interval} if follow else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.queryName(checkpoint).trigger(**trigger).foreachBatch(on_batch)
-    return _start(writer, stream.sparkSession)
+    return _start(writer, stream)
 
 
-def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+def _start(writer: DataStreamWriter, stream: DataFrame) -> StreamingQuery:
     """Start a query with the settings that it relies on. It copies them, so they are put back."""
+    spark = stream.sparkSession
     with _starting:
-        defaults = {} if is_local(spark) else CLUSTER_SETTINGS
+        defaults = _IDLE_PAUSE | ({} if is_local(spark) else CLUSTER_SETTINGS)
         needed = {key: spark.conf.get(key, value) for key, value in defaults.items()}
-        needed |= _EMPTY_BATCHES
-        former = {key: spark.conf.get(key, None) for key in needed}
-        try:
-            for key, value in needed.items():
-                spark.conf.set(key, value)
+        with configured(spark, needed | _EMPTY_BATCHES | index_settings(stream)):
             return writer.start()
-        finally:
-            for key, value in former.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
 
 
 class QueryGroup:
@@ -101,6 +102,15 @@ class QueryGroup:
                 return
             running[0].awaitTermination(_CHECK_SECONDS)
 
+    def catch_up(self) -> None:
+        """Return when each query, in the order of joining, has worked off all that it can see."""
+        for query in self.queries:
+            query.processAllAvailable()
+            self._report_late_rows(query)
+            if not query.isActive:
+                query.awaitTermination()
+                raise RuntimeError(f"{query.name} was stopped before it had caught up.")
+
     def _report_late_rows(self, query: StreamingQuery) -> None:
         reported, newest = self._reported.get(query.runId, ""), query.lastProgress
         if newest is None or newest.timestamp == reported or not newest.eventTime:

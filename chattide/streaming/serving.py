@@ -10,11 +10,11 @@ from chattide.operators.ordered import time_range
 from chattide.operators.rates import GRAINS, PER_FIVE_SECONDS, Grain
 from chattide.sinks.served import ServedStore
 from chattide.sinks.tables import Table
-from chattide.sources.events import parse_events
+from chattide.sources.events import usable_events
 from chattide.sources.replay import PacedReplay
 from chattide.sources.tables import read_table, read_topic
-from chattide.streaming.consumer import start_consumer
-from chattide.streaming.runner import QueryGroup
+from chattide.streaming.consumer import CONSOLE_INTERVAL, start_consumer, start_decoder
+from chattide.streaming.runner import AT_ONCE, QueryGroup
 from chattide.workspace import materialize, output_folder
 
 STEP_SECONDS = 10 * MINUTE
@@ -31,25 +31,24 @@ def describe_tables(spark: SparkSession, folder: str, earlier: DataFrame) -> Dat
     The log is counted from its files' footers, and as it only grows, only files with messages
     newer than the `earlier` descriptions show are opened for their times.
     """
-    log = read_table(spark, folder, schemas.MESSAGES).withColumn("name", F.lit(schemas.MESSAGES))
+    log = read_table(spark, folder, schemas.MESSAGES)
     _, known = time_range(earlier.where(F.col("table_name") == schemas.MESSAGES), "newest_time")
     newest = log.where(known.isNull() | (F.col("event_time") >= known))
-    names = [schemas.MESSAGES, *(grain.table for grain in GRAINS)]
-    rates = (
-        read_table(spark, folder, name).selectExpr(
-            f"'{name}' AS name", "message_count", "start_window AS time"
-        )
-        for name in names[1:]
-    )
-    rows = stack(
-        spark.range(1).select(F.explode(F.lit(names)).alias("name")),
-        log.selectExpr("name", "1 AS message_count"),
-        newest.selectExpr("name", "event_time AS time"),
-        *rates,
-    )
-    return rows.groupBy(F.col("name").alias("table_name")).agg(
+    figures = [
+        (schemas.MESSAGES, log.selectExpr("count(*) AS table_rows", "count(*) AS messages")),
+        (schemas.MESSAGES, newest.selectExpr("max(event_time) AS time")),
+    ]
+    of_rates = (
         F.count("message_count").alias("table_rows"),
-        F.zeroifnull(F.sum("message_count")).alias("messages"),
+        F.sum("message_count").alias("messages"),
+        F.max("start_window").alias("time"),
+    )
+    for grain in GRAINS:
+        figures.append((grain.table, read_table(spark, folder, grain.table).agg(*of_rates)))
+    rows = stack(*(row.withColumn("table_name", F.lit(name)) for name, row in figures))
+    return rows.groupBy("table_name").agg(
+        F.sum("table_rows").alias("table_rows"),
+        F.zeroifnull(F.sum("messages")).alias("messages"),
         F.max("time").alias("newest_time"),
     )
 
@@ -85,27 +84,25 @@ def live_table_serving(
 ) -> DataFrame:
     """Consume the topic step by step into directly readable tables; describe them after each step.
 
-    The tables are `<name>.parquet` in `output_dir`. All four outputs start together for each step,
-    work it off at once and stop. With `follow` they stay up from the first step to the last, and
-    the console prints every five seconds.
+    The tables are `<name>.parquet` in `output_dir`. All four outputs start together and stay up
+    from the first step to the last, so their state stays loaded, and they share one decoder. The
+    console prints each step at once, or with `follow` every five seconds.
     """
     folder = output_folder(spark, output_dir, "serving")
     store, replay = ServedStore(spark, folder, data_dir), PacedReplay(spark, f"{folder}/topic")
     reports = Table(spark, f"{folder}/serving_reports", _REPORT_SCHEMA, _REPORT_KEY)
     records = read_topic(spark, data_dir)
+    interval = CONSOLE_INTERVAL if follow else AT_ONCE
     with QueryGroup() as group:
+        decoded = start_decoder(group, replay.read_stream(), folder)
+        start_consumer(
+            group, decoded.read_stream(), store, folder, follow=True, console_interval=interval
+        )
         for step in replay.deliver(records, period_number("appended_at", step_seconds)):
-            if not any(query.isActive for query in group.queries):
-                group.queries.clear()
-                start_consumer(group, replay.read_stream(), store, folder, follow)
-            if follow:
-                for query in group.queries:
-                    query.processAllAvailable()
-            else:
-                group.wait()
+            group.catch_up()
             report = describe_tables(spark, folder, reports.read())
             reports.write(report.withColumn("step", F.lit(step).cast("long")))
-    late = count_late_records(parse_events(records, details=()), step_seconds)
+    late = count_late_records(usable_events(decoded.read()), step_seconds)
     return (
         reports.read()
         .join(late, _REPORT_KEY, "left")

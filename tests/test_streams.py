@@ -17,6 +17,7 @@ from chattide.sinks import console, served
 from chattide.sinks.store import ParquetStore
 from chattide.sources.events import EVENT_FIELDS, parse_events
 from chattide.sources.tables import read_messages, stream_polls, stream_topic
+from chattide.streaming import serving
 from chattide.streaming.application import Application, application_end_to_end
 from chattide.streaming.collector import collector_publish, malformed_frames_table
 from chattide.streaming.consumer import (
@@ -280,6 +281,48 @@ def test_served_tables_survive_a_crash_in_the_middle_of_a_swap(
     assert not Path(output_dir, "_replaced").exists()
 
 
+def test_serving_keeps_its_queries_up_and_decodes_each_record_once(
+    spark, data_dir, output_dir, monkeypatch
+):
+    spark, describe, steps = spark.newSession(), serving.describe_tables, []
+
+    def describe_and_note_decoders(*arguments):
+        plans = {query.runId: query._jsq.explainInternal(False) for query in spark.streams.active}
+        steps.append({run: "from_json" in plan for run, plan in plans.items()})
+        return describe(*arguments)
+
+    monkeypatch.setattr(serving, "describe_tables", describe_and_note_decoders)
+    land(data_dir, schemas.TOPIC, [record(0, "a", 1), raw_record(1, b"{"), record(600, "b", 601)])
+    report = live_table_serving(spark, data_dir, output_dir)
+    assert values(report, "step_start", "messages") == [(0, 1)] * 3 + [(600, 2)] * 3
+    assert values(rejected_records_table(spark, output_dir).read(), "record_value") == [(b"{",)]
+    first, second = steps
+    assert first == second and sorted(first.values()) == [False] * 4 + [True]
+    assert not spark.streams.active
+
+
+def test_serving_refuses_outputs_that_began_without_its_decoder(spark, data_dir, output_dir):
+    land(data_dir, schemas.TOPIC, [record(0, "a", 1)])
+    store = served.ServedStore(spark, output_dir, data_dir)
+    finish(start_message_log(stream_topic(spark, data_dir), store, output_dir))
+    with pytest.raises(ValueError, match="without a decoder"):
+        live_table_serving(spark, data_dir, output_dir)
+
+
+def test_known_ids_are_restored_from_snapshots_and_not_replayed(spark, data_dir, output_dir):
+    spark = spark.newSession()
+    for key, value in CLUSTER_SETTINGS.items():
+        spark.conf.set(key, value)
+    land(data_dir, schemas.MESSAGES, [message("old", 0)])
+    for offset in (0, 2):
+        land(data_dir, schemas.TOPIC, [record(offset, "old", 1), record(offset + 1, "new", 2)])
+        log = message_log_ingest(spark, data_dir, output_dir)
+    assert values(log, "event_id", "event_time") == [("new", 2), ("old", 0)]
+    kinds = {file.suffix for file in Path(output_dir).glob("*.checkpoint/state/0/*/*")}
+    assert ".zip" in kinds and ".changelog" not in kinds
+    assert {key: spark.conf.get(key) for key in CLUSTER_SETTINGS} == CLUSTER_SETTINGS
+
+
 def test_served_tables_are_a_data_folder_but_never_their_own_input(spark, data_dir, output_dir):
     land(data_dir, schemas.MESSAGES, [message("old", 0)])
     with pytest.raises(ValueError, match="holds the input"):
