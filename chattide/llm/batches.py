@@ -1,6 +1,7 @@
 """Working on texts in Arrow batches of a bounded number of bytes."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from typing import Any
 
 import numpy as np
@@ -11,11 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from chattide.session import configured
+
 Columns = Mapping[str, Any]
 
 BATCH_BYTES = 2**21
 # What a row costs besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 32
+_TEXT_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -44,18 +51,38 @@ def arrow_schema(schema: StructType | str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
+def small_batches(rows: DataFrame) -> AbstractContextManager[None]:
+    """For a while, let Spark read texts and hand them to Python a few at a time.
+
+    Its defaults suit narrow rows. With texts they make batches of up to 64 MB, of which the JVM and
+    the worker hold several copies outside the heap. Values that the session has set are kept.
+    """
+    spark = rows.sparkSession
+    settings = {key: spark.conf.get(key, value) for key, value in _TEXT_BATCH_SETTINGS.items()}
+    return configured(spark, settings)
+
+
+def release_buffers() -> None:
+    """Give back the memory that Arrow has freed, which a reused worker would carry along."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Columns],
     schema: StructType | str,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """The columns that `work` makes of each batch of about `batch_bytes` of `text`."""
+    """The columns that `work` makes of each batch of about `batch_bytes` of `text`.
+
+    Compute the result under `small_batches`, so that what Spark sends at once is as small.
+    """
     types = arrow_schema(schema)
 
     def on_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, batch_bytes):
             yield from pa.table(work(batch), types).to_batches()
+        release_buffers()
 
     return rows.mapInArrow(on_texts, schema)
 

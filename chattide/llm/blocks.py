@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from chattide.files import ScratchFolder
-from chattide.llm.batches import Columns, arrow_schema, map_texts, shuffle_partitions
+from chattide.llm.batches import (
+    Columns,
+    arrow_schema,
+    map_texts,
+    release_buffers,
+    shuffle_partitions,
+    small_batches,
+)
 from chattide.workspace import shared_folder
 
 # Larger blocks make fewer files and questions. A task needs some 30 times a block in memory.
@@ -41,9 +48,10 @@ class TextBlocks:
         # Only a catalog entry can declare buckets. The scan keeps them once the entry is dropped.
         name = f"text_blocks_{uuid.uuid4().hex}"
         writer = packed.withColumn("block", F.monotonically_increasing_id()).write
-        writer.bucketBy(shuffle_partitions(rows), "block").saveAsTable(
-            name, format="parquet", path=self._folder.path, **LARGE_VALUE_OPTIONS
-        )
+        with small_batches(rows):
+            writer.bucketBy(shuffle_partitions(rows), "block").saveAsTable(
+                name, format="parquet", path=self._folder.path, **LARGE_VALUE_OPTIONS
+            )
         self._folder.discard_at_exit()
         self._blocks = spark.table(name)
         spark.sql(f"DROP TABLE {name}")
@@ -57,6 +65,7 @@ class TextBlocks:
             for batch in batches:
                 for block, payload in zip(batch["block"], batch["payload"]):
                     yield from _tagged(work(_unpack(payload)), block, types).to_batches()
+            release_buffers()
 
         return self._blocks.mapInArrow(on_blocks, schema)
 
@@ -71,7 +80,9 @@ class TextBlocks:
         types = arrow_schema(schema)
 
         def on_answers(stored: pa.Table, received: pa.Table) -> pa.Table:
-            return _tagged(work(_unpack(stored["payload"][0]), received), stored["block"][0], types)
+            columns = work(_unpack(stored["payload"][0]), received)
+            release_buffers()
+            return _tagged(columns, stored["block"][0], types)
 
         paired = self._blocks.groupBy("block").cogroup(answers.groupBy("block"))
         return paired.applyInArrow(on_answers, schema)

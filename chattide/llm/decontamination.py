@@ -25,6 +25,7 @@ from chattide.llm.batches import (
     carried,
     carrying,
     map_texts,
+    small_batches,
     split_words,
     text_bytes,
     text_or_empty,
@@ -69,7 +70,8 @@ def _scan(texts: DataFrame, items: DataFrame, error_rate: float) -> DataFrame:
         return {**carried(batch), "matches": _match_texts(batch["text"], index.value)}
 
     schema = carrying(texts, "matches array<struct<item_id: bigint, distance: int>>")
-    found = materialize(map_texts(texts, match, schema))
+    with small_batches(texts):
+        found = materialize(map_texts(texts, match, schema))
     index.destroy()
     return found
 

@@ -10,6 +10,7 @@ An n-gram is one integer: a leading 1, then its bytes. So grams of all orders sh
 shifting a gram by one byte gives its context.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,7 @@ from chattide.llm.batches import (
     carrying,
     map_texts,
     sized_batches,
+    small_batches,
     sums_between,
     text_bytes,
     text_or_empty,
@@ -40,6 +42,8 @@ DITTO = "\x1a"
 _SAID_AGAIN = r"(?<!\S)(\S++) (?=\1(?!\S))"
 _SYMBOLS = 256
 _CACHE_SIZED_BYTES = 2**17
+# Grams and their scores take some 30 times the bytes of their texts, so blocks go slice by slice.
+_SLICE_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,8 @@ def fit_kneser_ney(trusted: DataFrame, order: int = 4) -> KneserNeyModel:
     texts = materialize(trusted.groupBy(text_fingerprint()).count())
     symbols = _once_each(trusted, texts.where("count > 1")).select(_symbols())
     counted = map_texts(symbols, count_grams, "gram bigint, count bigint")
-    longest = materialize(counted.groupBy("gram").agg(F.sum("count").alias("count")))
+    with small_batches(symbols):
+        longest = materialize(counted.groupBy("gram").agg(F.sum("count").alias("count")))
     counts = materialize(
         longest.withColumn("size", F.lit(order)).unionByName(_continuations(longest, order))
     )
@@ -174,17 +179,23 @@ def perplexities(rows: DataFrame, model: KneserNeyModel) -> DataFrame:
     order = model.order
 
     def distinct_grams(batch: pa.RecordBatch) -> Columns:
-        return {"gram": pc.unique(_grams(batch, order))}
+        found = [pc.unique(_grams(part, order)) for part in _slices(batch)]
+        return {"gram": pc.unique(pa.chunked_array(found))}
 
     def score(batch: pa.RecordBatch, answers: pa.Table) -> Columns:
-        places = pc.index_in(_grams(batch, order), answers["gram"].combine_chunks()).to_numpy()
+        known = answers["gram"].combine_chunks()
         surprise = -np.log(answers["probability"].to_numpy())
+        totals = []
+        for part in _slices(batch):
+            places = pc.index_in(_grams(part, order), known).to_numpy()
+            totals.append(sums_between(surprise[places], bounds_of(byte_lengths(part["text"]) + 1)))
         lengths = byte_lengths(batch["text"])
-        mean = sums_between(surprise[places], bounds_of(lengths + 1)) / (lengths + 1)
+        mean = np.concatenate(totals) / (lengths + 1)
         return {**carried(batch), "n_symbols": lengths, "perplexity": np.exp(mean)}
 
     blocks = TextBlocks(rows.withColumn("text", _symbols()))
-    asked = materialize(blocks.ask(distinct_grams, "gram bigint"))
+    with small_batches(rows):
+        asked = materialize(blocks.ask(distinct_grams, "gram bigint"))
     answers = asked.join(gram_probabilities(asked, model), "gram")
     scored = blocks.answer(answers, score, carrying(rows, "n_symbols bigint, perplexity double"))
     scored = materialize(scored.drop("block"))
@@ -192,6 +203,10 @@ def perplexities(rows: DataFrame, model: KneserNeyModel) -> DataFrame:
     return scored
 
 
+def _slices(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return sized_batches([block.select(["text"])], _SLICE_BYTES)
+
+
 def _grams(batch: pa.RecordBatch, order: int) -> pa.ChunkedArray:
     """The gram that ends at each byte of each text, and at each text's end."""
     chunks = []

@@ -11,7 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chattide.llm.batches import Columns, carried, carrying, map_texts, split_words, text_or_empty
+from chattide.llm.batches import (
+    Columns,
+    carried,
+    carrying,
+    map_texts,
+    small_batches,
+    split_words,
+    text_or_empty,
+)
 from chattide.operators.joins import lookup
 from chattide.workspace import materialize
 
@@ -59,7 +67,8 @@ def mix_sources(
     """
     # Unlike the bare column, a struct also joins where the source is null.
     stratum = F.struct("source").alias("stratum")
-    sized = materialize(count_words(documents)).select("doc_id", "size", stratum)
+    with small_batches(documents):
+        sized = materialize(count_words(documents)).select("doc_id", "size", stratum)
     by_size = materialize(sized.groupBy("stratum", "size").count())
     weights = weights.groupBy(stratum).agg(F.max("weight").alias("weight")).where("weight > 0")
     targets = materialize(_targets(by_size, weights, total_share, max_copies))

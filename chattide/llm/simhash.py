@@ -13,6 +13,7 @@ from chattide.llm.batches import (
     carried,
     carrying,
     map_texts,
+    small_batches,
     split_words,
     sums_between,
     text_bytes,
@@ -56,7 +57,8 @@ def group_near_copies(
     fingerprints are searched once, so a group of exact copies costs no more than one text.
     Repeated rows stay, with the same component. That is null only if all of its ids are.
     """
-    printed = materialize(fingerprint_documents(documents, shingle_words))
+    with small_batches(documents):
+        printed = materialize(fingerprint_documents(documents, shingle_words))
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = materialize(hamming_links(distinct.select("fingerprint"), max_distance).distinct())
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")

@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chattide.llm.batches import arrow_schema, bounds_of, sized_batches, text_or_empty
+from chattide.llm.batches import (
+    arrow_schema,
+    bounds_of,
+    release_buffers,
+    sized_batches,
+    small_batches,
+    text_or_empty,
+)
 from chattide.llm.blocks import LARGE_VALUE_OPTIONS
 from chattide.llm.pfor import Packed, decode, encode
 from chattide.llm.tokenizing import TextEncoder
@@ -63,13 +70,17 @@ def write_token_files(
             row = [offset, len(ids), batch["doc_id"].to_pylist(), np.diff(bounds) + 1]
             yield pa.record_batch([[value] for value in (*row, *encode(ids, percentile))], types)
             offset += len(ids)
+            release_buffers()
+        del encoder
+        release_buffers()
 
     texts = documents.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(parts or _default_parts(documents), *order)
     segments = ordered.sortWithinPartitions(*order).mapInArrow(encode_part, _SEGMENT)
     writer = segments.withColumn("part", F.spark_partition_id()).write
-    writer.options(**_WRITER_OPTIONS).parquet(f"{folder}/segments")
+    with small_batches(documents):
+        writer.options(**_WRITER_OPTIONS).parquet(f"{folder}/segments")
 
     written = _read_segments(documents.sparkSession, folder)
     sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("size"))

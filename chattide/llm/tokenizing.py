@@ -32,6 +32,7 @@ _PLAIN_PIECE = _PIECE.replace(r"\p{L}", _LETTERS).replace(r"\p{N}", _NUMBERS)
 # Byte-level vocabularies spell the bytes that are no visible Latin-1 with the characters after it.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SPELLING = [0x100 + _INVISIBLE.index(b) if b in _INVISIBLE else b for b in range(0x100)]
+_MEMO = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
 _MEMO_BYTES = 2**26
 _TEXTS_PER_CALL = 256
 
@@ -51,8 +52,7 @@ class TextEncoder:
         self._by_word = _treats_words_alone(rules)
         added = (re.escape(token["content"]) for token in rules["added_tokens"])
         self._unusual = "|".join([f"[^{_PLAIN}]", *(f"(?i:{token})" for token in added)])
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        self._memo = _MEMO.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the texts' bounds among them."""
@@ -61,27 +61,28 @@ class TextEncoder:
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        places = self._remember(coded.dictionary.cast(pa.string()))
-        ids, bounds = _gather(self._word_ids.take(places), coded.indices)
+        word_ids = self._remember(coded.dictionary.cast(pa.string()))
+        ids, bounds = _gather(word_ids, coded.indices)
         return ids, bounds[words.offsets.to_numpy()]
 
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct words in the memo, to which those that it lacks are added."""
-        if self._words.nbytes + self._word_ids.nbytes > _MEMO_BYTES:
+    def _remember(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The memo gains those that it lacks, and is never copied."""
+        if self._memo.nbytes > _MEMO_BYTES:
             # Frequent words turn up early, so the older half is the one worth keeping.
-            half = len(self._words) // 2
-            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        known = pc.index_in(self._words, words)
+            self._memo = self._memo[: len(self._memo) // 2]
+        known = pc.index_in(self._memo["word"], words)
+        old, old_ids = known.drop_null().to_numpy(), self._memo["ids"].filter(known.is_valid())
         places = np.full(len(words), -1)
-        places[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
+        places[old] = np.arange(len(old))
         new = np.flatnonzero(places < 0)
         unusual = np.asarray(pc.match_substring_regex(words.take(new), self._unusual))
         plain, others = words.take(new[~unusual]), words.take(new[unusual])
-        places[np.append(new[~unusual], new[unusual])] = len(self._words) + np.arange(len(new))
+        places[np.append(new[~unusual], new[unusual])] = len(old) + np.arange(len(new))
         new_ids = self._encode_plain(plain), _encode_in_chunks(others, self._encode_texts)
-        self._words = pa.concat_arrays([self._words, plain, others])
-        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
-        return places
+        if len(new):
+            added = pa.table([pa.concat_arrays([plain, others]), pa.concat_arrays(new_ids)], _MEMO)
+            self._memo = pa.concat_tables([self._memo, added])
+        return pa.concat_arrays([*old_ids.chunks, *new_ids]).take(places)
 
     def _encode_texts(self, texts: list[str]) -> list[list[int]]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
